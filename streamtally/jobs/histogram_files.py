@@ -1,27 +1,26 @@
 """Batch jobs that publish word histograms as JSON files, and merge such files again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions.times import HOUR, MINUTE, next_boundary
 from streamtally.operators.histograms import HISTOGRAM, collect_histograms, merge_histograms
 from streamtally.operators.measures import count
 from streamtally.operators.windows import WINDOW_END, tumbling
+from streamtally.sinks.versioned_table import VersionedTable, publish_table
 from streamtally.sources.lines import ARRIVED_MS, feed_words
 
-RECORD_SCHEMA = "conn_id bigint, window_end bigint, count map<string, bigint>"
 
-
-def write_histograms(feed: DataFrame, path: str, *, size: int = MINUTE) -> None:
+def write_histograms(feed: DataFrame, output: str, *, size: int = MINUTE) -> None:
     """Write one JSON record per connection and window, with its word counts, to a new folder."""
     counts = tumbling(feed_words(feed), ["conn_id", "word"], ARRIVED_MS, size, {"n": count()})
     histograms = collect_histograms(counts, ["conn_id", WINDOW_END], "word", "n")
-    histograms.select("conn_id", WINDOW_END, F.col(HISTOGRAM).alias("count")).write.json(path)
+    histograms.select("conn_id", WINDOW_END, F.col(HISTOGRAM).alias("count")).write.json(output)
 
 
-def merge_histogram_files(spark: SparkSession, path: str, *, size: int = HOUR) -> DataFrame:
-    """Add up the records in a folder per word and longer window. A damaged record is an error."""
-    records = spark.read.schema(RECORD_SCHEMA).option("mode", "FAILFAST").json(path)
+def add_up_histograms(records: DataFrame, output: str, *, size: int = HOUR) -> VersionedTable:
+    """Add up published word histograms into `word_totals` per word and longer window."""
     regrouped = records.withColumn(WINDOW_END, next_boundary(F.col(WINDOW_END) - 1, size))
     merged = merge_histograms(regrouped, [WINDOW_END], "count")
-    return merged.withColumnsRenamed({"value": "word", "occurrences": "word_count"})
+    totals = merged.withColumnsRenamed({"value": "word", "occurrences": "word_count"})
+    return publish_table(totals, f"{output}/word_totals")

@@ -16,6 +16,7 @@ from streamtally.sources.lines import (
     FEED_ORDER,
     feed_words,
     read_feed,
+    read_histogram_files,
     with_arrival_time,
 )
 from streamtally.streaming.replay import replay
@@ -73,9 +74,10 @@ def word_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_histogram_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly word totals, from writing the minute histograms as JSON files and adding those up."""
-    path = f"{scratch_folder(spark, 'histograms').path}/minutes"
-    histogram_files.write_histograms(read_feed(spark, data_dir), path)
-    return histogram_files.merge_histogram_files(spark, path)
+    folder = scratch_folder(spark, "histograms").path
+    histogram_files.write_histograms(read_feed(spark, data_dir), f"{folder}/minutes")
+    records = read_histogram_files(spark, f"{folder}/minutes")
+    return histogram_files.add_up_histograms(records, folder).read()
 
 
 def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,10 +31,8 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """All rows that were published so far."""
-        if not exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.format(self.file_format).schema(self.schema)
-        return reader.load(self.path).drop("batch")
+        folders = [self.path] if exists(self.spark, self.path) else []
+        return self.spark.read.load(folders, self.file_format, self.schema).drop("batch")
 
 
 @dataclass(frozen=True)

@@ -19,14 +19,14 @@ class VersionedTable:
     Attributes:
         spark: The session that reads the table.
         path: The table's folder.
-        schema: The table's columns.
+        schema: The table's columns. Readers may leave it out unless the table is empty.
         partition: A non-null integer with few values, such as a row's day. Without it, the whole
             table is one partition.
     """
 
     spark: SparkSession
     path: str
-    schema: StructType | str
+    schema: StructType | str | None = None
     partition: Column | None = None
 
     def versions(self) -> list[int]:
@@ -46,11 +46,8 @@ class VersionedTable:
             for partition, folder in dict(self._folders()).items()
             if partitions is None or partition in partitions
         ]
-        if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
         # Ignoring the folder names keeps `version` and `part` out of the columns.
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*folders)
+        return self.spark.read.load(folders, "parquet", self.schema, recursiveFileLookup=True)
 
     def replace(
         self,

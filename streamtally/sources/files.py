@@ -23,9 +23,8 @@ def use_all_cores(table: DataFrame, identifier: str) -> DataFrame:
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A reader that takes a folder's new files oldest first, all at once or some at a time."""
-    if files_per_batch is None:
-        return spark.readStream
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def stream_folder(

@@ -22,15 +22,15 @@ from streamtally.streaming.batches import MicroBatch
 
 @dataclass(frozen=True, eq=False)
 class FiringRule:
-    """When a pane publishes, as two conditions on its measures so far.
+    """When a pane publishes, as two conditions (columns or SQL) on its measures so far.
 
     Attributes:
         on_row: Tested after each row.
         on_close: Tested when the window closes.
     """
 
-    on_row: Column
-    on_close: Column
+    on_row: Column | str
+    on_close: Column | str
 
 
 def closed_windows(

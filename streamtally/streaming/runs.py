@@ -1,5 +1,6 @@
 """Starting a streaming job, and deciding when it is done."""
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -25,6 +26,7 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_STARTING_A_QUERY = threading.Lock()
 
 
 class Until(StrEnum):
@@ -99,7 +101,7 @@ class StreamRun:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval_text(self.interval))
-        with _stream_defaults(self.spark):
+        with _STARTING_A_QUERY, _stream_defaults(self.spark):
             query = writer.option("checkpointLocation", progress).start()
         try:
             if self.until == Until.END:
