@@ -45,8 +45,8 @@ def utc_text(time: ColumnLike) -> Column:
 
 def utc_millis(wall_time: ColumnLike) -> Column:
     """The instant of a timestamp without a time zone, read as UTC."""
-    micros = F.timestamp_diff("MICROSECOND", F.expr(_ORIGIN), as_column(wall_time))
-    return floor_div(micros, 1_000)
+    seconds = (as_column(wall_time) - F.expr(_ORIGIN)).cast("decimal(20,6)")
+    return F.floor(seconds * SECOND).cast("bigint")
 
 
 def interval_text(duration: int) -> str:

@@ -4,11 +4,10 @@ A logistic regression weighs how often earlier carts of the same user, item and
 matched by purchases. It is trained on the first 80% of the carts and judged on the rest.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +33,7 @@ def score_carts(events: DataFrame, output: str) -> VersionedTable:
     is_training = F.col("cart_no") <= examples.count() * _TRAINING_PERCENT // 100
     model = _fit(examples.where(is_training))
 
-    held_out = buy_probabilities(model, examples.where(~is_training))
+    held_out = model.transform(examples.where(~is_training))
     scores = publish_table(held_out.select("seq", "bought", "buy_probability"), f"{output}/scores")
     save_model(events.sparkSession, output, model, _quality(scores.read()))
     return scores
@@ -54,14 +53,6 @@ def cart_examples(events: DataFrame) -> DataFrame:
     )
 
 
-def buy_probabilities(model: PipelineModel, examples: DataFrame) -> DataFrame:
-    """Add `buy_probability` to rows from `cart_examples`."""
-    scored = model.transform(examples)
-    if "probability" not in scored.columns:
-        return scored
-    return scored.withColumn("buy_probability", vector_to_array(F.col("probability"))[1])
-
-
 def _earlier_rates(actions: DataFrame, carts: DataFrame) -> DataFrame:
     """Each cart's features, from the actions that are timed strictly before it."""
     # A cart asks for its history ahead of all actions of its own second, itself among them.
@@ -87,14 +78,18 @@ def _earlier_rates(actions: DataFrame, carts: DataFrame) -> DataFrame:
 
 
 def _fit(training: DataFrame) -> PipelineModel:
-    if training.isEmpty():
-        undecided = "SELECT *, 0.5D AS buy_probability FROM __THIS__"
-        return PipelineModel([SQLTransformer(statement=undecided)])
-    stages = [
-        VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),
-        LogisticRegression(family="binomial", regParam=0.001),
-    ]
-    return Pipeline(stages=stages).fit(training.withColumn("label", F.col("bought").cast("double")))
+    """A model that adds `buy_probability`, as a formula that people and SQL engines can read."""
+    terms = ["0"]
+    if not training.isEmpty():
+        vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(
+            training.withColumn("label", F.col("bought").cast("double"))
+        )
+        fitted = LogisticRegression(family="binomial", regParam=0.001).fit(vectors)
+        weights = zip(["1", *_FEATURES], [fitted.intercept, *fitted.coefficients], strict=True)
+        terms = [f"{name} * double('{weight}')" for name, weight in weights]
+    probability = f"1 / (1 + exp(-({' + '.join(terms)})))"
+    statement = f"SELECT *, {probability} AS buy_probability FROM __THIS__"
+    return PipelineModel([SQLTransformer(statement=statement)])
 
 
 def _quality(scores: DataFrame) -> dict:

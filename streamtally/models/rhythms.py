@@ -23,7 +23,7 @@ def cluster_rhythms(
 ) -> VersionedTable:
     """Cluster the items with enough views, publishing their `clusters` and the `centres`."""
     profiles = materialize(daily_profiles(events).where(F.col("view_count") >= at_least))
-    if profiles.isEmpty():
+    if profiles.select("profile").distinct().limit(2).count() < 2:
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
         vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))

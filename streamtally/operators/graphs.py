@@ -4,10 +4,10 @@ Every iteration is written to the shared scratch folder, so plans stay short and
 costs at most one iteration. Nodes with very many edges are split across tasks.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.operators.skew import Slices, spread_join
+from streamtally.operators.skew import SLICE, Slices, spread_join
 from streamtally.sinks.scratch import materialize
 
 
@@ -18,32 +18,29 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     of its own spreads its score over all nodes.
     """
     edges = materialize(edges.select("source", "target", "weight"))
-    slices = Slices(edges, ["source"], ["target"])
     ends = edges.select(F.col("source").alias("node"), "weight").unionByName(
         edges.select(F.col("target").alias("node")), allowMissingColumns=True
     )
     nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("out_weight")))
     node_count = max(nodes.count(), 1)
 
-    scores = nodes.withColumn("score", F.lit(1 / node_count))
-    for _ in range(iterations):
-        offers = scores.select(
-            F.col("node").alias("source"),
-            (damping * F.col("score") / F.col("out_weight")).alias("per_weight"),
-        )
-        transfers = slices.join(edges, offers).select(
-            F.col("target").alias("node"), (F.col("weight") * F.col("per_weight")).alias("received")
-        )
-        passed_on = Observation()
-        inflows = materialize(
-            transfers.unionByName(nodes, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.sum("received").alias("received"), F.max("out_weight").alias("out_weight"))
-            .observe(passed_on, F.sum("received").alias("total"))
-        )
-        # Whatever did not travel along an edge is shared evenly.
-        even_share = (1 - (passed_on.get["total"] or 0)) / node_count
-        scores = inflows.withColumn("score", F.coalesce("received", F.lit(0.0)) + even_share)
+    # The edges are partitioned once; an iteration shuffles only the scores to them.
+    slices = Slices(edges, ["source"], ["target"])
+    piece = ["source", SLICE]
+    placed_edges = slices.assign(edges).repartition(*piece).sortWithinPartitions(*piece).persist()
+    try:
+        scores = nodes.withColumn("score", F.lit(1 / node_count))
+        for _ in range(iterations):
+            offers = scores.select(
+                F.col("node").alias("source"),
+                (damping * F.col("score") / F.col("out_weight")).alias("offer"),
+            )
+            transfers = placed_edges.join(slices.replicate(offers), piece).select(
+                F.col("target").alias("node"), (F.col("weight") * F.col("offer")).alias("received")
+            )
+            scores = _next_scores(nodes, transfers, node_count)
+    finally:
+        placed_edges.unpersist()
     return scores.select("node", "score")
 
 
@@ -70,6 +67,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _next_scores(nodes: DataFrame, transfers: DataFrame, node_count: int) -> DataFrame:
+    """What each node received along edges, plus an even share of all that did not travel."""
+    inflows = materialize(
+        nodes.withColumn("received", F.lit(0.0))
+        .unionByName(transfers, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.sum("received").alias("received"), F.max("out_weight").alias("out_weight"))
+    )
+    travelled = inflows.agg(F.sum("received")).first()[0] or 0.0
+    return inflows.withColumn("score", F.col("received") + (1 - travelled) / node_count)
+
+
 def _store_links(links: DataFrame) -> DataFrame:
     return materialize(links.where(F.col("source") != F.col("target")).distinct())
 

@@ -54,6 +54,15 @@ class Slices:
         position = self._count_cuts(lambda cut: cut <= self._point)
         return rows.withColumn(SLICE, F.when(self.is_hot(), position).otherwise(0))
 
+    def replicate(self, lookup: DataFrame) -> DataFrame:
+        """Copy each row of a table with the same keys to every `SLICE` of its key."""
+        if not self.has_hot_keys:
+            return lookup.withColumn(SLICE, F.lit(0))
+        first = self._count_cuts(lambda cut: cut["_key_hash"] < self._key_hash)
+        last = self._count_cuts(lambda cut: cut["_key_hash"] <= self._key_hash)
+        slices = F.when(self.is_hot(), F.sequence(first, last)).otherwise(F.lit([0]))
+        return lookup.withColumn(SLICE, F.explode(slices))
+
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join on the keys, giving each slice of a hot key its own copy of the lookup rows.
 
@@ -61,11 +70,7 @@ class Slices:
         """
         if not self.has_hot_keys:
             return rows.join(lookup, self._keys, how)
-        first = self._count_cuts(lambda cut: cut["_key_hash"] < self._key_hash)
-        last = self._count_cuts(lambda cut: cut["_key_hash"] <= self._key_hash)
-        slices = F.when(self.is_hot(), F.sequence(first, last)).otherwise(F.lit([0]))
-        copies = lookup.withColumn(SLICE, F.explode(slices))
-        return self.assign(rows).join(copies, [*self._keys, SLICE], how).drop(SLICE)
+        return self.assign(rows).join(self.replicate(lookup), [*self._keys, SLICE], how).drop(SLICE)
 
     def _count_cuts(self, holds: Callable[[Column], Column]) -> Column:
         return count_leading(self._cuts, self._cut_count, holds)

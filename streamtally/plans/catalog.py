@@ -27,7 +27,10 @@ def all_queries() -> dict[str, Query]:
 def sql_definition(query: Query) -> str | None:
     """A DuckDB statement for a query's result, over views named like the tables, if it has one."""
     file = resources.files(query.__module__.rpartition(".")[0]) / f"{query.__name__}.sql"
-    if not file.is_file():
-        return None
+    return with_shared_relations(file.read_text(encoding="utf-8")) if file.is_file() else None
+
+
+def with_shared_relations(statement: str) -> str:
+    """Let a DuckDB statement use the relations of `shared_relations.sql`."""
     shared = (resources.files(plans) / "shared_relations.sql").read_text(encoding="utf-8")
-    return f"{shared}SELECT * FROM (\n{file.read_text(encoding='utf-8')})"
+    return f"{shared}SELECT * FROM (\n{statement})"

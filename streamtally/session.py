@@ -10,7 +10,13 @@ def is_local(spark: SparkSession) -> bool:
 
 def open_session(name: str) -> SparkSession:
     """Start or join a session, leaving the master and its resources to `spark-submit`."""
-    spark = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(name)
+        .config("spark.ui.enabled", "false")
+        # Recording the call site of every expression would slow down each micro-batch's planning.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .getOrCreate()
+    )
     if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
         spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     return spark
