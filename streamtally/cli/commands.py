@@ -47,6 +47,7 @@ STREAMING_JOBS = {
     hot_items.item_view_totals: _EVENTS,
     hot_items.running_item_views: _EVENTS,
     early_counts.early_item_views: _CSV,
+    early_counts.item_view_increments: _CSV,
     early_counts.user_activity: _EVENTS,
     early_counts.category_chunks: _EVENTS,
     early_counts.item_views_by_rule: _EVENTS,
@@ -86,6 +87,7 @@ BATCH_JOBS = {
     corpus.route_tokens: _CORPUS,
     histogram_files.write_histograms: _FEED,
     histogram_files.add_up_histograms: inputs.HistogramInput(),
+    pairs.reduce_stored_pairs: inputs.ParquetInput(PAIR_SCHEMA),
     ranking_repair.publish_on_time_ranking: _EVENTS,
     ranking_repair.repair_ranking: _EVENTS,
     viewers.unique_viewers: _EVENTS,
@@ -178,7 +180,7 @@ def _run_query(spark: SparkSession, arguments: Namespace) -> None:
 def _show_output(spark: SparkSession, arguments: Namespace) -> None:
     """Print what a job has published."""
     versioned = VersionedTable(spark, arguments.path)
-    if versioned.versions():
+    if versioned.next_version() > 0:
         print_table(versioned.read(), arguments.rows)
         return
     table = spark.read.format(arguments.format).load(arguments.path)

@@ -1,6 +1,6 @@
 """General helpers for building column expressions."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,16 +14,15 @@ def as_column(value: ColumnLike) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def constant_array(json_elements: Iterable[str], element_type: DataType) -> Column:
-    """Build an array literal from JSON texts; Spark parses it once, while it plans the query."""
-    return F.from_json(F.lit(f"[{','.join(json_elements)}]"), ArrayType(element_type))
-
+def computed_once(value: ColumnLike) -> Column:
+    """Wrap a costly expression for `withColumn`, so that it is evaluated once per row.
 
-def count_leading(array: Column, length: int, holds: Callable[[Column], Column]) -> Column:
-    """Count by binary search the leading elements of a sorted array for which `holds` is true."""
-    strides = [1 << bit for bit in reversed(range(max(length, 1).bit_length()))]
+    The optimizer copies a plain column's expression into the filters and lambdas that use it. It
+    cannot do so with the output of an explode, here of an array of one element.
+    """
+    return F.explode(F.array(value))
 
-    def advance(found: Column, stride: Column) -> Column:
-        return F.when(holds(F.get(array, found + stride - 1)), found + stride).otherwise(found)
 
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+def constant_array(json_elements: Iterable[str], element_type: DataType) -> Column:
+    """Build an array literal from JSON texts; Spark parses it once, while it plans the query."""
+    return F.from_json(F.lit(f"[{','.join(json_elements)}]"), ArrayType(element_type))

@@ -60,8 +60,9 @@ def process_csv_batches(
 ) -> None:
     """Run `step` on the parsed lines of each batch, and append invalid ones to `quarantine`.
 
-    Recorded lines bring their own `seq`, and those that were seen before are skipped. Lines from
-    CSV files are numbered as they arrive. The event fields of an invalid line are null.
+    Lines from CSV files are numbered as they arrive. Recorded lines bring their own `seq` and must
+    come in that order, so one that an earlier batch has passed is a repeat and is skipped. The
+    event fields of an invalid line are null.
     """
     quarantine = run.table("quarantine", f"{RECORDED_SCHEMA}, {REASON} string")
 

@@ -9,7 +9,7 @@ from streamtally.functions.formats import EARLY_COUNT_MESSAGE, render
 from streamtally.functions.times import HOUR, SECOND
 from streamtally.jobs.csv_ingest import process_csv_batches
 from streamtally.jobs.hot_items import VIEW_COUNT_SCHEMA, on_time_views
-from streamtally.operators.firing import CLOSING, FIRE_AT, every_nth
+from streamtally.operators.firing import CLOSING, FIRE_AT, FIRED_BY, every_nth
 from streamtally.operators.measures import count, greatest, least
 from streamtally.operators.windows import WINDOW_END, with_window
 from streamtally.sinks.append_table import AppendTable
@@ -20,6 +20,7 @@ from streamtally.streaming.firing import (
     finished_chunks,
     rule_firings,
     shared_counter_firings,
+    shared_counter_resets,
 )
 from streamtally.streaming.runs import StreamRun
 from streamtally.streaming.watermarks import window_results
@@ -45,6 +46,26 @@ def early_item_views(
     return output
 
 
+def item_view_increments(
+    lines: DataFrame, run: StreamRun, *, nth: int = 32, size: int = 12 * HOUR
+) -> AppendTable:
+    """At every nth page view in CSV event lines, publish and reset that item's count in its window.
+
+    One counter is shared by all items and windows, and late views are not counted. What is left
+    when a window closes follows with a null `seq`, so an item's increments add up to its total.
+    """
+    output = run.table("increments", f"seq bigint, {VIEW_COUNT_SCHEMA}")
+
+    def step(batch: MicroBatch) -> None:
+        increments = shared_counter_resets(
+            batch, on_time_views(batch, size), ITEM_PANE, ["seq"], nth, {"view_count": count()}
+        )
+        batch.publish(output, increments.withColumn("seq", F.col(FIRED_BY)["seq"]))
+
+    process_csv_batches(lines, run, step)
+    return output
+
+
 def user_activity(
     events: DataFrame, run: StreamRun, *, nth: int = 6, size: int = HOUR
 ) -> AppendTable:

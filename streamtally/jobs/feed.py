@@ -136,7 +136,7 @@ def vocabulary_growth(lines: DataFrame, run: StreamRun, *, size: int = MINUTE) -
 def word_bursts(
     lines: DataFrame, run: StreamRun, *, gap: int = 4 * SECOND, at_least: int = 6
 ) -> AppendTable:
-    """Publish each burst of a word, a run of occurrences without a long pause, once it has ended."""
+    """Publish each burst of a word, a run of occurrences without a long pause, once it ends."""
     aggregates = {"burst_last": F.max(ARRIVED_MS), "word_count": F.count("*")}
     runs = session_results(feed_words(lines), run, ["word"], ARRIVED_MS, gap, aggregates)
     bursts = runs.where(F.col("word_count") >= at_least)

@@ -1,7 +1,7 @@
-"""Streaming jobs on integer pairs. Pairs without a key or a value are skipped.
+"""Jobs on integer pairs. Pairs without a key or a value are skipped.
 
-The running jobs need the pairs in `seq` order, and publish one result per pair. Sums wrap around
-as signed 64-bit integers do.
+The streaming jobs with running results need the pairs in `seq` order, and publish one result per
+pair. Sums wrap around as signed 64-bit integers do.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.formats import PAIR_LABEL, render
 from streamtally.functions.numbers import INT64_MAX, INT64_MIN, widen, wrap_int64
-from streamtally.operators.folds import Reducer
+from streamtally.operators.folds import Reducer, running_fold
 from streamtally.operators.measures import Measures, least, total
 from streamtally.sinks.append_table import AppendTable
-from streamtally.sinks.versioned_table import VersionedTable
+from streamtally.sinks.versioned_table import VersionedTable, publish_table
 from streamtally.sources.pairs import complete_pairs
 from streamtally.streaming.batches import MicroBatch, process_batches
 from streamtally.streaming.runs import StreamRun
@@ -101,6 +101,15 @@ def reduce_pairs(pairs: DataFrame, run: StreamRun, *, reducer: Reducer = SMOOTHI
     return output
 
 
+def reduce_stored_pairs(
+    pairs: DataFrame, output: str, *, reducer: Reducer = SMOOTHING
+) -> VersionedTable:
+    """Fold each key's values of a stored table with the caller's reducer, keeping every state."""
+    folded = running_fold(complete_pairs(pairs), ["pair_key"], ["seq"], "pair_value", reducer)
+    states = folded.select("seq", "pair_key", F.col("pair_value").alias("state"))
+    return publish_table(states, f"{output}/states")
+
+
 def pair_totals(pairs: DataFrame, run: StreamRun) -> VersionedTable:
     """Keep a table of each key's count, sum and latest value current, from pairs in any order."""
 

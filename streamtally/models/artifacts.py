@@ -14,10 +14,11 @@ _log = logging.getLogger(__name__)
 def save_model(spark: SparkSession, output: str, model: PipelineModel, report: dict) -> None:
     """Publish a model and its report as the next `<output>/model/version=<n>`."""
     root = f"{output}/model"
-    staged = OwnFolder(spark, root)
-    model.save(f"{staged.path}/pipeline")
-    staged.write_text("report.json", json.dumps(report, indent=2))
-    staged.publish(f"{root}/version={max(list_numbers(spark, root, 'version'), default=-1) + 1}")
+    version = max(list_numbers(spark, root, "version"), default=-1) + 1
+    with OwnFolder(spark, root) as staged:
+        model.save(f"{staged.path}/pipeline")
+        staged.write_text("report.json", json.dumps(report, indent=2))
+        staged.publish(f"{root}/version={version}")
     _log.info("saved %s: %s", staged.path, report)
 
 

@@ -46,7 +46,7 @@ def cluster_rhythms(
 
 
 def daily_profiles(events: DataFrame) -> DataFrame:
-    """Each item's `view_count` and `profile`, the share of its views in each UTC hour of the day."""
+    """Each item's `view_count` and `profile`, the share of its views per UTC hour of the day."""
     by_hour = page_views(events).groupBy("item_id", hour_of_day(EVENT_MS).alias("hour")).count()
     views = F.sum("count")
     shares = (

@@ -10,12 +10,20 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.numbers import floor_div
 from streamtally.functions.times import next_boundary
-from streamtally.operators.measures import Measures, aggregate, count, greatest, merged_over
+from streamtally.operators.measures import (
+    Measures,
+    accumulate,
+    aggregate,
+    count,
+    greatest,
+    merged_over,
+)
 from streamtally.operators.running import running
 from streamtally.operators.skew import Slices
 from streamtally.operators.windows import WINDOW_END
 
 FIRE_AT = "fire_at"
+FIRED_BY = "fired_by"
 CLOSING = "closing"
 CHUNK_NO = "chunk_no"
 
@@ -62,33 +70,44 @@ def every_nth_overall(
     *,
     start: DataFrame | None = None,
     rows_before: int = 0,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Keep every `n`th row of the whole input, each with its own pane's measures so far.
 
-    `start` and `rows_before` continue from earlier input: its panes' totals and its size.
+    `start` and `rows_before` continue from earlier input: its panes' totals and its size. Giving
+    `row_count` saves a pass over the rows.
     """
-    marked = _mark_every_nth(rows, order, n, rows_before)
-    so_far = running(marked, pane, order, measures, start=start, slices=Slices(rows, pane, order))
+    marked, pane_slices = _mark_every_nth(rows, pane, order, n, rows_before, row_count)
+    so_far = running(marked, pane, order, measures, start=start, slices=pane_slices)
     return so_far.where("_fires").drop("_fires")
 
 
 def every_nth_overall_with_reset(
-    rows: DataFrame, pane: Sequence[str], order: Sequence[str], n: int, measures: Measures
+    rows: DataFrame,
+    pane: Sequence[str],
+    order: Sequence[str],
+    n: int,
+    measures: Measures,
+    *,
+    start: DataFrame | None = None,
+    rows_before: int = 0,
+    row_count: int | None = None,
 ) -> DataFrame:
     """At every `n`th row of the whole input, give its pane's measures since that pane last fired.
 
-    The result has the firing row's `order` and `pane` columns, and the measures.
+    `fired_by` is a struct of the firing row's `order`. What a pane has left after its last firing
+    forms one more result, in which that column is null. Such leftovers, as `start`, and
+    `rows_before` continue from earlier input. Giving `row_count` saves a pass over the rows.
     """
-    marked = _mark_every_nth(rows, order, n)
-    firings = {"_firings": count(F.col("_fires"))}
-    counted = running(marked, pane, order, firings, slices=Slices(rows, pane, order))
-    earlier_firings = F.col("_firings") - F.col("_fires").cast("int")
-    firing_row = {"_firing": greatest(F.when(F.col("_fires"), F.struct(*order)))}
-    return (
-        aggregate(counted, [*pane, earlier_firings], {**firing_row, **measures})
-        .where(F.col("_firing").isNotNull())
-        .select("_firing.*", *pane, *measures)
-    )
+    marked, pane_slices = _mark_every_nth(rows, pane, order, n, rows_before, row_count)
+    firings = {"_resets": count(F.col("_fires"))}
+    counted = running(marked, pane, order, firings, inclusive=False, slices=pane_slices)
+    counted = counted.fillna(0, "_resets")
+    if start is not None:
+        start = start.withColumn("_resets", F.lit(0))
+    firing_row = {FIRED_BY: greatest(F.when(F.col("_fires"), F.struct(*order)))}
+    stretches = accumulate(start, counted, [*pane, "_resets"], {**firing_row, **measures})
+    return stretches.drop("_resets")
 
 
 def every_interval(
@@ -148,7 +167,16 @@ def after_every_nth(
 
 
 def _mark_every_nth(
-    rows: DataFrame, order: Sequence[str], n: int, rows_before: int = 0
-) -> DataFrame:
-    numbered = running(rows, [], order, {"_number": count()})
-    return numbered.withColumn("_fires", (F.col("_number") + rows_before) % n == 0).drop("_number")
+    rows: DataFrame,
+    pane: Sequence[str],
+    order: Sequence[str],
+    n: int,
+    rows_before: int,
+    row_count: int | None,
+) -> tuple[DataFrame, Slices]:
+    """The rows with `_fires`, and their panes' slices, which are cheaper to find beforehand."""
+    row_count = rows.count() if row_count is None else row_count
+    overall = Slices(rows, [], order, row_count)
+    numbered = running(rows, [], order, {"_number": count()}, slices=overall)
+    marked = numbered.withColumn("_fires", (F.col("_number") + rows_before) % n == 0)
+    return marked.drop("_number"), Slices(rows, pane, order, row_count)

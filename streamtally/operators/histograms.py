@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.functions.columns import ColumnLike
+from streamtally.functions.columns import ColumnLike, computed_once
 
 HISTOGRAM = "histogram"
 
@@ -34,12 +34,10 @@ def with_array_histogram(rows: DataFrame, values: Column) -> DataFrame:
         length = end - F.coalesce(F.get(ends, run - 1), F.lit(-1))
         return F.struct(F.get(ordered, end), length.cast("bigint"))
 
-    # Exploding a one-element array makes Spark store it. As a plain column it could be inlined
-    # into the next step's lambda and computed again for every element.
     run_ends = F.array_compact(F.transform(ordered, end_of_run))
     return (
-        rows.withColumn("_ordered", F.explode(F.array(F.sort_array(F.coalesce(values, F.array())))))
-        .withColumn("_run_ends", F.explode(F.array(run_ends)))
+        rows.withColumn("_ordered", computed_once(F.sort_array(F.coalesce(values, F.array()))))
+        .withColumn("_run_ends", computed_once(run_ends))
         .withColumn(HISTOGRAM, F.map_from_entries(F.transform(ends, entry)))
         .drop("_ordered", "_run_ends")
     )

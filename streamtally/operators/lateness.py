@@ -5,17 +5,16 @@ cut. These operators move the watermark with every row, which makes lateness a f
 `order` names a non-null integer column that gives the arrival order without ties.
 """
 
-import json
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.types import LongType
 
-from streamtally.functions.columns import constant_array, count_leading
+from streamtally.functions.columns import constant_array
 from streamtally.functions.numbers import floor_to
 from streamtally.functions.times import next_boundary
 from streamtally.operators.measures import greatest
 from streamtally.operators.running import running
+from streamtally.operators.search import count_leading
 
 NEWEST = "newest_ms"
 IS_LATE = "is_late"
@@ -51,7 +50,7 @@ def flag_late(
     time are never late. `clock` is the greatest time of any input that came before `rows`.
 
     Only the first row past each window boundary matters. Up to `MAX_BOUNDARIES` of those are looked
-    up from a constant, so that the rows need no shuffle; beyond that, the rows are scanned in order.
+    up from a constant, so that the rows need no shuffle; beyond that, they are scanned in order.
     """
     crossings = (
         rows.where(F.col(time).isNotNull())
@@ -61,7 +60,7 @@ def flag_late(
         .take(MAX_BOUNDARIES + 1)
     )
     if len(crossings) <= MAX_BOUNDARIES:
-        timed = rows.withColumn("_reached", _boundary_reached(crossings, F.col(order)))
+        timed = _with_boundary_reached(rows, order, crossings)
     else:
         timed = running(rows, [], [order], {"_reached": greatest(time)}, inclusive=False)
     reached = F.greatest("_reached", F.lit(clock).cast("bigint"))
@@ -69,14 +68,13 @@ def flag_late(
     return timed.withColumn(name, F.coalesce(is_late, F.lit(False))).drop("_reached")
 
 
-def _boundary_reached(crossings: list[Row], position: Column) -> Column:
-    """The furthest boundary that was crossed before a position, given the crossings in order."""
-    advances: list[Row] = []
-    for crossing in crossings:
-        if not advances or crossing.boundary > advances[-1].boundary:
-            advances.append(crossing)
-    steps = constant_array(
-        (json.dumps([row.position, row.boundary]) for row in advances), ArrayType(LongType())
-    )
-    taken = count_leading(steps, len(advances), lambda step: step[0] < position)
-    return F.get(steps, taken - 1)[1]
+def _with_boundary_reached(rows: DataFrame, order: str, crossings: list[Row]) -> DataFrame:
+    """Add `_reached`, the furthest boundary crossed before each row, from ordered crossings."""
+    positions, boundaries = [], []
+    for boundary, position in crossings:
+        if not boundaries or boundary > boundaries[-1]:
+            positions.append(str(position))
+            boundaries.append(boundary)
+    counted = count_leading(rows, "_crossed", positions, LongType(), lambda at: at < F.col(order))
+    reached = F.get(constant_array(map(str, boundaries), LongType()), F.col("_crossed") - 1)
+    return counted.withColumn("_reached", reached).drop("_crossed")

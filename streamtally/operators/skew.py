@@ -6,14 +6,14 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from streamtally.functions.columns import constant_array, count_leading
+from streamtally.operators.search import count_leading
 
 SLICE = "_slice"
 MAX_SLICES = 50_000
 
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_PARTITION = 8
 _SAMPLES_PER_SLICE = 20
-_HOT_KEY_SAMPLES = 2 * _SAMPLES_PER_SLICE
+_HOT_KEY_SAMPLES = _SAMPLES_PER_SLICE * _SLICES_PER_PARTITION // 2
 
 
 class Slices:
@@ -24,24 +24,31 @@ class Slices:
     sample only affects the balance: the cuts enter the plan as constants, so a row gets the same
     slice in every branch of a plan and in every attempt of a task.
 
-    Without keys, all rows form one hot group.
+    Without keys, all rows form one hot group. Giving `row_count` saves a pass over the rows.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        row_count: int | None = None,
+    ):
         self._keys = list(keys)
-        self._key_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
+        # The casts make equal keys hash alike in a table that stores them in another type.
+        typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+        self._key_hash = F.xxhash64(*typed_keys) if keys else F.lit(0).cast("bigint")
         self._point = F.struct(self._key_hash.alias("_key_hash"), *order)
         points = rows.dropna(subset=list(order)).select(self._point.alias("point"))
-        cuts = _choose_cuts(_sample(points))
-        self._cut_count = len(cuts)
-        point_type = points.schema["point"].dataType
-        self._cuts = F.sort_array(constant_array((cut.json for cut in cuts), point_type))
+        cuts = _choose_cuts(_sample(points, rows.count() if row_count is None else row_count))
+        self._cuts = [cut.json for cut in cuts]
+        self._cut_type = points.schema["point"].dataType
         self._hot_hashes = sorted({cut.point[0] for cut in cuts})
 
     @property
     def has_hot_keys(self) -> bool:
         """Whether any key is cut."""
-        return self._cut_count > 0
+        return bool(self._cuts)
 
     def is_hot(self) -> Column:
         """Whether a row's key is cut."""
@@ -51,17 +58,18 @@ class Slices:
         """Add `SLICE`, which never falls along the order within a key."""
         if not self.has_hot_keys:
             return rows.withColumn(SLICE, F.lit(0))
-        position = self._count_cuts(lambda cut: cut <= self._point)
-        return rows.withColumn(SLICE, F.when(self.is_hot(), position).otherwise(0))
+        placed = rows.withColumn("_point", F.when(self.is_hot(), self._point))
+        return self._count_cuts(placed, SLICE, lambda cut: cut <= F.col("_point")).drop("_point")
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Copy each row of a table with the same keys to every `SLICE` of its key."""
         if not self.has_hot_keys:
             return lookup.withColumn(SLICE, F.lit(0))
-        first = self._count_cuts(lambda cut: cut["_key_hash"] < self._key_hash)
-        last = self._count_cuts(lambda cut: cut["_key_hash"] <= self._key_hash)
-        slices = F.when(self.is_hot(), F.sequence(first, last)).otherwise(F.lit([0]))
-        return lookup.withColumn(SLICE, F.explode(slices))
+        hot_hash = F.col("_hot_hash")
+        spans = lookup.withColumn("_hot_hash", F.when(self.is_hot(), self._key_hash))
+        spans = self._count_cuts(spans, "_first", lambda cut: cut["_key_hash"] < hot_hash)
+        spans = self._count_cuts(spans, "_last", lambda cut: cut["_key_hash"] <= hot_hash)
+        return spans.select(*lookup.columns, F.explode(F.sequence("_first", "_last")).alias(SLICE))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join on the keys, giving each slice of a hot key its own copy of the lookup rows.
@@ -72,8 +80,10 @@ class Slices:
             return rows.join(lookup, self._keys, how)
         return self.assign(rows).join(self.replicate(lookup), [*self._keys, SLICE], how).drop(SLICE)
 
-    def _count_cuts(self, holds: Callable[[Column], Column]) -> Column:
-        return count_leading(self._cuts, self._cut_count, holds)
+    def _count_cuts(
+        self, rows: DataFrame, name: str, holds: Callable[[Column], Column]
+    ) -> DataFrame:
+        return count_leading(rows, name, self._cuts, self._cut_type, holds)
 
 
 def spread_join(
@@ -87,10 +97,12 @@ def spread_join(
     return Slices(rows, keys, spread_by).join(rows, lookup, how)
 
 
-def _sample(points: DataFrame) -> list[Row]:
+def _sample(points: DataFrame, row_count: int) -> list[Row]:
+    if row_count <= _HOT_KEY_SAMPLES:
+        return []
     partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = _SAMPLES_PER_SLICE * min(MAX_SLICES, _SLICES_PER_PARTITION * partitions)
-    fraction = wanted / max(points.count(), wanted)
+    fraction = min(wanted / row_count, 1.0)
     return points.sample(fraction, seed=1).withColumn("json", F.to_json("point")).collect()
 
 

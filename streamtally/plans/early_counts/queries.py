@@ -7,7 +7,7 @@ from streamtally.functions.times import HOUR, SECOND
 from streamtally.jobs import early_counts
 from streamtally.operators import firing
 from streamtally.operators.lateness import IS_LATE, flag_late
-from streamtally.operators.measures import aggregate, count, greatest
+from streamtally.operators.measures import aggregate, count, greatest, least
 from streamtally.operators.windows import with_window
 from streamtally.sources.shop import (
     ARRIVAL_ORDER,
@@ -45,9 +45,30 @@ def item_views_every_6_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_views_every_32_shared_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """At every 32nd view overall, that item's count in its 12-hour window since it last fired."""
     views = _half_day_views(read_events(spark, data_dir))
-    return firing.every_nth_overall_with_reset(
+    stretches = firing.every_nth_overall_with_reset(
         views, ITEM_PANE, ARRIVAL_ORDER, 32, {"view_count": count()}
     )
+    fired = stretches.where(F.col(firing.FIRED_BY).isNotNull())
+    return fired.select(f"{firing.FIRED_BY}.seq", *ITEM_PANE, "view_count")
+
+
+def item_view_increments_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same resets on the CSV stream, followed by the leftovers when a window closes."""
+    lines = read_recorded_lines(spark, data_dir)
+    return replay(lines, ARRIVAL_ORDER, early_counts.item_view_increments)
+
+
+def item_views_every_32_reset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each full 32 views of an item in a 12-hour window, by arrival, with their time span."""
+    measures = {
+        "seq": greatest("seq"),
+        "view_count": count(),
+        "first_ms": least(EVENT_MS),
+        "last_ms": greatest(EVENT_MS),
+    }
+    views = _half_day_views(read_events(spark, data_dir))
+    chunks = firing.chunks(views, ITEM_PANE, ARRIVAL_ORDER, 32, measures)
+    return chunks.where(F.col("view_count") == 32)
 
 
 def item_views_after_rows_delay(spark: SparkSession, data_dir: str) -> DataFrame:

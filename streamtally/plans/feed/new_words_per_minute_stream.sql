@@ -1,5 +1,6 @@
 WITH sightings AS (
-    SELECT DISTINCT word, window_end, window_end = min(window_end) OVER (PARTITION BY word) AS is_new
+    SELECT DISTINCT word, window_end,
+        window_end = min(window_end) OVER (PARTITION BY word) AS is_new
     FROM feed_words
 ),
 windows AS (

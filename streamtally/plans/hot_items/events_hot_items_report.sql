@@ -12,7 +12,8 @@ counts AS (
 ),
 ranked AS (
     SELECT *,
-        (row_number() OVER (PARTITION BY window_end ORDER BY view_count DESC, item_id))::INT AS place
+        (row_number() OVER (PARTITION BY window_end ORDER BY view_count DESC, item_id))::INT
+            AS place
     FROM counts
 )
 SELECT window_end, place, item_id, view_count,

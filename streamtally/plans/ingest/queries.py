@@ -14,10 +14,11 @@ from streamtally.sources.shop import (
     EVENT_FIELDS,
     EVENT_MS,
     read_events,
+    stream_events,
     with_event_time,
 )
 from streamtally.sources.shop_csv import read_csv_files, read_recorded_lines
-from streamtally.streaming.replay import replay
+from streamtally.streaming.replay import replay, run_to_end
 
 
 def behavior_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def behavior_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_view_extract_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page view, with its time in milliseconds and as text."""
-    return replay(read_events(spark, data_dir), ARRIVAL_ORDER, shop_events.extract_page_views)
+    return run_to_end(stream_events(spark, data_dir), shop_events.extract_page_views)
 
 
 def behavior_resend_filter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,7 @@ def behavior_resend_filter_stream(spark: SparkSession, data_dir: str) -> DataFra
 
 def behavior_route_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The output to which each event is routed: incomplete, views, purchases, interest or other."""
-    routed = replay(read_events(spark, data_dir), ARRIVAL_ORDER, shop_events.route_events)
+    routed = run_to_end(stream_events(spark, data_dir), shop_events.route_events)
     return routed.select("seq", ROUTE)
 
 

@@ -57,18 +57,19 @@ def watermark_window_closings(spark: SparkSession, data_dir: str) -> DataFrame:
         with_window(events, EVENT_MS, HOUR)
         .groupBy(WINDOW_END)
         .agg(
-            F.struct(F.min("seq").alias("seq"), F.min_by(EVENT_MS, "seq").alias("ms")).alias("first"),
+            F.min("seq").alias("seq"),
+            F.min_by(EVENT_MS, "seq").alias(EVENT_MS),
             F.count_if(~F.col(IS_LATE)).alias("on_time_rows"),
             F.count_if(IS_LATE).alias("late_rows"),
         )
         .withColumn("latest_first", -F.col(WINDOW_END))
     )
     # An hour is closed by the first arrival of all later hours.
-    closed = running(hours, [], ["latest_first"], {"closer": least("first")}, inclusive=False)
-    return closed.select(
+    closer = {"closer": least(F.struct("seq", EVENT_MS))}
+    return running(hours, [], ["latest_first"], closer, inclusive=False).select(
         WINDOW_END,
         F.col("closer.seq").alias("closed_by_seq"),
-        (F.col("closer.ms") - 1).alias("watermark_ms"),
+        (F.col("closer")[EVENT_MS] - 1).alias("watermark_ms"),
         "on_time_rows",
         "late_rows",
     )

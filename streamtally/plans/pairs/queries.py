@@ -8,15 +8,16 @@ from streamtally.jobs import pairs
 from streamtally.operators.measures import count, greatest, least, total
 from streamtally.operators.running import running
 from streamtally.operators.user_functions import Accumulator, aggregate_with
-from streamtally.sources.pairs import complete_pairs, read_pairs
-from streamtally.streaming.replay import replay
+from streamtally.sinks.scratch import scratch_folder
+from streamtally.sources.pairs import complete_pairs, read_pairs, stream_pairs
+from streamtally.streaming.replay import replay, run_to_end
 
 _CountAndTop = tuple[int, list[int]]
 
 
 def pair_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete pair as a text label."""
-    return replay(read_pairs(spark, data_dir), ["seq"], pairs.label_pairs)
+    return run_to_end(stream_pairs(spark, data_dir), pairs.label_pairs)
 
 
 def pair_running_reduce_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,12 +37,19 @@ def pair_running_min_by_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def custom_reducer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After every pair, its key's values smoothed by a Python reducer that depends on their order."""
+    """After every pair, its key's values smoothed by an order-dependent Python reducer."""
     table = read_pairs(spark, data_dir)
     states = replay(table, ["seq"], pairs.reduce_pairs, reducer=pairs.SMOOTHING)
     return states.withColumnRenamed("state", "smoothed")
 
 
+def custom_reducer_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same smoothing by the same reducer over the stored pairs, as a backfill would run it."""
+    table, output = read_pairs(spark, data_dir), scratch_folder(spark, "reduced").path
+    states = pairs.reduce_stored_pairs(table, output, reducer=pairs.SMOOTHING).read()
+    return states.withColumnRenamed("state", "smoothed")
+
+
 def pair_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of each key's count, sum and latest value after every batch was merged into it."""
     return replay(read_pairs(spark, data_dir), ["seq"], pairs.pair_totals)

@@ -167,7 +167,8 @@ def _strong_links(moves: DataFrame) -> DataFrame:
     return (
         spread_join(repeated, totals, ["item"], ["other"])
         .where(F.col("moves") * _LEAST_LINK_SHARE >= F.col("item_moves"))
-        .groupBy(F.least("item", "other").alias("source"), F.greatest("item", "other").alias("target"))
+        .withColumns({"source": F.least("item", "other"), "target": F.greatest("item", "other")})
+        .groupBy("source", "target")
         .agg(F.count("*").alias("ends_that_agree"))
         .where(F.col("ends_that_agree") == 2)
     )

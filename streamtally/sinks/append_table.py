@@ -24,10 +24,10 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the table's columns of some rows. Adding the same id again changes nothing."""
-        staged = OwnFolder(self.spark, self.path)
         stored = rows.select(*_column_names(self.schema))
-        stored.write.mode("append").format(self.file_format).save(staged.path)
-        staged.publish(f"{self.path}/batch={batch_id}")
+        with OwnFolder(self.spark, self.path) as staged:
+            stored.write.mode("append").format(self.file_format).save(staged.path)
+            staged.publish(f"{self.path}/batch={batch_id}")
 
     def read(self) -> DataFrame:
         """All rows that were published so far."""
@@ -54,13 +54,12 @@ class RoutedTables:
 
     def append(self, routed: DataFrame, batch_id: int) -> None:
         """Add a batch to the routes that do not have it yet."""
-        staged = OwnFolder(self.spark, self.path)
         stored = routed.select(*_column_names(self.schema), ROUTE)
-        stored.write.mode("append").partitionBy(ROUTE).parquet(staged.path)
-        for name in list_names(self.spark, staged.path):
-            route = name.removeprefix(f"{ROUTE}=")
-            staged.publish_child(name, f"{self.path}/{route}/batch={batch_id}")
-        staged.remove()
+        with OwnFolder(self.spark, self.path) as staged:
+            stored.write.mode("append").partitionBy(ROUTE).parquet(staged.path)
+            for name in list_names(self.spark, staged.path):
+                route = name.removeprefix(f"{ROUTE}=")
+                staged.publish_child(name, f"{self.path}/{route}/batch={batch_id}")
 
     def table(self, route: str) -> AppendTable:
         """The output of one route."""

@@ -5,7 +5,7 @@ it. Like Spark's own stream checkpoints, this needs a file system with atomic re
 """
 
 import uuid
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import SparkSession
 
@@ -54,13 +54,24 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 class OwnFolder:
-    """A new, uniquely named folder: the only kind of path that this library ever removes."""
+    """A new, uniquely named folder: the only kind of path that this library ever removes.
+
+    Used in a `with` block, it is removed at the end unless it was published.
+    """
 
     def __init__(self, spark: SparkSession, parent: str, label: str = "_staging"):
         self._spark = spark
         self._path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self._is_published = False
         make_folder(spark, self._path)
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_failure: object) -> None:
+        if not self._is_published:
+            self.remove()
+
     @property
     def path(self) -> str:
         """Where the folder is now."""
@@ -83,18 +94,16 @@ class OwnFolder:
             raise OSError(f"the file system of {self._path} cannot set modification times")
 
     def publish(self, target: str) -> bool:
-        """Rename the folder to `target`, or discard it if an earlier attempt got there first.
+        """Rename the folder to `target`, unless an earlier attempt got there first.
 
         Returns whether it was renamed.
         """
-        if not self._rename(self._path, target):
-            self.remove()
-            return False
-        self._path = target
-        return True
+        if self._rename(self._path, target):
+            self._path, self._is_published = target, True
+        return self._is_published
 
     def publish_child(self, name: str, target: str) -> None:
-        """Rename a subfolder to `target`, unless an earlier attempt got there first."""
+        """Rename an entry of the folder to `target`, unless an earlier attempt got there first."""
         self._rename(f"{self._path}/{name}", target)
 
     def remove(self) -> None:
@@ -102,6 +111,11 @@ class OwnFolder:
         system, location = _locate(self._spark, self._path)
         system.delete(location, True)
 
+    def remove_child(self, name: str) -> None:
+        """Remove one of the folder's subfolders."""
+        system, location = _locate(self._spark, f"{self._path}/{name}")
+        system.delete(location, True)
+
     def remove_on_exit(self) -> None:
         """Remove the folder when the Spark application ends."""
         system, location = _locate(self._spark, self._path)

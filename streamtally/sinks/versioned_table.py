@@ -1,12 +1,15 @@
 """A Parquet table whose partitions can be replaced while it is being read."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from streamtally.sinks.folders import OwnFolder, list_numbers, make_folder
+from streamtally.sinks.folders import OwnFolder, list_names, list_numbers, make_folder
+
+# For how many further versions a replaced partition stays, so that its readers can finish.
+GRACE_VERSIONS = 8
 
 
 @dataclass(frozen=True, eq=False)
@@ -14,7 +17,8 @@ class VersionedTable:
     """Folders `version=<n>/part=<p>`, of which the newest version of each partition counts.
 
     A write adds one version, with only the partitions that it replaces. It becomes visible at once
-    or, after a failure, not at all. Nothing is deleted; `superseded` lists what is safe to expire.
+    or, after a failure, not at all. A writer removes only replaced partitions that it wrote itself;
+    `superseded` lists what else is safe to expire.
 
     Attributes:
         spark: The session that reads the table.
@@ -28,10 +32,11 @@ class VersionedTable:
     path: str
     schema: StructType | str | None = None
     partition: Column | None = None
+    _own_versions: dict[int, OwnFolder] = field(default_factory=dict, init=False, repr=False)
 
-    def versions(self) -> list[int]:
-        """The published versions, oldest first."""
-        return list_numbers(self.spark, self.path, "version")
+    def next_version(self) -> int:
+        """One more than the newest published version, or 0 if there is none."""
+        return max(list_numbers(self.spark, self.path, "version"), default=-1) + 1
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions into which some rows fall."""
@@ -42,52 +47,58 @@ class VersionedTable:
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows of all partitions, or of some."""
         folders = [
-            folder
-            for partition, folder in dict(self._folders()).items()
+            self._folder(version, partition)
+            for partition, version in dict(self._history()).items()
             if partitions is None or partition in partitions
         ]
         # Ignoring the folder names keeps `version` and `part` out of the columns.
         return self.spark.read.load(folders, "parquet", self.schema, recursiveFileLookup=True)
 
-    def replace(
-        self,
-        rows: DataFrame,
-        partitions: Collection[int] | None = None,
-        version: int | None = None,
-    ) -> None:
-        """Make `rows` the content of the table, or of the partitions that they are meant for.
-
-        A writer that numbers its versions itself can repeat a write without changing anything.
-        """
-        if version is None:
-            version = max(self.versions(), default=-1) + 1
-        if partitions is None:
-            partitions = dict(self._folders()).keys()
-        staged = OwnFolder(self.spark, self.path)
-        if self.partition is None:
-            rows.write.parquet(f"{staged.path}/part=0")
-        else:
-            # Rebalancing gives each partition few files and splits the large ones across tasks.
-            balanced = rows.withColumn("part", self.partition).hint("rebalance", "part")
-            balanced.write.mode("append").partitionBy("part").parquet(staged.path)
-        for partition in partitions:
-            make_folder(self.spark, f"{staged.path}/part={partition}")
-        staged.publish(f"{self.path}/version={version}")
+    def replace(self, rows: DataFrame, partitions: Collection[int] | None = None) -> None:
+        """Make `rows` the content of the table, or of the partitions that they are meant for."""
+        version = self.next_version()
+        with OwnFolder(self.spark, self.path) as staged:
+            if self.partition is None:
+                rows.write.parquet(f"{staged.path}/part=0")
+            else:
+                # Rebalancing gives each partition few files, and splits large ones across tasks.
+                balanced = rows.withColumn("part", self.partition).hint("rebalance", "part")
+                balanced.write.mode("append").partitionBy("part").parquet(staged.path)
+            for partition in dict(self._history()) if partitions is None else partitions:
+                make_folder(self.spark, f"{staged.path}/part={partition}")
+            if not staged.publish(f"{self.path}/version={version}"):
+                raise RuntimeError(f"another writer has changed {self.path}")
+        self._own_versions[version] = staged
+        self._expire_own(replaced_by=version - GRACE_VERSIONS)
 
     def superseded(self) -> list[str]:
         """The folders that no new reader will open."""
-        folders = self._folders()
-        current = dict(folders)
-        return [folder for partition, folder in folders if folder != current[partition]]
-
-    def _folders(self) -> list[tuple[int, str]]:
-        """Every partition folder with its partition, oldest first."""
+        replaced = self._replaced(self.next_version())
+        return [self._folder(version, partition) for partition, version in replaced]
+
+    def _expire_own(self, replaced_by: int) -> None:
+        for partition, version in self._replaced(replaced_by):
+            if folder := self._own_versions.get(version):
+                folder.remove_child(f"part={partition}")
+                if not list_names(self.spark, folder.path):
+                    self._own_versions.pop(version).remove()
+
+    def _replaced(self, as_of: int) -> list[tuple[int, int]]:
+        history = [entry for entry in self._history() if entry[1] <= as_of]
+        newest = dict(history)
+        return [(part, version) for part, version in history if version < newest[part]]
+
+    def _history(self) -> list[tuple[int, int]]:
+        """Each stored partition with its version, oldest first."""
         return [
-            (partition, f"{self.path}/version={version}/part={partition}")
-            for version in self.versions()
+            (partition, version)
+            for version in list_numbers(self.spark, self.path, "version")
             for partition in list_numbers(self.spark, f"{self.path}/version={version}", "part")
         ]
 
+    def _folder(self, version: int, partition: int) -> str:
+        return f"{self.path}/version={version}/part={partition}"
+
 
 def publish_table(rows: DataFrame, path: str) -> VersionedTable:
     """Store `rows` as the table at `path`, in place of whatever an earlier run published there."""

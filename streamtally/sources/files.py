@@ -10,6 +10,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> Da
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+    """Stream the same table where it lies, for a job that takes its rows in any order."""
+    # Spark streams a single file only if the path is a pattern.
+    return stream_folder(spark, f"{data_dir}/{name}[.]parquet", schema)
+
+
 def use_all_cores(table: DataFrame, identifier: str) -> DataFrame:
     """Spread a stored table that has fewer splits than there are cores, before costly row work.
 

@@ -23,9 +23,10 @@ def literal_stream(
     """
     table = literal_table(spark, rows, schema)
     path = f"{checkpoint}/literal_rows"
-    staged = OwnFolder(spark, checkpoint)
-    table.write.mode("append").parquet(staged.path)
-    if not staged.publish(path):
+    with OwnFolder(spark, checkpoint) as staged:
+        table.write.mode("append").parquet(staged.path)
+        is_new = staged.publish(path)
+    if not is_new:
         stored = spark.read.schema(schema).parquet(path)
         if not table.subtract(stored).union(stored.subtract(table)).isEmpty():
             raise ValueError(f"{checkpoint} belongs to another list of rows")

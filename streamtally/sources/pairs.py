@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.sources.files import read_table
+from streamtally.sources.files import read_table, stream_table
 
 PAIR_SCHEMA = "seq bigint, pair_key bigint, pair_value bigint"
 
@@ -13,6 +13,11 @@ def read_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "keyed_pairs", PAIR_SCHEMA)
 
 
+def stream_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored pairs as a stream, in no particular order."""
+    return stream_table(spark, data_dir, "keyed_pairs", PAIR_SCHEMA)
+
+
 def complete_pairs(pairs: DataFrame) -> DataFrame:
     """The pairs that have both a key and a value."""
     return pairs.where(F.col("pair_key").isNotNull() & F.col("pair_value").isNotNull())

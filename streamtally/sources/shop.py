@@ -3,14 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.functions.columns import computed_once
 from streamtally.functions.times import SECOND, utc_millis
-from streamtally.sources.files import read_table
+from streamtally.sources.files import read_table, stream_table
 
 # `seq` is the arrival position, and `event_sec` the sender's clock in epoch seconds.
 EVENT_SCHEMA = (
     "seq bigint, user_id bigint, item_id bigint, category_id int, behavior string, event_sec bigint"
 )
 EVENT_FIELDS = ("user_id", "item_id", "category_id", "behavior", "event_sec")
+TRACKING_SCHEMA = "ts timestamp_ntz, event_type string, props string"
 
 # The known behaviors. They are compared exactly, so case and spaces matter.
 VIEW = "pv"
@@ -32,6 +34,11 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "user_behaviors", EVENT_SCHEMA)
 
 
+def stream_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored event log as a stream, in no particular order."""
+    return stream_table(spark, data_dir, "user_behaviors", EVENT_SCHEMA)
+
+
 def read_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page views of the stored event log."""
     return page_views(read_events(spark, data_dir))
@@ -72,16 +79,14 @@ def read_tracked_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The item is the integer member `k` of the JSON object in `props`. Rows without one are skipped.
     """
-    tracked = read_table(
-        spark, data_dir, "events", "ts timestamp_ntz, event_type string, props string"
-    )
+    tracked = read_table(spark, data_dir, "events", TRACKING_SCHEMA)
     # Spark ignores text after a JSON value. Inside an array, such text is a syntax error.
     wrapped = F.concat(F.lit("["), "props", F.lit(",null]"))
     parsed = F.from_json(wrapped, "array<struct<k: bigint>>", _STRICT_JSON)
     item = F.when(F.size("parsed") == 2, F.get("parsed", 0)["k"])
     return (
         tracked.where((F.col("event_type") == "view") & F.col("ts").isNotNull())
-        .withColumn("parsed", F.explode(F.array(parsed)))
+        .withColumn("parsed", computed_once(parsed))
         .select(item.alias("item_id"), utc_millis("ts").alias(EVENT_MS))
         .where(F.col("item_id").isNotNull())
     )

@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.functions.columns import computed_once
 from streamtally.sources.files import read_table, stream_reader
 from streamtally.sources.shop import EVENT_FIELDS
 
@@ -67,10 +68,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         _NUMBER_FIELDS,
         F.when(F.col("line") == "", "blank").when(~event["is_complete"], "field_count"),
     )
-    # Filters do not move below an explode, so each line is split and checked only once.
     return (
         lines.withColumn("_fields", F.split("line", ",", len(EVENT_FIELDS) + 1))
-        .withColumn("_event", F.explode(F.array(typed)))
+        .withColumn("_event", computed_once(typed))
         .withColumn(REASON, reason)
         .withColumns({name: F.when(F.col(REASON).isNull(), event[name]) for name in EVENT_FIELDS})
         .drop("_fields", "_event")

@@ -8,19 +8,21 @@ same state, and outputs that already have it ignore it. Every result thus appear
 import json
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streamtally.functions.columns import ColumnLike, as_column
 from streamtally.operators.measures import Measures, accumulate
+from streamtally.operators.skew import Slices
 from streamtally.sinks.append_table import AppendTable, RoutedTables
 from streamtally.sinks.folders import OwnFolder, read_text
-from streamtally.streaming.runs import END_OF_INPUT, StreamRun
+from streamtally.streaming.runs import StreamRun
 
 # How many batches back a job may read what it carried.
 BATCHES_KEPT = 8
@@ -62,13 +64,14 @@ class MicroBatch:
     row_count: int
     before: Progress
     after: Progress
-    state_root: str
+    _state_root: str
+    _cleanup: ExitStack
     _carried: dict[str, DataFrame] = field(default_factory=dict)
+    _counts: dict[DataFrame, int] = field(default_factory=dict)
     _writes: list[Callable[[], None]] = field(default_factory=list)
-    _cached: list[DataFrame] = field(default_factory=list)
 
     def passed(self, instant: ColumnLike) -> Column:
-        """Whether event time has reached an instant. At the end of the input, it has reached all."""
+        """Whether event time has reached an instant; always true at the end of the input."""
         return _reached(self.after, instant)
 
     def just_passed(self, instant: ColumnLike) -> Column:
@@ -77,9 +80,19 @@ class MicroBatch:
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Compute a frame once for all of its uses in this batch."""
-        self._cached.append(rows.persist())
+        self._cleanup.callback(rows.persist().unpersist)
         return rows
 
+    def count(self, rows: DataFrame) -> int:
+        """The number of rows in a frame, counted at most once in this batch."""
+        if rows not in self._counts:
+            self._counts[rows] = self.row_count if rows is self.rows else rows.count()
+        return self._counts[rows]
+
+    def slices(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
+        """The slices of a frame's hot keys."""
+        return Slices(rows, keys, order, self.count(rows))
+
     def publish(self, table: AppendTable | RoutedTables, rows: DataFrame) -> None:
         """Append this batch's results to an output."""
         self._writes.append(partial(table.append, rows, self.id))
@@ -93,7 +106,7 @@ class MicroBatch:
         """The rows that the previous batch, or the last few, carried; None in the first batch."""
         if name not in self.before.schemas:
             return None
-        folders = (f"{self.state_root}/batch={n}/{name}" for n in range(self.id - batches, self.id))
+        folders = (f"{self._state_root}/batch={self.id - 1 - n}/{name}" for n in range(batches))
         schema = StructType.fromJson(self.before.schemas[name])
         return self.rows.sparkSession.read.schema(schema).parquet(*folders)
 
@@ -130,11 +143,6 @@ class MicroBatch:
                 future.result()
         state.write_text("progress.json", json.dumps(asdict(self.after)))
 
-    def release(self) -> None:
-        """Free what was cached."""
-        for rows in reversed(self._cached):
-            rows.unpersist()
-
 
 def process_batches(
     stream: DataFrame,
@@ -164,28 +172,19 @@ def process_batches(
     own_states: dict[int, OwnFolder] = {}
 
     def process(frame: DataFrame, batch_id: int) -> None:
-        before = Progress()
-        if batch_id:
-            stored = read_text(run.spark, f"{state_root}/batch={batch_id - 1}/progress.json")
-            before = Progress(**json.loads(stored))
-
+        before = _progress_before(run.spark, state_root, batch_id)
         rows, ended = run.split_end_marker(frame) if clock else (frame, False)
-        rows = (prepare(rows, before) if prepare else rows).persist()
-        try:
-            row_count, after = _take_stock(rows, before, order, clock)
-            after.ended = ended
-            batch = MicroBatch(batch_id, rows, row_count, before, after, state_root)
-            state = OwnFolder(run.spark, state_root)
-            try:
-                step(batch)
-                batch.write(state)
-            finally:
-                batch.release()
-        finally:
-            rows.unpersist()
-
-        if state.publish(f"{state_root}/batch={batch_id}"):
-            own_states[batch_id] = state
+        rows = prepare(rows, before) if prepare else rows
+        with ExitStack() as cleanup, OwnFolder(run.spark, state_root) as state:
+            cleanup.callback(rows.persist().unpersist)
+            row_count, after = _take_stock(rows, before, order, clock, ended)
+            # Spark starts no jobs for a frame that it knows to be empty.
+            rows = rows if row_count else rows.limit(0)
+            batch = MicroBatch(batch_id, rows, row_count, before, after, state_root, cleanup)
+            step(batch)
+            batch.write(state)
+            if state.publish(f"{state_root}/batch={batch_id}"):
+                own_states[batch_id] = state
         if outdated := own_states.pop(batch_id - BATCHES_KEPT - 1, None):
             outdated.remove()
 
@@ -199,8 +198,15 @@ def _reached(progress: Progress, instant: ColumnLike) -> Column:
     return as_column(instant) <= progress.clock
 
 
+def _progress_before(spark: SparkSession, state_root: str, batch_id: int) -> Progress:
+    if batch_id == 0:
+        return Progress()
+    stored = read_text(spark, f"{state_root}/batch={batch_id - 1}/progress.json")
+    return Progress(**json.loads(stored))
+
+
 def _take_stock(
-    rows: DataFrame, before: Progress, order: Sequence[str], clock: str | None
+    rows: DataFrame, before: Progress, order: Sequence[str], clock: str | None, ended: bool
 ) -> tuple[int, Progress]:
     """Count a batch's rows, check their order and work out the progress after them."""
     position = F.array(*order) if order else F.lit(None)
@@ -212,4 +218,5 @@ def _take_stock(
     if first and before.position and first < before.position:
         raise InputOrderError(f"{list(order)} went back from {before.position} to {first}")
     times = [time for time in (before.clock, newest) if time is not None]
-    return row_count, Progress(last or before.position, max(times, default=None))
+    after = Progress(last or before.position, max(times, default=None), ended or before.ended)
+    return row_count, after

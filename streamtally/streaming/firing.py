@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.numbers import floor_to
 from streamtally.operators import firing
-from streamtally.operators.firing import CHUNK_NO, CLOSING, FIRE_AT
+from streamtally.operators.firing import CHUNK_NO, CLOSING, FIRE_AT, FIRED_BY
 from streamtally.operators.measures import Measures, accumulate, count, of_partials
 from streamtally.operators.running import running
 from streamtally.operators.windows import WINDOW_END, sliding
@@ -36,7 +36,7 @@ class FiringRule:
 def closed_windows(
     batch: MicroBatch, rows: DataFrame, pane: Sequence[str], measures: Measures, delay: int = 0
 ) -> DataFrame:
-    """The final measures of the panes that closed in this batch, `delay` after their window ended."""
+    """The final measures of the panes that closed in this batch, `delay` after their end."""
     closes_at = F.col(WINDOW_END) + delay
     totals = batch.accumulate("open_panes", rows, pane, measures, until=closes_at)
     return totals.where(batch.passed(closes_at))
@@ -107,7 +107,8 @@ def rule_firings(
     rule: FiringRule,
 ) -> DataFrame:
     """A pane's measures each time the rule holds; `closing` tells which of its conditions did."""
-    so_far = running(rows, pane, order, measures, start=batch.recall("open_panes"))
+    start, slices = batch.recall("open_panes"), batch.slices(rows, pane, order)
+    so_far = running(rows, pane, order, measures, start=start, slices=slices)
     early = so_far.where(rule.on_row).select(*pane, *measures, F.lit(False).alias(CLOSING))
     final = closed_windows(batch, rows, pane, measures).where(rule.on_close)
     return early.unionByName(final.withColumn(CLOSING, F.lit(True)))
@@ -123,13 +124,34 @@ def shared_counter_firings(
 ) -> DataFrame:
     """The rows of `firing.every_nth_overall`, with one counter for the whole life of the stream."""
     rows = batch.cache(rows)
-    start = _open_panes(batch, rows, pane, measures)
-    rows_before = batch.advance("rows", rows.count())
+    start, row_count = _open_panes(batch, rows, pane, measures), batch.count(rows)
+    rows_before = batch.advance("rows", row_count)
     return firing.every_nth_overall(
-        rows, pane, order, n, measures, start=start, rows_before=rows_before
+        rows, pane, order, n, measures, start=start, rows_before=rows_before, row_count=row_count
     )
 
 
+def shared_counter_resets(
+    batch: MicroBatch,
+    rows: DataFrame,
+    pane: Sequence[str],
+    order: Sequence[str],
+    n: int,
+    measures: Measures,
+) -> DataFrame:
+    """The firings of `firing.every_nth_overall_with_reset`, and the leftovers of closed windows."""
+    rows = batch.cache(rows)
+    start, row_count = batch.recall("leftovers"), batch.count(rows)
+    rows_before = batch.advance("rows", row_count)
+    stretches = firing.every_nth_overall_with_reset(
+        rows, pane, order, n, measures, start=start, rows_before=rows_before, row_count=row_count
+    )
+    stretches = batch.cache(stretches)
+    is_finished = F.col(FIRED_BY).isNotNull() | batch.passed(WINDOW_END)
+    batch.carry("leftovers", stretches.where(~is_finished))
+    return stretches.where(is_finished)
+
+
 def finished_chunks(
     batch: MicroBatch,
     rows: DataFrame,
@@ -140,7 +162,8 @@ def finished_chunks(
 ) -> DataFrame:
     """The chunks of `firing.chunks` that filled up, or whose window closed, in this batch."""
     numbering = {"_number": count()}
-    numbered = running(rows, pane, order, numbering, start=_open_panes(batch, rows, pane, numbering))
+    start, slices = _open_panes(batch, rows, pane, numbering), batch.slices(rows, pane, order)
+    numbered = running(rows, pane, order, numbering, start=start, slices=slices)
     chunks = batch.cache(
         accumulate(
             batch.recall("open_chunks"),

@@ -35,15 +35,17 @@ def replay(
     files_per_batch = int(
         spark.conf.get("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
     )
-    files = write_in_order(table, order, batches * files_per_batch)
-    checkpoint = scratch_folder(spark, "checkpoint")
-    run = StreamRun(spark, scratch_folder(spark, "output").path, checkpoint.path, Until.END)
-    try:
+    with write_in_order(table, order, batches * files_per_batch) as files:
         stream = stream_folder(spark, files.path, table.schema, files_per_batch)
+        return run_to_end(stream, job, **options)
+
+
+def run_to_end(stream: DataFrame, job: Callable[..., Output], **options: Any) -> DataFrame:
+    """Run `job(stream, run, **options)` over a finite stream, and return the job's output."""
+    spark = stream.sparkSession
+    with scratch_folder(spark, "checkpoint") as checkpoint:
+        run = StreamRun(spark, scratch_folder(spark, "output").path, checkpoint.path, Until.END)
         return job(stream, run, **options).read()
-    finally:
-        files.remove()
-        checkpoint.remove()
 
 
 def write_in_order(table: DataFrame, order: Sequence[str], file_count: int) -> OwnFolder:

@@ -26,6 +26,17 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+
+# On a local disk, Hadoop starts several shell commands for each checkpoint file, and keeps
+# checksums of its own. These settings avoid most of the commands.
+_LOCAL_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 _STARTING_A_QUERY = threading.Lock()
 
 
@@ -118,17 +129,17 @@ class StreamRun:
         return f"{self.checkpoint}/end_of_input"
 
     def _mark_end(self) -> None:
-        staged = OwnFolder(self.spark, self.checkpoint)
-        staged.write_text("marker", "end of input\n")
-        staged.publish_child("marker", f"{self._marker_folder}/marker")
-        staged.remove()
+        with OwnFolder(self.spark, self.checkpoint) as staged:
+            staged.write_text("marker", "end of input\n")
+            staged.publish_child("marker", f"{self._marker_folder}/marker")
 
 
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for as long as a query takes to copy them."""
+    """Apply the settings that the session leaves open, while a starting query copies them."""
     defaults = dict(_STREAM_DEFAULTS)
     if is_local(spark):
+        defaults |= _LOCAL_DEFAULTS
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     applied = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in applied:

@@ -37,8 +37,7 @@ class Totals:
         # Hashes let null keys match. A collision only brings along a key that is not needed.
         key_hash = F.xxhash64(*self.keys)
         wanted = rows.select(key_hash.alias("_key_hash")).distinct()
-        row_count = self.batch.row_count if rows is self.batch.rows else rows.count()
-        if row_count <= MAX_BROADCAST_KEYS:
+        if self.batch.count(rows) <= MAX_BROADCAST_KEYS:
             wanted = F.broadcast(wanted)
         matching = partials.join(wanted, key_hash == F.col("_key_hash"), "semi")
         return merge(matching, self.keys, self.measures)
@@ -65,7 +64,8 @@ def running_totals(
     """Add each measure's value over all rows of the same key so far, earlier batches included."""
     totals = Totals(batch, name, keys, measures)
     totals.add(rows)
-    return running(rows, keys, order, measures, inclusive=inclusive, start=totals.before(rows))
+    start, slices = totals.before(rows), batch.slices(rows, keys, order)
+    return running(rows, keys, order, measures, inclusive=inclusive, start=start, slices=slices)
 
 
 def running_totals_until_idle(

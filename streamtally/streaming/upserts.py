@@ -1,6 +1,6 @@
 """Keeping a stored table current by merging each micro-batch into it.
 
-The batch id is the table's version, so a batch that is delivered again is recognised and skipped.
+Batch `n` becomes version `n` of the table, so a batch that is delivered again is skipped.
 Only the partitions that a batch touches are read and rewritten.
 """
 
@@ -90,13 +90,13 @@ def upsert(
     """
 
     def merge_batch(rows: DataFrame, batch_id: int) -> None:
-        if batch_id in table.versions():
+        if batch_id < table.next_version():
             return
         changes = summarize(rows).persist()
         try:
             partitions = (affected or table.partitions_of)(changes)
             merged = combine(changes.unionByName(table.read(partitions)))
-            table.replace(merged, partitions, version=batch_id)
+            table.replace(merged, partitions)
         finally:
             changes.unpersist()
 

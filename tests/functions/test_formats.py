@@ -6,7 +6,7 @@ from tests.support import frame
 
 def test_labels_are_filled_from_columns(spark):
     pairs = frame(spark, [(2, -6), (None, 1)], "pair_key bigint, pair_value bigint")
-    assert [row[0] for row in pairs.select(render(PAIR_LABEL)).collect()] == ["key:2,value:-6", None]
+    assert pairs.select(render(PAIR_LABEL)).collect() == [("key:2,value:-6",), (None,)]
 
 
 def test_given_values_take_the_place_of_columns(spark):
@@ -17,4 +17,5 @@ def test_given_values_take_the_place_of_columns(spark):
 
 def test_histogram_json_has_no_spaces(spark):
     histogram = F.create_map(F.lit("be"), F.lit(1), F.lit("to"), F.lit(2))
-    assert spark.range(1).select(histogram_json(histogram)).first()[0] == '{"count":{"be":1,"to":2}}'
+    (payload,) = spark.range(1).select(histogram_json(histogram)).first()
+    assert payload == '{"count":{"be":1,"to":2}}'

@@ -1,12 +1,6 @@
-from bisect import bisect_left
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-import pytest
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
-
-from streamtally.functions.columns import constant_array, count_leading
 from streamtally.functions.numbers import INT64_MAX, INT64_MIN, floor_div, wrap_int64
 from streamtally.functions.times import (
     HOUR,
@@ -50,12 +44,3 @@ def test_floor_division_is_exact_for_large_and_negative_values(spark):
     assert [row[0] for row in table.select(floor_div("value", 3)).collect()] == [
         value // 3 for value in values
     ]
-
-
-@pytest.mark.parametrize("length", [0, 1, 2, 7, 8, 9, 300])
-def test_count_leading_agrees_with_bisection(spark, length):
-    values = [2 * n for n in range(length)]
-    array = constant_array(map(str, values), LongType())
-    below = count_leading(array, length, lambda value: value < F.col("id"))
-    for probe, found in spark.range(-1, 2 * length + 1).select("id", below).collect():
-        assert found == bisect_left(values, probe)

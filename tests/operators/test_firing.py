@@ -52,22 +52,27 @@ def test_chunks_cover_every_row_once(windowed, panes):
     assert bag(found) == bag(expected)
 
 
-@pytest.mark.parametrize(
-    ("operator", "resets"),
-    [(firing.every_nth_overall, False), (firing.every_nth_overall_with_reset, True)],
-)
-def test_shared_counter_fires_only_the_pane_of_its_row(windowed, readings, operator, resets):
+def test_a_shared_counter_fires_only_the_pane_of_its_row(windowed, readings):
     counts, expected = Counter(), []
     for number, row in enumerate(readings, 1):
         counts[pane_of(row)] += 1
         if number % 6 == 0:
             expected.append((row.seq, *pane_of(row), counts[pane_of(row)]))
-            if resets:
-                del counts[pane_of(row)]
-    fired = operator(windowed, PANE, ["seq"], 6, {"n": count()})
+    fired = firing.every_nth_overall(windowed, PANE, ["seq"], 6, {"n": count()})
     assert bag(fired.select("seq", *PANE, "n")) == bag(expected)
 
 
+def test_a_shared_counter_resets_only_the_pane_of_its_row(windowed, readings):
+    counts, expected = Counter(), []
+    for number, row in enumerate(readings, 1):
+        counts[pane_of(row)] += 1
+        if number % 6 == 0:
+            expected.append((*pane_of(row), (row.seq,), counts.pop(pane_of(row))))
+    expected += [(*pane, None, leftover) for pane, leftover in counts.items()]
+    stretches = firing.every_nth_overall_with_reset(windowed, PANE, ["seq"], 6, {"n": count()})
+    assert bag(stretches) == bag(expected)
+
+
 @pytest.mark.parametrize("interval", [50, 70, 900])
 def test_snapshots_repeat_until_the_window_ends(windowed, panes, interval):
     expected = (
@@ -76,7 +81,8 @@ def test_snapshots_repeat_until_the_window_ends(windowed, panes, interval):
         for instant in range(min(row.time for row in rows) + 1, end + 1)
         if instant % interval == 0 or instant == end
     )
-    assert bag(firing.every_interval(windowed, PANE, "time", interval, {"n": count()})) == bag(expected)
+    snapshots = firing.every_interval(windowed, PANE, "time", interval, {"n": count()})
+    assert bag(snapshots) == bag(expected)
 
 
 @pytest.mark.parametrize(("n", "delay"), [(6, 20), (1, 0), (2, 3)])
@@ -86,5 +92,7 @@ def test_delayed_firings_collapse_and_stop_at_the_window_end(windowed, panes, n,
         times = sorted(row.time for row in rows)
         for fire_at in (time + delay for time in times[n - 1 :: n] if time + delay < end):
             expected.add((key, end, fire_at, sum(time <= fire_at for time in times)))
-    fired = firing.after_every_nth(windowed, PANE, "time", {"n": count()}, counter="n", n=n, delay=delay)
+    fired = firing.after_every_nth(
+        windowed, PANE, "time", {"n": count()}, counter="n", n=n, delay=delay
+    )
     assert bag(fired) == bag(expected)

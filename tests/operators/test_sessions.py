@@ -36,7 +36,8 @@ def test_sessions_of_interleaved_parts_merge_into_those_of_the_whole(table):
     parts = sessions_of(table.where("value > 2"), 8).union(
         sessions_of(table.where("value <= 2 OR value IS NULL"), 8)
     )
-    assert bag(merge_sessions(parts, ["key"], 8, of_partials({"n": count()}))) == bag(sessions_of(table, 8))
+    merged = merge_sessions(parts, ["key"], 8, of_partials({"n": count()}))
+    assert bag(merged) == bag(sessions_of(table, 8))
 
 
 @pytest.mark.parametrize("gap", [4, 1000])

@@ -46,7 +46,7 @@ def test_the_number_of_slices_is_capped(spark, lopsided, monkeypatch):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_spread_join_equals_a_plain_join(spark, table, how):
-    lookup = frame(spark, [(1, "a"), (1, "b"), (2, "c"), (None, "d")], "key bigint, name string")
+    lookup = frame(spark, [(1, "a"), (1, "b"), (2, "c"), (None, "d")], "key int, name string")
     spread = spread_join(table, lookup, ["key"], ["value", "seq"], how)
     plain = table.join(lookup, "key", how)
     assert spread.columns == plain.columns

@@ -18,7 +18,8 @@ def window_counts(readings, size, slide):
 
 def test_a_window_includes_its_start_but_not_its_end(spark):
     rows = frame(spark, [(-11,), (-10,), (-1,), (0,), (9,), (10,), (None,)], "time bigint")
-    assert bag(tumbling(rows, [], "time", 10, {"n": count()})) == bag([(-10, 1), (0, 2), (10, 2), (20, 1)])
+    counts = tumbling(rows, [], "time", 10, {"n": count()})
+    assert bag(counts) == bag([(-10, 1), (0, 2), (10, 2), (20, 1)])
 
 
 @pytest.mark.parametrize(("size", "slide"), [(60, 5), (50, 20), (30, 30)])
@@ -38,5 +39,5 @@ def test_trailing_sum_goes_by_the_clock_and_not_by_rows(table, readings):
         (key, end, n, sum(counts[key, end - back] for back in (10, 20, 30)))
         for (key, end), n in counts.items()
     ]
-    found = tumbling(table, ["key"], "time", 10, {"n": count()}).select("*", trailing_sum("n", ["key"], 30))
-    assert bag(found) == bag(expected)
+    windows = tumbling(table, ["key"], "time", 10, {"n": count()})
+    assert bag(windows.select("*", trailing_sum("n", ["key"], 30))) == bag(expected)

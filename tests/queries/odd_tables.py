@@ -7,10 +7,12 @@ from pathlib import Path
 from streamtally.functions.numbers import INT64_MAX, INT64_MIN
 from streamtally.sources.lines import CORPUS_SCHEMA, DOCUMENT_SCHEMA, FEED_SCHEMA
 from streamtally.sources.pairs import PAIR_SCHEMA
-from streamtally.sources.shop import EVENT_SCHEMA
+from streamtally.sources.shop import EVENT_SCHEMA, TRACKING_SCHEMA
 from streamtally.sources.shop_csv import RECORDED_SCHEMA
 from tests.support import write_table
 
+_EXTREMES = [INT64_MIN, INT64_MAX]
+_BEHAVIORS = ["pv", "cart", "buy", "fav", "PV", " pv", ""]
 _WORDS = ["the"] * 8 + ["To", "be", "42", "a_b", "sleep", "perchance", "kaalla", "laka", "Größe"]
 _ODD_LINES = [None, "", "--", " lead", "'tis", "🌸 the", "x" * 3000, "the " * 40]
 _DAMAGED_LINES = ["", "user,item,category,behavior,time", "1,2,3,pv", "1,2,3,pv,99999999999"]
@@ -26,7 +28,7 @@ def write_odd_tables(folder: Path, seed: int = 1, scale: int = 1) -> None:
         "feed_lines": (_feed(chance, 600 * scale), FEED_SCHEMA),
         "keyed_pairs": (_pairs(chance, 900 * scale), PAIR_SCHEMA),
         "documents": (_documents(chance, 60 * scale), DOCUMENT_SCHEMA),
-        "events": (_tracked(chance, 200 * scale), "ts timestamp_ntz, event_type string, props string"),
+        "events": (_tracked(chance, 200 * scale), TRACKING_SCHEMA),
     }
     for name, (rows, schema) in tables.items():
         chance.shuffle(rows)
@@ -44,9 +46,9 @@ def _events(chance: random.Random, count: int) -> list[tuple]:
             lag = clock + 9_999_999_999
         fields = (
             chance.choice([7, 7, INT64_MIN, 0, chance.randrange(20)]),
-            chance.choice([5, 5, 5, chance.choice([INT64_MIN, INT64_MAX]), *chance.sample(range(30), 3)]),
+            chance.choice([5, 5, 5, chance.choice(_EXTREMES), *chance.sample(range(30), 3)]),
             chance.choice([1, 1, -2, 3]),
-            chance.choices(["pv", "cart", "buy", "fav", "PV", " pv", ""], [70, 12, 4, 5, 1, 1, 1])[0],
+            chance.choices(_BEHAVIORS, [70, 12, 4, 5, 1, 1, 1])[0],
             clock - lag,
         )
         event = tuple(None if chance.random() < 0.02 else field for field in fields)
@@ -61,8 +63,9 @@ def _csv_lines(chance: random.Random, count: int) -> list[tuple]:
     lines = []
     for n, (seq, *fields) in enumerate(_events(chance, count)):
         line = ",".join("" if field is None else str(field) for field in fields)
-        damaged = chance.random() < 0.02
-        lines.append((seq, f"file_{n // 12}.csv", chance.choice(_DAMAGED_LINES) if damaged else line))
+        if chance.random() < 0.02:
+            line = chance.choice(_DAMAGED_LINES)
+        lines.append((seq, f"file_{n // 12}.csv", line))
     return lines + lines[120:240] + lines[-12:]
 
 

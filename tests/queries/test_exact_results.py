@@ -16,7 +16,7 @@ def test_query_equals_its_sql_definition(results, name):
     assert bag(found) == bag(expected)
 
 
-@pytest.mark.parametrize("name", ["custom_reducer_stream"])
+@pytest.mark.parametrize("name", ["custom_reducer_stream", "custom_reducer_table"])
 def test_smoothing_equals_a_serial_fold(results, name):
     pairs = results.database.sql(with_shared_relations("FROM complete_pairs")).fetchall()
     states, expected = {}, []

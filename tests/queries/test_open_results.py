@@ -54,7 +54,8 @@ def test_viewer_estimates_are_close(results, name):
 def test_word_frequencies_are_never_too_low_and_rarely_too_high(results, name):
     corpus = Counter(word for (word,) in exact(results, "SELECT word FROM corpus_words"))
     rows = results.rows(name)
-    assert bag(row[:1] for row in rows) == bag(exact(results, "SELECT DISTINCT word FROM feed_words"))
+    asked = exact(results, "SELECT DISTINCT word FROM feed_words")
+    assert bag(row[:1] for row in rows) == bag(asked)
     assert {total for _, _, total in rows} == {corpus.total()}
     excess = [estimate - corpus[word] for word, estimate, _ in rows]
     assert min(excess) >= 0

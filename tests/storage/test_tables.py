@@ -2,7 +2,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from streamtally.sinks import scratch
+from streamtally.sinks import scratch, versioned_table
 from streamtally.sinks.append_table import AppendTable, RoutedTables
 from streamtally.sinks.versioned_table import VersionedTable, publish_table
 from tests.support import bag, frame, setting
@@ -68,6 +68,20 @@ def test_only_the_named_partitions_are_replaced(spark, tmp_path):
     assert bag(table.read()) == bag([(9, "only")])
 
 
+def test_a_writer_expires_its_own_old_partitions_and_no_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned_table, "GRACE_VERSIONS", 1)
+    earlier_run, table = (
+        VersionedTable(spark, str(tmp_path), SCHEMA, partition=F.col("day")) for _ in range(2)
+    )
+    earlier_run.replace(frame(spark, [(1, "a")], SCHEMA))
+    table.replace(frame(spark, [(1, "b"), (2, "kept")], SCHEMA))
+    for value in "cde":
+        table.replace(frame(spark, [(1, value)], SCHEMA), partitions={1})
+    assert bag(table.read()) == bag([(1, "e"), (2, "kept")])
+    assert table.superseded() == [f"{tmp_path}/version={n}/part=1" for n in (0, 3)]
+    assert not (tmp_path / "version=2").exists()
+
+
 def test_a_failed_replacement_leaves_the_table_readable(spark, tmp_path):
     table = publish_table(frame(spark, [(1, "old")], SCHEMA), str(tmp_path))
     with pytest.raises(PySparkException):

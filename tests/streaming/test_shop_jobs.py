@@ -15,7 +15,7 @@ def event(seq, second, behavior="pv", *, user=1, item=10):
 def test_an_hour_is_published_when_any_valid_event_closes_it(spark, tmp_path):
     job = Deployment(spark, tmp_path, hot_items.hourly_item_views, RECORDED_SCHEMA)
     # The damaged line is made up for the test.
-    first_file = [(1, "a", "1,10,100,pv,5"), (2, "a", "1,10,100,pv,5"), (3, "a", "?,10,100,pv,9999")]
+    first_file = [(1, "a", "1,10,100,pv,5"), (2, "a", "1,10,100,pv,5"), (3, "a", "?,10,1,pv,9999")]
     assert not job.deliver(first_file).run()
 
     second_file = [(4, "b", "1,10,100,buy,3600"), (5, "b", "1,10,100,pv,7")]

@@ -17,7 +17,7 @@ def line(second, text, connection=1):
 
 def test_word_counts_are_published_while_their_minute_is_open(spark, tmp_path):
     def counts(published):
-        return sorted((word, fire_at // SECOND, n) for word, _, fire_at, n, _ in published.elements())
+        return sorted((word, at // SECOND, n) for word, _, at, n, _ in published.elements())
 
     job = Deployment(spark, tmp_path, feed.live_word_count, FEED_SCHEMA)
     early = job.deliver([line(1, "To be"), line(5, "to sleep")]).run()

@@ -77,7 +77,7 @@ def forget_last_commit(checkpoint: Path) -> None:
 
 
 class Deployment:
-    """A streaming job with its own folders, to which a test delivers one batch of rows at a time."""
+    """A streaming job with its own folders, to which a test delivers one batch at a time."""
 
     def __init__(self, spark: SparkSession, root: Path, job: Callable, schema: str, **options: Any):
         self.spark, self.job, self.schema, self.options = spark, job, schema, options

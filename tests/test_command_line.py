@@ -60,8 +60,8 @@ def test_wrong_arguments_are_refused_with_a_usage_message(arguments, capsys):
 
 def test_csv_files_are_streamed_in_arrival_order_across_runs(spark, folders):
     source, output, checkpoint = folders
-    command = ["hot-items-report", "--input", source, "--output", output, "--checkpoint", checkpoint]
-    command += ["--top", 1, "--language", "en"]
+    command = ["hot-items-report", "--top", 1, "--language", "en"]
+    command += ["--input", source, "--output", output, "--checkpoint", checkpoint]
     deliver(source / "z.csv", "1,10,100,pv,0\r\n1,20,100,pv,1\r\n\r\n", 1)
     run(*command)
     deliver(source / "y.csv", "1,20,100,pv,2\n1,30,100,pv,3600\n", 2)
@@ -103,7 +103,8 @@ def test_a_word_count_replaces_the_earlier_one(spark, folders, capsys):
     for text in ("old words", "To be, or not to be"):
         deliver(source / "text.txt", text, 1)
         run("word-count", "--text", source, "--output", output)
-    assert current(spark, output / "word_counts") == bag([("to", 2), ("be", 2), ("or", 1), ("not", 1)])
+    expected = [("to", 2), ("be", 2), ("or", 1), ("not", 1)]
+    assert current(spark, output / "word_counts") == bag(expected)
     run("show", output / "word_counts")
     assert "|not |1 " in capsys.readouterr().out
 
