@@ -152,7 +152,9 @@ def _add_run_arguments(command: ArgumentParser) -> None:
         "or keep running",
     )
     command.add_argument("--files-per-batch", type=positive_integer, help="default: all new files")
-    command.add_argument("--interval", type=duration, default=0, help="time between micro-batches")
+    command.add_argument(
+        "--interval", type=duration, default="1s", help="time between micro-batches (default: 1s)"
+    )
 
 
 def _run_streaming_job(spark: SparkSession, arguments: Namespace) -> None:

@@ -77,7 +77,7 @@ def _fit(training: DataFrame) -> PipelineModel:
         return PipelineModel([SQLTransformer(statement=unchanged)])
     stages = [
         VectorAssembler(inputCols=list(_features()), outputCol="features"),
-        LinearRegression(solver="normal"),
+        LinearRegression(solver="normal", regParam=0.001),
     ]
     return Pipeline(stages=stages).fit(training.withColumn("label", F.log1p("next_views")))
 

@@ -70,7 +70,7 @@ def running_fold(
     ordered = _in_order(values, piece, order, value)
     width = len(piece)
 
-    def fold(incoming: Rows) -> Rows:
+    def scan(incoming: Rows) -> Rows:
         for _, group in groupby(incoming, key=lambda row: row[:width]):
             state = None
             for row in group:
@@ -78,7 +78,15 @@ def running_fold(
                 if row[width] is not None:
                     yield *row[:-1], state
 
-    return map_rows(ordered, fold, ordered.schema).drop(SLICE)
+    return map_rows(ordered, scan, ordered.schema).drop(SLICE)
+
+
+def fold(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, reducer: Reducer
+) -> DataFrame:
+    """One row per key, with the last state of `running_fold` under the name `value`."""
+    states = running_fold(rows, keys, order, value, reducer)
+    return states.groupBy(*keys).agg(F.max_by(value, F.struct(*order)).alias(value))
 
 
 def _in_order(rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str) -> DataFrame:

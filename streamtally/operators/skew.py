@@ -42,7 +42,7 @@ class Slices:
         points = rows.dropna(subset=list(order)).select(self._point.alias("point"))
         cuts = _choose_cuts(_sample(points, rows.count() if row_count is None else row_count))
         self._cuts = [cut.json for cut in cuts]
-        self._cut_type = points.schema["point"].dataType
+        self._cut_type = points.schema["point"].dataType.toNullable()
         self._hot_hashes = sorted({cut.point[0] for cut in cuts})
 
     @property
@@ -58,7 +58,7 @@ class Slices:
         """Add `SLICE`, which never falls along the order within a key."""
         if not self.has_hot_keys:
             return rows.withColumn(SLICE, F.lit(0))
-        placed = rows.withColumn("_point", F.when(self.is_hot(), self._point))
+        placed = rows.withColumn("_point", F.when(self.is_hot(), self._point.cast(self._cut_type)))
         return self._count_cuts(placed, SLICE, lambda cut: cut <= F.col("_point")).drop("_point")
 
     def replicate(self, lookup: DataFrame) -> DataFrame:

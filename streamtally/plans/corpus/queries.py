@@ -16,6 +16,7 @@ from streamtally.operators.sketches import CountMin
 from streamtally.operators.user_functions import count_through, flat_map
 from streamtally.operators.words import count_words
 from streamtally.sinks.scratch import materialize, scratch_folder
+from streamtally.sources.files import use_all_cores
 from streamtally.sources.lines import line_words, read_corpus, read_documents, read_feed
 from streamtally.streaming.replay import replay
 
@@ -102,6 +103,6 @@ def custom_flat_map_word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     def neighbours(line: list[str] | None) -> Iterable[tuple[str, str]]:
         return pairwise(line or [])
 
-    lines = read_corpus(spark, data_dir).select(words("line").alias("words"))
+    lines = use_all_cores(read_corpus(spark, data_dir), "seq").select(words("line").alias("words"))
     pairs = flat_map(lines, neighbours, "first_word string, second_word string")
     return pairs.groupBy("first_word", "second_word").agg(F.count("*").alias("pair_count"))

@@ -17,12 +17,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str) ->
 
 
 def use_all_cores(table: DataFrame, identifier: str) -> DataFrame:
-    """Spread a stored table that has fewer splits than there are cores, before costly row work.
+    """Spread a small stored table of few files over all cores, before costly work on each row.
 
-    A table with enough splits is left as it is, so large inputs pay no shuffle for this.
+    A table with more splits than there are cores is left alone, so large inputs pay no shuffle.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    if table.rdd.getNumPartitions() >= cores:
+    if table.rdd.getNumPartitions() > cores or len(table.inputFiles()) >= cores:
         return table
     return table.repartition(cores, identifier)
 

@@ -1,5 +1,6 @@
 """Running a streaming job over a stored table, for backfills and for checking a job's results."""
 
+import math
 import time
 from collections.abc import Callable, Sequence
 from typing import Any, Protocol
@@ -13,7 +14,9 @@ from streamtally.sources.files import stream_folder
 from streamtally.streaming.runs import StreamRun, Until
 
 BATCHES_SETTING = "spark.streamtally.replay.batches"
+
 _DEFAULT_BATCHES = 3
+_ROWS_PER_FILE = 5_000_000
 
 
 class Output(Protocol):
@@ -28,14 +31,16 @@ def replay(
 ) -> DataFrame:
     """Feed a whole table to `job(stream, run, **options)` in order, and return the job's output.
 
-    The setting `spark.streamtally.replay.batches` gives the number of micro-batches.
+    A micro-batch has one file per shuffle partition, and files have a bounded size, so a larger
+    table takes more batches. The setting `spark.streamtally.replay.batches` is the least number.
     """
     spark = table.sparkSession
     batches = int(spark.conf.get(BATCHES_SETTING, str(_DEFAULT_BATCHES)))
     files_per_batch = int(
         spark.conf.get("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
     )
-    with write_in_order(table, order, batches * files_per_batch) as files:
+    file_count = max(batches * files_per_batch, math.ceil(table.count() / _ROWS_PER_FILE))
+    with write_in_order(table, order, file_count) as files:
         stream = stream_folder(spark, files.path, table.schema, files_per_batch)
         return run_to_end(stream, job, **options)
 

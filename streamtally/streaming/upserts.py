@@ -92,7 +92,10 @@ def upsert(
     def merge_batch(rows: DataFrame, batch_id: int) -> None:
         if batch_id < table.next_version():
             return
-        changes = summarize(rows).persist()
+        changes = summarize(rows)
+        if table.partition is not None:
+            # They are read twice: to find the partitions, and to merge them in.
+            changes.persist()
         try:
             partitions = (affected or table.partitions_of)(changes)
             merged = combine(changes.unionByName(table.read(partitions)))

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from streamtally.functions.numbers import INT64_MAX, INT64_MIN
 from streamtally.jobs.pairs import SMOOTHING
-from streamtally.operators.folds import Reducer, running_fold
+from streamtally.operators.folds import Reducer, fold, running_fold
 from tests.support import bag, frame, physical_plan
 
 REDUCERS = {
@@ -33,6 +33,11 @@ def test_fold_equals_a_serial_pass(spark, table, readings, name, states):
     assert bag(found) == bag(fold_one_by_one(readings, REDUCERS[name].step, dict(states)))
 
 
+def test_a_grouped_fold_gives_each_keys_last_state(table, readings):
+    last_states = {key: state for key, _, state in fold_one_by_one(readings, SMOOTHING.step, {})}
+    assert bag(fold(table, ["key"], ["seq"], "value", SMOOTHING)) == bag(last_states.items())
+
+
 def test_a_reducer_that_can_leap_has_its_hot_keys_split(table):
     plan = physical_plan(running_fold(table, ["key"], ["seq"], "value", SMOOTHING))
     assert "_slice" in next(line for line in plan.splitlines() if "Exchange" in line)
