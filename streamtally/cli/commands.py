@@ -1,5 +1,6 @@
 """The commands of `python -m streamtally`."""
 
+import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -38,6 +39,7 @@ _FEED = inputs.ParquetInput(FEED_SCHEMA)
 _PAIRS = inputs.PairsInput(PAIR_SCHEMA)
 
 STREAMING_JOBS = {
+    csv_ingest.ingest_events: _CSV,
     hot_items.hourly_item_views: _CSV,
     hot_items.hot_items_report: _CSV,
     hot_items.sliding_hot_items: _EVENTS,
@@ -55,6 +57,7 @@ STREAMING_JOBS = {
     late_events.split_late_events: _EVENTS,
     late_events.delayed_item_views: _EVENTS,
     late_events.revised_item_views: _EVENTS,
+    late_events.order_events: _EVENTS,
     late_events.reorder_user_events: _EVENTS,
     shop_events.extract_page_views: _EVENTS,
     shop_events.drop_resent_events: _EVENTS,
@@ -121,6 +124,7 @@ def build_parser() -> ArgumentParser:
         for job, source in jobs.items():
             name = job.__name__.replace("_", "-")
             command = add_command(name, job, action=action, job=job, source=source)
+            command.epilog = inspect.getmodule(job).__doc__
             source.add_arguments(command)
             command.add_argument("--output", required=True, help="the folder for the results")
             if jobs is STREAMING_JOBS:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streamtally.sinks.versioned_table import VersionedTable
 from streamtally.sources.files import stream_folder
 from streamtally.sources.lines import read_histogram_files, read_text_files, stream_socket
 from streamtally.sources.literals import literal_stream
@@ -23,6 +24,9 @@ class ParquetInput:
 
     def read(self, spark: SparkSession, arguments: Namespace) -> DataFrame:
         """The input of a batch job."""
+        versioned = VersionedTable(spark, arguments.input, self.schema)
+        if versioned.next_version() > 0:
+            return versioned.read()
         reader = spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(arguments.input)
 

@@ -10,10 +10,11 @@ from streamtally.operators.words import count_words
 from streamtally.sinks.append_table import AppendTable, RoutedTables
 from streamtally.sinks.folders import list_names
 from streamtally.sinks.versioned_table import VersionedTable, publish_table
-from streamtally.sources.lines import line_tokens, stamp_arrival
+from streamtally.sources.lines import line_tokens
 from streamtally.streaming.batches import MicroBatch, process_batches
 from streamtally.streaming.runs import StreamRun
 from streamtally.streaming.totals import running_totals
+from streamtally.streaming.watermarks import stamp_arrival
 
 # The outputs of the routing by length: two side outputs, and the main one for short tokens.
 LONG_ROUTES = ("overFive", "equalFive")
@@ -39,7 +40,10 @@ def route_tokens(lines: DataFrame, output: str) -> RoutedTables:
 
 
 def short_word_counts(lines: DataFrame, run: StreamRun) -> AppendTable:
-    """Send long words to two side outputs, and publish a running count for each short one."""
+    """Send long words to two side outputs, and publish a running count for each short one.
+
+    The lines must arrive in `seq` order.
+    """
     output = run.table(LENGTH_ROUTER.default, f"{_TOKEN_SCHEMA}, running_count bigint")
     side_outputs = RoutedTables(run.spark, run.output, LONG_ROUTES, _TOKEN_SCHEMA)
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from streamtally.operators.measures import count
 from streamtally.operators.running import running
 from streamtally.operators.skew import spread_join
+from streamtally.sinks.append_table import AppendTable
 from streamtally.sinks.versioned_table import VersionedTable, publish_table
-from streamtally.sources.shop import ARRIVAL_ORDER, EVENT_MS, with_event_time
+from streamtally.sources.shop import ARRIVAL_ORDER, EVENT_MS, EVENT_SCHEMA, with_event_time
 from streamtally.sources.shop_csv import (
     FILE_PART,
     REASON,
@@ -55,6 +56,14 @@ def load_clean_files(lines: DataFrame, output: str) -> VersionedTable:
     return verdicts
 
 
+def ingest_events(lines: DataFrame, run: StreamRun) -> AppendTable:
+    """Turn a stream of CSV lines into the typed `events`, with `seq`, that the other jobs read."""
+    output = run.table("events", EVENT_SCHEMA)
+    is_valid = F.col(REASON).isNull()
+    process_csv_batches(lines, run, lambda batch: batch.publish(output, batch.rows.where(is_valid)))
+    return output
+
+
 def process_csv_batches(
     lines: DataFrame, run: StreamRun, step: Callable[[MicroBatch], None]
 ) -> None:

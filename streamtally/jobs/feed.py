@@ -14,7 +14,7 @@ from streamtally.operators.sessions import SESSION_START
 from streamtally.operators.windows import WINDOW_END, with_window
 from streamtally.sinks.append_table import AppendTable
 from streamtally.sinks.versioned_table import VersionedTable
-from streamtally.sources.lines import ARRIVED_MS, feed_words, stamp_arrival, with_arrival_time
+from streamtally.sources.lines import ARRIVED_MS, feed_words, with_arrival_time
 from streamtally.streaming.batches import MicroBatch, process_batches
 from streamtally.streaming.firing import delayed_firings
 from streamtally.streaming.runs import StreamRun, Until
@@ -23,6 +23,7 @@ from streamtally.streaming.totals import Totals
 from streamtally.streaming.upserts import upsert_totals
 from streamtally.streaming.watermarks import (
     session_results,
+    stamp_arrival,
     window_results,
     window_snapshots,
     with_heartbeat,

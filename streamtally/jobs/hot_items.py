@@ -94,7 +94,7 @@ def early_leaderboard(
 def lead_changes(events: DataFrame, run: StreamRun, *, size: int = HOUR) -> AppendTable:
     """Announce each view with which another item takes the lead in its window.
 
-    No view is too late, and drawing level with the leader changes nothing.
+    The events must arrive in `seq` order. None is too late, and a tie changes nothing.
     """
     output = run.table(
         "lead_changes",

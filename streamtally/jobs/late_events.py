@@ -1,7 +1,6 @@
 """Streaming jobs for shop events that arrive in `seq` order but not in time order.
 
-The watermark is the newest time among all earlier events, whatever their other fields. No job here
-loses a row silently: what it cannot use goes to an output of its own or is counted.
+The watermark is the newest time among all earlier events, whatever their other fields.
 """
 
 from pyspark.sql import DataFrame
@@ -101,6 +100,22 @@ def revised_item_views(
     return output
 
 
+def order_events(events: DataFrame, run: StreamRun, *, delay: int = 5 * MINUTE) -> AppendTable:
+    """Hold events back and pass them on in time order, for the jobs that need that order.
+
+    Events without a time, or further behind than the delay, go to `unplaced`.
+    """
+    output, unplaced = run.table("events", EVENT_SCHEMA), run.table("unplaced", EVENT_SCHEMA)
+
+    def step(batch: MicroBatch) -> None:
+        released, left_out = reordered_rows(batch, F.lit(True), "seq", EVENT_MS, delay)
+        batch.publish(output, released)
+        batch.publish(unplaced, left_out)
+
+    process_batches(with_event_time(events), run, step, order=ARRIVAL_ORDER, clock=EVENT_MS)
+    return output
+
+
 def reorder_user_events(
     events: DataFrame, run: StreamRun, *, delay: int = 5 * MINUTE
 ) -> AppendTable:

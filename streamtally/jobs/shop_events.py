@@ -11,7 +11,6 @@ from streamtally.operators.routing import Router
 from streamtally.sinks.append_table import AppendTable, RoutedTables
 from streamtally.sinks.versioned_table import VersionedTable
 from streamtally.sources.shop import (
-    ARRIVAL_ORDER,
     BEHAVIORS,
     BUY,
     CART,
@@ -23,10 +22,11 @@ from streamtally.sources.shop import (
     user_item_events,
     with_event_time,
 )
-from streamtally.streaming.batches import MicroBatch, Progress, process_batches
+from streamtally.streaming.batches import MicroBatch, process_batches
 from streamtally.streaming.deadlines import DEADLINE, Expectation, missed_deadlines
 from streamtally.streaming.runs import StreamRun
 from streamtally.streaming.upserts import upsert_sessions
+from streamtally.streaming.watermarks import stamp_arrival
 
 VISIT_GAP = 30 * MINUTE
 
@@ -51,22 +51,20 @@ def extract_page_views(events: DataFrame, run: StreamRun) -> AppendTable:
 def drop_resent_events(events: DataFrame, run: StreamRun) -> AppendTable:
     """Pass on only the first copy of each event, however much later the others arrive.
 
-    The events must arrive in `seq` order. Spark's state store remembers every distinct event.
+    Of copies in one batch, the smallest `seq` is first. Spark's state store remembers every event.
     """
     output = run.table("events", EVENT_SCHEMA)
-
-    def first_seen_now(updates: DataFrame, before: Progress) -> DataFrame:
-        # A resent event is updated again, with the `seq` that it had in an earlier batch.
-        return updates.where(F.col("seq") > before.position[0]) if before.position else updates
-
-    process_batches(
-        events.groupBy(*EVENT_FIELDS).agg(F.min("seq").alias("seq")),
-        run,
-        lambda batch: batch.publish(output, batch.rows),
-        order=ARRIVAL_ORDER,
-        prepare=first_seen_now,
-        mode="update",
+    updated_events = (
+        stamp_arrival(events)
+        .groupBy(*EVENT_FIELDS)
+        .agg(
+            F.min("seq").alias("seq"),
+            # A batch has one stamp, so an event is new if all of its copies have the same.
+            (F.min("arrived_at") == F.max("arrived_at")).alias("is_new"),
+        )
     )
+    new_events = updated_events.where("is_new")
+    run.execute(new_events.writeStream.outputMode("update").foreachBatch(output.append))
     return output
 
 

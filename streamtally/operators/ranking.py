@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streamtally.functions.columns import ColumnLike
 from streamtally.functions.formats import ReportStyle
 from streamtally.operators.windows import WINDOW_END
+from streamtally.session import shuffle_partitions
 
 PLACE = "place"
 
@@ -25,11 +26,11 @@ def top_n(rows: DataFrame, group: Sequence[str], score: str, tie_break: str, n:
         place = F.row_number().over(Window.partitionBy(*parts).orderBy(*best_first))
         return candidates.withColumn(PLACE, place).where(F.col(PLACE) <= n)
 
-    settings = rows.sparkSession.conf
+    spark = rows.sparkSession
     if not group:
         rows = rows.orderBy(*best_first).limit(n)
-    elif n > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salt = F.pmod(F.xxhash64(tie_break), int(settings.get("spark.sql.shuffle.partitions")))
+    elif n > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salt = F.pmod(F.xxhash64(tie_break), shuffle_partitions(spark))
         rows = keep_best(rows, [*group, salt])
     others = [name for name in rows.columns if name not in (*group, PLACE)]
     return keep_best(rows, group).select(*group, PLACE, *others)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamtally.functions.columns import ColumnLike
 from streamtally.operators.measures import Measures, contributions, greatest, merge, merged_over
 from streamtally.operators.skew import SLICE, Slices
 
@@ -42,7 +43,7 @@ def running(
     partials = slices.assign(partials)
 
     so_far = (
-        Window.partitionBy(*keys, SLICE)
+        Window.partitionBy(*_groups(keys, order[0]), SLICE)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     )
@@ -60,13 +61,21 @@ def with_previous(
     return running(rows, keys, order, previous, inclusive=False)
 
 
+def _groups(keys: Sequence[str], any_column: str) -> Sequence[ColumnLike]:
+    """The keys or, for want of any, a zero that the optimizer does not fold away.
+
+    A keyless window here only ever spans one slice or the slices' totals. Without the zero, Spark
+    would warn in every micro-batch that the whole input is moved to one task.
+    """
+    return keys or [F.hash(any_column) % 1]
+
+
 def _add_earlier_slices(
     scanned: DataFrame, hot_partials: DataFrame, keys: Sequence[str], measures: Measures
 ) -> DataFrame:
-    # This window sees one row per slice. Its always-true term only keeps Spark from warning about
-    # an unpartitioned window when there are no keys.
+    # This window sees one row per slice.
     earlier = (
-        Window.partitionBy(*keys, F.col(SLICE) >= 0)
+        Window.partitionBy(*_groups(keys, SLICE))
         .orderBy(SLICE)
         .rowsBetween(Window.unboundedPreceding, -1)
     )

@@ -22,20 +22,20 @@ class CountMin:
         """A sketch that overestimates by at most `error` times the total, with that confidence."""
         return cls(math.ceil(math.e / error), math.ceil(-math.log(1 - confidence)))
 
-    def summarize(self, rows: DataFrame, value: str, weight: str) -> DataFrame:
-        """Build the non-zero counters, at most `width * depth` rows of `counter` and `weight`.
+    def summarize(self, rows: DataFrame, value: str) -> DataFrame:
+        """Count a column's values into at most `width * depth` rows of `counter` and `weight`.
 
         Sketches of one shape merge by adding the weights of equal counters.
         """
-        spread = rows.select(F.explode(self._counters(value)).alias("counter"), weight)
-        return spread.groupBy("counter").agg(F.sum(weight).alias("weight"))
+        spread = rows.select(F.explode(self._counters(value)).alias("counter"))
+        return spread.groupBy("counter").agg(F.count("*").alias("weight"))
 
     def total(self, sketch: DataFrame) -> int:
-        """The exact weight of everything in the sketch, which each of its hash rows adds up to."""
+        """The exact number of values in the sketch, which each of its hash rows adds up to."""
         return sketch.where(F.col("counter") < self.width).agg(F.sum("weight")).first()[0] or 0
 
     def estimate(self, sketch: DataFrame, rows: DataFrame, value: str) -> DataFrame:
-        """One row per distinct value with its `estimate`, which is never below its true weight."""
+        """One row per distinct value with its `estimate`, which is never below its true count."""
         if self.width * self.depth <= _MAX_BROADCAST_COUNTERS:
             sketch = F.broadcast(sketch)
         return (

@@ -7,10 +7,15 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from streamtally.operators.search import count_leading
+from streamtally.session import shuffle_partitions
 
 SLICE = "_slice"
 MAX_SLICES = 50_000
 
+# The size below which slices are not made any smaller. This keeps the sample a small share too.
+MIN_ROWS_SETTING = "spark.streamtally.slices.minRows"
+
+_DEFAULT_MIN_ROWS = 500
 _SLICES_PER_PARTITION = 8
 _SAMPLES_PER_SLICE = 20
 _HOT_KEY_SAMPLES = _SAMPLES_PER_SLICE * _SLICES_PER_PARTITION // 2
@@ -20,7 +25,7 @@ class Slices:
     """Cuts the rows of each hot key into consecutive ranges of an order.
 
     A key is hot if it would fill more than half of an average shuffle partition. Hot keys and their
-    cuts come from a sample whose size follows `spark.sql.shuffle.partitions` and not the data. The
+    cuts come from a sample whose size is bounded by `spark.sql.shuffle.partitions`. The
     sample only affects the balance: the cuts enter the plan as constants, so a row gets the same
     slice in every branch of a plan and in every attempt of a task.
 
@@ -98,10 +103,13 @@ def spread_join(
 
 
 def _sample(points: DataFrame, row_count: int) -> list[Row]:
-    if row_count <= _HOT_KEY_SAMPLES:
+    spark = points.sparkSession
+    min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
+    wanted = _SAMPLES_PER_SLICE * min(
+        MAX_SLICES, _SLICES_PER_PARTITION * shuffle_partitions(spark), row_count // min_rows
+    )
+    if wanted <= _HOT_KEY_SAMPLES:
         return []
-    partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = _SAMPLES_PER_SLICE * min(MAX_SLICES, _SLICES_PER_PARTITION * partitions)
     fraction = min(wanted / row_count, 1.0)
     return points.sample(fraction, seed=1).withColumn("json", F.to_json("point")).collect()
 

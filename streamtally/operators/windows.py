@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from streamtally.functions.numbers import floor_to
 from streamtally.functions.times import next_boundary
 from streamtally.operators.measures import Measures, aggregate, merge
+from streamtally.session import shuffle_partitions
 
 WINDOW_END = "window_end"
 
@@ -43,7 +44,8 @@ def sliding(
     cell = floor_to(time, gcd(size, slide)).alias("_cell")
     cells = aggregate(rows.where(F.col(time).isNotNull()), [*keys, cell], measures)
     if keys:
-        cells = cells.repartition(*keys)
+        # A fixed number keeps Spark from merging partitions whose rows are about to multiply.
+        cells = cells.repartition(shuffle_partitions(rows.sparkSession), *keys)
     first_start = next_boundary(F.col("_cell") - size, slide)
     last_start = floor_to("_cell", slide)
     ends = F.sequence(first_start + size, last_start + size, F.lit(slide))

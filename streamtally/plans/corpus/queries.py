@@ -73,8 +73,7 @@ def document_word_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How common each word of the feed is in the corpus, by a sketch of fixed size."""
     shape = CountMin.with_error(0.00001, confidence=0.99)
-    corpus_counts = count_words(read_corpus(spark, data_dir), "line")
-    sketch = materialize(shape.summarize(corpus_counts, "word", "word_count"))
+    sketch = materialize(shape.summarize(line_words(read_corpus(spark, data_dir)), "word"))
     return shape.estimate(sketch, line_words(read_feed(spark, data_dir)), "word").select(
         "word",
         F.col("estimate").alias("approx_count"),

@@ -110,12 +110,11 @@ def hot_item_rank_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     leaders = top_three_items(counts).join(hour_before, list(ITEM_PANE), "left")
 
-    # A place is the number of items that did at least as well, so no hour needs sorting.
+    # A place is the number of items that did at least as well, so no hour needs sorting. The
+    # complement reverses the order of the ids, and unlike a minus it cannot overflow.
     standing = F.struct("previous_views", F.bitwise_not("item_id").alias("tie_break"))
-    contenders = (
-        leaders.where(F.col("previous_views").isNotNull())
-        .select(WINDOW_END, PLACE, standing.alias("standing"))
-    )
+    seen_before = leaders.where(F.col("previous_views").isNotNull())
+    contenders = seen_before.select(WINDOW_END, PLACE, standing.alias("standing"))
     places = (
         spread_join(hour_before, contenders, [WINDOW_END], ["item_id"])
         .where(standing >= F.col("standing"))

@@ -30,6 +30,11 @@ def behavior_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_ingest.load_events(files, f"{folder}/tables").read()
 
 
+def behavior_csv_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed events, with their arrival positions, from streaming the recorded CSV lines."""
+    return replay(read_recorded_lines(spark, data_dir), ARRIVAL_ORDER, csv_ingest.ingest_events)
+
+
 def behavior_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every malformed CSV line, with the reason why it was refused."""
     output = scratch_folder(spark, "csv-rejects").path

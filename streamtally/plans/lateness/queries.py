@@ -118,6 +118,11 @@ def item_views_late_refire_stream(spark: SparkSession, data_dir: str) -> DataFra
     return replay(read_events(spark, data_dir), ARRIVAL_ORDER, late_events.revised_item_views)
 
 
+def events_in_time_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole events that a five-minute hold can pass on in time order to the jobs needing it."""
+    return replay(read_events(spark, data_dir), ARRIVAL_ORDER, late_events.order_events)
+
+
 def user_events_reorder_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's events in time order, after holding the stream back for five minutes."""
     return replay(read_events(spark, data_dir), ARRIVAL_ORDER, late_events.reorder_user_events)

@@ -8,6 +8,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def open_session(name: str) -> SparkSession:
     """Start or join a session, leaving the master and its resources to `spark-submit`."""
     spark = (

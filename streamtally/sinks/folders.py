@@ -39,8 +39,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def list_numbers(spark: SparkSession, folder: str, label: str) -> list[int]:
     """The sorted numbers of a folder's `<label>=<number>` entries."""
-    entries = (name.partition("=") for name in list_names(spark, folder))
-    return sorted(int(number) for name, _, number in entries if name == label)
+    system, pattern = _locate(spark, f"{folder}/{label}=*")
+    names = (status.getPath().getName() for status in system.globStatus(pattern))
+    return sorted(int(name.removeprefix(f"{label}=")) for name in names)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

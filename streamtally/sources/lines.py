@@ -40,15 +40,6 @@ def read_histogram_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(HISTOGRAM_SCHEMA).option("mode", "FAILFAST").json(path)
 
 
-def stamp_arrival(rows: DataFrame, name: str = "arrived_at") -> DataFrame:
-    """Stamp rows with the clock.
-
-    On a stream this is the start of the micro-batch. Spark records it in the checkpoint, so a
-    repeated batch gets the same stamp.
-    """
-    return rows.withColumn(name, F.current_timestamp())
-
-
 def stream_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Stream each `line` that a host sends.
 

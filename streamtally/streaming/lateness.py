@@ -71,12 +71,12 @@ def reordered_rows(
 ) -> tuple[DataFrame, DataFrame]:
     """Hold rows back for `delay`, so that the released batches follow each other in time order.
 
-    All rows move the watermark, and the timed ones that meet `wanted` are passed on. Returns the
-    rows released by this batch, and those that were more than `delay` behind and cannot be placed.
+    All rows move the watermark, and those that meet `wanted` are passed on. Returns the rows that
+    this batch releases, and those that cannot be placed: without a time, or over `delay` behind.
     """
     stamped = with_newest_time(batch.rows, order, time, batch.before.clock)
-    stamped = batch.cache(stamped.where(wanted & F.col(time).isNotNull()))
+    stamped = batch.cache(stamped.where(wanted))
     due = F.col(time) + delay
-    is_too_late = F.coalesce(due < F.col(NEWEST), F.lit(False))
-    waiting = batch.hold("waiting_rows", stamped.where(~is_too_late).drop(NEWEST), until=due)
-    return waiting.where(batch.passed(due)), stamped.where(is_too_late).drop(NEWEST)
+    is_unplaced = F.coalesce(due < F.col(NEWEST), due.isNull())
+    waiting = batch.hold("waiting_rows", stamped.where(~is_unplaced).drop(NEWEST), until=due)
+    return waiting.where(batch.passed(due)), stamped.where(is_unplaced).drop(NEWEST)

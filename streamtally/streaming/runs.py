@@ -12,19 +12,25 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from streamtally.functions.times import interval_text
+from streamtally.operators.skew import MIN_ROWS_SETTING
 from streamtally.session import is_local
 from streamtally.sinks.append_table import AppendTable
 from streamtally.sinks.folders import OwnFolder, exists, list_names, make_folder
 
 END_OF_INPUT = "_end_of_input"
 
-# Keep state off the heap, and merge a hot key's sessions before they are shuffled.
 _STREAM_DEFAULTS = {
+    # Keep state off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Merge a hot key's sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Let a small cached result be written as few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A batch of a few such slices takes less time to scan than to cut.
+    MIN_ROWS_SETTING: "10000",
 }
 
 # On a local disk, Hadoop starts several shell commands for each checkpoint file, and keeps

@@ -6,7 +6,12 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import (
+    ExpiredTimerInfo,
+    StatefulProcessor,
+    StatefulProcessorHandle,
+    TimerValues,
+)
 from pyspark.sql.types import StructType
 
 from streamtally.functions.times import interval_text
@@ -36,6 +41,7 @@ class KeyedLogic:
     Attributes:
         on_tick: Gets a key's state, or None, and the aggregates of its next rows.
         on_timer: Gets a key's state and its timer's time, once all rows before that were seen.
+            The end of the input fires all timers, so it must not set new ones forever.
         state_schema: Declares the state, in DDL.
         result_schema: Declares the results, in DDL.
     """
@@ -87,40 +93,51 @@ class _LogicProcessor(StatefulProcessor):
         self._handle = handle
         self._stored = handle.getValueState("state", self._stored_schema)
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        return self._advance(key, sorted(rows, key=lambda tick: tick.first_ms), None)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+    def handleInputRows(
+        self, key: tuple, rows: Iterator[Row], timerValues: TimerValues
+    ) -> Iterator[Row]:
+        reactions = [self._load()]
+        if _has_timer(reactions[0]):
+            self._handle.deleteTimer(self._expiry(reactions[0]))
+        for tick in sorted(rows, key=lambda row: row.first_ms):
+            reactions += self._fire_timers(reactions[-1], tick.first_ms)
+            reactions.append(self._logic.on_tick(reactions[-1].state, tick))
+        return self._conclude(key, reactions)
+
+    def handleExpiredTimer(
+        self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
+    ) -> Iterator[Row]:
         watermark = timerValues.getCurrentWatermarkInMs() - self._shift
-        return self._advance(key, [], watermark - watermark % self._tick)
-
-    def _advance(self, key: tuple, ticks: list[Row], complete_until: int | None) -> Iterator[Row]:
-        stored = self._stored.get()
-        initial = current = Reaction(tuple(stored[1:]), stored[0]) if stored else Reaction(None)
-        moments = [(tick.first_ms, tick) for tick in ticks] or [(complete_until, None)]
-        for now, tick in moments:
-            while _wake_time(current) is not None and current.wake_at <= now:
-                current = self._logic.on_timer(current.state, current.wake_at)
-                yield from (self._row(*key, *result) for result in current.results)
-            if tick is not None:
-                current = self._logic.on_tick(current.state, tick)
-                yield from (self._row(*key, *result) for result in current.results)
-        self._store(initial, current)
-
-    def _store(self, initial: Reaction, current: Reaction) -> None:
-        if current.state is None:
+        stored = self._load()
+        fired = self._fire_timers(stored, watermark - watermark % self._tick)
+        return self._conclude(key, [stored, *fired])
+
+    def _load(self) -> Reaction:
+        if not self._stored.exists():
+            return Reaction(None)
+        wake_at, *state = self._stored.get()
+        return Reaction(tuple(state), wake_at)
+
+    def _fire_timers(self, latest: Reaction, now: int) -> Iterator[Reaction]:
+        while _has_timer(latest) and latest.wake_at <= now:
+            latest = self._logic.on_timer(latest.state, latest.wake_at)
+            yield latest
+
+    def _conclude(self, key: tuple, reactions: list[Reaction]) -> Iterator[Row]:
+        """Store the last reaction's state and timer, and give the results of all."""
+        latest = reactions[-1]
+        if latest.state is None:
             self._stored.clear()
         else:
-            self._stored.update((current.wake_at, *current.state))
-        if _wake_time(initial) is not None:
-            self._handle.deleteTimer(self._expiry(initial.wake_at))
-        if _wake_time(current) is not None:
-            self._handle.registerTimer(self._expiry(current.wake_at))
+            self._stored.update((latest.wake_at, *latest.state))
+        if _has_timer(latest):
+            self._handle.registerTimer(self._expiry(latest))
+        return (self._row(*key, *result) for reaction in reactions for result in reaction.results)
 
-    def _expiry(self, wake_at: int) -> int:
-        """The shifted time by which every tick with rows before `wake_at` has been delivered."""
-        return wake_at + -wake_at % self._tick + self._shift
+    def _expiry(self, reaction: Reaction) -> int:
+        """The shifted time by which every tick with rows before the timer has been delivered."""
+        return reaction.wake_at + -reaction.wake_at % self._tick + self._shift
 
 
-def _wake_time(reaction: Reaction) -> int | None:
-    return None if reaction.state is None else reaction.wake_at
+def _has_timer(reaction: Reaction) -> bool:
+    return reaction.state is not None and reaction.wake_at is not None

@@ -4,6 +4,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from streamtally.operators.skew import MIN_ROWS_SETTING
+
 _QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
@@ -19,6 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("scratch")))
+        # Small inputs are to be cut into slices, as large ones would be.
+        .config(MIN_ROWS_SETTING, "1")
         # No result may depend on the session's zone, so the tests run in an awkward one.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()

@@ -5,16 +5,16 @@ from streamtally.operators.sketches import CountMin
 
 
 @pytest.fixture(scope="module")
-def weights(spark):
-    weight = F.ceil(1000 / (F.col("id") + 1))
-    return spark.range(5000).select(F.col("id").cast("string").alias("word"), weight.alias("n"))
+def words(spark):
+    copies = F.array_repeat(F.col("id").cast("string"), F.ceil(999 / (F.col("id") + 1)).cast("int"))
+    return spark.range(5000).select(F.explode(copies).alias("word"))
 
 
-def test_a_crowded_sketch_stays_within_its_error(weights):
+def test_a_crowded_sketch_stays_within_its_error(words):
     shape = CountMin.with_error(0.005, confidence=0.99)
-    sketch = shape.summarize(weights, "word", "n")
-    truth = dict(weights.collect())
-    estimates = dict(shape.estimate(sketch, weights, "word").collect())
+    sketch = shape.summarize(words, "word")
+    truth = dict(words.groupBy("word").count().collect())
+    estimates = dict(shape.estimate(sketch, words, "word").collect())
     excess = [estimates[word] - n for word, n in truth.items()]
 
     assert sketch.count() <= shape.width * shape.depth < len(truth)
@@ -23,8 +23,8 @@ def test_a_crowded_sketch_stays_within_its_error(weights):
     assert sum(e > 0.005 * sum(truth.values()) for e in excess) <= 0.01 * len(truth)
 
 
-def test_an_empty_sketch_estimates_zero(weights):
+def test_an_empty_sketch_estimates_zero(words):
     shape = CountMin(width=10, depth=2)
-    sketch = shape.summarize(weights.limit(0), "word", "n")
+    sketch = shape.summarize(words.limit(0), "word")
     assert shape.total(sketch) == 0
-    assert {row.estimate for row in shape.estimate(sketch, weights, "word").collect()} == {0}
+    assert {row.estimate for row in shape.estimate(sketch, words, "word").collect()} == {0}

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from streamtally.operators.skew import MIN_ROWS_SETTING
 from streamtally.plans.catalog import all_queries
 from streamtally.sinks.scratch import scratch_folder
 from streamtally.sources.files import stream_folder
@@ -68,15 +69,17 @@ class Results:
 @pytest.fixture(scope="package", params=["sample tables", "odd tables with crashes"])
 def results(request, spark, data_root, tmp_path_factory) -> Iterator[Results]:
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
-        data_dir = Path(data_root, "sf0.001")
-        if request.param != "sample tables":
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", "3")
+        if request.param == "sample tables":
+            data_dir = Path(data_root, "sf0.001")
+            session.conf.unset(MIN_ROWS_SETTING)
+        else:
             data_dir = tmp_path_factory.mktemp("odd")
             write_odd_tables(data_dir)
             for module in {import_module(query.__module__) for query in QUERIES.values()}:
                 patch.setattr(module, "replay", replay_with_crashes, raising=False)
 
-        session = spark.newSession()
-        session.conf.set("spark.sql.shuffle.partitions", "3")
         results = Results(session, str(data_dir), pool)
         for test in request.session.items:
             parameters = test.callspec.params if hasattr(test, "callspec") else {}

@@ -139,6 +139,26 @@ def test_one_jobs_output_feeds_another_and_both_take_their_rules_as_json(spark,
     assert published(spark, output / "counts" / "item_views") == bag([(10, 60_000, 3, False, 4000)])
 
 
+def test_disordered_csv_files_reach_a_job_that_needs_time_order(spark, folders):
+    source, output, checkpoint = folders
+
+    def run_chain(until):
+        upstream = source
+        for job in ("ingest-events", "order-events", "running-item-views"):
+            locations = ["--output", output / job, "--checkpoint", checkpoint / job]
+            run(job, "--input", upstream, *locations, "--until", until, "--interval", "0s")
+            upstream = output / job / "events"
+
+    deliver(source / "a.csv", "1,10,100,pv,0\n1,10,100,pv,400\n", 1)
+    run_chain("caught-up")
+    deliver(source / "b.csv", "1,10,100,pv,99\n1,10,100,pv,100\n", 2)
+    run_chain("end")
+    counts = published(spark, output / "running-item-views" / "running_views")
+    assert counts == bag([(1, 10, 1), (4, 10, 2), (2, 10, 3)])
+    unplaced = published(spark, output / "order-events" / "unplaced")
+    assert unplaced == bag([(3, 1, 10, 100, "pv", 99)])
+
+
 def test_a_named_query_can_be_stored(spark, data_root, tmp_path):
     run("query", "top_words", "--data", f"{data_root}/sf0.001", "--output", tmp_path / "words")
     assert spark.read.parquet(str(tmp_path / "words")).count() == 100
