@@ -1,6 +1,7 @@
 """The commands of `python -m streamtally`."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -106,6 +107,8 @@ def main(command_line: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(command_line)
     if getattr(arguments, "socket", None) and arguments.until != Until.STOPPED:
         parser.error("a socket has no end, so it needs --until stopped")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("streamtally").setLevel(logging.INFO)
     arguments.action(open_session(f"streamtally {arguments.command}"), arguments)
 
 
@@ -140,6 +143,7 @@ def build_parser() -> ArgumentParser:
     show = add_command("show", _show_output, action=_show_output)
     show.add_argument("path", help="one table under a job's output folder")
     show.add_argument("--format", choices=["parquet", "json"], default="parquet")
+    show.add_argument("--column", default="*", help="print only this column")
     show.add_argument("--follow", action="store_true", help="keep printing what is appended")
     show.add_argument("--rows", type=positive_integer, default=20, help="rows to print at a time")
     return parser
@@ -187,11 +191,11 @@ def _show_output(spark: SparkSession, arguments: Namespace) -> None:
     """Print what a job has published."""
     versioned = VersionedTable(spark, arguments.path)
     if versioned.next_version() > 0:
-        print_table(versioned.read(), arguments.rows)
+        print_table(versioned.read().select(arguments.column), arguments.rows)
         return
     table = spark.read.format(arguments.format).load(arguments.path)
     if arguments.follow:
         stream = spark.readStream.format(arguments.format).schema(table.schema).load(arguments.path)
-        print_stream(stream, arguments.rows).awaitTermination()
+        print_stream(stream.select(arguments.column), arguments.rows).awaitTermination()
     else:
-        print_table(table, arguments.rows)
+        print_table(table.select(arguments.column), arguments.rows)

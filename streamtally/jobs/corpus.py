@@ -45,7 +45,7 @@ def short_word_counts(lines: DataFrame, run: StreamRun) -> AppendTable:
     The lines must arrive in `seq` order.
     """
     output = run.table(LENGTH_ROUTER.default, f"{_TOKEN_SCHEMA}, running_count bigint")
-    side_outputs = RoutedTables(run.spark, run.output, LONG_ROUTES, _TOKEN_SCHEMA)
+    side_outputs = run.routed_tables(LONG_ROUTES, _TOKEN_SCHEMA)
 
     def step(batch: MicroBatch) -> None:
         is_long = F.col(ROUTE).isin(*LONG_ROUTES)

@@ -147,10 +147,8 @@ def word_bursts(
 
 def word_totals(lines: DataFrame, run: StreamRun) -> VersionedTable:
     """Keep a table of all-time word totals current. The lines may arrive in any order."""
-    table = VersionedTable(
-        run.spark,
-        f"{run.output}/word_totals",
-        "word string, word_count bigint, first_seen bigint, last_seen bigint",
+    table = run.versioned_table(
+        "word_totals", "word string, word_count bigint, first_seen bigint, last_seen bigint"
     )
     measures = {
         "word_count": count(),

@@ -146,9 +146,8 @@ def heavy_items(
 
 def item_view_totals(events: DataFrame, run: StreamRun, *, size: int = HOUR) -> VersionedTable:
     """Keep a table of views per item and window current, however late the views arrive."""
-    table = VersionedTable(
-        run.spark,
-        f"{run.output}/item_views",
+    table = run.versioned_table(
+        "item_views",
         f"{VIEW_COUNT_SCHEMA}, last_seq bigint",
         partition=day_number(F.col(WINDOW_END) - 1),
     )

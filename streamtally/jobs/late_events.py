@@ -12,7 +12,7 @@ from streamtally.operators.lateness import IS_LATE, NEWEST, with_newest_time
 from streamtally.operators.measures import aggregate, count, greatest
 from streamtally.operators.routing import Router
 from streamtally.operators.windows import WINDOW_END, with_window
-from streamtally.sinks.append_table import AppendTable, RoutedTables
+from streamtally.sinks.append_table import AppendTable
 from streamtally.sources.shop import (
     ARRIVAL_ORDER,
     EVENT_MS,
@@ -38,7 +38,7 @@ def split_late_events(events: DataFrame, run: StreamRun, *, size: int = HOUR) ->
     """
     router = Router([("late", F.col(NEWEST) >= F.col(WINDOW_END))], default="main")
     schema = f"{EVENT_SCHEMA}, window_end bigint, watermark_ms bigint"
-    outputs = RoutedTables(run.spark, run.output, router.routes, schema)
+    outputs = run.routed_tables(router.routes, schema)
 
     def step(batch: MicroBatch) -> None:
         stamped = with_newest_time(batch.rows, "seq", EVENT_MS, batch.before.clock)

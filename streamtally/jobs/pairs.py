@@ -130,7 +130,7 @@ def pair_totals(pairs: DataFrame, run: StreamRun) -> VersionedTable:
             F.max_by("latest_value", "latest_seq").alias("latest_value"),
         )
 
-    table = VersionedTable(run.spark, f"{run.output}/pair_totals", summarize(pairs).schema)
+    table = run.versioned_table("pair_totals", summarize(pairs).schema)
     return upsert(complete_pairs(pairs), run, table, summarize, combine)
 
 

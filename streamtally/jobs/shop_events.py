@@ -72,7 +72,7 @@ def route_events(
     events: DataFrame, run: StreamRun, *, router: Router = BEHAVIOR_ROUTER
 ) -> RoutedTables:
     """Write each whole event to the folder of the first route whose rule it meets."""
-    outputs = RoutedTables(run.spark, run.output, router.routes, events.schema)
+    outputs = run.routed_tables(router.routes, events.schema)
     run.execute(router.assign(events).writeStream.foreachBatch(outputs.append))
     return outputs
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.operators.skew import SLICE, Slices, spread_join
-from streamtally.sinks.scratch import materialize
+from streamtally.sinks.folders import OwnFolder
+from streamtally.sinks.scratch import materialize, scratch_folder
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
@@ -29,7 +30,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     piece = ["source", SLICE]
     placed_edges = slices.assign(edges).repartition(*piece).sortWithinPartitions(*piece).persist()
     try:
-        scores = nodes.withColumn("score", F.lit(1 / node_count))
+        scores, stored_in = nodes.withColumn("score", F.lit(1 / node_count)), None
         for _ in range(iterations):
             offers = scores.select(
                 F.col("node").alias("source"),
@@ -38,7 +39,10 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
             transfers = placed_edges.join(slices.replicate(offers), piece).select(
                 F.col("target").alias("node"), (F.col("weight") * F.col("offer")).alias("received")
             )
-            scores = _next_scores(nodes, transfers, node_count)
+            outdated, stored_in = stored_in, scratch_folder(edges.sparkSession, "scores")
+            scores = _next_scores(nodes, transfers, node_count, stored_in)
+            if outdated:
+                outdated.remove()
     finally:
         placed_edges.unpersist()
     return scores.select("node", "score")
@@ -67,13 +71,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _next_scores(nodes: DataFrame, transfers: DataFrame, node_count: int) -> DataFrame:
+def _next_scores(
+    nodes: DataFrame, transfers: DataFrame, node_count: int, folder: OwnFolder
+) -> DataFrame:
     """What each node received along edges, plus an even share of all that did not travel."""
     inflows = materialize(
         nodes.withColumn("received", F.lit(0.0))
         .unionByName(transfers, allowMissingColumns=True)
         .groupBy("node")
-        .agg(F.sum("received").alias("received"), F.max("out_weight").alias("out_weight"))
+        .agg(F.sum("received").alias("received"), F.max("out_weight").alias("out_weight")),
+        folder,
     )
     travelled = inflows.agg(F.sum("received")).first()[0] or 0.0
     return inflows.withColumn("score", F.col("received") + (1 - travelled) / node_count)

@@ -7,16 +7,26 @@ from streamtally.sinks.scratch import scratch_folder
 
 
 def print_table(rows: DataFrame, limit: int = 20) -> None:
-    """Print the first rows of a table, with their values in full."""
-    rows.show(limit, truncate=False)
+    """Print the first rows of a table in full. A lone text column is printed as plain text."""
+    if [data_type for _, data_type in rows.dtypes] == ["string"]:
+        for (text,) in rows.take(limit):
+            print(text)
+    else:
+        rows.show(limit, truncate=False)
 
 
 def print_stream(rows: DataFrame, limit: int = 20, mode: str = "append") -> StreamingQuery:
     """Start printing the first rows of each micro-batch. The caller stops the returned query."""
+
+    def print_batch(batch: DataFrame, _batch_id: int) -> None:
+        # Stateful operators must see the whole batch, however few of its rows are printed.
+        if batch.persist().count():
+            print_table(batch, limit)
+        batch.unpersist()
+
     return (
-        rows.writeStream.format("console")
-        .outputMode(mode)
-        .options(numRows=limit, truncate=False)
+        rows.writeStream.outputMode(mode)
+        .foreachBatch(print_batch)
         .option("checkpointLocation", scratch_folder(rows.sparkSession, "console").path)
         .start()
     )

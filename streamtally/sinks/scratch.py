@@ -20,13 +20,13 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
     """Compute a frame once, as a scratch table.
 
     This cuts its lineage. Later readers can also prune its columns, and the optimizer knows its
-    true size when it chooses a join.
+    true size when it chooses a join. To remove the table early, give it a `folder` of your own.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "table").path
+    path = (folder or scratch_folder(spark, "table")).path
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

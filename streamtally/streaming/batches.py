@@ -6,6 +6,7 @@ same state, and outputs that already have it ignore it. Every result thus appear
 """
 
 import json
+import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
@@ -27,6 +28,8 @@ from streamtally.streaming.runs import StreamRun
 # How many batches back a job may read what it carried.
 BATCHES_KEPT = 8
 
+_log = logging.getLogger(__name__)
+
 
 class InputOrderError(ValueError):
     """The input broke the order on which a job's results depend."""
@@ -185,6 +188,7 @@ def process_batches(
             batch.write(state)
             if state.publish(f"{state_root}/batch={batch_id}"):
                 own_states[batch_id] = state
+        _log.info("batch %d took %d rows; event time is at %s", batch_id, row_count, after.clock)
         if outdated := own_states.pop(batch_id - BATCHES_KEPT - 1, None):
             outdated.remove()
 

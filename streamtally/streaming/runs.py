@@ -1,12 +1,12 @@
 """Starting a streaming job, and deciding when it is done."""
 
 import threading
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import StrEnum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -14,8 +14,9 @@ from pyspark.sql.types import StructType
 from streamtally.functions.times import interval_text
 from streamtally.operators.skew import MIN_ROWS_SETTING
 from streamtally.session import is_local
-from streamtally.sinks.append_table import AppendTable
+from streamtally.sinks.append_table import AppendTable, RoutedTables
 from streamtally.sinks.folders import OwnFolder, exists, list_names, make_folder
+from streamtally.sinks.versioned_table import VersionedTable
 
 END_OF_INPUT = "_end_of_input"
 
@@ -81,8 +82,20 @@ class StreamRun:
     def table(
         self, name: str, schema: StructType | str, file_format: str = "parquet"
     ) -> AppendTable:
-        """One of the job's output tables."""
-        return AppendTable(self.spark, f"{self.output}/{name}", schema, file_format)
+        """An output table to which the job appends."""
+        return AppendTable(self.spark, self._claim(name), schema, file_format)
+
+    def routed_tables(self, routes: Sequence[str], schema: StructType | str) -> RoutedTables:
+        """One such output table per route."""
+        for route in routes:
+            self._claim(route)
+        return RoutedTables(self.spark, self.output, routes, schema)
+
+    def versioned_table(
+        self, name: str, schema: StructType | str, partition: Column | None = None
+    ) -> VersionedTable:
+        """An output table that the job keeps current."""
+        return VersionedTable(self.spark, self._claim(name), schema, partition)
 
     def append(self, stream: DataFrame, name: str, file_format: str = "parquet") -> AppendTable:
         """Run a stream into an output table through Spark's exactly-once file sink."""
@@ -110,16 +123,12 @@ class StreamRun:
 
     def execute(self, writer: DataStreamWriter) -> None:
         """Start a query and wait for the end of the run."""
-        progress = f"{self.checkpoint}/query"
-        if not exists(self.spark, progress) and list_names(self.spark, self.output):
-            raise ValueError(f"{self.output} holds results that {self.checkpoint} does not know")
-
         if self.until == Until.CAUGHT_UP:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval_text(self.interval))
         with _STARTING_A_QUERY, _stream_defaults(self.spark):
-            query = writer.option("checkpointLocation", progress).start()
+            query = writer.option("checkpointLocation", self._query_folder).start()
         try:
             if self.until == Until.END:
                 query.processAllAvailable()
@@ -134,6 +143,17 @@ class StreamRun:
     def _marker_folder(self) -> str:
         return f"{self.checkpoint}/end_of_input"
 
+    @property
+    def _query_folder(self) -> str:
+        return f"{self.checkpoint}/query"
+
+    def _claim(self, name: str) -> str:
+        """The path of an output. A new job would mistake batches already there for its own."""
+        path = f"{self.output}/{name}"
+        if not exists(self.spark, self._query_folder) and list_names(self.spark, path):
+            raise ValueError(f"{path} holds results that {self.checkpoint} does not know")
+        return path
+
     def _mark_end(self) -> None:
         with OwnFolder(self.spark, self.checkpoint) as staged:
             staged.write_text("marker", "end of input\n")

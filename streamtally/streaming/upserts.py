@@ -57,7 +57,7 @@ def upsert_sessions(
 
     # Sessions are filed under their last day, so even an endless one stays among the recent ones.
     schema = summarize(run.spark.createDataFrame([], stream.schema)).schema
-    table = VersionedTable(run.spark, f"{run.output}/{name}", schema, day_number(SESSION_END))
+    table = run.versioned_table(name, schema, day_number(SESSION_END))
 
     def affected(new: DataFrame) -> set[int]:
         new_spans = _day_spans(new)

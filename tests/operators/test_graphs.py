@@ -1,28 +1,13 @@
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import pytest
 
 from streamtally.operators.graphs import connected_components, page_rank
-from tests.support import frame
+from tests.support import frame, serial_page_rank
 
 EDGES = "source bigint, target bigint, weight bigint"
 
 
-def serial_page_rank(edges, iterations):
-    nodes = {node for source, target, _ in edges for node in (source, target)}
-    out_weights = Counter()
-    for source, _, weight in edges:
-        out_weights[source] += weight
-    scores = dict.fromkeys(nodes, 1 / len(nodes))
-    for _ in range(iterations):
-        stranded = sum(scores[node] for node in nodes if node not in out_weights)
-        received = dict.fromkeys(nodes, stranded / len(nodes))
-        for source, target, weight in edges:
-            received[target] += scores[source] * weight / out_weights[source]
-        scores = {node: 0.15 / len(nodes) + 0.85 * received[node] for node in nodes}
-    return scores
-
-
 @pytest.mark.parametrize("iterations", [0, 1, 7])
 def test_page_rank_with_a_hub_dead_ends_and_unreached_nodes(spark, iterations):
     edges = [(0, n, n % 3 + 1) for n in range(1, 300)]

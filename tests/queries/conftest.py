@@ -68,7 +68,7 @@ class Results:
 
 @pytest.fixture(scope="package", params=["sample tables", "odd tables with crashes"])
 def results(request, spark, data_root, tmp_path_factory) -> Iterator[Results]:
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(7) as pool:
         session = spark.newSession()
         session.conf.set("spark.sql.shuffle.partitions", "3")
         if request.param == "sample tables":

@@ -18,17 +18,17 @@ _ODD_LINES = [None, "", "--", " lead", "'tis", "🌸 the", "x" * 3000, "the " *
 _DAMAGED_LINES = ["", "user,item,category,behavior,time", "1,2,3,pv", "1,2,3,pv,99999999999"]
 
 
-def write_odd_tables(folder: Path, seed: int = 1, scale: int = 1) -> None:
-    """Write every input table. A scale of 0 gives empty ones."""
+def write_odd_tables(folder: Path, seed: int = 1) -> None:
+    """Write every input table."""
     chance = random.Random(seed)
     tables = {
-        "user_behaviors": (_events(chance, 2500 * scale), EVENT_SCHEMA),
-        "behavior_csv_lines": (_csv_lines(chance, 900 * scale), RECORDED_SCHEMA),
-        "text_lines": ([(2 * n - 9, _line(chance)) for n in range(300 * scale)], CORPUS_SCHEMA),
-        "feed_lines": (_feed(chance, 600 * scale), FEED_SCHEMA),
-        "keyed_pairs": (_pairs(chance, 900 * scale), PAIR_SCHEMA),
-        "documents": (_documents(chance, 60 * scale), DOCUMENT_SCHEMA),
-        "events": (_tracked(chance, 200 * scale), TRACKING_SCHEMA),
+        "user_behaviors": (_events(chance, 2500), EVENT_SCHEMA),
+        "behavior_csv_lines": (_csv_lines(chance, 900), RECORDED_SCHEMA),
+        "text_lines": ([(2 * n - 9, _line(chance)) for n in range(300)], CORPUS_SCHEMA),
+        "feed_lines": (_feed(chance, 600), FEED_SCHEMA),
+        "keyed_pairs": (_pairs(chance, 900), PAIR_SCHEMA),
+        "documents": (_documents(chance, 60), DOCUMENT_SCHEMA),
+        "events": (_tracked(chance, 200), TRACKING_SCHEMA),
     }
     for name, (rows, schema) in tables.items():
         chance.shuffle(rows)

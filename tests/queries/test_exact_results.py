@@ -1,9 +1,9 @@
 import pytest
 
-from streamtally.plans.catalog import sql_definition, with_shared_relations
-from tests.operators.test_graphs import serial_page_rank
-from tests.queries.conftest import QUERIES
-from tests.support import bag
+from streamtally.plans.catalog import all_queries, sql_definition, with_shared_relations
+from tests.support import bag, serial_page_rank
+
+QUERIES = all_queries()
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_definition(QUERIES[name])])

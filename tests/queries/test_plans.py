@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.queries.conftest import QUERIES
+from streamtally.plans.catalog import all_queries
 from tests.support import physical_plan
 
 # The queries that are one plan of built-in operators, with the shuffles that each may take.
@@ -36,7 +36,7 @@ SHUFFLES = {
 
 @pytest.fixture
 def plan_of(spark, data_root):
-    return lambda query: physical_plan(QUERIES[query](spark, f"{data_root}/sf0.001"))
+    return lambda query: physical_plan(all_queries()[query](spark, f"{data_root}/sf0.001"))
 
 
 @pytest.mark.parametrize("query", SHUFFLES)

@@ -2,11 +2,12 @@ from datetime import datetime
 
 import pytest
 
+from streamtally.functions.formats import PAIR_LABEL, render
 from streamtally.sinks.console import print_stream, print_table
 from streamtally.sources.lines import stream_socket
 from streamtally.sources.literals import literal_stream, literal_table
 from streamtally.sources.pairs import PAIR_SCHEMA
-from streamtally.sources.shop import read_tracked_views
+from streamtally.sources.shop import TRACKING_SCHEMA, read_tracked_views
 from streamtally.sources.shop_csv import parse_lines, rejected_lines, valid_events
 from tests.support import bag, frame, write_table
 
@@ -51,7 +52,7 @@ def test_tracked_views_need_an_unquoted_integer_in_well_formed_json(spark, tmp_p
     unusable += ['{"k": 03}', '{"k": 3}, {"k": 3}', '{"k": null}', '{"k": 3, "a": NaN}']
     rows = [(datetime(1970, 1, 1), "view", props) for props in [*usable, *unusable]]
     rows += [(None, "view", '{"k": 3}'), (datetime(1970, 1, 1), "View", '{"k": 3}')]
-    write_table(tmp_path, "events", rows, "ts timestamp_ntz, event_type string, props string")
+    write_table(tmp_path, "events", rows, TRACKING_SCHEMA)
     assert bag(read_tracked_views(spark, str(tmp_path))) == bag((k, 0) for k in usable.values())
 
 
@@ -66,11 +67,12 @@ def test_literal_rows_are_numbered_and_printed(spark, capsys):
     assert "|2  |5       |3         |" in capsys.readouterr().out
 
 
-def test_a_literal_stream_can_be_printed(spark, tmp_path):
-    query = print_stream(literal_stream(spark, [(2, 6), (5, 3)], PAIR_SCHEMA, str(tmp_path)))
+def test_a_literal_stream_can_be_printed_as_text(spark, tmp_path, capsys):
+    pairs = literal_stream(spark, [(2, 6), (5, 3)], PAIR_SCHEMA, str(tmp_path))
+    query = print_stream(pairs.select(render(PAIR_LABEL)))
     query.processAllAvailable()
     query.stop()
-    assert sum(progress.sink.numOutputRows for progress in query.recentProgress) == 2
+    assert sorted(capsys.readouterr().out.splitlines()) == ["key:2,value:6", "key:5,value:3"]
 
 
 def test_a_checkpoint_of_another_literal_list_is_refused(spark, tmp_path):

@@ -67,6 +67,21 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, previous)
 
 
+def serial_page_rank(edges: list[tuple[int, int, int]], iterations: int) -> dict[int, float]:
+    nodes = {node for source, target, _ in edges for node in (source, target)}
+    out_weights = Counter()
+    for source, _, weight in edges:
+        out_weights[source] += weight
+    scores = dict.fromkeys(nodes, 1 / len(nodes))
+    for _ in range(iterations):
+        stranded = sum(scores[node] for node in nodes if node not in out_weights)
+        received = dict.fromkeys(nodes, stranded / len(nodes))
+        for source, target, weight in edges:
+            received[target] += scores[source] * weight / out_weights[source]
+        scores = {node: 0.15 / len(nodes) + 0.85 * received[node] for node in nodes}
+    return scores
+
+
 def forget_last_commit(checkpoint: Path) -> None:
     """Put a checkpoint into the state of a job that died after writing its last batch's output."""
     commits = checkpoint / "query" / "commits"
