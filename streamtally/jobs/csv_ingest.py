@@ -5,14 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.operators.measures import count
-from streamtally.operators.running import running
 from streamtally.operators.skew import spread_join
 from streamtally.sinks.append_table import AppendTable
+from streamtally.sinks.scratch import materialize
 from streamtally.sinks.versioned_table import VersionedTable, publish_table
+from streamtally.sources.line_numbers import number_batch_lines, number_stored_lines
 from streamtally.sources.shop import ARRIVAL_ORDER, EVENT_MS, EVENT_SCHEMA, with_event_time
 from streamtally.sources.shop_csv import (
-    FILE_PART,
     REASON,
     RECORDED_SCHEMA,
     parse_lines,
@@ -39,7 +38,8 @@ def quarantine_lines(lines: DataFrame, output: str) -> VersionedTable:
 
 def load_clean_files(lines: DataFrame, output: str) -> VersionedTable:
     """Give each file a verdict in `verdicts`, and load only faultless files into `events`."""
-    parsed = parse_lines(_each_once(lines) if "seq" in lines.columns else _numbered(lines, 0))
+    lines = lines.distinct() if "seq" in lines.columns else number_stored_lines(lines)
+    parsed = materialize(parse_lines(lines).drop("line"))
     bad_seq = F.when(F.col(REASON).isNotNull(), F.col("seq"))
     verdicts = publish_table(
         parsed.groupBy("file_name").agg(
@@ -51,8 +51,8 @@ def load_clean_files(lines: DataFrame, output: str) -> VersionedTable:
         f"{output}/verdicts",
     )
     accepted = verdicts.read().where("accepted").select("file_name")
-    clean = spread_join(_each_once(lines), accepted, ["file_name"], ["line"], "semi")
-    publish_table(valid_events(parse_lines(clean)), f"{output}/events")
+    clean = spread_join(parsed, accepted, ["file_name"], ["seq"], "semi")
+    publish_table(valid_events(clean), f"{output}/events")
     return verdicts
 
 
@@ -78,7 +78,7 @@ def process_csv_batches(
     def parse_new_lines(batch_lines: DataFrame, before: Progress) -> DataFrame:
         (last_seq,) = before.position or (None,)
         if "seq" not in batch_lines.columns:
-            batch_lines = _numbered(batch_lines, last_seq or 0)
+            batch_lines = number_batch_lines(batch_lines, last_seq or 0)
         elif last_seq is None:
             batch_lines = batch_lines.distinct()
         else:
@@ -105,11 +105,3 @@ def process_csv_batches(
 def _each_once(lines: DataFrame) -> DataFrame:
     """Drop the repeats of recorded lines. Equal lines of CSV files are separate events."""
     return lines.distinct() if "seq" in lines.columns else lines
-
-
-def _numbered(file_lines: DataFrame, lines_before: int) -> DataFrame:
-    """Number the lines of CSV files, oldest file first and in their order within each file."""
-    # One task reads each part of a file from top to bottom, so these ids rise within the part.
-    placed = file_lines.withColumn("_line_id", F.monotonically_increasing_id())
-    numbered = running(placed, [], [*FILE_PART, "_line_id"], {"seq": count()})
-    return numbered.select((F.col("seq") + lines_before).alias("seq"), "file_name", "line")

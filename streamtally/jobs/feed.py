@@ -31,19 +31,20 @@ from streamtally.streaming.watermarks import (
 
 
 def live_word_count(
-    lines: DataFrame, run: StreamRun, *, size: int = MINUTE, every: int = 4 * SECOND
+    lines: DataFrame, run: StreamRun, *, size: int = MINUTE, every: int = 4 * SECOND, delay: int = 0
 ) -> AppendTable:
     """Count each word per window, and publish the counts so far as JSON every few seconds.
 
-    Recorded lines are timed by their `arrived_at`. Lines without that column, such as those from a
-    socket, are timed by the wall clock, and their counts keep coming while the source is silent.
+    Recorded lines are timed by their `arrived_at`, and may be up to `delay` out of order. Lines
+    without that column, such as those from a socket, are timed by the wall clock, and their counts
+    keep coming while the source is silent.
     """
     is_live = "arrived_at" not in lines.columns
     words = feed_words(stamp_arrival(lines) if is_live else lines)
     if is_live and run.until == Until.STOPPED:
         words = with_heartbeat(words, ARRIVED_MS)
     counts = window_snapshots(
-        words, run, ["word"], ARRIVED_MS, size, every, {"word_count": F.count("*")}
+        words, run, ["word"], ARRIVED_MS, size, every, {"word_count": count()}, delay=delay
     )
     payload = histogram_json(F.create_map("word", "word_count"))
     return run.append(counts.withColumn("payload", payload), "word_counts", "json")

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.times import HOUR, MINUTE
 from streamtally.jobs.hot_items import VIEW_COUNT_SCHEMA
-from streamtally.operators.lateness import IS_LATE, NEWEST, with_newest_time
+from streamtally.operators.lateness import IS_LATE, NEWEST, first_arrivals, with_newest_time_among
 from streamtally.operators.measures import aggregate, count, greatest
-from streamtally.operators.routing import Router
-from streamtally.operators.windows import WINDOW_END, with_window
+from streamtally.operators.windows import WINDOW_END
 from streamtally.sinks.append_table import AppendTable
 from streamtally.sources.shop import (
     ARRIVAL_ORDER,
@@ -33,20 +32,23 @@ from streamtally.streaming.totals import running_totals
 def split_late_events(events: DataFrame, run: StreamRun, *, size: int = HOUR) -> AppendTable:
     """Send the events that arrive after their window has closed to `late`, the rest to `main`.
 
-    Each event gets its `window_end` and `watermark_ms`, the last instant that counted as complete
+    A late event gets its `window_end` and `watermark_ms`, the last instant that counted as complete
     when it arrived.
     """
-    router = Router([("late", F.col(NEWEST) >= F.col(WINDOW_END))], default="main")
-    schema = f"{EVENT_SCHEMA}, window_end bigint, watermark_ms bigint"
-    outputs = run.routed_tables(router.routes, schema)
+    main = run.table("main", EVENT_SCHEMA)
+    side_output = run.table("late", f"{EVENT_SCHEMA}, window_end bigint, watermark_ms bigint")
 
     def step(batch: MicroBatch) -> None:
-        stamped = with_newest_time(batch.rows, "seq", EVENT_MS, batch.before.clock)
-        rows = with_window(stamped, EVENT_MS, size).withColumn("watermark_ms", F.col(NEWEST) - 1)
-        batch.publish(outputs, router.assign(rows))
+        rows = windowed_rows(batch, "seq", EVENT_MS, size)
+        batch.publish(main, rows.where(~F.col(IS_LATE)))
+        firsts = batch.cache(first_arrivals(batch.rows, "seq", EVENT_MS))
+        late = with_newest_time_among(
+            batch.cache(rows.where(IS_LATE)), firsts, "seq", EVENT_MS, batch.before.clock
+        )
+        batch.publish(side_output, late.withColumn("watermark_ms", F.col(NEWEST) - 1))
 
     process_batches(with_event_time(events), run, step, order=ARRIVAL_ORDER, clock=EVENT_MS)
-    return outputs.table("late")
+    return side_output
 
 
 def delayed_item_views(

@@ -31,7 +31,23 @@ def with_newest_time(
     `clock` is the greatest time of any input that came before `rows`.
     """
     scanned = running(rows, [], [order], {NEWEST: greatest(time)}, inclusive=False)
-    return scanned.withColumn(NEWEST, F.greatest(NEWEST, F.lit(clock).cast("bigint")))
+    return _not_before(scanned, clock)
+
+
+def first_arrivals(rows: DataFrame, order: str, time: str) -> DataFrame:
+    """Where each distinct time first arrives. No other row can move the watermark."""
+    return rows.where(F.col(time).isNotNull()).groupBy(time).agg(F.min(order).alias(order))
+
+
+def with_newest_time_among(
+    few: DataFrame, firsts: DataFrame, order: str, time: str, clock: int | None = None
+) -> DataFrame:
+    """Add `newest_ms` to a few rows of a large input, given only that input's `first_arrivals`."""
+    timeline = few.withColumn("_is_copy", F.lit(False)).unionByName(
+        firsts.withColumn("_is_copy", F.lit(True)), allowMissingColumns=True
+    )
+    scanned = running(timeline, [], [order, "_is_copy"], {NEWEST: greatest(time)}, inclusive=False)
+    return _not_before(scanned.where(~F.col("_is_copy")).drop("_is_copy"), clock)
 
 
 def flag_late(
@@ -52,13 +68,8 @@ def flag_late(
     Only the first row past each window boundary matters. Up to `MAX_BOUNDARIES` of those are looked
     up from a constant, so that the rows need no shuffle; beyond that, they are scanned in order.
     """
-    crossings = (
-        rows.where(F.col(time).isNotNull())
-        .groupBy((floor_to(F.col(time) - delay, size) + delay).alias("boundary"))
-        .agg(F.min(order).alias("position"))
-        .orderBy("position")
-        .take(MAX_BOUNDARIES + 1)
-    )
+    at_boundaries = rows.withColumn(time, floor_to(F.col(time) - delay, size) + delay)
+    crossings = first_arrivals(at_boundaries, order, time).orderBy(order).take(MAX_BOUNDARIES + 1)
     if len(crossings) <= MAX_BOUNDARIES:
         timed = _with_boundary_reached(rows, order, crossings)
     else:
@@ -68,6 +79,10 @@ def flag_late(
     return timed.withColumn(name, F.coalesce(is_late, F.lit(False))).drop("_reached")
 
 
+def _not_before(rows: DataFrame, clock: int | None) -> DataFrame:
+    return rows.withColumn(NEWEST, F.greatest(NEWEST, F.lit(clock).cast("bigint")))
+
+
 def _with_boundary_reached(rows: DataFrame, order: str, crossings: list[Row]) -> DataFrame:
     """Add `_reached`, the furthest boundary crossed before each row, from ordered crossings."""
     positions, boundaries = [], []

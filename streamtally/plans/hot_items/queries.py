@@ -85,7 +85,8 @@ def hot_items_without_heavy_users(spark: SparkSession, data_dir: str) -> DataFra
     """The hourly top three without the views of users who exceed 100 views in that hour."""
     views = with_window(read_views(spark, data_dir), EVENT_MS, HOUR)
     user_hour = ["user_id", WINDOW_END]
-    crawlers = (
+    # Once stored, their true size is known, and Spark broadcasts them if they are few.
+    crawlers = materialize(
         views.where(F.col("user_id").isNotNull())
         .groupBy(*user_hour)
         .agg(F.count("*").alias("crawled"))
@@ -108,7 +109,7 @@ def hot_item_rank_moves(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col(WINDOW_END) + HOUR).alias(WINDOW_END),
         F.col("view_count").alias("previous_views"),
     )
-    leaders = top_three_items(counts).join(hour_before, list(ITEM_PANE), "left")
+    leaders = materialize(top_three_items(counts).join(hour_before, list(ITEM_PANE), "left"))
 
     # A place is the number of items that did at least as well, so no hour needs sorting. The
     # complement reverses the order of the ids, and unlike a minus it cannot overflow.

@@ -9,19 +9,19 @@ from pyspark.sql import functions as F
 from streamtally.functions.numbers import floor_div
 from streamtally.functions.times import HOUR, SECOND
 from streamtally.jobs import late_events, ranking_repair
-from streamtally.operators.lateness import IS_LATE, NEWEST, flag_late, with_newest_time
-from streamtally.operators.measures import aggregate, count, least
+from streamtally.operators.lateness import (
+    IS_LATE,
+    NEWEST,
+    first_arrivals,
+    flag_late,
+    with_newest_time,
+    with_newest_time_among,
+)
+from streamtally.operators.measures import count, least
 from streamtally.operators.running import running
-from streamtally.operators.windows import WINDOW_END, with_window
+from streamtally.operators.windows import WINDOW_END, tumbling, with_window
 from streamtally.sinks.scratch import materialize, scratch_folder
-from streamtally.sources.shop import (
-    ARRIVAL_ORDER,
-    EVENT_MS,
-    ITEM_PANE,
-    is_view,
-    read_events,
-    timed_events,
-)
+from streamtally.sources.shop import ARRIVAL_ORDER, EVENT_MS, is_view, read_events, timed_events
 from streamtally.streaming.replay import replay
 
 _CANDIDATE_DELAYS_SEC = (0, 10, 60, 300, 3600, 43200)
@@ -77,17 +77,25 @@ def watermark_window_closings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_loss_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each candidate watermark delay, the views and hourly counts that it would lose."""
-    events = timed_events(read_events(spark, data_dir)).withColumn("is_view", is_view())
-    views = with_window(with_newest_time(events, "seq", EVENT_MS).where("is_view"), EVENT_MS, HOUR)
+    events = timed_events(read_events(spark, data_dir))
+    views = flag_late(events, "seq", EVENT_MS, HOUR).where(is_view())
+    # Only a view that is late without any delay can be lost.
+    at_risk = with_newest_time_among(
+        materialize(views.where(IS_LATE).select("seq", "item_id", EVENT_MS)),
+        materialize(first_arrivals(events, "seq", EVENT_MS)),
+        "seq",
+        EVENT_MS,
+    )
     overdue = F.col(NEWEST) - F.col(WINDOW_END)
     losses = {f"lost_{delay}": count(overdue >= delay * SECOND) for delay in _CANDIDATE_DELAYS_SEC}
-    panes = aggregate(views, ITEM_PANE, {"views": count(), **losses})
+    panes = tumbling(at_risk, ["item_id"], EVENT_MS, HOUR, losses)
+    total_views = F.lit(events.where(is_view()).count()).cast("bigint")
 
     def outcome(delay: int) -> Column:
         lost = F.col(f"lost_{delay}")
         return F.struct(
             F.lit(delay).alias("delay_sec"),
-            F.coalesce(F.sum("views"), F.lit(0)).alias("total_views"),
+            total_views.alias("total_views"),
             F.coalesce(F.sum(lost), F.lit(0)).alias("lost_views"),
             F.count_if(lost > 0).alias("affected_counts"),
         )

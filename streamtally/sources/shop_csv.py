@@ -12,14 +12,12 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.columns import computed_once
 from streamtally.sources.files import read_table, stream_reader
+from streamtally.sources.line_numbers import FILE_PART, with_origin
 from streamtally.sources.shop import EVENT_FIELDS
 
 # Recorded lines. `seq` is the position of a line; a file that is delivered again repeats it.
 RECORDED_SCHEMA = "seq bigint, file_name string, line string"
 
-# The columns that tell which part of which file a line came from, in arrival order.
-FILE_PART = ("file_modification_time", "file_path", "file_block_start")
-
 REASON = "reason"
 
 _INTEGER = r"\A-?[0-9]+\z"
@@ -41,14 +39,14 @@ def read_recorded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_csv_files(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """Each `line` of a folder of files, with its origin. By default any line end counts."""
-    return _with_origin(spark.read.text(path, lineSep=line_end))
+    return with_origin(spark.read.text(path, lineSep=line_end))
 
 
 def stream_csv_files(
     spark: SparkSession, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the lines of the files that appear in a folder, with their origin."""
-    return _with_origin(stream_reader(spark, files_per_batch).text(path))
+    return with_origin(stream_reader(spark, files_per_batch).text(path))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -87,11 +85,6 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col(REASON).isNotNull()).drop(*EVENT_FIELDS, *FILE_PART)
 
 
-def _with_origin(files: DataFrame) -> DataFrame:
-    origin = (f"_metadata.{name}" for name in ("file_name", *FILE_PART))
-    return files.select(*origin, F.col("value").alias("line"))
-
-
 def _bind(name: str, text: Column) -> Column:
     if name not in _NUMBER_FIELDS:
         return text

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.times import interval_text, next_boundary
 from streamtally.operators.firing import FIRE_AT
+from streamtally.operators.measures import Measures, aggregate, merge
 from streamtally.operators.sessions import SESSION_END, SESSION_START
 from streamtally.operators.windows import WINDOW_END
 from streamtally.streaming.runs import END_OF_INPUT, StreamRun
@@ -104,32 +105,27 @@ def window_snapshots(
     time: str,
     size: int,
     interval: int,
-    aggregates: dict[str, Column],
+    measures: Measures,
     *,
     delay: int = 0,
 ) -> DataFrame:
-    """Aggregate a key's tumbling window so far at each multiple of `interval` after its first row.
+    """Measure a key's tumbling window so far at each multiple of `interval` after its first row.
 
-    The snapshot at `fire_at` is the sliding window that ends there, less the rows of the previous
-    tumbling window. So it is appended once the watermark passes, whether or not anything changed.
+    Rows are first aggregated per interval. The snapshot at `fire_at` then merges the intervals of
+    the sliding window that ends there, less those of the previous tumbling window. So it is
+    appended once the watermark passes, whether or not anything changed.
     """
     if size % interval:
         raise ValueError("the window size must be a multiple of the interval")
-    window = F.window(EVENT_TIME, interval_text(size), interval_text(interval))
+    step = F.window(EVENT_TIME, interval_text(interval)).alias("step")
+    steps = aggregate(watermarked(stream, run, time, interval, delay), [step, *keys], measures)
+
+    window = F.window(F.window_time("step"), interval_text(size), interval_text(interval))
     fire_at = _unshifted("window.end", interval)
-    return (
-        watermarked(stream, run, time, interval, delay)
-        .select("*", window)
-        .where(fire_at <= next_boundary(time, size))
-        .groupBy("window", *keys)
-        .agg(*_named(aggregates))
-        .select(
-            *keys,
-            next_boundary(fire_at - 1, size).alias(WINDOW_END),
-            fire_at.alias(FIRE_AT),
-            *aggregates,
-        )
-    )
+    is_same_window = fire_at <= next_boundary(_unshifted("step.start", interval), size)
+    snapshots = merge(steps.select("*", window).where(is_same_window), ["window", *keys], measures)
+    window_end = next_boundary(fire_at - 1, size)
+    return snapshots.select(*keys, window_end.alias(WINDOW_END), fire_at.alias(FIRE_AT), *measures)
 
 
 def session_results(

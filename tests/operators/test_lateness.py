@@ -1,7 +1,12 @@
 import pytest
 
 from streamtally.operators import lateness
-from streamtally.operators.lateness import flag_late, with_newest_time
+from streamtally.operators.lateness import (
+    first_arrivals,
+    flag_late,
+    with_newest_time,
+    with_newest_time_among,
+)
 from tests.support import bag, frame, physical_plan
 
 
@@ -17,6 +22,13 @@ def test_newest_time_covers_only_earlier_rows(table, readings, clock):
     assert bag(with_newest_time(table, "seq", "time", clock)) == bag(expected)
 
 
+def test_first_arrivals_suffice_to_give_a_few_rows_their_newest_time(table, readings):
+    firsts = first_arrivals(table, "seq", "time")
+    found = with_newest_time_among(table.where("value = 0"), firsts, "seq", "time", clock=-200)
+    expected = ((*row, newest) for row, newest in newest_times(readings, -200) if row.value == 0)
+    assert bag(found) == bag(expected)
+
+
 @pytest.mark.parametrize("most_boundaries", [100_000, 5])
 @pytest.mark.parametrize(("delay", "clock"), [(0, None), (3, None), (45, 100)])
 def test_a_row_is_late_once_its_window_has_closed(

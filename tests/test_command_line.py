@@ -4,6 +4,7 @@ import pytest
 
 from streamtally.cli.commands import BATCH_JOBS, STREAMING_JOBS, main
 from streamtally.sinks.versioned_table import VersionedTable
+from streamtally.sources import line_numbers
 from streamtally.sources.shop import EVENT_SCHEMA
 from tests.support import bag, setting, write_table
 
@@ -77,9 +78,12 @@ def test_csv_files_are_streamed_in_arrival_order_across_runs(spark, folders):
     assert published(spark, output / "quarantine") == bag(blanks)
 
 
-def test_lines_keep_their_order_when_a_file_is_read_in_parts(spark, folders):
+@pytest.mark.parametrize("most_parts", [100_000, 2])
+def test_lines_keep_their_order_across_file_parts(spark, folders, monkeypatch, most_parts):
+    monkeypatch.setattr(line_numbers, "MAX_PARTS", most_parts)
     source, output, checkpoint = folders
-    deliver(source / "a.csv", "".join(f"1,{n},100,pv,0\n" for n in range(1, 3001)), 1)
+    for second, items in enumerate([range(1, 20), range(20, 2900), range(2900, 3001)]):
+        deliver(source / f"{9 - second}.csv", "".join(f"1,{n},100,pv,0\n" for n in items), second)
     with setting(spark, "spark.sql.files.maxPartitionBytes", "5000"):
         run("early-item-views", "--input", source, "--output", output, "--checkpoint", checkpoint)
     fired = sorted(row[:2] for row in published(spark, output / "messages"))
