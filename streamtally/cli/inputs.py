@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streamtally.sinks.versioned_table import VersionedTable
 from streamtally.sources.files import stream_folder
-from streamtally.sources.lines import read_histogram_files, read_text_files, stream_socket
+from streamtally.sources.histograms import read_histogram_files
+from streamtally.sources.lines import read_text_files, stream_socket
 from streamtally.sources.literals import literal_stream
 from streamtally.sources.shop_csv import read_csv_files, stream_csv_files
 

@@ -16,6 +16,7 @@ from streamtally.sources.shop import (
     TIME_ORDER,
     page_views,
     read_events,
+    read_item_log,
     timed_events,
 )
 from streamtally.sources.shop_csv import read_recorded_lines
@@ -105,13 +106,13 @@ def custom_firing_rule_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """An item's 12-hour count at 8 views and each doubling, and at close if that is news."""
     has_doubled = firing.on_doubling("view_count", first=8)
     rule = FiringRule(on_row=has_doubled, on_close=~has_doubled)
-    events = read_events(spark, data_dir)
+    events = read_item_log(spark, data_dir)
     return replay(events, TIME_ORDER, early_counts.item_views_by_rule, rule=rule)
 
 
 def processing_time_early_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every refresh of the hourly view counts on a one-second wall-clock timer."""
-    events = read_events(spark, data_dir)
+    events = read_item_log(spark, data_dir)
     return replay(events, TIME_ORDER, early_counts.refreshed_item_views, every=SECOND)
 
 

@@ -11,12 +11,12 @@ from streamtally.operators.ranking import top_n
 from streamtally.operators.running import running
 from streamtally.operators.windows import WINDOW_END, trailing_sum, tumbling
 from streamtally.sinks.scratch import materialize, scratch_folder
+from streamtally.sources.histograms import read_histogram_files
 from streamtally.sources.lines import (
     ARRIVED_MS,
     FEED_ORDER,
     feed_words,
     read_feed,
-    read_histogram_files,
     with_arrival_time,
 )
 from streamtally.streaming.replay import replay

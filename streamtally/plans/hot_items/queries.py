@@ -17,7 +17,7 @@ from streamtally.sources.shop import (
     EVENT_MS,
     ITEM_PANE,
     TIME_ORDER,
-    read_events,
+    read_item_log,
     read_tracked_views,
     read_views,
 )
@@ -48,22 +48,22 @@ def events_hot_items_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_items_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most viewed items of the last hour, every five minutes."""
-    return replay(read_events(spark, data_dir), TIME_ORDER, hot_items.sliding_hot_items)
+    return replay(read_item_log(spark, data_dir), TIME_ORDER, hot_items.sliding_hot_items)
 
 
 def hot_items_early_leaderboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current hour's three most viewed items so far, every five minutes."""
-    return replay(read_events(spark, data_dir), TIME_ORDER, hot_items.early_leaderboard)
+    return replay(read_item_log(spark, data_dir), TIME_ORDER, hot_items.early_leaderboard)
 
 
 def hot_item_lead_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each view with which another item takes the lead in its hour."""
-    return replay(read_events(spark, data_dir), ARRIVAL_ORDER, hot_items.lead_changes)
+    return replay(read_item_log(spark, data_dir), ARRIVAL_ORDER, hot_items.lead_changes)
 
 
 def approx_hot_items_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items with over 1% of each 12-hour window's views, found in bounded state."""
-    return replay(read_events(spark, data_dir), TIME_ORDER, hot_items.heavy_items)
+    return replay(read_item_log(spark, data_dir), TIME_ORDER, hot_items.heavy_items)
 
 
 def hot_items_per_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,9 +25,12 @@ def behavior_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed events from exporting the recorded lines as CSV files and loading those files."""
     folder = scratch_folder(spark, "csv-load").path
     lines = read_recorded_lines(spark, data_dir).select("seq", "line").distinct()
-    lines.select("line").write.text(f"{folder}/files", lineSep="\r\n")
+    # A file would lose a leading byte order mark or split a line, so such lines are loaded as is.
+    is_fragile = F.col("line").startswith("\N{BYTE ORDER MARK}") | F.col("line").contains("\r\n")
+    lines.where(~is_fragile).select("line").write.text(f"{folder}/files", lineSep="\r\n")
     files = read_csv_files(spark, f"{folder}/files", line_end="\r\n")
-    return csv_ingest.load_events(files, f"{folder}/tables").read()
+    all_lines = files.unionByName(lines.where(is_fragile).select("line"), allowMissingColumns=True)
+    return csv_ingest.load_events(all_lines, f"{folder}/tables").read()
 
 
 def behavior_csv_stream(spark: SparkSession, data_dir: str) -> DataFrame:

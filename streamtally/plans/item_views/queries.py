@@ -20,6 +20,7 @@ from streamtally.sources.shop import (
     EVENT_MS,
     TIME_ORDER,
     read_events,
+    read_item_log,
     read_views,
     timed_events,
 )
@@ -39,12 +40,12 @@ def hourly_item_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_views_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of hourly views per item after every batch of events was merged into it."""
-    return replay(read_events(spark, data_dir), ARRIVAL_ORDER, hot_items.item_view_totals)
+    return replay(read_item_log(spark, data_dir), ARRIVAL_ORDER, hot_items.item_view_totals)
 
 
 def item_running_views_timeout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each view's running count for its item, which starts again after an idle hour."""
-    return replay(read_events(spark, data_dir), TIME_ORDER, hot_items.running_item_views)
+    return replay(read_item_log(spark, data_dir), TIME_ORDER, hot_items.running_item_views)
 
 
 def item_views_sliding(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,14 @@ from streamtally.operators.measures import count, least
 from streamtally.operators.running import running
 from streamtally.operators.windows import WINDOW_END, tumbling, with_window
 from streamtally.sinks.scratch import materialize, scratch_folder
-from streamtally.sources.shop import ARRIVAL_ORDER, EVENT_MS, is_view, read_events, timed_events
+from streamtally.sources.shop import (
+    ARRIVAL_ORDER,
+    EVENT_MS,
+    is_view,
+    read_events,
+    read_item_log,
+    timed_events,
+)
 from streamtally.streaming.replay import replay
 
 _CANDIDATE_DELAYS_SEC = (0, 10, 60, 300, 3600, 43200)
@@ -118,12 +125,12 @@ def late_rows_side_output_stream(spark: SparkSession, data_dir: str) -> DataFram
 
 def item_views_bounded_delay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly views per item when each hour waits five minutes for stragglers."""
-    return replay(read_events(spark, data_dir), ARRIVAL_ORDER, late_events.delayed_item_views)
+    return replay(read_item_log(spark, data_dir), ARRIVAL_ORDER, late_events.delayed_item_views)
 
 
 def item_views_late_refire_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly views per item at close, and a revision for each view that is up to an hour late."""
-    return replay(read_events(spark, data_dir), ARRIVAL_ORDER, late_events.revised_item_views)
+    return replay(read_item_log(spark, data_dir), ARRIVAL_ORDER, late_events.revised_item_views)
 
 
 def events_in_time_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:

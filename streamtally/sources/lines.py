@@ -9,7 +9,6 @@ from streamtally.sources.files import read_table, use_all_cores
 CORPUS_SCHEMA = "seq bigint, line string"
 FEED_SCHEMA = "seq bigint, arrived_at timestamp, conn_id bigint, line string"
 DOCUMENT_SCHEMA = "doc_id bigint, text string, lang string"
-HISTOGRAM_SCHEMA = "conn_id bigint, window_end bigint, count map<string, bigint>"
 
 ARRIVED_MS = "arrived_ms"
 FEED_ORDER = ("arrived_at", "seq")
@@ -35,11 +34,6 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
-def read_histogram_files(spark: SparkSession, path: str) -> DataFrame:
-    """Published word histograms, one JSON record per line. A damaged record is an error."""
-    return spark.read.schema(HISTOGRAM_SCHEMA).option("mode", "FAILFAST").json(path)
-
-
 def stream_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Stream each `line` that a host sends.
 

@@ -34,6 +34,11 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "user_behaviors", EVENT_SCHEMA)
 
 
+def read_item_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event log without users and categories, which a replay need not copy to count views."""
+    return read_events(spark, data_dir).drop("user_id", "category_id")
+
+
 def stream_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored event log as a stream, in no particular order."""
     return stream_table(spark, data_dir, "user_behaviors", EVENT_SCHEMA)

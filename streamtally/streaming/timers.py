@@ -74,7 +74,7 @@ def process_keyed(
         watermarked(stream, run, time, tick, delay)
         .groupBy(F.window(EVENT_TIME, interval_text(tick)), *keys)
         .agg(F.min(time).alias("first_ms"), *results)
-        .select(*keys, F.window_time("window").alias("tick_time"), "first_ms", *aggregates)
+        .select(*keys, "first_ms", *aggregates)
     )
     schema = schema_of(ticks, keys, logic.result_schema)
     processor = _LogicProcessor(logic, tick, schema.names)

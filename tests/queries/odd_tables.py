@@ -16,6 +16,7 @@ _BEHAVIORS = ["pv", "cart", "buy", "fav", "PV", " pv", ""]
 _WORDS = ["the"] * 8 + ["To", "be", "42", "a_b", "sleep", "perchance", "kaalla", "laka", "Größe"]
 _ODD_LINES = [None, "", "--", " lead", "'tis", "🌸 the", "x" * 3000, "the " * 40]
 _DAMAGED_LINES = ["", "user,item,category,behavior,time", "1,2,3,pv", "1,2,3,pv,99999999999"]
+_DAMAGED_LINES += ["\N{BYTE ORDER MARK}1,2,3,pv,4", "1,2,3,pv,4\r", "1,2,3,pv,4\r\n1,2,3,pv,5"]
 
 
 def write_odd_tables(folder: Path, seed: int = 1) -> None:

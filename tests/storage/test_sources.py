@@ -1,9 +1,12 @@
+import json
 from datetime import datetime
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from streamtally.functions.formats import PAIR_LABEL, render
 from streamtally.sinks.console import print_stream, print_table
+from streamtally.sources.histograms import read_histogram_files
 from streamtally.sources.lines import stream_socket
 from streamtally.sources.literals import literal_stream, literal_table
 from streamtally.sources.pairs import PAIR_SCHEMA
@@ -56,6 +59,24 @@ def test_tracked_views_need_an_unquoted_integer_in_well_formed_json(spark, tmp_p
     assert bag(read_tracked_views(spark, str(tmp_path))) == bag((k, 0) for k in usable.values())
 
 
+def test_histogram_files_may_hold_words_of_any_length(spark, tmp_path):
+    records = [(1, 60, {"42": 2}), (2, 60, {"a": 1, "b" * 100_000: 3})]
+    lines = (
+        json.dumps({"conn_id": conn, "window_end": end, "count": counts}, separators=(",", ":"))
+        for conn, end, counts in records
+    )
+    (tmp_path / "part.json").write_text("\n".join(lines))
+    assert read_histogram_files(spark, str(tmp_path)).collect() == records
+
+
+# The damaged records are made up for the test.
+@pytest.mark.parametrize("record", ['{"conn_id":1,"count":{"a":1', '{"count":{"a":x}}'])
+def test_a_damaged_histogram_is_an_error(spark, tmp_path, record):
+    (tmp_path / "part.json").write_text(record)
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+        read_histogram_files(spark, str(tmp_path)).collect()
+
+
 def test_a_socket_is_a_stream_of_lines(spark):
     lines = stream_socket(spark, "lines.invalid", 9000)
     assert lines.isStreaming
