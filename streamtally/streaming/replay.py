@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from streamtally.functions.times import SECOND
 from streamtally.sinks.folders import OwnFolder, list_names
@@ -57,7 +58,9 @@ def write_in_order(table: DataFrame, order: Sequence[str], file_count: int) -> O
     """Write consecutive ranges of a table as files that a stream will pick up in that order."""
     spark = table.sparkSession
     folder = scratch_folder(spark, "input")
-    ranges = table.repartitionByRange(file_count, *order)
+    # Copies of a row are told apart by the split that they come from, so they cannot pile up.
+    by_split = table.withColumn("_split", F.spark_partition_id())
+    ranges = by_split.repartitionByRange(file_count, *order, "_split").drop("_split")
     ranges.write.mode("append").option("maxRecordsPerFile", 0).parquet(folder.path)
     # Files are named `part-<range number>-...`, and streamed by their modification times.
     names = sorted(list_names(spark, folder.path), key=lambda name: int(name.split("-")[1]))

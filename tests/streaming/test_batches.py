@@ -1,7 +1,10 @@
 """What every job on micro-batches can rely on."""
 
+import os
+from itertools import pairwise
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,7 +14,7 @@ from streamtally.sources.pairs import PAIR_SCHEMA
 from streamtally.sources.shop import EVENT_SCHEMA
 from streamtally.streaming import totals
 from streamtally.streaming.batches import BATCHES_KEPT
-from streamtally.streaming.replay import BATCHES_SETTING, replay
+from streamtally.streaming.replay import BATCHES_SETTING, replay, write_in_order
 from tests.support import Deployment, bag, frame, setting
 
 
@@ -76,6 +79,15 @@ def test_a_job_without_input_publishes_nothing(spark, tmp_path):
     assert not Deployment(spark, tmp_path, hot_items.sliding_hot_items, EVENT_SCHEMA).finish()
 
 
+def test_replay_files_are_in_order_and_share_out_a_heap_of_copies(spark):
+    rows = spark.range(0, 60_000, 1, 20).selectExpr("IF(id % 3 = 0, 7, -id) AS seq")
+    files = Path(write_in_order(rows, ["seq"], 12).path).glob("part-*")
+    parts = [pq.read_table(file)["seq"].to_pylist() for file in sorted(files, key=os.path.getmtime)]
+    assert sum(map(len, parts)) == 60_000
+    assert max(map(len, parts)) < 10_000
+    assert all(max(earlier) <= min(later) for earlier, later in pairwise(parts))
+
+
 def test_a_replay_takes_the_set_number_of_batches_and_leaves_the_session_as_it_was(spark):
     table = frame(spark, [(seq, 1, 1) for seq in range(200)], PAIR_SCHEMA)
     settings = spark.conf.getAll
