@@ -2,6 +2,14 @@
 
 from pyspark.sql import SparkSession
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the call site of every expression would slow down each micro-batch's planning.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With room for all of a micro-batch's generated classes, the next batch can reuse them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Tell whether every task runs on this machine."""
@@ -15,13 +23,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def open_session(name: str) -> SparkSession:
     """Start or join a session, leaving the master and its resources to `spark-submit`."""
-    spark = (
-        SparkSession.builder.appName(name)
-        .config("spark.ui.enabled", "false")
-        # Recording the call site of every expression would slow down each micro-batch's planning.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    spark = SparkSession.builder.appName(name).config(map=SESSION_SETTINGS).getOrCreate()
     if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
         spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     return spark

@@ -5,10 +5,11 @@ import time
 from collections.abc import Callable, Sequence
 from typing import Any, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions.times import SECOND
+from streamtally.session import shuffle_partitions
 from streamtally.sinks.folders import OwnFolder, list_names
 from streamtally.sinks.scratch import scratch_folder
 from streamtally.sources.files import stream_folder
@@ -17,7 +18,8 @@ from streamtally.streaming.runs import StreamRun, Until
 BATCHES_SETTING = "spark.streamtally.replay.batches"
 
 _DEFAULT_BATCHES = 3
-_ROWS_PER_FILE = 5_000_000
+_LEAST_ROWS_PER_FILE = 2_000
+_MOST_ROWS_PER_FILE = 5_000_000
 
 
 class Output(Protocol):
@@ -32,15 +34,11 @@ def replay(
 ) -> DataFrame:
     """Feed a whole table to `job(stream, run, **options)` in order, and return the job's output.
 
-    A micro-batch has one file per shuffle partition, and files have a bounded size, so a larger
-    table takes more batches. The setting `spark.streamtally.replay.batches` is the least number.
+    The setting `spark.streamtally.replay.batches` is the least number of micro-batches. A large
+    table takes more of them.
     """
     spark = table.sparkSession
-    batches = int(spark.conf.get(BATCHES_SETTING, str(_DEFAULT_BATCHES)))
-    files_per_batch = int(
-        spark.conf.get("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
-    )
-    file_count = max(batches * files_per_batch, math.ceil(table.count() / _ROWS_PER_FILE))
+    file_count, files_per_batch = _file_layout(spark, table.count())
     with write_in_order(table, order, file_count) as files:
         stream = stream_folder(spark, files.path, table.schema, files_per_batch)
         return run_to_end(stream, job, **options)
@@ -67,3 +65,12 @@ def write_in_order(table: DataFrame, order: Sequence[str], file_count: int) -> O
     for second, name in enumerate(names, start=int(time.time()) - len(names)):
         folder.set_modified(name, second * SECOND)
     return folder
+
+
+def _file_layout(spark: SparkSession, row_count: int) -> tuple[int, int]:
+    """How many files to write, and how many of them make a batch: at most one per partition."""
+    batches = int(spark.conf.get(BATCHES_SETTING, str(_DEFAULT_BATCHES)))
+    worth_filling = max(row_count // (batches * _LEAST_ROWS_PER_FILE), 1)
+    files_per_batch = min(worth_filling, shuffle_partitions(spark))
+    file_count = max(batches * files_per_batch, math.ceil(row_count / _MOST_ROWS_PER_FILE))
+    return file_count, files_per_batch

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from streamtally.operators.skew import MIN_ROWS_SETTING
+from streamtally.session import SESSION_SETTINGS
 
 _QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
@@ -13,13 +14,15 @@ _QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "8g")
-        # On so few rows, the JVM's optimizing compiler costs more time than it saves.
+        # On so few rows, the optimizing compiler, a class loader per stream and large memory pages
+        # all cost more time than they save.
         .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)
-        .config("spark.ui.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.buffer.pageSize", "1m")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("scratch")))
         # Small inputs are to be cut into slices, as large ones would be.
         .config(MIN_ROWS_SETTING, "1")
