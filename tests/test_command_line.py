@@ -1,4 +1,5 @@
 import os
+from pathlib import Path
 
 import pytest
 
@@ -35,10 +36,12 @@ def current(spark, path):
 
 
 @pytest.mark.parametrize("job", [*STREAMING_JOBS, *BATCH_JOBS], ids=lambda job: job.__name__)
-def test_every_job_explains_itself(job, capsys):
+def test_every_job_is_documented(job, capsys):
+    command = job.__name__.replace("_", "-")
     with pytest.raises(SystemExit, match="0"):
-        run(job.__name__.replace("_", "-"), "--help")
+        run(command, "--help")
     assert "--output" in capsys.readouterr().out
+    assert f"| `{command}` |" in (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
 
 
 @pytest.mark.parametrize(
