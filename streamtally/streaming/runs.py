@@ -1,5 +1,6 @@
 """Starting a streaming job, and deciding when it is done."""
 
+import logging
 import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -8,7 +9,7 @@ from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from streamtally.functions.times import interval_text
@@ -46,6 +47,8 @@ _LOCAL_DEFAULTS = {
 
 _STARTING_A_QUERY = threading.Lock()
 
+_log = logging.getLogger(__name__)
+
 
 class Until(StrEnum):
     """How long a job runs.
@@ -138,6 +141,7 @@ class StreamRun:
                 query.awaitTermination()
         finally:
             query.stop()
+        _warn_of_late_rows(query)
 
     @property
     def _marker_folder(self) -> str:
@@ -160,6 +164,12 @@ class StreamRun:
             staged.publish_child("marker", f"{self._marker_folder}/marker")
 
 
+def _warn_of_late_rows(query: StreamingQuery) -> None:
+    for progress in query.recentProgress:
+        if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+            _log.warning("batch %d dropped rows whose window had closed", progress.batchId)
+
+
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the settings that the session leaves open, while a starting query copies them."""

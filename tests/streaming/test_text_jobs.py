@@ -67,6 +67,13 @@ def test_a_histogram_is_published_once_when_its_minute_closes(spark, tmp_path):
     assert published == bag([(1, MINUTE, 3, '{"count":{"be":1,"to":2}}')])
 
 
+def test_a_line_for_a_closed_minute_is_dropped_with_a_warning(spark, tmp_path, caplog):
+    job = Deployment(spark, tmp_path, feed.top_long_words, FEED_SCHEMA)
+    published = job.deliver([line(1, "perchance"), line(60, "perchance")]).run()
+    assert job.deliver([line(2, "perchance")]).run() == published
+    assert "dropped rows" in caplog.text
+
+
 def test_long_words_go_to_their_side_outputs_exactly_once(spark, tmp_path):
     job = Deployment(spark, tmp_path, corpus.short_word_counts, CORPUS_SCHEMA)
     job.deliver([(1, "To sleep, perchance")]).run()
