@@ -102,14 +102,17 @@ BATCH_JOBS = {
 
 
 def main(command_line: Sequence[str] | None = None) -> None:
-    """Run one command. Wrong arguments end in a usage message before Spark is started."""
+    """Run one command. Arguments that the parser or the job refuses end in a usage message."""
     parser = build_parser()
     arguments = parser.parse_args(command_line)
     if getattr(arguments, "socket", None) and arguments.until != Until.STOPPED:
         parser.error("a socket has no end, so it needs --until stopped")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("streamtally").setLevel(logging.INFO)
-    arguments.action(open_session(f"streamtally {arguments.command}"), arguments)
+    try:
+        arguments.action(open_session(f"streamtally {arguments.command}"), arguments)
+    except ValueError as refusal:
+        parser.error(str(refusal))
 
 
 def build_parser() -> ArgumentParser:

@@ -52,6 +52,7 @@ def test_every_job_is_documented(job, capsys):
         "--socket lines.invalid:99999",
         "--socket lines.invalid:9000 --input lines",
         "--socket lines.invalid:9000 --until end",
+        "--socket lines.invalid:9000 --until stopped --size 1m --every 7s",
         "--input lines --every 0s",
         "--input lines --size soon",
     ],
