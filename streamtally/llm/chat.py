@@ -50,10 +50,10 @@ def format_conversations(
 ) -> DataFrame:
     """Write rows of `conv_id`, `turn`, `role` and `parts` (see `chat_parts`) in the chat template.
 
-    Every row is a turn, repeated ones too. Turns without a number come last, and ties go by role and
-    then parts. A null role or text is empty, null parts are none, and rows without a `conv_id` form
-    one conversation. A turn of any length stays whole. Other columns are ignored, and no rows give
-    no rows.
+    Every row is a turn, repeated ones too. Turns without a number come last, and ties go by role
+    and then parts. A null role or text is empty, null parts are none, and rows without a `conv_id`
+    form one conversation. A turn of any length stays whole. Other columns are ignored, and no rows
+    give no rows.
 
     Args:
         turns: The input. `chat_parts.text_parts` makes `parts` of a plain text column.
