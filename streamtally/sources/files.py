@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+# By default, Spark ignores a new file that is dated over a week before the newest one it has seen.
+_ANY_FILE_AGE = "3650000d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
     """Read the table `<data_dir>/<name>.parquet`."""
@@ -28,8 +31,11 @@ def use_all_cores(table: DataFrame, identifier: str) -> DataFrame:
 
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    """A reader that takes a folder's new files oldest first, all at once or some at a time."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    """A reader that takes a folder's new files oldest first, all at once or some at a time.
+
+    No file is too old, so the query remembers the names of all that it has taken.
+    """
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
