@@ -1,22 +1,35 @@
 """Printing results for a person to read."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.sinks.scratch import scratch_folder
 
 
-def print_table(rows: DataFrame, limit: int = 20) -> None:
-    """Print the first rows of a table in full. A lone text column is printed as plain text."""
-    if [data_type for _, data_type in rows.dtypes] == ["string"]:
+def print_table(rows: DataFrame, limit: int | None = 20) -> None:
+    """Print the first rows of a table in full, and how many were left out.
+
+    A lone text column is printed as plain text. Without a limit, all rows are fetched one partition
+    at a time, and those of any other table are printed as JSON lines.
+    """
+    is_text = [data_type for _, data_type in rows.dtypes] == ["string"]
+    if limit is None:
+        lines = rows if is_text else rows.select(F.to_json(F.struct("*")))
+        for (line,) in lines.toLocalIterator():
+            print(line)
+        return
+    if is_text:
         for (text,) in rows.take(limit):
             print(text)
     else:
-        rows.show(limit, truncate=False)
+        rows.limit(limit).show(limit, truncate=False)
+    if (left_out := rows.count() - limit) > 0:
+        print(f"... and {left_out} more")
 
 
-def print_stream(rows: DataFrame, limit: int = 20, mode: str = "append") -> StreamingQuery:
-    """Start printing the first rows of each micro-batch. The caller stops the returned query."""
+def print_stream(rows: DataFrame, limit: int | None = 20, mode: str = "append") -> StreamingQuery:
+    """Start printing each micro-batch in the same way. The caller stops the returned query."""
 
     def print_batch(batch: DataFrame, _batch_id: int) -> None:
         # Stateful operators must see the whole batch, however few of its rows are printed.

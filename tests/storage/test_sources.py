@@ -88,6 +88,15 @@ def test_literal_rows_are_numbered_and_printed(spark, capsys):
     assert "|2  |5       |3         |" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("column", ["id", "string(id)"])
+def test_printing_says_how_many_rows_it_left_out_or_leaves_out_none(spark, capsys, column):
+    rows = spark.range(25).selectExpr(column)
+    print_table(rows)
+    assert capsys.readouterr().out.endswith("... and 5 more\n")
+    print_table(rows, limit=None)
+    assert len(capsys.readouterr().out.splitlines()) == 25
+
+
 def test_a_literal_stream_can_be_printed_as_text(spark, tmp_path, capsys):
     pairs = literal_stream(spark, [(2, 6), (5, 3)], PAIR_SCHEMA, str(tmp_path))
     query = print_stream(pairs.select(render(PAIR_LABEL)))
