@@ -1,9 +1,9 @@
 """Splitting hot keys, so that no task receives much more than its share of the rows."""
 
 from collections.abc import Callable, Sequence
-from itertools import groupby
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from streamtally.operators.search import count_leading
@@ -38,18 +38,28 @@ class Slices:
         keys: Sequence[str],
         order: Sequence[str],
         row_count: int | None = None,
+        cuts: list[Row] | None = None,
     ):
         self._keys = list(keys)
-        # The casts make equal keys hash alike in a table that stores them in another type.
-        typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
-        self._key_hash = F.xxhash64(*typed_keys) if keys else F.lit(0).cast("bigint")
-        self._point = F.struct(self._key_hash.alias("_key_hash"), *order)
-        points = rows.dropna(subset=list(order)).select(self._point.alias("point"))
-        cuts = _choose_cuts(_sample(points, rows.count() if row_count is None else row_count))
+        self._key_hash, self._point = _key_hash(rows, keys), _point(rows, keys, order)
+        if cuts is None:
+            [cuts] = _choose_cuts(rows, [keys], order, row_count)
         self._cuts = [cut.json for cut in cuts]
-        self._cut_type = points.schema["point"].dataType.toNullable()
+        self._cut_type = rows.select(self._point).schema[0].dataType.toNullable()
         self._hot_hashes = sorted({cut.point[0] for cut in cuts})
 
+    @classmethod
+    def of_each(
+        cls,
+        rows: DataFrame,
+        key_sets: Sequence[Sequence[str]],
+        order: Sequence[str],
+        row_count: int | None = None,
+    ) -> list[Self]:
+        """The slices for several sets of keys, from one sample."""
+        found = zip(key_sets, _choose_cuts(rows, key_sets, order, row_count), strict=True)
+        return [cls(rows, keys, order, cuts=cuts) for keys, cuts in found]
+
     @property
     def has_hot_keys(self) -> bool:
         """Whether any key is cut."""
@@ -102,22 +112,41 @@ def spread_join(
     return Slices(rows, keys, spread_by).join(rows, lookup, how)
 
 
-def _sample(points: DataFrame, row_count: int) -> list[Row]:
-    spark = points.sparkSession
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    # The casts make equal keys hash alike in a table that stores them in another type.
+    typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+    return F.xxhash64(*typed_keys) if keys else F.lit(0).cast("bigint")
+
+
+def _point(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
+    return F.struct(_key_hash(rows, keys).alias("_key_hash"), *order)
+
+
+def _choose_cuts(
+    rows: DataFrame, key_sets: Sequence[Sequence[str]], order: Sequence[str], row_count: int | None
+) -> list[list[Row]]:
+    """The sorted cuts for each set of keys. Spark orders the sample and returns only those."""
+    spark = rows.sparkSession
+    row_count = rows.count() if row_count is None else row_count
     min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
     wanted = _SAMPLES_PER_SLICE * min(
         MAX_SLICES, _SLICES_PER_PARTITION * shuffle_partitions(spark), row_count // min_rows
     )
     if wanted <= _HOT_KEY_SAMPLES:
-        return []
-    fraction = min(wanted / row_count, 1.0)
-    return points.sample(fraction, seed=1).withColumn("json", F.to_json("point")).collect()
-
-
-def _choose_cuts(sample: list[Row]) -> list[Row]:
-    cuts = []
-    for _, group in groupby(sorted(sample), key=lambda row: row.point[0]):
-        rows = list(group)
-        if len(rows) > _HOT_KEY_SAMPLES:
-            cuts.extend(rows[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE])
-    return cuts
+        return [[] for _ in key_sets]
+
+    points = F.array(*(_point(rows, keys, order) for keys in key_sets))
+    same_key = Window.partitionBy("key_set", "key_hash")
+    place = F.row_number().over(same_key.orderBy("point")) - 1
+    is_hot = F.count("*").over(same_key) > _HOT_KEY_SAMPLES
+    cuts = (
+        rows.dropna(subset=list(order))
+        .sample(min(wanted / row_count, 1.0), seed=1)
+        .select(F.posexplode(points).alias("key_set", "point"))
+        .withColumn("key_hash", F.col("point._key_hash"))
+        .withColumn("is_cut", is_hot & (place > 0) & (place % _SAMPLES_PER_SLICE == 0))
+        .where("is_cut")
+        .select("key_set", "point", F.to_json("point").alias("json"))
+        .collect()
+    )
+    return [sorted(cut for cut in cuts if cut.key_set == index) for index in range(len(key_sets))]
