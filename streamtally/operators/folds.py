@@ -14,6 +14,7 @@ from streamtally.operators.skew import SLICE, Slices
 from streamtally.operators.user_functions import Rows, map_rows, schema_of
 
 Leap = Callable[[Any], Any]
+Record = dict[str, Any]
 
 
 @dataclass(frozen=True)
@@ -66,7 +67,7 @@ def running_fold(
         piece.append(SLICE)
         values = slices.assign(values)
         openings = _opening_states(values.where(slices.is_hot()), keys, order, value, reducer)
-        values = values.unionByName(openings, allowMissingColumns=True)
+        values = values.unionByName(openings.dropna(subset=SLICE), allowMissingColumns=True)
     ordered = _in_order(values, piece, order, value)
     width = len(piece)
 
@@ -84,9 +85,46 @@ def running_fold(
 def fold(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, reducer: Reducer
 ) -> DataFrame:
-    """One row per key, with the last state of `running_fold` under the name `value`."""
-    states = running_fold(rows, keys, order, value, reducer)
-    return states.groupBy(*keys).agg(F.max_by(value, F.struct(*order)).alias(value))
+    """One row per key, with the last state of `running_fold` under the name `value`.
+
+    No other state leaves its task.
+    """
+    values = rows.where(F.col(value).isNotNull()).select(*keys, *order, value)
+    slices = Slices(values, keys, order) if reducer.leap else None
+    if not (slices and slices.has_hot_keys):
+        return _last_states(values, keys, order, value, reducer.step)
+    hot_values = slices.assign(values.where(slices.is_hot()))
+    hot = _opening_states(hot_values, keys, order, value, reducer).where(F.col(SLICE).isNull())
+    others = _last_states(values.where(~slices.is_hot()), keys, order, value, reducer.step)
+    return others.unionByName(hot.drop(SLICE))
+
+
+def reduce_records(
+    records: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    reducer: Callable[[Record, Record], Record],
+) -> DataFrame:
+    """Reduce each key's records to one, with an associative function of two neighbours in order.
+
+    A record is a dictionary of all columns but the keys and the order. The slices of a hot key are
+    reduced in parallel.
+    """
+    record = F.struct(*(name for name in records.columns if name not in (*keys, *order)))
+    packed = records.withColumn("_record", record)
+    reduced = fold(packed, keys, order, "_record", Reducer.associative(reducer))
+    return reduced.select(*keys, "_record.*")
+
+
+def _last_states(
+    values: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, step: Callable
+) -> DataFrame:
+    def scan(incoming: Rows) -> Rows:
+        for key, group in groupby(incoming, key=lambda row: row[:-1]):
+            yield *key, reduce(step, (row[-1] for row in group))
+
+    ordered = _in_order(values, keys, order, value).select(*keys, value)
+    return map_rows(ordered, scan, ordered.schema)
 
 
 def _in_order(rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
@@ -98,7 +136,10 @@ def _in_order(rows: DataFrame, group: Sequence[str], order: Sequence[str], value
 def _opening_states(
     hot_values: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, reducer: Reducer
 ) -> DataFrame:
-    """The state with which each slice of a hot key begins, for all but the key's first slice."""
+    """The state with which each slice of a hot key begins, for all but the key's first slice.
+
+    The key's last state follows under a null slice.
+    """
     piece = [*keys, SLICE]
     width = len(piece)
 
@@ -108,13 +149,14 @@ def _opening_states(
             yield *slice_id, cloudpickle.dumps((next(values), reducer.leap(values)))
 
     def chain(incoming: Rows) -> Rows:
-        for _, group in groupby(incoming, key=lambda row: row[: width - 1]):
+        for key, group in groupby(incoming, key=lambda row: row[: width - 1]):
             state = None
             for *slice_id, summary in group:
                 first, leap_over_rest = cloudpickle.loads(summary)
                 if state is not None:
                     yield *slice_id, state
                 state = leap_over_rest(first if state is None else reducer.step(state, first))
+            yield *key, None, state
 
     summaries = map_rows(
         _in_order(hot_values, piece, order, value),

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from streamtally.functions.numbers import INT64_MAX, INT64_MIN
 from streamtally.jobs.pairs import SMOOTHING
-from streamtally.operators.folds import Reducer, fold, running_fold
+from streamtally.operators.folds import Reducer, fold, reduce_records, running_fold
 from tests.support import bag, frame, physical_plan
 
 REDUCERS = {
@@ -33,9 +33,20 @@ def test_fold_equals_a_serial_pass(spark, table, readings, name, states):
     assert bag(found) == bag(fold_one_by_one(readings, REDUCERS[name].step, dict(states)))
 
 
-def test_a_grouped_fold_gives_each_keys_last_state(table, readings):
-    last_states = {key: state for key, _, state in fold_one_by_one(readings, SMOOTHING.step, {})}
-    assert bag(fold(table, ["key"], ["seq"], "value", SMOOTHING)) == bag(last_states.items())
+@pytest.mark.parametrize("reducer", REDUCERS.values(), ids=REDUCERS)
+def test_a_grouped_fold_gives_each_keys_last_state(table, readings, reducer):
+    last_states = {key: state for key, _, state in fold_one_by_one(readings, reducer.step, {})}
+    assert bag(fold(table, ["key"], ["seq"], "value", reducer)) == bag(last_states.items())
+
+
+def test_records_are_joined_only_with_their_neighbours_in_order(table, readings):
+    def chain(earlier, later):
+        return {"seqs": earlier["seqs"] + later["seqs"]}
+
+    records = table.selectExpr("key", "seq", "array(seq) AS seqs")
+    found = dict(reduce_records(records, ["key"], ["seq"], chain).collect())
+    keys = {row.key for row in readings}
+    assert found == {key: [row.seq for row in readings if row.key == key] for key in keys}
 
 
 def test_a_reducer_that_can_leap_has_its_hot_keys_split(table):
