@@ -12,11 +12,13 @@ from streamtally.cli.options import add_job_options, duration, job_options, posi
 from streamtally.jobs import (
     corpus,
     csv_ingest,
+    custom,
     early_counts,
     feed,
     histogram_files,
     hot_items,
     late_events,
+    ledger,
     pairs,
     ranking_repair,
     shop_events,
@@ -41,6 +43,7 @@ _PAIRS = inputs.PairsInput(PAIR_SCHEMA)
 
 STREAMING_JOBS = {
     csv_ingest.ingest_events: _CSV,
+    ledger.ingest_with_ledger: _CSV,
     hot_items.hourly_item_views: _CSV,
     hot_items.hot_items_report: _CSV,
     hot_items.sliding_hot_items: _EVENTS,
@@ -65,16 +68,20 @@ STREAMING_JOBS = {
     shop_events.route_events: _EVENTS,
     shop_events.user_visits: _EVENTS,
     shop_events.abandoned_carts: _EVENTS,
+    custom.apply_to_item_windows: _EVENTS,
+    custom.follow_users: _EVENTS,
     corpus.short_word_counts: _CORPUS,
     corpus.stamp_lines: _CORPUS,
     feed.live_word_count: inputs.LiveLinesInput(FEED_SCHEMA),
     feed.delayed_word_counts: _FEED,
+    feed.handed_over_word_counts: _FEED,
     feed.connection_histograms: _FEED,
     feed.top_long_words: _FEED,
     feed.vocabulary_growth: _FEED,
     feed.word_bursts: _FEED,
     feed.word_totals: _FEED,
     feed.silent_connections: _FEED,
+    custom.accumulate_words: _FEED,
     pairs.label_pairs: _PAIRS,
     pairs.running_pair_sums: _PAIRS,
     pairs.running_key_sums: _PAIRS,
@@ -141,17 +148,22 @@ def build_parser() -> ArgumentParser:
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
     query.add_argument("--data", required=True, help="the folder that holds the Parquet tables")
     query.add_argument("--output", help="a new folder for the whole result, as Parquet")
-    query.add_argument("--rows", type=positive_integer, default=20, help="rows to print")
+    _add_print_arguments(query)
 
     show = add_command("show", _show_output, action=_show_output)
     show.add_argument("path", help="one table under a job's output folder")
     show.add_argument("--format", choices=["parquet", "json"], default="parquet")
     show.add_argument("--column", default="*", help="print only this column")
     show.add_argument("--follow", action="store_true", help="keep printing what is appended")
-    show.add_argument("--rows", type=positive_integer, default=20, help="rows to print at a time")
+    _add_print_arguments(show)
     return parser
 
 
+def _add_print_arguments(command: ArgumentParser) -> None:
+    command.add_argument("--rows", type=positive_integer, default=20, help="rows to print at once")
+    command.add_argument("--all", dest="rows", action="store_const", const=None, help="print all")
+
+
 def _add_run_arguments(command: ArgumentParser) -> None:
     command.add_argument("--checkpoint", required=True, help="the folder for progress and state")
     command.add_argument(
@@ -166,12 +178,16 @@ def _add_run_arguments(command: ArgumentParser) -> None:
     command.add_argument(
         "--interval", type=duration, default="1s", help="time between micro-batches (default: 1s)"
     )
+    command.add_argument(
+        "--divert",
+        action="store_true",
+        help="write rows that break the job's order to out_of_order and go on, instead of failing",
+    )
 
 
 def _run_streaming_job(spark: SparkSession, arguments: Namespace) -> None:
-    run = StreamRun(
-        spark, arguments.output, arguments.checkpoint, arguments.until, arguments.interval
-    )
+    locations = arguments.output, arguments.checkpoint
+    run = StreamRun(spark, *locations, arguments.until, arguments.interval, arguments.divert)
     stream = arguments.source.stream(spark, arguments)
     arguments.job(stream, run, **job_options(arguments, arguments.job))
 

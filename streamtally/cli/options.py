@@ -12,6 +12,7 @@ from streamtally.functions.times import DAY, HOUR, MINUTE, SECOND
 from streamtally.jobs.pairs import REDUCERS
 from streamtally.operators.folds import Reducer
 from streamtally.operators.routing import Router
+from streamtally.streaming.deadlines import Expectation
 from streamtally.streaming.firing import FiringRule
 
 _UNITS = {"d": DAY, "h": HOUR, "m": MINUTE, "s": SECOND, "ms": 1}
@@ -61,6 +62,12 @@ def firing_rule(text: str) -> FiringRule:
     return FiringRule(**json.loads(text))
 
 
+def expectation(text: str) -> Expectation:
+    """Parse an expectation from JSON."""
+    given = json.loads(text)
+    return Expectation(**given | {"limit": positive_duration(given.get("limit", ""))})
+
+
 # A keyword argument means the same in every job that has it.
 _OPTIONS: dict[str, dict[str, Any]] = {
     "at_least": {"type": positive_integer, "help": "the least count that qualifies"},
@@ -68,8 +75,13 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "clusters": {"type": positive_integer, "help": "number of clusters"},
     "delay": {"type": duration, "help": "how long to wait, in event time"},
     "every": {"type": positive_duration, "help": "time between two results of an open window"},
+    "expectation": {
+        "type": expectation,
+        "help": '{"keys": ["<column>"], "request": "<SQL>", "response": "<SQL>", "limit": "1h"}',
+    },
     "field": {"choices": ["pair_key", "pair_value"], "help": "the field to compare"},
     "gap": {"type": positive_duration, "help": "the longest pause within a session"},
+    "history": {"help": "a folder of Parquet files whose `line`s came before the stream"},
     "language": {"choices": list(REPORT_STYLES), "help": "the wording of the report"},
     "lateness": {"type": duration, "help": "how long a closed window can be corrected"},
     "limit": {"type": positive_duration, "help": "time until an alert is raised"},

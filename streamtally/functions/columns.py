@@ -14,6 +14,11 @@ def as_column(value: ColumnLike) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def as_condition(condition: Column | str) -> Column:
+    """Accept a column or an SQL expression."""
+    return F.expr(condition) if isinstance(condition, str) else condition
+
+
 def computed_once(value: ColumnLike) -> Column:
     """Wrap a costly expression for `withColumn`, so that it is evaluated once per row.
 

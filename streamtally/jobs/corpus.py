@@ -13,6 +13,7 @@ from streamtally.sinks.versioned_table import VersionedTable, publish_table
 from streamtally.sources.lines import line_tokens
 from streamtally.streaming.batches import MicroBatch, process_batches
 from streamtally.streaming.runs import StreamRun
+from streamtally.streaming.state import Totals
 from streamtally.streaming.totals import running_totals
 from streamtally.streaming.watermarks import stamp_arrival
 
@@ -46,16 +47,15 @@ def short_word_counts(lines: DataFrame, run: StreamRun) -> AppendTable:
     """
     output = run.table(LENGTH_ROUTER.default, f"{_TOKEN_SCHEMA}, running_count bigint")
     side_outputs = run.routed_tables(LONG_ROUTES, _TOKEN_SCHEMA)
+    tokens, is_long = LENGTH_ROUTER.assign(line_tokens(lines)), F.col(ROUTE).isin(*LONG_ROUTES)
+    counts = Totals("counts", tokens.where(~is_long), ["word"], {"running_count": count()})
 
     def step(batch: MicroBatch) -> None:
-        is_long = F.col(ROUTE).isin(*LONG_ROUTES)
         batch.publish(side_outputs, batch.rows.where(is_long))
-        counted = running_totals(
-            batch, batch.rows.where(~is_long), ["word"], ["seq", "pos"], {"running_count": count()}
-        )
+        counted = running_totals(batch, batch.rows.where(~is_long), counts, ["seq", "pos"])
         batch.publish(output, counted)
 
-    process_batches(LENGTH_ROUTER.assign(line_tokens(lines)), run, step, order=["seq"])
+    process_batches(tokens, run, step, order=["seq"], totals=[counts])
     return output
 
 

@@ -1,16 +1,24 @@
 """Getting the shop's CSV event files into typed tables and streams, with bad lines set aside."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamtally.operators.routing import ROUTE
 from streamtally.operators.skew import spread_join
 from streamtally.sinks.append_table import AppendTable
 from streamtally.sinks.scratch import materialize
-from streamtally.sinks.versioned_table import VersionedTable, publish_table
+from streamtally.sinks.versioned_table import VersionedTable, publish_routes, publish_table
 from streamtally.sources.line_numbers import number_batch_lines, number_stored_lines
-from streamtally.sources.shop import ARRIVAL_ORDER, EVENT_MS, EVENT_SCHEMA, with_event_time
+from streamtally.sources.shop import (
+    ARRIVAL_ORDER,
+    EVENT_FIELDS,
+    EVENT_MS,
+    EVENT_SCHEMA,
+    with_event_time,
+)
 from streamtally.sources.shop_csv import (
     REASON,
     RECORDED_SCHEMA,
@@ -20,15 +28,25 @@ from streamtally.sources.shop_csv import (
 )
 from streamtally.streaming.batches import MicroBatch, Progress, process_batches
 from streamtally.streaming.runs import StreamRun
+from streamtally.streaming.state import Totals
+
+COPIES = "copies"
 
 
 def load_events(lines: DataFrame, output: str) -> VersionedTable:
-    """Load the valid lines into `events` and the others into `quarantine`.
+    """Load the valid lines into `events` and the others into `quarantine`, in one pass.
 
     A rerun replaces both tables, so no row is added twice.
     """
-    quarantine_lines(lines, output)
-    return publish_table(valid_events(parse_lines(_each_once(lines))), f"{output}/events")
+    parsed = parse_lines(_each_once(lines))
+    schemas = {"quarantine": rejected_lines(parsed).schema, "events": valid_events(parsed).schema}
+    is_invalid = F.col(REASON).isNotNull()
+    routed = parsed.select(
+        *EVENT_FIELDS,
+        *(F.when(is_invalid, F.col(name)).alias(name) for name in schemas["quarantine"].names),
+        F.when(is_invalid, "quarantine").otherwise("events").alias(ROUTE),
+    )
+    return publish_routes(routed, output, schemas)["events"]
 
 
 def quarantine_lines(lines: DataFrame, output: str) -> VersionedTable:
@@ -67,38 +85,55 @@ def ingest_events(lines: DataFrame, run: StreamRun) -> AppendTable:
 def process_csv_batches(
     lines: DataFrame, run: StreamRun, step: Callable[[MicroBatch], None]
 ) -> None:
-    """Run `step` on the parsed lines of each batch, and append invalid ones to `quarantine`.
-
-    Lines from CSV files are numbered as they arrive. Recorded lines bring their own `seq` and must
-    come in that order, so one that an earlier batch has passed is a repeat and is skipped. The
-    event fields of an invalid line are null.
-    """
+    """Run `step` as `process_lines` does, and append the invalid lines to `quarantine`."""
     quarantine = run.table("quarantine", f"{RECORDED_SCHEMA}, {REASON} string")
 
-    def parse_new_lines(batch_lines: DataFrame, before: Progress) -> DataFrame:
-        (last_seq,) = before.position or (None,)
-        if "seq" not in batch_lines.columns:
-            batch_lines = number_batch_lines(batch_lines, last_seq or 0)
-        elif last_seq is None:
-            batch_lines = batch_lines.distinct()
-        else:
-            batch_lines = batch_lines.where(F.col("seq") > last_seq).distinct()
-        # Only the quarantine needs the text, so the cached batch is spared the rest.
-        is_invalid = F.col(REASON).isNotNull()
-        origin = {name: F.when(is_invalid, F.col(name)) for name in ("file_name", "line")}
-        return with_event_time(parse_lines(batch_lines)).withColumns(origin)
-
     def quarantine_and_step(batch: MicroBatch) -> None:
         batch.publish(quarantine, rejected_lines(batch.rows))
         step(batch)
 
+    process_lines(lines, run, quarantine_and_step, keeps_text=False)
+
+
+def process_lines(
+    lines: DataFrame,
+    run: StreamRun,
+    step: Callable[[MicroBatch], None],
+    keeps_text: bool,
+    totals: Sequence[Totals] = (),
+) -> None:
+    """Run `step` on the distinct parsed lines of each batch, with the number of their `copies`.
+
+    Lines from CSV files are numbered as they arrive. Recorded lines bring their own `seq`: one that
+    was seen before is skipped, and a new one that an earlier batch has passed goes to the table
+    `out_of_order`. The event fields of an invalid line are null. Unless the step `keeps_text`, the
+    cached batch is spared the text of valid lines.
+    """
+
+    def parse(batch_lines: DataFrame, before: Progress) -> DataFrame:
+        (last_seq,) = before.position or (None,)
+        if "seq" in batch_lines.columns:
+            batch_lines = batch_lines.groupBy(*batch_lines.columns).agg(F.count("*").alias(COPIES))
+        else:
+            batch_lines = number_batch_lines(batch_lines, last_seq or 0)
+            batch_lines = batch_lines.withColumn(COPIES, F.lit(1).cast("bigint"))
+        parsed = with_event_time(parse_lines(batch_lines))
+        if keeps_text or before.ended:
+            return parsed
+        is_set_aside = F.col(REASON).isNotNull() | (F.col("seq") <= last_seq)
+        texts = {name: F.when(is_set_aside, F.col(name)) for name in ("file_name", "line")}
+        return parsed.withColumns(texts)
+
+    is_recorded = "seq" in lines.columns
     process_batches(
         lines,
-        run,
-        quarantine_and_step,
+        replace(run, diverts=run.diverts or is_recorded),
+        step,
         order=ARRIVAL_ORDER,
+        is_identity=is_recorded,
         clock=EVENT_MS,
-        prepare=parse_new_lines,
+        prepare=parse,
+        totals=totals,
     )
 
 

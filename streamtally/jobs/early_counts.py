@@ -13,7 +13,15 @@ from streamtally.operators.firing import CLOSING, FIRE_AT, FIRED_BY, every_nth
 from streamtally.operators.measures import count, greatest, least
 from streamtally.operators.windows import WINDOW_END, with_window
 from streamtally.sinks.append_table import AppendTable
-from streamtally.sources.shop import BUY, EVENT_MS, ITEM_PANE, TIME_ORDER, page_views, user_events
+from streamtally.sources.shop import (
+    BUY,
+    EVENT_MS,
+    ITEM_PANE,
+    TIME_ORDER,
+    is_view,
+    item_events,
+    timed_events,
+)
 from streamtally.streaming.batches import MicroBatch, process_batches
 from streamtally.streaming.firing import (
     FiringRule,
@@ -23,7 +31,7 @@ from streamtally.streaming.firing import (
     shared_counter_resets,
 )
 from streamtally.streaming.runs import StreamRun
-from streamtally.streaming.watermarks import window_results
+from streamtally.streaming.watermarks import counting_only, window_results
 
 
 def early_item_views(
@@ -88,9 +96,10 @@ def user_activity(
     pane = ["user_id", WINDOW_END]
 
     def step(batch: MicroBatch) -> None:
-        batch.publish(output, rule_firings(batch, batch.rows, pane, TIME_ORDER, measures, rule))
+        known = with_window(batch.rows.dropna(subset="user_id"), EVENT_MS, size)
+        batch.publish(output, rule_firings(batch, known, pane, TIME_ORDER, measures, rule))
 
-    rows = with_window(user_events(events), EVENT_MS, size).drop("item_id", "category_id")
+    rows = timed_events(events).drop("item_id", "category_id")
     process_batches(rows, run, step, order=TIME_ORDER, clock=EVENT_MS)
     return output
 
@@ -116,12 +125,12 @@ def category_chunks(
     pane = ["category_id", WINDOW_END]
 
     def step(batch: MicroBatch) -> None:
-        chunks = finished_chunks(batch, batch.rows, pane, TIME_ORDER, chunk, measures)
+        views = with_window(batch.rows.where(is_view()), EVENT_MS, size).dropna(subset=pane)
+        chunks = finished_chunks(batch, views, pane, TIME_ORDER, chunk, measures)
         last_view = {"last_sec": F.col("last.event_sec"), "last_seq": F.col("last.seq")}
         batch.publish(output, chunks.withColumns(last_view))
 
-    views = page_views(events).where(F.col("category_id").isNotNull())
-    rows = with_window(views, EVENT_MS, size).select(*pane, *TIME_ORDER, EVENT_MS)
+    rows = timed_events(events).drop("user_id")
     process_batches(rows, run, step, order=TIME_ORDER, clock=EVENT_MS)
     return output
 
@@ -138,11 +147,11 @@ def item_views_by_rule(
     fire_at = F.when(F.col(CLOSING), F.col(WINDOW_END)).otherwise(F.col("last_view_ms"))
 
     def step(batch: MicroBatch) -> None:
-        fired = rule_firings(batch, batch.rows, ITEM_PANE, [EVENT_MS, "seq"], measures, rule)
+        views = with_window(batch.rows.where(is_view()), EVENT_MS, size)
+        fired = rule_firings(batch, views, ITEM_PANE, [EVENT_MS, "seq"], measures, rule)
         batch.publish(output, fired.withColumn(FIRE_AT, fire_at))
 
-    views = with_window(page_views(events), EVENT_MS, size).select(*ITEM_PANE, EVENT_MS, "seq")
-    process_batches(views, run, step, order=[EVENT_MS], clock=EVENT_MS)
+    process_batches(item_events(events), run, step, order=[EVENT_MS], clock=EVENT_MS)
     return output
 
 
@@ -156,10 +165,9 @@ def refreshed_item_views(
     """
     output = run.table("refreshes", f"{VIEW_COUNT_SCHEMA}, refreshed_at timestamp")
     aggregates = {"view_count": F.count("*")}
-    counts = window_results(
-        page_views(events), run, ["item_id"], EVENT_MS, size, aggregates, delay=delay
-    )
+    views = counting_only(item_events(events), is_view())
+    counts = window_results(views, run, ["item_id"], EVENT_MS, size, aggregates, delay=delay)
     refreshes = counts.withColumn("refreshed_at", F.current_timestamp())
-    on_timer = replace(run, interval=every)
-    on_timer.execute(refreshes.writeStream.outputMode("update").foreachBatch(output.append))
+    writer = refreshes.writeStream.outputMode("update").foreachBatch(output.append)
+    replace(run, interval=every).execute(writer, keeps_looking=True)
     return output

@@ -1,34 +1,51 @@
-"""Streaming jobs on a feed of text lines. Unless a job says otherwise, lines come in time order."""
+"""Streaming jobs on a feed of text lines.
 
-from pyspark.sql import DataFrame, Row
+Unless a job says otherwise, lines come in time order. Jobs that close windows by a watermark wait
+`delay` for stragglers, and count what comes later still in the table `dropped_rows`.
+"""
+
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.formats import histogram_json
 from streamtally.functions.times import MINUTE, SECOND
 from streamtally.jobs.corpus import LENGTH_ROUTER
 from streamtally.operators.histograms import HISTOGRAM, collect_histograms
-from streamtally.operators.measures import accumulate, aggregate, count, greatest, least, total
+from streamtally.operators.measures import aggregate, count, greatest, least, total
 from streamtally.operators.ranking import top_n
+from streamtally.operators.routing import ROUTE
 from streamtally.operators.running import running
 from streamtally.operators.sessions import SESSION_START
-from streamtally.operators.windows import WINDOW_END, with_window
+from streamtally.operators.windows import WINDOW_END, tumbling, with_window
+from streamtally.operators.words import count_words
 from streamtally.sinks.append_table import AppendTable
 from streamtally.sinks.versioned_table import VersionedTable
-from streamtally.sources.lines import ARRIVED_MS, feed_words, with_arrival_time
+from streamtally.sources.lines import (
+    ARRIVED_MS,
+    CORPUS_SCHEMA,
+    WORD_PANE,
+    feed_words,
+    line_words,
+    with_arrival_time,
+)
 from streamtally.streaming.batches import MicroBatch, process_batches
-from streamtally.streaming.firing import delayed_firings
+from streamtally.streaming.firing import closed_windows, delayed_firings, interval_firings
+from streamtally.streaming.lateness import in_open_windows
 from streamtally.streaming.runs import StreamRun, Until
+from streamtally.streaming.state import Totals
 from streamtally.streaming.timers import KeyedLogic, Reaction, process_keyed
-from streamtally.streaming.totals import Totals
-from streamtally.streaming.upserts import upsert_totals
+from streamtally.streaming.totals import running_totals
+from streamtally.streaming.upserts import upsert_by_key
 from streamtally.streaming.watermarks import (
+    counting_only,
     session_results,
     stamp_arrival,
     window_results,
-    window_snapshots,
     with_heartbeat,
 )
 
+_EARLY_COUNT_SCHEMA = "word string, window_end bigint, fire_at bigint, word_count bigint"
+
 
 def live_word_count(
     lines: DataFrame, run: StreamRun, *, size: int = MINUTE, every: int = 4 * SECOND, delay: int = 0
@@ -39,30 +56,38 @@ def live_word_count(
     without that column, such as those from a socket, are timed by the wall clock, and their counts
     keep coming while the source is silent.
     """
+    if size % every:
+        raise ValueError("the window size must be a multiple of the interval")
+    output = run.table("word_counts", f"{_EARLY_COUNT_SCHEMA}, payload string", "json")
+    payload = histogram_json(F.create_map("word", "word_count"))
+
+    def step(batch: MicroBatch) -> None:
+        words = in_open_windows(batch, run, line_words(batch.rows), ARRIVED_MS, size)
+        counts = interval_firings(
+            batch, words, WORD_PANE, ARRIVED_MS, size, every, {"word_count": count()}
+        )
+        batch.publish(output, counts.withColumn("payload", payload))
+
     is_live = "arrived_at" not in lines.columns
-    words = feed_words(stamp_arrival(lines) if is_live else lines)
+    lines = with_arrival_time(stamp_arrival(lines) if is_live else lines).select("line", ARRIVED_MS)
     if is_live and run.until == Until.STOPPED:
-        words = with_heartbeat(words, ARRIVED_MS)
-    counts = window_snapshots(
-        words, run, ["word"], ARRIVED_MS, size, every, {"word_count": count()}, delay=delay
-    )
-    payload = histogram_json(F.create_map("word", "word_count"))
-    return run.append(counts.withColumn("payload", payload), "word_counts", "json")
+        lines = with_heartbeat(lines, ARRIVED_MS)
+    timed = lines.withColumn("watermark_ms", F.col(ARRIVED_MS) - delay)
+    process_batches(timed, run, step, clock="watermark_ms")
+    return output
 
 
 def delayed_word_counts(
     lines: DataFrame, run: StreamRun, *, nth: int = 6, delay: int = 2 * SECOND, size: int = MINUTE
 ) -> AppendTable:
     """Publish a word's count in its window shortly after each nth occurrence."""
-    output = run.table(
-        "word_counts", "word string, window_end bigint, fire_at bigint, word_count bigint"
-    )
+    output = run.table("word_counts", _EARLY_COUNT_SCHEMA)
 
     def step(batch: MicroBatch) -> None:
         fired = delayed_firings(
             batch,
-            batch.rows,
-            ["word", WINDOW_END],
+            with_window(line_words(batch.rows), ARRIVED_MS, size),
+            WORD_PANE,
             ARRIVED_MS,
             {"word_count": count()},
             counter="word_count",
@@ -71,12 +96,37 @@ def delayed_word_counts(
         )
         batch.publish(output, fired)
 
-    words = with_window(feed_words(lines).select("word", ARRIVED_MS), ARRIVED_MS, size)
-    process_batches(words, run, step, order=[ARRIVED_MS], clock=ARRIVED_MS)
+    process_batches(with_arrival_time(lines), run, step, order=[ARRIVED_MS], clock=ARRIVED_MS)
     return output
 
 
-def connection_histograms(lines: DataFrame, run: StreamRun, *, size: int = MINUTE) -> AppendTable:
+def handed_over_word_counts(
+    lines: DataFrame, run: StreamRun, *, history: str, size: int = MINUTE
+) -> AppendTable:
+    """Count a stored corpus once, then publish each window's words with their all-time totals."""
+    output = run.table(
+        "word_totals", "word string, window_end bigint, word_count bigint, total_count bigint"
+    )
+    corpus = run.spark.read.schema(CORPUS_SCHEMA).parquet(history)
+    so_far = {"total_count": total("word_count")}
+    looked_up = line_words(lines).withColumn("word_count", F.lit(1).cast("bigint"))
+    totals = Totals("totals", looked_up, ["word"], so_far, seed=count_words(corpus, "line"))
+
+    def step(batch: MicroBatch) -> None:
+        words = line_words(batch.rows)
+        counts = batch.cache(tumbling(words, ["word"], ARRIVED_MS, size, {"word_count": count()}))
+        grown = running_totals(batch, counts, totals, [WINDOW_END])
+        measures = {"word_count": total("word_count"), "total_count": greatest("total_count")}
+        batch.publish(output, closed_windows(batch, grown, WORD_PANE, measures))
+
+    timed = with_arrival_time(lines)
+    process_batches(timed, run, step, order=[ARRIVED_MS], clock=ARRIVED_MS, totals=[totals])
+    return output
+
+
+def connection_histograms(
+    lines: DataFrame, run: StreamRun, *, size: int = MINUTE, delay: int = 0
+) -> AppendTable:
     """Publish one JSON word histogram per connection when each window closes."""
     output = run.table(
         "histograms", "conn_id bigint, window_end bigint, total_words bigint, payload string"
@@ -87,13 +137,13 @@ def connection_histograms(lines: DataFrame, run: StreamRun, *, size: int = MINUT
         rendered = {"total_words": F.col("total"), "payload": histogram_json(HISTOGRAM)}
         output.append(histograms.withColumns(rendered), batch_id)
 
-    counts = _closed_word_counts(feed_words(lines), run, size, "conn_id")
+    counts = _closed_word_counts(feed_words(lines), run, size, delay, "conn_id")
     run.execute(counts.writeStream.foreachBatch(publish))
     return output
 
 
 def top_long_words(
-    lines: DataFrame, run: StreamRun, *, top: int = 3, size: int = MINUTE
+    lines: DataFrame, run: StreamRun, *, top: int = 3, size: int = MINUTE, delay: int = 0
 ) -> AppendTable:
     """Publish the most frequent words of over five characters when each window closes."""
     output = run.table("rankings", "window_end bigint, place int, word string, word_count bigint")
@@ -101,46 +151,45 @@ def top_long_words(
     def publish(counts: DataFrame, batch_id: int) -> None:
         output.append(top_n(counts, [WINDOW_END], "word_count", "word", top), batch_id)
 
-    long_words = LENGTH_ROUTER.branch(feed_words(lines), "overFive")
-    run.execute(_closed_word_counts(long_words, run, size).writeStream.foreachBatch(publish))
+    long_words = counting_only(LENGTH_ROUTER.assign(feed_words(lines)), F.col(ROUTE) == "overFive")
+    run.execute(_closed_word_counts(long_words, run, size, delay).writeStream.foreachBatch(publish))
     return output
 
 
-def vocabulary_growth(lines: DataFrame, run: StreamRun, *, size: int = MINUTE) -> AppendTable:
+def vocabulary_growth(
+    lines: DataFrame, run: StreamRun, *, size: int = MINUTE, delay: int = 0
+) -> AppendTable:
     """Publish how many distinct and never-seen words each window had, and the vocabulary so far."""
     output = run.table(
         "vocabulary_growth",
         "window_end bigint, distinct_words bigint, new_words bigint, vocabulary_size bigint",
     )
-    debut = {"first_window": least(WINDOW_END)}
 
     def step(batch: MicroBatch) -> None:
-        vocabulary = Totals(batch, "vocabulary", ["word"], debut)
-        vocabulary.add(batch.rows)
-        debuts = accumulate(vocabulary.before(batch.rows), batch.rows, ["word"], debut)
-        sightings = batch.rows.unionByName(debuts, allowMissingColumns=True)
-        is_debut = F.col("first_window").isNotNull()
-        windows = aggregate(
-            sightings,
-            [F.coalesce(WINDOW_END, "first_window").alias(WINDOW_END)],
-            {"distinct_words": count(~is_debut), "new_words": count(is_debut)},
-        )
-        # Known words made their debut in windows of earlier batches, which have no other rows.
-        windows = batch.cache(windows.where(F.col("distinct_words") > 0))
+        # A new word's row without a window sorts just before that of its first window.
+        has_window = F.col(WINDOW_END).isNotNull()
+        is_debut = ~F.lag(has_window, 1, True).over(Window.partitionBy("word").orderBy(WINDOW_END))
+        sightings = batch.rows.withColumn("is_debut", is_debut).where(has_window)
+        measures = {"distinct_words": count(), "new_words": count(F.col("is_debut"))}
+        windows = batch.cache(aggregate(sightings, [WINDOW_END], measures))
         known_words = batch.advance("words", windows.agg(F.sum("new_words")).first()[0] or 0)
         grown = running(windows, [], [WINDOW_END], {"added": total("new_words")})
         batch.publish(output, grown.withColumn("vocabulary_size", F.col("added") + known_words))
 
-    process_batches(_closed_word_counts(feed_words(lines), run, size), run, step)
+    closed = _closed_word_counts(feed_words(lines), run, size, delay)
+    # Spark's state store holds the vocabulary, and passes each word on only the first time.
+    new_words = closed.select("word").dropDuplicates()
+    process_batches(closed.unionByName(new_words, allowMissingColumns=True), run, step)
     return output
 
 
 def word_bursts(
-    lines: DataFrame, run: StreamRun, *, gap: int = 4 * SECOND, at_least: int = 6
+    lines: DataFrame, run: StreamRun, *, gap: int = 4 * SECOND, at_least: int = 6, delay: int = 0
 ) -> AppendTable:
     """Publish each burst of a word, a run of occurrences without a long pause, once it ends."""
     aggregates = {"burst_last": F.max(ARRIVED_MS), "word_count": F.count("*")}
-    runs = session_results(feed_words(lines), run, ["word"], ARRIVED_MS, gap, aggregates)
+    words = feed_words(lines)
+    runs = session_results(words, run, ["word"], ARRIVED_MS, gap, aggregates, delay=delay)
     bursts = runs.where(F.col("word_count") >= at_least)
     start = F.col(SESSION_START).alias("burst_start")
     return run.append(bursts.select("word", start, *aggregates), "bursts")
@@ -148,19 +197,18 @@ def word_bursts(
 
 def word_totals(lines: DataFrame, run: StreamRun) -> VersionedTable:
     """Keep a table of all-time word totals current. The lines may arrive in any order."""
-    table = run.versioned_table(
-        "word_totals", "word string, word_count bigint, first_seen bigint, last_seen bigint"
-    )
     measures = {
         "word_count": count(),
         "first_seen": least(ARRIVED_MS),
         "last_seen": greatest(ARRIVED_MS),
     }
-    words = feed_words(lines).select("word", ARRIVED_MS)
-    return upsert_totals(words, run, table, ["word"], measures)
+    totals = aggregate(feed_words(lines), ["word"], measures)
+    return upsert_by_key(totals, run, "word_totals", ["word"])
 
 
-def silent_connections(lines: DataFrame, run: StreamRun, *, limit: int = 5 * MINUTE) -> AppendTable:
+def silent_connections(
+    lines: DataFrame, run: StreamRun, *, limit: int = 5 * MINUTE, delay: int = 0
+) -> AppendTable:
     """Raise an alert when a connection has sent no line for a while.
 
     The alert tells since when the connection had been active, and how many lines it sent.
@@ -177,12 +225,13 @@ def silent_connections(lines: DataFrame, run: StreamRun, *, limit: int = 5 * MIN
     logic = KeyedLogic(on_lines, on_silence, stretch, f"alert_at bigint, {stretch}")
     aggregates = {"last_ms": F.max(ARRIVED_MS), "line_count": F.count("*")}
     # A tick as long as the limit cannot hide a silence.
-    alerts = process_keyed(
-        with_arrival_time(lines), run, ["conn_id"], ARRIVED_MS, limit, aggregates, logic
-    )
+    timed, keys = with_arrival_time(lines), ["conn_id"]
+    alerts = process_keyed(timed, run, keys, ARRIVED_MS, limit, aggregates, logic, delay=delay)
     return run.append(alerts, "alerts")
 
 
-def _closed_word_counts(words: DataFrame, run: StreamRun, size: int, *keys: str) -> DataFrame:
+def _closed_word_counts(
+    words: DataFrame, run: StreamRun, size: int, delay: int, *keys: str
+) -> DataFrame:
     aggregates = {"word_count": F.count("*")}
-    return window_results(words, run, [*keys, "word"], ARRIVED_MS, size, aggregates)
+    return window_results(words, run, [*keys, "word"], ARRIVED_MS, size, aggregates, delay=delay)

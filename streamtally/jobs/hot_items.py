@@ -15,14 +15,22 @@ from streamtally.operators.ranking import ranking_reports, top_n
 from streamtally.operators.windows import WINDOW_END, with_window
 from streamtally.sinks.append_table import AppendTable
 from streamtally.sinks.versioned_table import VersionedTable
-from streamtally.sources.shop import ARRIVAL_ORDER, EVENT_MS, ITEM_PANE, page_views
+from streamtally.sources.shop import (
+    ARRIVAL_ORDER,
+    EVENT_MS,
+    ITEM_PANE,
+    is_view,
+    item_events,
+    page_views,
+)
 from streamtally.streaming.batches import MicroBatch, process_batches
 from streamtally.streaming.firing import closed_sliding_windows, closed_windows, interval_firings
 from streamtally.streaming.lateness import windowed_rows
 from streamtally.streaming.runs import StreamRun
+from streamtally.streaming.state import Totals
 from streamtally.streaming.totals import running_totals, running_totals_until_idle
 from streamtally.streaming.upserts import upsert_totals
-from streamtally.streaming.watermarks import window_results
+from streamtally.streaming.watermarks import counting_only, window_results
 
 VIEW_COUNT_SCHEMA = "item_id bigint, window_end bigint, view_count bigint"
 _RANKED_ITEM = "place int, item_id bigint, view_count bigint"
@@ -61,13 +69,11 @@ def sliding_hot_items(
     output = run.table("rankings", f"window_end bigint, {_RANKED_ITEM}")
 
     def step(batch: MicroBatch) -> None:
-        counts = closed_sliding_windows(
-            batch, batch.rows, ["item_id"], EVENT_MS, size, slide, {"view_count": count()}
-        )
+        views, measures = batch.rows.where(is_view()), {"view_count": count()}
+        counts = closed_sliding_windows(batch, views, ["item_id"], EVENT_MS, size, slide, measures)
         batch.publish(output, top_n(counts, [WINDOW_END], "view_count", "item_id", top))
 
-    views = page_views(events).select("item_id", EVENT_MS)
-    process_batches(views, run, step, order=[EVENT_MS], clock=EVENT_MS)
+    process_batches(item_events(events), run, step, order=[EVENT_MS], clock=EVENT_MS)
     return output
 
 
@@ -81,13 +87,13 @@ def early_leaderboard(
     output = run.table("rankings", f"window_end bigint, fire_at bigint, {_RANKED_ITEM}")
 
     def step(batch: MicroBatch) -> None:
+        views = with_window(batch.rows.where(is_view()), EVENT_MS, size)
         counts = interval_firings(
-            batch, batch.rows, ITEM_PANE, EVENT_MS, every, {"view_count": count()}
+            batch, views, ITEM_PANE, EVENT_MS, size, every, {"view_count": count()}
         )
         batch.publish(output, top_n(counts, [FIRE_AT], "view_count", "item_id", top))
 
-    views = with_window(page_views(events).select("item_id", EVENT_MS), EVENT_MS, size)
-    process_batches(views, run, step, order=[EVENT_MS], clock=EVENT_MS)
+    process_batches(item_events(events), run, step, order=[EVENT_MS], clock=EVENT_MS)
     return output
 
 
@@ -100,44 +106,45 @@ def lead_changes(events: DataFrame, run: StreamRun, *, size: int = HOUR) -> Appe
         "lead_changes",
         "seq bigint, window_end bigint, item_id bigint, view_count bigint, previous_item_id bigint",
     )
+    views = with_window(page_views(events), EVENT_MS, size).select("seq", *ITEM_PANE)
+    counts = Totals("counts", views, ITEM_PANE, {"view_count": count()})
+    leader = {"leader": least(F.struct(-F.col("view_count"), "seq", "view_count", "item_id"))}
+    contenders = views.withColumn("view_count", F.lit(None).cast("bigint"))
+    leaders = Totals("leaders", contenders, [WINDOW_END], leader)
 
     def step(batch: MicroBatch) -> None:
-        counted = running_totals(
-            batch, batch.rows, ITEM_PANE, ARRIVAL_ORDER, {"view_count": count()}
-        )
+        counted = running_totals(batch, batch.rows, counts, ARRIVAL_ORDER)
         # Only the first view to reach a count can take the lead.
         records = batch.cache(
             counted.groupBy(WINDOW_END, "view_count").agg(
                 F.min("seq").alias("seq"), F.min_by("item_id", "seq").alias("item_id")
             )
         )
-        leader = {"leader": least(F.struct(-F.col("view_count"), "seq", "view_count", "item_id"))}
-        compared = running_totals(
-            batch, records, [WINDOW_END], ARRIVAL_ORDER, leader, inclusive=False, name="leaders"
-        ).withColumn("previous_item_id", F.col("leader.item_id"))
+        compared = running_totals(batch, records, leaders, ARRIVAL_ORDER, inclusive=False)
+        compared = compared.withColumn("previous_item_id", F.col("leader.item_id"))
         is_ahead = F.col("view_count") > F.coalesce("leader.view_count", F.lit(0))
         was_leading = F.col("item_id").eqNullSafe(F.col("previous_item_id"))
         batch.publish(output, compared.where(is_ahead & ~was_leading))
 
-    views = with_window(page_views(events), EVENT_MS, size).select("seq", *ITEM_PANE)
-    process_batches(views, run, step, order=ARRIVAL_ORDER)
+    process_batches(views, run, step, order=ARRIVAL_ORDER, totals=[counts, leaders])
     return output
 
 
 def heavy_items(
-    events: DataFrame, run: StreamRun, *, size: int = 12 * HOUR, share: float = 0.01
+    events: DataFrame, run: StreamRun, *, size: int = 12 * HOUR, share: float = 0.01, delay: int = 0
 ) -> AppendTable:
     """Publish the items with more than a given share of each window's views, in bounded state.
 
-    The events must arrive in time order. A window keeps one frequent-items sketch, whatever the
-    number of items. Counts are too high by at most a quarter of the share, so an item that is just
-    below it may be listed too.
+    The events must arrive in time order, within `delay`. A window keeps one frequent-items sketch,
+    whatever the number of items. Counts are too high by at most a quarter of the share, so an item
+    that is just below it may be listed too.
     """
     # The sketch's error stays under 2.7 times the total, divided by the items that it tracks.
     listed, tracked = ceil(2 / share), ceil(12 / share)
     sketch = F.call_function("approx_top_k", F.col("item_id"), F.lit(listed), F.lit(tracked))
     aggregates = {"window_views": F.count("*"), "items": sketch}
-    windows = window_results(page_views(events), run, [], EVENT_MS, size, aggregates)
+    views = counting_only(item_events(events), is_view())
+    windows = window_results(views, run, [], EVENT_MS, size, aggregates, delay=delay)
     items = windows.select(
         WINDOW_END, F.inline("items").alias("item_id", "approx_views"), "window_views"
     )
@@ -165,13 +172,13 @@ def running_item_views(events: DataFrame, run: StreamRun, *, timeout: int = HOUR
     order, measures = [EVENT_MS, "seq"], {"running_views": count()}
 
     def step(batch: MicroBatch) -> None:
+        views = batch.rows.where(is_view()).select("item_id", *order)
         counted = running_totals_until_idle(
-            batch, batch.rows, ["item_id"], order, measures, time=EVENT_MS, timeout=timeout
+            batch, views, ["item_id"], order, measures, time=EVENT_MS, timeout=timeout
         )
         batch.publish(output, counted)
 
-    views = page_views(events).select("item_id", *order)
-    process_batches(views, run, step, order=order, clock=EVENT_MS)
+    process_batches(item_events(events), run, step, order=order, clock=EVENT_MS)
     return output
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from streamtally.functions.times import HOUR, MINUTE
 from streamtally.jobs.hot_items import VIEW_COUNT_SCHEMA
 from streamtally.operators.lateness import IS_LATE, NEWEST, first_arrivals, with_newest_time_among
-from streamtally.operators.measures import aggregate, count, greatest
+from streamtally.operators.measures import accumulate, aggregate, count, greatest
+from streamtally.operators.running import running
 from streamtally.operators.windows import WINDOW_END
 from streamtally.sinks.append_table import AppendTable
 from streamtally.sources.shop import (
@@ -19,14 +20,20 @@ from streamtally.sources.shop import (
     ITEM_PANE,
     TIME_ORDER,
     is_view,
+    item_events,
     timed_events,
     with_event_time,
 )
 from streamtally.streaming.batches import MicroBatch, process_batches
 from streamtally.streaming.firing import closed_windows
-from streamtally.streaming.lateness import reordered_rows, window_revisions, windowed_rows
+from streamtally.streaming.lateness import (
+    WAITING_ROWS,
+    reordered_rows,
+    window_revisions,
+    windowed_rows,
+)
 from streamtally.streaming.runs import StreamRun
-from streamtally.streaming.totals import running_totals
+from streamtally.streaming.state import Totals
 
 
 def split_late_events(events: DataFrame, run: StreamRun, *, size: int = HOUR) -> AppendTable:
@@ -68,7 +75,7 @@ def delayed_item_views(
         batch.publish(output, closed_windows(batch, kept, ITEM_PANE, measures, delay))
         batch.publish(dropped, aggregate(views.where(IS_LATE), [WINDOW_END], measures))
 
-    process_batches(_view_fields(events), run, step, order=ARRIVAL_ORDER, clock=EVENT_MS)
+    process_batches(item_events(events), run, step, order=ARRIVAL_ORDER, clock=EVENT_MS)
     return output
 
 
@@ -98,7 +105,7 @@ def revised_item_views(
         )
         batch.publish(output, revisions.withColumnRenamed("seq", "late_seq"))
 
-    process_batches(_view_fields(events), run, step, order=ARRIVAL_ORDER, clock=EVENT_MS)
+    process_batches(item_events(events), run, step, order=ARRIVAL_ORDER, clock=EVENT_MS)
     return output
 
 
@@ -128,13 +135,24 @@ def reorder_user_events(
     fields = "seq bigint, user_id bigint, event_sec bigint"
     output = run.table("steps", f"{fields}, step_no bigint, gap_sec bigint")
     too_late = run.table("too_late", fields)
-    history = {"earlier_steps": count(), "previous_sec": greatest("event_sec")}
+    user, history = ["user_id"], {"earlier_steps": count(), "previous_sec": greatest("event_sec")}
+    rows = timed_events(events).select("seq", "user_id", "event_sec", EVENT_MS)
+    totals = Totals("history", rows, user, history)
 
     def step(batch: MicroBatch) -> None:
         released, unplaced = reordered_rows(
             batch, F.col("user_id").isNotNull(), "seq", EVENT_MS, delay
         )
-        steps = running_totals(batch, released, ["user_id"], TIME_ORDER, history, inclusive=False)
+        # Held events may be released by a batch that does not look their user up.
+        start = batch.totals_before(totals)
+        if (held := batch.recall("waiting_users")) is not None:
+            start = start.unionByName(held).distinct()
+        after = accumulate(start, released, user, history)
+        waiting = batch.carried(WAITING_ROWS).select(*user).distinct()
+        batch.carry("waiting_users", after.join(waiting, user))
+        batch.add_to(totals, released)
+
+        steps = running(released, user, TIME_ORDER, history, inclusive=False, start=start)
         numbering = {
             "step_no": F.coalesce("earlier_steps", F.lit(0)) + 1,
             "gap_sec": F.col("event_sec") - F.col("previous_sec"),
@@ -142,10 +160,5 @@ def reorder_user_events(
         batch.publish(output, steps.withColumns(numbering))
         batch.publish(too_late, unplaced)
 
-    rows = timed_events(events).select("seq", "user_id", "event_sec", EVENT_MS)
-    process_batches(rows, run, step, order=ARRIVAL_ORDER, clock=EVENT_MS)
+    process_batches(rows, run, step, order=ARRIVAL_ORDER, clock=EVENT_MS, totals=[totals])
     return output
-
-
-def _view_fields(events: DataFrame) -> DataFrame:
-    return timed_events(events).select("seq", "item_id", "behavior", EVENT_MS)

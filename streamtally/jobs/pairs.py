@@ -20,8 +20,9 @@ from streamtally.sinks.versioned_table import VersionedTable, publish_table
 from streamtally.sources.pairs import complete_pairs
 from streamtally.streaming.batches import MicroBatch, process_batches
 from streamtally.streaming.runs import StreamRun
-from streamtally.streaming.totals import running_states, running_totals
-from streamtally.streaming.upserts import upsert
+from streamtally.streaming.state import Totals
+from streamtally.streaming.totals import latest_states, running_states, running_totals
+from streamtally.streaming.upserts import upsert_by_key
 
 
 def _halfway(state: int, value: int) -> int:
@@ -92,12 +93,14 @@ def running_best_pairs(
 def reduce_pairs(pairs: DataFrame, run: StreamRun, *, reducer: Reducer = SMOOTHING) -> AppendTable:
     """Fold each key's values with the caller's reducer, publishing the state after every pair."""
     output = run.table("states", "seq bigint, pair_key bigint, state bigint")
+    pairs = complete_pairs(pairs)
+    latest = latest_states(pairs, ["pair_key"], ["seq"], "pair_value")
 
     def step(batch: MicroBatch) -> None:
-        states = running_states(batch, batch.rows, ["pair_key"], ["seq"], "pair_value", reducer)
+        states = running_states(batch, batch.rows, latest, ["seq"], "pair_value", reducer)
         batch.publish(output, states.withColumnRenamed("pair_value", "state"))
 
-    process_batches(complete_pairs(pairs), run, step, order=["seq"])
+    process_batches(pairs, run, step, order=["seq"], totals=[latest])
     return output
 
 
@@ -112,26 +115,17 @@ def reduce_stored_pairs(
 
 def pair_totals(pairs: DataFrame, run: StreamRun) -> VersionedTable:
     """Keep a table of each key's count, sum and latest value current, from pairs in any order."""
-
-    def summarize(rows: DataFrame) -> DataFrame:
-        return rows.select(
-            "pair_key",
-            F.lit(1).cast("bigint").alias("pair_count"),
-            F.col("pair_value").alias("value_sum"),
-            F.col("seq").alias("latest_seq"),
-            F.col("pair_value").alias("latest_value"),
-        )
-
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("pair_key").agg(
-            F.sum("pair_count").alias("pair_count"),
-            wrap_int64(F.sum(widen("value_sum"))).alias("value_sum"),
-            F.max("latest_seq").alias("latest_seq"),
-            F.max_by("latest_value", "latest_seq").alias("latest_value"),
+    totals = (
+        complete_pairs(pairs)
+        .groupBy("pair_key")
+        .agg(
+            F.count("*").alias("pair_count"),
+            wrap_int64(F.sum(widen("pair_value"))).alias("value_sum"),
+            F.max("seq").alias("latest_seq"),
+            F.max_by("pair_value", "seq").alias("latest_value"),
         )
-
-    table = run.versioned_table("pair_totals", summarize(pairs).schema)
-    return upsert(complete_pairs(pairs), run, table, summarize, combine)
+    )
+    return upsert_by_key(totals, run, "pair_totals", ["pair_key"])
 
 
 def _publish_running(
@@ -139,10 +133,11 @@ def _publish_running(
 ) -> AppendTable:
     columns = ("seq", "pair_key", *results)
     output = run.table("running", ", ".join(f"{name} bigint" for name in columns))
+    totals = Totals("totals", complete_pairs(pairs), ["pair_key"], measures)
 
     def step(batch: MicroBatch) -> None:
-        so_far = running_totals(batch, batch.rows, ["pair_key"], ["seq"], measures)
+        so_far = running_totals(batch, batch.rows, totals, ["seq"])
         batch.publish(output, so_far.withColumns(results))
 
-    process_batches(complete_pairs(pairs), run, step, order=["seq"])
+    process_batches(totals.rows, run, step, order=["seq"], totals=[totals])
     return output

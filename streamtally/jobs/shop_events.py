@@ -12,24 +12,26 @@ from streamtally.sinks.append_table import AppendTable, RoutedTables
 from streamtally.sinks.versioned_table import VersionedTable
 from streamtally.sources.shop import (
     BEHAVIORS,
-    BUY,
-    CART,
     EVENT_FIELDS,
     EVENT_MS,
     EVENT_SCHEMA,
     VIEW,
+    timed_events,
     user_events,
-    user_item_events,
     with_event_time,
 )
 from streamtally.streaming.batches import MicroBatch, process_batches
 from streamtally.streaming.deadlines import DEADLINE, Expectation, missed_deadlines
 from streamtally.streaming.runs import StreamRun
+from streamtally.streaming.state import Totals
 from streamtally.streaming.upserts import upsert_sessions
-from streamtally.streaming.watermarks import stamp_arrival
 
 VISIT_GAP = 30 * MINUTE
 
+PURCHASE_FOLLOWS_CART = Expectation(
+    ["user_id", "item_id"], request="behavior = 'cart'", response="behavior = 'buy'", limit=HOUR
+)
+
 BEHAVIOR_ROUTER = Router(
     rules=[
         ("incomplete", "item_id IS NULL OR event_sec IS NULL"),
@@ -54,20 +56,27 @@ def drop_resent_events(events: DataFrame, run: StreamRun) -> AppendTable:
     Of copies in one batch, the smallest `seq` is first. Spark's state store remembers every event.
     """
     output = run.table("events", EVENT_SCHEMA)
-    updated_events = (
-        stamp_arrival(events)
-        .groupBy(*EVENT_FIELDS)
-        .agg(
-            F.min("seq").alias("seq"),
-            # A batch has one stamp, so an event is new if all of its copies have the same.
-            (F.min("arrived_at") == F.max("arrived_at")).alias("is_new"),
-        )
-    )
-    new_events = updated_events.where("is_new")
-    run.execute(new_events.writeStream.outputMode("update").foreachBatch(output.append))
+    seen = Totals("events", events, EVENT_FIELDS, {"copies": count()})
+
+    def step(batch: MicroBatch) -> None:
+        batch.add_to(seen, batch.rows)
+        batch.publish(output, first_sightings(batch.rows, batch.totals_before(seen)))
+
+    process_batches(events, run, step, totals=[seen])
     return output
 
 
+def first_sightings(events: DataFrame, known: DataFrame) -> DataFrame:
+    """The fields and least `seq` of each distinct event whose fields are not among the known."""
+    sightings = events.select("seq", *EVENT_FIELDS).unionByName(
+        known.select(*EVENT_FIELDS), allowMissingColumns=True
+    )
+    firsts = sightings.groupBy(*EVENT_FIELDS).agg(
+        F.min("seq").alias("seq"), F.every(F.col("seq").isNotNull()).alias("is_new")
+    )
+    return firsts.where("is_new").drop("is_new")
+
+
 def route_events(
     events: DataFrame, run: StreamRun, *, router: Router = BEHAVIOR_ROUTER
 ) -> RoutedTables:
@@ -94,25 +103,21 @@ def user_visits(events: DataFrame, run: StreamRun, *, gap: int = VISIT_GAP) -> V
     )
 
 
-def abandoned_carts(events: DataFrame, run: StreamRun, *, limit: int = HOUR) -> AppendTable:
-    """Raise an alert for each carted item that its user does not buy in time.
+def abandoned_carts(
+    events: DataFrame, run: StreamRun, *, expectation: Expectation = PURCHASE_FOLLOWS_CART
+) -> AppendTable:
+    """Raise an alert for each carted item that its user does not buy within an hour.
 
     The events must arrive in time order. One purchase settles all of the user's carts of the item.
+    Another `expectation` watches for any other pair of events.
     """
     output = run.table("alerts", "seq bigint, user_id bigint, item_id bigint, alert_at bigint")
-    purchase_follows = Expectation(
-        keys=["user_id", "item_id"],
-        request=F.col("behavior") == CART,
-        response=F.col("behavior") == BUY,
-        limit=limit,
-    )
 
     def step(batch: MicroBatch) -> None:
-        missed = missed_deadlines(batch, purchase_follows, EVENT_MS, "seq")
+        missed = missed_deadlines(batch, expectation, EVENT_MS, "seq")
         batch.publish(output, missed.withColumnRenamed(DEADLINE, "alert_at"))
 
-    rows = user_item_events(events).drop("category_id", "event_sec")
-    process_batches(rows, run, step, order=[EVENT_MS], clock=EVENT_MS)
+    process_batches(timed_events(events), run, step, order=[EVENT_MS], clock=EVENT_MS)
     return output
 
 

@@ -21,8 +21,10 @@ from streamtally.operators.measures import (
 from streamtally.operators.running import running
 from streamtally.operators.skew import Slices
 from streamtally.operators.windows import WINDOW_END
+from streamtally.sinks.scratch import materialize
 
 FIRE_AT = "fire_at"
+FIRES = "fires"
 FIRED_BY = "fired_by"
 CLOSING = "closing"
 CHUNK_NO = "chunk_no"
@@ -61,55 +63,70 @@ def chunks(
     return aggregate(numbered, [*pane, chunk_number("_number", size).alias(CHUNK_NO)], measures)
 
 
-def every_nth_overall(
+def mark_every_nth(
     rows: DataFrame,
-    pane: Sequence[str],
     order: Sequence[str],
     n: int,
-    measures: Measures,
-    *,
-    start: DataFrame | None = None,
     rows_before: int = 0,
-    row_count: int | None = None,
+    slices: Slices | None = None,
 ) -> DataFrame:
-    """Keep every `n`th row of the whole input, each with its own pane's measures so far.
+    """Add `fires`, true for every `n`th row of the whole input after so many earlier ones.
 
-    `start` and `rows_before` continue from earlier input: its panes' totals and its size. Giving
-    `row_count` saves a pass over the rows.
+    The scans that follow read the result more than once, so store it first.
     """
-    marked, pane_slices = _mark_every_nth(rows, pane, order, n, rows_before, row_count)
-    so_far = running(marked, pane, order, measures, start=start, slices=pane_slices)
-    return so_far.where("_fires").drop("_fires")
+    numbered = running(rows, [], order, {"_number": count()}, slices=slices)
+    return numbered.withColumn(FIRES, (F.col("_number") + rows_before) % n == 0).drop("_number")
 
 
-def every_nth_overall_with_reset(
-    rows: DataFrame,
+def since_last_firing(
+    marked: DataFrame,
     pane: Sequence[str],
     order: Sequence[str],
-    n: int,
     measures: Measures,
-    *,
     start: DataFrame | None = None,
-    rows_before: int = 0,
-    row_count: int | None = None,
+    slices: Slices | None = None,
 ) -> DataFrame:
-    """At every `n`th row of the whole input, give its pane's measures since that pane last fired.
+    """At each row that `fires`, give its pane's measures since that pane last fired.
 
     `fired_by` is a struct of the firing row's `order`. What a pane has left after its last firing
-    forms one more result, in which that column is null. Such leftovers, as `start`, and
-    `rows_before` continue from earlier input. Giving `row_count` saves a pass over the rows.
+    forms one more result, in which that column is null. Such leftovers, as `start`, continue from
+    earlier input.
     """
-    marked, pane_slices = _mark_every_nth(rows, pane, order, n, rows_before, row_count)
-    firings = {"_resets": count(F.col("_fires"))}
-    counted = running(marked, pane, order, firings, inclusive=False, slices=pane_slices)
+    firings = {"_resets": count(F.col(FIRES))}
+    counted = running(marked, pane, order, firings, inclusive=False, slices=slices)
     counted = counted.fillna(0, "_resets")
     if start is not None:
         start = start.withColumn("_resets", F.lit(0))
-    firing_row = {FIRED_BY: greatest(F.when(F.col("_fires"), F.struct(*order)))}
+    firing_row = {FIRED_BY: greatest(F.when(F.col(FIRES), F.struct(*order)))}
     stretches = accumulate(start, counted, [*pane, "_resets"], {**firing_row, **measures})
     return stretches.drop("_resets")
 
 
+def every_nth_overall(
+    rows: DataFrame, pane: Sequence[str], order: Sequence[str], n: int, measures: Measures
+) -> DataFrame:
+    """Keep every `n`th row of the whole input, each with its own pane's measures so far."""
+    return running_with_marks(rows, pane, order, n, measures).where(FIRES).drop(FIRES)
+
+
+def running_with_marks(
+    rows: DataFrame, pane: Sequence[str], order: Sequence[str], n: int, measures: Measures
+) -> DataFrame:
+    """Give each row its own pane's measures so far, and `fires` as in `mark_every_nth`."""
+    overall, by_pane = Slices.of_each(rows, [[], pane], order)
+    marked = materialize(mark_every_nth(rows, order, n, slices=overall))
+    return running(marked, pane, order, measures, slices=by_pane)
+
+
+def every_nth_overall_with_reset(
+    rows: DataFrame, pane: Sequence[str], order: Sequence[str], n: int, measures: Measures
+) -> DataFrame:
+    """The results of `since_last_firing`, when every `n`th row of the whole input fires."""
+    overall, by_pane = Slices.of_each(rows, [[], pane], order)
+    marked = materialize(mark_every_nth(rows, order, n, slices=overall))
+    return since_last_firing(marked, pane, order, measures, slices=by_pane)
+
+
 def every_interval(
     rows: DataFrame,
     pane: Sequence[str],
@@ -117,15 +134,20 @@ def every_interval(
     interval: int,
     measures: Measures,
     end: str = WINDOW_END,
+    until: int | None = None,
 ) -> DataFrame:
     """Give a pane's measures at each multiple of `interval` after its first row, and at its end.
 
     A result covers the rows strictly before its `fire_at`, and appears even if nothing changed.
-    `closing` marks the one at the pane's end, which the column `end` holds.
+    `closing` marks the one at the pane's end, which the column `end` holds. Results that would
+    fire after `until` are not built.
     """
     ticks = aggregate(rows, [*pane, next_boundary(time, interval).alias("_tick")], measures)
     in_time_order = Window.partitionBy(*pane).orderBy("_tick")
     final_tick = next_boundary(F.col(end) - 1, interval)
+    if until is not None:
+        final_tick = F.when(F.col(end) <= until, final_tick).otherwise(until - until % interval)
+        ticks = ticks.where(F.col("_tick") <= final_tick)
     unchanged_until = F.coalesce(F.lead("_tick").over(in_time_order) - interval, final_tick)
     return (
         ticks.withColumns({**merged_over(measures, in_time_order), "_until": unchanged_until})
@@ -164,19 +186,3 @@ def after_every_nth(
         .where(F.col("_fires") & (F.col(FIRE_AT) < F.col(WINDOW_END)))
         .select(*pane, FIRE_AT, *measures)
     )
-
-
-def _mark_every_nth(
-    rows: DataFrame,
-    pane: Sequence[str],
-    order: Sequence[str],
-    n: int,
-    rows_before: int,
-    row_count: int | None,
-) -> tuple[DataFrame, Slices]:
-    """The rows with `_fires`, and their panes' slices, which are cheaper to find beforehand."""
-    row_count = rows.count() if row_count is None else row_count
-    overall = Slices(rows, [], order, row_count)
-    numbered = running(rows, [], order, {"_number": count()}, slices=overall)
-    marked = numbered.withColumn("_fires", (F.col("_number") + rows_before) % n == 0)
-    return marked.drop("_number"), Slices(rows, pane, order, row_count)

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamtally.functions.columns import as_condition
+
 ROUTE = "route"
 
 
@@ -30,8 +32,7 @@ class Router:
         """Add the column `route` to a table or a stream."""
         route = F.lit(self.default)
         for name, condition in reversed(self.rules):
-            holds = F.expr(condition) if isinstance(condition, str) else condition
-            route = F.when(holds, name).otherwise(route)
+            route = F.when(as_condition(condition), name).otherwise(route)
         return rows.withColumn(ROUTE, route)
 
     def branch(self, rows: DataFrame, *routes: str) -> DataFrame:

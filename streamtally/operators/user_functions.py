@@ -6,24 +6,27 @@ plain values in Arrow batches. Functions must be deterministic, as a task may ru
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import reduce
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import streamtally
+from streamtally.operators.measures import Measures, aggregate, count, merged_over
 from streamtally.operators.windows import WINDOW_END, with_window
 
 # Tasks then carry the few functions that they need, and executors need no copy of the package.
 cloudpickle.register_pickle_by_value(streamtally)
 
+STATE = "_state"
+
 _ROWS_PER_BATCH = 10_000
 _MAX_OPEN_ACCUMULATORS = 100_000
 
@@ -85,31 +88,39 @@ def count_through(
 
 @dataclass(frozen=True)
 class Accumulator:
-    """A caller's aggregate. Its result must not depend on how the values are split or ordered.
+    """A caller's aggregate. Its result must not depend on how the rows are split or ordered.
 
     Attributes:
         create: Gives an empty state.
-        add: Gives the state after one more value.
+        add: Gives the state after one more row, whose fields are its further arguments.
         merge: Gives the state that covers two others.
         result: Gives a tuple of results from a state.
         schema: Declares these results, in DDL.
     """
 
     create: Callable[[], Any]
-    add: Callable[[Any, Any], Any]
+    add: Callable[..., Any]
     merge: Callable[[Any, Any], Any]
     result: Callable[[Any], tuple]
     schema: str
 
 
 def aggregate_with(
-    rows: DataFrame, keys: Sequence[str], value: str, accumulator: Accumulator
+    rows: DataFrame, keys: Sequence[str], fields: Sequence[str], accumulator: Accumulator
 ) -> DataFrame:
-    """Aggregate each key's values with a caller's accumulator.
+    """Aggregate some fields of each key's rows with a caller's accumulator.
 
     Every task accumulates its own rows first, so only states are shuffled and a hot key costs
     about one state per task.
     """
+    return finished_states(local_states(rows, keys, fields, accumulator), keys, accumulator)
+
+
+def local_states(
+    rows: DataFrame, keys: Sequence[str], fields: Sequence[str], accumulator: Accumulator
+) -> DataFrame:
+    """The keys and a pickled `STATE` for each task's own rows, without a shuffle."""
+    width = len(keys)
 
     def add_locally(incoming: Rows) -> Rows:
         states: dict[tuple, Any] = {}
@@ -120,51 +131,92 @@ def aggregate_with(
                 yield *key, cloudpickle.dumps(state)
 
         for row in incoming:
-            key = row[:-1]
+            key = row[:width]
             state = states[key] if key in states else accumulator.create()
-            states[key] = accumulator.add(state, row[-1])
+            states[key] = accumulator.add(state, *row[width:])
             if len(states) >= _MAX_OPEN_ACCUMULATORS:
                 yield from drain()
         yield from drain()
 
+    values = rows.select(*keys, *(F.col(name).alias(f"_{name}") for name in fields))
+    return map_rows(values, add_locally, schema_of(rows, keys, f"{STATE} binary"))
+
+
+def merged_states(states: DataFrame, keys: Sequence[str], accumulator: Accumulator) -> DataFrame:
+    """One such state per key."""
+    unfinished = replace(
+        accumulator, result=lambda state: (cloudpickle.dumps(state),), schema=f"{STATE} binary"
+    )
+    return finished_states(states, keys, unfinished)
+
+
+def finished_states(states: DataFrame, keys: Sequence[str], accumulator: Accumulator) -> DataFrame:
+    """The accumulator's result for each key's merged states."""
+
     def merge_sorted(incoming: Rows) -> Rows:
         for key, group in groupby(incoming, key=lambda row: row[:-1]):
             state = reduce(accumulator.merge, (cloudpickle.loads(row[-1]) for row in group))
             yield *key, *accumulator.result(state)
 
-    values = rows.select(*keys, F.col(value).alias("_value"))
-    states = map_rows(values, add_locally, schema_of(rows, keys, "_state binary"))
-    by_key = states.repartition(*keys).sortWithinPartitions(*keys)
-    return map_rows(by_key, merge_sorted, schema_of(rows, keys, accumulator.schema))
+    by_key = states.select(*keys, STATE).repartition(*keys).sortWithinPartitions(*keys)
+    return map_rows(by_key, merge_sorted, schema_of(states, keys, accumulator.schema))
+
+
+@dataclass(frozen=True, eq=False)
+class WindowFunction:
+    """A caller's function of all that a key has in a window.
+
+    Attributes:
+        apply: Gets the key, the window's end, the results of `measures` by name, and an iterator of
+            tuples `(time, *fields, copies)` in ascending order, in which equal rows come once with
+            their number. Gives any number of tuples.
+        schema: Declares those tuples, in DDL.
+        fields: The columns of a row that the function needs.
+        measures: Aggregates over the window's rows.
+    """
+
+    apply: Callable[[tuple, int, dict[str, Any], Rows], Iterable[tuple]]
+    schema: str
+    fields: Sequence[str] = ()
+    measures: Measures = field(default_factory=dict)
+
+    def cell_measures(self) -> Measures:
+        """What has to be known of each set of rows that are equal in time and fields."""
+        return {"_copies": count(), **self.measures}
 
 
 def apply_to_windows(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    size: int,
-    function: Callable[[tuple, int, list[tuple[int, int]]], Iterable[tuple]],
-    schema: str,
+    rows: DataFrame, keys: Sequence[str], time: str, size: int, function: WindowFunction
 ) -> DataFrame:
-    """Call `function(key, window_end, timeline)` for each key and tumbling window.
+    """Give the keys, `window_end` and the function's results for each key and tumbling window."""
+    timed = with_window(rows.where(F.col(time).isNotNull()), time, size)
+    cells = aggregate(timed, [*keys, WINDOW_END, time, *function.fields], function.cell_measures())
+    return apply_to_cells(cells, keys, time, function)
+
+
+def apply_to_cells(
+    cells: DataFrame, keys: Sequence[str], time: str, function: WindowFunction
+) -> DataFrame:
+    """The same for rows that are already aggregated by `cell_measures`.
 
-    The timeline lists the window's distinct times in ascending order, each with its number of rows.
-    It is no longer than the window has instants, however hot the key. Each tuple that the function
-    gives, as declared in `schema`, becomes a row after the keys and `window_end`.
+    Spark sorts them and they stream through the function, so a hot key's are never held at once.
     """
-    pane = [*keys, WINDOW_END]
-    timed = with_window(rows.where(F.col(time).isNotNull()), time, size)
-    timelines = (
-        timed.groupBy(*pane, time)
-        .agg(F.count("*").alias("_rows"))
-        .groupBy(*pane)
-        .agg(F.sort_array(F.collect_list(F.struct(time, "_rows"))).alias("_timeline"))
-        .select(*pane, f"_timeline.{time}", "_timeline._rows")
+    pane, row = [*keys, WINDOW_END], [time, *function.fields, "_copies"]
+    ordered = (
+        cells.repartition(*pane)
+        .withColumns(merged_over(function.measures, Window.partitionBy(*pane)))
+        .sortWithinPartitions(*pane, *row)
+        .select(*pane, *function.measures, *row)
     )
+    apply, names = function.apply, list(function.measures)
+    width, head = len(keys), len(pane) + len(names)
 
     def apply_all(incoming: Rows) -> Rows:
-        for *key, window_end, times, counts in incoming:
-            for result in function(tuple(key), window_end, list(zip(times, counts, strict=True))):
-                yield *key, window_end, *result
-
-    return map_rows(timelines, apply_all, schema_of(timelines, pane, schema))
+        for _, group in groupby(incoming, key=lambda entry: entry[: width + 1]):
+            first = next(group)
+            measured = dict(zip(names, first[width + 1 : head], strict=True))
+            entries = (entry[head:] for entry in chain([first], group))
+            for result in apply(first[:width], first[width], measured, entries):
+                yield *first[: width + 1], *result
+
+    return map_rows(ordered, apply_all, schema_of(cells, pane, function.schema))

@@ -32,12 +32,21 @@ def tumbling(
 
 
 def sliding(
-    rows: DataFrame, keys: Sequence[str], time: str, size: int, slide: int, measures: Measures
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    size: int,
+    slide: int,
+    measures: Measures,
+    *,
+    after: int | None = None,
+    until: int | None = None,
 ) -> DataFrame:
     """Aggregate per key over windows of `size`, one starting at every multiple of `slide`.
 
     Rows are reduced to cells that no window boundary crosses. The cells are copied to their windows
-    only after the last shuffle, so the overlap never multiplies network traffic.
+    only after the last shuffle, so the overlap never multiplies network traffic. `after` and
+    `until` limit the windows that are built to those whose ends lie between them.
     """
     if not 0 < slide <= size:
         raise ValueError("slide must be positive and at most the window size")
@@ -46,8 +55,9 @@ def sliding(
     if keys:
         # A fixed number keeps Spark from merging partitions whose rows are about to multiply.
         cells = cells.repartition(shuffle_partitions(rows.sparkSession), *keys)
-    first_start = next_boundary(F.col("_cell") - size, slide)
-    last_start = floor_to("_cell", slide)
+    first_start = next_boundary(F.greatest("_cell", F.lit(after)) - size, slide)
+    last_start = floor_to(F.least("_cell", F.lit(until).cast("bigint") - size), slide)
+    cells = cells.where(first_start <= last_start)
     ends = F.sequence(first_start + size, last_start + size, F.lit(slide))
     return merge(cells.withColumn(WINDOW_END, F.explode(ends)), [*keys, WINDOW_END], measures)
 

@@ -45,7 +45,7 @@ def item_views_every_6_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_views_every_32_shared_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """At every 32nd view overall, that item's count in its 12-hour window since it last fired."""
-    views = _half_day_views(read_events(spark, data_dir))
+    views = _half_day_views(read_events(spark, data_dir)).drop(EVENT_MS)
     stretches = firing.every_nth_overall_with_reset(
         views, ITEM_PANE, ARRIVAL_ORDER, 32, {"view_count": count()}
     )
@@ -119,13 +119,11 @@ def processing_time_early_counts(spark: SparkSession, data_dir: str) -> DataFram
 def early_count_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The views that a report at every sixth view overall never covers, per item and 12 hours."""
     events = flag_late(timed_events(read_events(spark, data_dir)), "seq", EVENT_MS, _HALF_DAY)
-    views = _half_day_views(events.where(~F.col(IS_LATE)))
-    reports = firing.every_nth_overall(views, ITEM_PANE, ARRIVAL_ORDER, 6, {"so_far": count()})
-    reported = aggregate(reports, ITEM_PANE, {"reported_views": greatest("so_far")})
-    final = aggregate(views, ITEM_PANE, {"final_views": count()})
+    views = _half_day_views(events.where(~F.col(IS_LATE))).drop(EVENT_MS)
+    counted = firing.running_with_marks(views, ITEM_PANE, ARRIVAL_ORDER, 6, {"so_far": count()})
+    reported = greatest(F.when(F.col(firing.FIRES), F.col("so_far")).otherwise(0))
     return (
-        reported.join(final, list(ITEM_PANE), "right")
-        .fillna(0, "reported_views")
+        aggregate(counted, ITEM_PANE, {"reported_views": reported, "final_views": count()})
         .withColumn("missing_views", F.col("final_views") - F.col("reported_views"))
         .where(F.col("missing_views") > 0)
     )

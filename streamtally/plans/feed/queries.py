@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.numbers import floor_div
 from streamtally.functions.times import MINUTE, SECOND
-from streamtally.jobs import feed, histogram_files
+from streamtally.jobs import custom, feed, histogram_files
 from streamtally.operators.measures import count, greatest, least
 from streamtally.operators.ranking import top_n
 from streamtally.operators.running import running
@@ -72,6 +72,17 @@ def word_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(read_feed(spark, data_dir), ["seq"], feed.word_totals)
 
 
+def word_count_handover_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each minute's words, with their totals over the stored corpus and the feed so far."""
+    lines, history = read_feed(spark, data_dir), f"{data_dir}/text_lines.parquet"
+    return replay(lines, FEED_ORDER, feed.handed_over_word_counts, history=history)
+
+
+def custom_aggregate_word_spread_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each word spreads over the connections in each minute, by a Python accumulator."""
+    return replay(read_feed(spark, data_dir), FEED_ORDER, custom.accumulate_words)
+
+
 def word_histogram_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly word totals, from writing the minute histograms as JSON files and adding those up."""
     folder = scratch_folder(spark, "histograms").path

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions.times import utc_date
-from streamtally.jobs import corpus, csv_ingest, shop_events
+from streamtally.jobs import corpus, csv_ingest, ledger, shop_events
 from streamtally.operators.routing import ROUTE
 from streamtally.sinks.scratch import scratch_folder
 from streamtally.sources.lines import read_corpus
@@ -18,6 +18,7 @@ from streamtally.sources.shop import (
     with_event_time,
 )
 from streamtally.sources.shop_csv import read_csv_files, read_recorded_lines
+from streamtally.streaming.order import OUT_OF_ORDER
 from streamtally.streaming.replay import replay, run_to_end
 
 
@@ -38,6 +39,12 @@ def behavior_csv_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(read_recorded_lines(spark, data_dir), ARRIVAL_ORDER, csv_ingest.ingest_events)
 
 
+def shop_ingest_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each CSV file, how many lines were delivered and what became of them."""
+    counts = replay(read_recorded_lines(spark, data_dir), ARRIVAL_ORDER, ledger.ingest_with_ledger)
+    return counts.drop(OUT_OF_ORDER)
+
+
 def behavior_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every malformed CSV line, with the reason why it was refused."""
     output = scratch_folder(spark, "csv-rejects").path

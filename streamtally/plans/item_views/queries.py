@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.formats import VIEW_COUNT_LABEL, render
 from streamtally.functions.times import DAY, HOUR, MINUTE, SECOND, next_boundary
-from streamtally.jobs import hot_items, viewers
+from streamtally.jobs import custom, hot_items, viewers
 from streamtally.jobs.shop_events import behavior_counts, behavior_payload
 from streamtally.operators.measures import count
-from streamtally.operators.user_functions import Rows, apply_to_windows
+from streamtally.operators.periods import value_periods
+from streamtally.operators.user_functions import Rows, WindowFunction, apply_to_windows
 from streamtally.operators.windows import WINDOW_END, sliding, trailing_sum, tumbling
 from streamtally.plans.view_counts import hourly_views
 from streamtally.sinks.scratch import scratch_folder
@@ -106,15 +107,27 @@ def approx_unique_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_window_view_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and largest gap between an item's views in each hour, by a Python function."""
     schema = "view_count bigint, median_gap_sec bigint, max_gap_sec bigint"
-    views = read_views(spark, data_dir)
-    return apply_to_windows(views, ["item_id"], EVENT_MS, HOUR, _measure_gaps, schema)
+    function = WindowFunction(_measure_gaps, schema, measures={"view_count": count()})
+    return apply_to_windows(read_views(spark, data_dir), ["item_id"], EVENT_MS, HOUR, function)
+
+
+def custom_window_repeat_viewers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users who viewed an item more than once in an hour, by a Python function on a stream."""
+    return replay(read_events(spark, data_dir), TIME_ORDER, custom.apply_to_item_windows)
+
+
+def item_category_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which the events of each item named one and the same category."""
+    events = timed_events(read_events(spark, data_dir)).dropna(subset=["item_id", "category_id"])
+    periods = value_periods(events, ["item_id"], EVENT_MS, "seq", "category_id")
+    return periods.withColumnRenamed("row_count", "event_count")
 
 
-def _measure_gaps(_item: tuple, _window_end: int, timeline: list[tuple[int, int]]) -> Rows:
-    view_count = sum(views for _, views in timeline)
+def _measure_gaps(_item: tuple, _window_end: int, totals: dict[str, int], timeline: Rows) -> Rows:
+    view_count = totals["view_count"]
     if view_count < 2:
         return
     gaps = sorted((later - earlier) // SECOND for (earlier, _), (later, _) in pairwise(timeline))
     # Views that share a second add gaps of zero, which sort before all of these.
-    middle = (view_count - 2) // 2 - (view_count - len(timeline))
+    middle = (view_count - 2) // 2 - (view_count - 1 - len(gaps))
     yield view_count, gaps[middle] if middle >= 0 else 0, max(gaps, default=0)

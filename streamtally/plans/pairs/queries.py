@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.numbers import widen, wrap_int64
 from streamtally.jobs import pairs
+from streamtally.operators.folds import Record, reduce_records
 from streamtally.operators.measures import count, greatest, least, total
 from streamtally.operators.running import running
 from streamtally.operators.user_functions import Accumulator, aggregate_with
@@ -81,4 +82,29 @@ def custom_aggregate_top_values(spark: SparkSession, data_dir: str) -> DataFrame
         schema="pair_count bigint, top_values array<bigint>",
     )
     table = complete_pairs(read_pairs(spark, data_dir))
-    return aggregate_with(table, ["pair_key"], "pair_value", top_values)
+    return aggregate_with(table, ["pair_key"], ["pair_value"], top_values)
+
+
+def custom_grouped_reducer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each key's value rises and falls, by a Python reducer of whole records."""
+
+    def join(earlier: Record, later: Record) -> Record:
+        change = later["first_value"] - earlier["last_value"]
+        return {
+            "pair_count": earlier["pair_count"] + later["pair_count"],
+            "first_value": earlier["first_value"],
+            "last_value": later["last_value"],
+            "rises": earlier["rises"] + later["rises"] + (change > 0),
+            "falls": earlier["falls"] + later["falls"] + (change < 0),
+        }
+
+    records = complete_pairs(read_pairs(spark, data_dir)).selectExpr(
+        "seq",
+        "pair_key",
+        "1L AS pair_count",
+        "pair_value AS first_value",
+        "pair_value AS last_value",
+        "0L AS rises",
+        "0L AS falls",
+    )
+    return reduce_records(records, ["pair_key"], ["seq"], join)

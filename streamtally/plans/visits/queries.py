@@ -1,10 +1,10 @@
 """Queries that follow users through their visits. A visit ends after 30 idle minutes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.times import MINUTE, utc_date
-from streamtally.jobs import shop_events
+from streamtally.jobs import custom, shop_events
 from streamtally.jobs.shop_events import VISIT_GAP
 from streamtally.operators.firing import every_interval
 from streamtally.operators.graphs import connected_components, page_rank
@@ -81,6 +81,29 @@ def cart_timeouts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(read_events(spark, data_dir), TIME_ORDER, shop_events.abandoned_carts)
 
 
+def custom_timers_purchase_trails_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each buyer viewed within half an hour of each purchase, by Python logic with timers."""
+    trails = replay(read_events(spark, data_dir), TIME_ORDER, custom.follow_users)
+    return trails.select("seq", "user_id", "item_id", "fire_at", "items_before", "items_after")
+
+
+def user_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the users first seen on each day, how many are active on each later day."""
+    # A user's set cannot outgrow the days of the log, and a cohort has one row per day.
+    days = F.collect_set(utc_date(EVENT_MS))
+    cohort_users = F.max("active_users").over(Window.partitionBy("cohort_day"))
+    return (
+        user_events(read_events(spark, data_dir))
+        .groupBy("user_id")
+        .agg(days.alias("days"))
+        .select(F.array_min("days").alias("cohort_day"), F.explode("days").alias("day"))
+        .groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("day_offset"))
+        .agg(F.count("*").alias("active_users"))
+        .withColumn("cohort_users", cohort_users)
+        .withColumn("retention", F.col("active_users") / F.col("cohort_users"))
+    )
+
+
 def item_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item and day, the viewers, those who then cart or favour it, and those who then buy."""
     behavior, second = F.col("behavior"), F.col("event_sec")

@@ -24,6 +24,8 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the table's columns of some rows. Adding the same id again changes nothing."""
+        if is_known_empty(rows):
+            return
         stored = rows.select(*_column_names(self.schema))
         with OwnFolder(self.spark, self.path) as staged:
             stored.write.mode("append").format(self.file_format).save(staged.path)
@@ -71,5 +73,11 @@ class RoutedTables:
         return reduce(DataFrame.unionByName, parts)
 
 
+def is_known_empty(rows: DataFrame) -> bool:
+    """Tell whether a frame's plan alone shows that it has no rows, as after `limit(0)`."""
+    most_rows = rows._jdf.queryExecution().analyzed().maxRows()
+    return most_rows.isDefined() and most_rows.get() == 0
+
+
 def _column_names(schema: StructType | str) -> list[str]:
     return (StructType.fromDDL(schema) if isinstance(schema, str) else schema).names

@@ -44,6 +44,12 @@ def list_numbers(spark: SparkSession, folder: str, label: str) -> list[int]:
     return sorted(int(name.removeprefix(f"{label}=")) for name in names)
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     system, location = _locate(spark, path)

@@ -1,15 +1,31 @@
-"""A Parquet table whose partitions can be replaced while it is being read."""
+"""A Parquet table whose partitions or keys can be replaced while it is being read."""
 
-from collections.abc import Collection
+import json
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from streamtally.sinks.folders import OwnFolder, list_names, list_numbers, make_folder
+from streamtally.operators.routing import ROUTE
+from streamtally.sinks.folders import (
+    OwnFolder,
+    list_names,
+    list_numbers,
+    make_folder,
+    read_text,
+    size_of,
+)
 
 # For how many further versions a replaced partition stays, so that its readers can finish.
 GRACE_VERSIONS = 8
+# How many layers of changed keys a reader may have to merge.
+MAX_LAYERS = 8
+
+_LAYOUT = "_layout.json"
 
 
 @dataclass(frozen=True, eq=False)
@@ -20,10 +36,13 @@ class VersionedTable:
     or, after a failure, not at all. A writer removes only replaced partitions that it wrote itself;
     `superseded` lists what else is safe to expire.
 
+    In a table that is kept by `upsert`, the partitions are layers, and a key's current row is that
+    of the highest layer which has the key.
+
     Attributes:
         spark: The session that reads the table.
         path: The table's folder.
-        schema: The table's columns. Readers may leave it out unless the table is empty.
+        schema: The table's columns. Readers may leave it out once there is a version.
         partition: A non-null integer with few values, such as a row's day. Without it, the whole
             table is one partition.
     """
@@ -38,6 +57,10 @@ class VersionedTable:
         """One more than the newest published version, or 0 if there is none."""
         return max(list_numbers(self.spark, self.path, "version"), default=-1) + 1
 
+    def stored_partitions(self) -> set[int]:
+        """The partitions that were ever written, known from the names of their folders."""
+        return {partition for partition, _ in self._history()}
+
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions into which some rows fall."""
         if self.partition is None:
@@ -46,26 +69,66 @@ class VersionedTable:
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows of all partitions, or of some."""
+        current, schema, keys = dict(self._history()), self.schema, []
+        if current:
+            newest = f"{self.path}/version={max(current.values())}"
+            layout = json.loads(read_text(self.spark, f"{newest}/{_LAYOUT}"))
+            schema, keys = schema or StructType.fromJson(layout["schema"]), layout["keys"]
         folders = [
             self._folder(version, partition)
-            for partition, version in dict(self._history()).items()
+            for partition, version in sorted(current.items())
             if partitions is None or partition in partitions
         ]
-        # Ignoring the folder names keeps `version` and `part` out of the columns.
-        return self.spark.read.load(folders, "parquet", self.schema, recursiveFileLookup=True)
+        if keys:
+            return _topmost([self._load([folder], schema) for folder in folders], keys)
+        return self._load(folders, schema)
 
     def replace(self, rows: DataFrame, partitions: Collection[int] | None = None) -> None:
         """Make `rows` the content of the table, or of the partitions that they are meant for."""
-        version = self.next_version()
-        with OwnFolder(self.spark, self.path) as staged:
+        with self.new_version(rows.schema, partitions) as folder:
             if self.partition is None:
-                rows.write.parquet(f"{staged.path}/part=0")
+                rows.write.parquet(f"{folder}/part=0")
             else:
                 # Rebalancing gives each partition few files, and splits large ones across tasks.
                 balanced = rows.withColumn("part", self.partition).hint("rebalance", "part")
-                balanced.write.mode("append").partitionBy("part").parquet(staged.path)
-            for partition in dict(self._history()) if partitions is None else partitions:
+                balanced.write.mode("append").partitionBy("part").parquet(folder)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], version: int) -> None:
+        """Make `rows` the current ones of their keys, unless the table has reached this version.
+
+        They normally form a new layer, and nothing is read. Once there are `MAX_LAYERS`, they are
+        merged with the layers from the lowest one that is no larger than all above it together. So
+        a large table is rewritten only when the changes have grown as large.
+        """
+        if version < self.next_version():
+            return
+        current = sorted(dict(self._history()).items())
+        folders = [self._folder(written, layer) for layer, written in current]
+        sizes = [size for folder in folders if (size := size_of(self.spark, folder))]
+        layer = len(sizes)
+        if layer == MAX_LAYERS:
+            outgrown = (low for low, size in enumerate(sizes) if size <= sum(sizes[low + 1 :]))
+            layer = next(outgrown, MAX_LAYERS - 1)
+        merged = range(layer, len(sizes))
+        below = [self._load([folders[low]], rows.schema) for low in merged]
+        with self.new_version(rows.schema, merged, keys, version) as folder:
+            _topmost([*below, rows], keys).write.parquet(f"{folder}/part={layer}")
+
+    @contextmanager
+    def new_version(
+        self,
+        schema: StructType,
+        replaced: Iterable[int] | None = None,
+        keys: Sequence[str] = (),
+        version: int | None = None,
+    ) -> Iterator[str]:
+        """Give a folder to write `part=<p>` into, which then replaces some or all partitions."""
+        version = self.next_version() if version is None else version
+        with OwnFolder(self.spark, self.path) as staged:
+            yield staged.path
+            for partition in self.stored_partitions() if replaced is None else replaced:
                 make_folder(self.spark, f"{staged.path}/part={partition}")
+            staged.write_text(_LAYOUT, json.dumps({"schema": schema.jsonValue(), "keys": keys}))
             if not staged.publish(f"{self.path}/version={version}"):
                 raise RuntimeError(f"another writer has changed {self.path}")
         self._own_versions[version] = staged
@@ -76,6 +139,10 @@ class VersionedTable:
         replaced = self._replaced(self.next_version())
         return [self._folder(version, partition) for partition, version in replaced]
 
+    def _load(self, folders: list[str], schema: StructType | str | None) -> DataFrame:
+        # Ignoring the folder names keeps `version` and `part` out of the columns.
+        return self.spark.read.load(folders, "parquet", schema, recursiveFileLookup=True)
+
     def _expire_own(self, replaced_by: int) -> None:
         for partition, version in self._replaced(replaced_by):
             if folder := self._own_versions.get(version):
@@ -105,3 +172,27 @@ def publish_table(rows: DataFrame, path: str) -> VersionedTable:
     table = VersionedTable(rows.sparkSession, path, rows.schema)
     table.replace(rows)
     return table
+
+
+def publish_routes(
+    routed: DataFrame, output: str, schemas: Mapping[str, StructType]
+) -> dict[str, VersionedTable]:
+    """The same for one table per `route` under a folder, all written in one pass."""
+    spark = routed.sparkSession
+    tables = {name: VersionedTable(spark, f"{output}/{name}", it) for name, it in schemas.items()}
+    with OwnFolder(spark, output) as staged:
+        routed.write.mode("append").partitionBy(ROUTE).parquet(staged.path)
+        for route, table in tables.items():
+            make_folder(spark, f"{staged.path}/{ROUTE}={route}")
+            with table.new_version(table.schema) as folder:
+                staged.publish_child(f"{ROUTE}={route}", f"{folder}/part=0")
+    return tables
+
+
+def _topmost(layers: list[DataFrame], keys: Sequence[str]) -> DataFrame:
+    if len(layers) == 1:
+        return layers[0]
+    numbered = (layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers))
+    columns = layers[0].columns
+    values = (F.max_by(name, "_layer").alias(name) for name in columns if name not in keys)
+    return reduce(DataFrame.unionByName, numbered).groupBy(*keys).agg(*values).select(*columns)

@@ -12,6 +12,7 @@ DOCUMENT_SCHEMA = "doc_id bigint, text string, lang string"
 
 ARRIVED_MS = "arrived_ms"
 FEED_ORDER = ("arrived_at", "seq")
+WORD_PANE = ("word", "window_end")
 
 
 def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

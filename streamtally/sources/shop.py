@@ -79,6 +79,11 @@ def page_views(events: DataFrame) -> DataFrame:
     return timed_events(events).where(is_view())
 
 
+def item_events(events: DataFrame) -> DataFrame:
+    """All timed events, with only what it takes to move a clock and to count views per item."""
+    return timed_events(events).select("seq", "item_id", "behavior", EVENT_MS)
+
+
 def read_tracked_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `item_id` and `event_ms` of the views in the general tracking table, `events`.
 

@@ -12,29 +12,29 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass, field
 from functools import partial
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streamtally.functions.columns import ColumnLike, as_column
 from streamtally.operators.measures import Measures, accumulate
 from streamtally.operators.skew import Slices
-from streamtally.sinks.append_table import AppendTable, RoutedTables
+from streamtally.sinks.append_table import AppendTable, RoutedTables, is_known_empty
 from streamtally.sinks.folders import OwnFolder, read_text
+from streamtally.sinks.versioned_table import VersionedTable
+from streamtally.streaming.order import OrderGuard
 from streamtally.streaming.runs import StreamRun
+from streamtally.streaming.state import Totals, TotalsStore
 
-# How many batches back a job may read what it carried.
-BATCHES_KEPT = 8
+# For how many earlier batches a run keeps its state folders, should Spark have to repeat one.
+BATCHES_KEPT = 2
 
 _log = logging.getLogger(__name__)
 
 
-class InputOrderError(ValueError):
-    """The input broke the order on which a job's results depend."""
-
-
 @dataclass
 class Progress:
     """The scalar state of a job after a batch.
@@ -45,6 +45,7 @@ class Progress:
         ended: Whether the end of the input was reached.
         counters: The job's own running numbers.
         schemas: The schemas of the frames that were carried, by name.
+        carried_by: The batch in whose folder those frames lie.
     """
 
     position: list[int] | None = None
@@ -52,6 +53,7 @@ class Progress:
     ended: bool = False
     counters: dict[str, int] = field(default_factory=dict)
     schemas: dict[str, dict] = field(default_factory=dict)
+    carried_by: int = -1
 
 
 @dataclass
@@ -59,16 +61,21 @@ class MicroBatch:
     """One micro-batch, with the job's progress `before` and `after` it.
 
     A step describes its outputs with `publish` and its state with `carry`. They are written, side
-    by side, once the step returns.
+    by side, once the step returns. `oldest` is the least event time among the rows, and `behind`
+    holds those that an `OrderGuard` took out of them, if any.
     """
 
     id: int
     rows: DataFrame
     row_count: int
+    oldest: int | None
+    behind: DataFrame | None
     before: Progress
     after: Progress
     _state_root: str
     _cleanup: ExitStack
+    _found: dict[Totals, DataFrame]
+    _added: dict[Totals, DataFrame] = field(default_factory=dict)
     _carried: dict[str, DataFrame] = field(default_factory=dict)
     _counts: dict[DataFrame, int] = field(default_factory=dict)
     _writes: list[Callable[[], None]] = field(default_factory=list)
@@ -81,6 +88,13 @@ class MicroBatch:
         """Whether event time reached an instant with this very batch."""
         return self.passed(instant) & ~_reached(self.before, instant)
 
+    def crossed(self, step: int, origin: int = 0) -> bool:
+        """Whether `just_passed` holds for any instant a whole number of steps from `origin`."""
+        since = self.oldest if self.before.clock is None else self.before.clock
+        if self.after.ended or since is None:
+            return self.after.ended
+        return (self.after.clock - origin) // step > (since - origin) // step
+
     def cache(self, rows: DataFrame) -> DataFrame:
         """Compute a frame once for all of its uses in this batch."""
         self._cleanup.callback(rows.persist().unpersist)
@@ -100,18 +114,34 @@ class MicroBatch:
         """Append this batch's results to an output."""
         self._writes.append(partial(table.append, rows, self.id))
 
+    def upsert(self, table: VersionedTable, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Make these the current rows of their keys in an output."""
+        self._writes.append(partial(table.upsert, rows, keys, self.id))
+
+    def totals_before(self, totals: Totals) -> DataFrame:
+        """The totals of earlier batches for the keys that this one looked up, and a few others."""
+        return self._found[totals]
+
+    def add_to(self, totals: Totals, rows: DataFrame) -> None:
+        """Count rows into the totals that later batches will find."""
+        self._added[totals] = rows
+
     def carry(self, name: str, rows: DataFrame) -> None:
         """Leave rows for later batches to `recall`."""
         self.after.schemas[name] = rows.schema.jsonValue()
         self._carried[name] = rows
 
-    def recall(self, name: str, batches: int = 1) -> DataFrame | None:
-        """The rows that the previous batch, or the last few, carried; None in the first batch."""
-        if name not in self.before.schemas:
+    def carried(self, name: str) -> DataFrame:
+        """The rows that this very batch leaves under a name."""
+        return self._carried[name]
+
+    def recall(self, name: str) -> DataFrame | None:
+        """The rows that the previous step carried; None in the first."""
+        if name not in self.before.schemas or self.before.ended:
             return None
-        folders = (f"{self._state_root}/batch={self.id - 1 - n}/{name}" for n in range(batches))
+        folder = f"{self._state_root}/batch={self.before.carried_by}/{name}"
         schema = StructType.fromJson(self.before.schemas[name])
-        return self.rows.sparkSession.read.schema(schema).parquet(*folders)
+        return self.rows.sparkSession.read.schema(schema).parquet(folder)
 
     def hold(self, name: str, rows: DataFrame, until: ColumnLike) -> DataFrame:
         """Give the held rows and the new ones, and hold each until event time reaches `until`."""
@@ -134,17 +164,18 @@ class MicroBatch:
         self.after.counters[counter] = value + amount
         return value
 
-    def write(self, state: OwnFolder) -> None:
-        """Write the outputs, and the state into the given folder."""
-        writes = list(self._writes)
+    def write(self, state: OwnFolder, guard: OrderGuard, store: TotalsStore) -> list[OwnFolder]:
+        """Write the outputs, and the state into the given folder. Gives the other state folders."""
+        writes = [*self._writes, partial(guard.record, self.rows, self.behind, self.id)]
         if not self.after.ended:
             for name, rows in self._carried.items():
                 writes.append(partial(rows.write.parquet, f"{state.path}/{name}"))
+        if self.row_count or self.behind is not None:
+            writes.extend(partial(store.add, *added, self.id) for added in self._added.items())
         in_this_query = inheritable_thread_target(self.rows.sparkSession)
         with ThreadPoolExecutor() as pool:
-            for future in [pool.submit(in_this_query(write)) for write in writes]:
-                future.result()
-        state.write_text("progress.json", json.dumps(asdict(self.after)))
+            futures = [pool.submit(in_this_query(write)) for write in writes]
+        return [folder for future in futures if (folder := future.result())]
 
 
 def process_batches(
@@ -153,74 +184,125 @@ def process_batches(
     step: Callable[[MicroBatch], None],
     *,
     order: Sequence[str] = (),
+    is_identity: bool = False,
     clock: str | None = None,
     prepare: Callable[[DataFrame, Progress], DataFrame] | None = None,
-    mode: str = "append",
+    totals: Sequence[Totals] = (),
 ) -> None:
-    """Run `step` on each micro-batch of a stream.
+    """Run `step` on each micro-batch of a stream that has any rows.
 
     Args:
         stream: The input.
         run: Where the job keeps its state, and when it ends.
         step: The work for one batch.
-        order: Integer columns in which no batch may go back behind an earlier one. Such a batch
-            fails the job, where it would otherwise give wrong results. Within a batch, rows may
-            come in any order.
+        order: Integer columns in which no batch may go back behind an earlier one; `OrderGuard`
+            deals with rows that do. Within a batch, rows may come in any order.
+        is_identity: Whether rows that tie in `order` are copies, to be skipped if they come again.
         clock: The event time column of a job that holds results back until time has passed. Such a
-            job gets one more batch, without rows, at the end of the input.
+            job gets one more step, without rows, at the end of the input.
         prepare: Applied to a batch's rows before anything else.
-        mode: The output mode of an aggregation in `stream`.
+        totals: The all-time totals that the step reads and adds to.
     """
-    state_root = f"{run.checkpoint}/carried"
-    own_states: dict[int, OwnFolder] = {}
-
-    def process(frame: DataFrame, batch_id: int) -> None:
-        before = _progress_before(run.spark, state_root, batch_id)
-        rows, ended = run.split_end_marker(frame) if clock else (frame, False)
-        rows = prepare(rows, before) if prepare else rows
-        with ExitStack() as cleanup, OwnFolder(run.spark, state_root) as state:
-            cleanup.callback(rows.persist().unpersist)
-            row_count, after = _take_stock(rows, before, order, clock, ended)
-            # Spark starts no jobs for a frame that it knows to be empty.
-            rows = rows if row_count else rows.limit(0)
-            batch = MicroBatch(batch_id, rows, row_count, before, after, state_root, cleanup)
-            step(batch)
-            batch.write(state)
-            if state.publish(f"{state_root}/batch={batch_id}"):
-                own_states[batch_id] = state
-        _log.info("batch %d took %d rows; event time is at %s", batch_id, row_count, after.clock)
-        if outdated := own_states.pop(batch_id - BATCHES_KEPT - 1, None):
-            outdated.remove()
-
-    marked = run.with_end_marker(stream) if clock else stream
-    run.execute(marked.writeStream.outputMode(mode).foreachBatch(process))
+    store = TotalsStore(run, totals)
+    runner = _Runner(run, step, clock, prepare, OrderGuard(run, order, is_identity), store)
+    stream = run.with_end_marker(stream) if clock else stream
+    writer = store.attach(stream).writeStream.outputMode("update") if totals else stream.writeStream
+    run.execute(writer.foreachBatch(runner.process), keeps_looking=bool(totals))
+
+
+class _Stock(NamedTuple):
+    """How many rows a batch has, and the range of their positions and of their times."""
+
+    row_count: int = 0
+    first: list[int] | None = None
+    last: list[int] | None = None
+    oldest: int | None = None
+    newest: int | None = None
+
+
+@dataclass
+class _Runner:
+    """Takes one run of a job from batch to batch."""
+
+    run: StreamRun
+    step: Callable[[MicroBatch], None]
+    clock: str | None
+    prepare: Callable[[DataFrame, Progress], DataFrame] | None
+    guard: OrderGuard
+    store: TotalsStore
+    _own_folders: dict[int, list[OwnFolder]] = field(default_factory=dict)
+
+    def process(self, frame: DataFrame, batch_id: int) -> None:
+        with ExitStack() as cleanup, OwnFolder(self.run.spark, self._state_root) as state:
+            batch = self._open(frame, batch_id, cleanup)
+            is_last = batch.after.ended and not batch.before.ended
+            if batch.row_count or batch.behind is not None or is_last:
+                self.step(batch)
+                after, folders = batch.after, batch.write(state, self.guard, self.store)
+                _log.info("batch %d took %d rows up to %s", batch_id, batch.row_count, after.clock)
+            else:
+                after, folders = batch.before, []
+            state.write_text("progress.json", json.dumps(asdict(after)))
+            if state.publish(f"{self._state_root}/batch={batch_id}"):
+                folders.append(state)
+        self._own_folders[batch_id] = folders
+        self._remove_folders(up_to=batch.before.carried_by - BATCHES_KEPT)
+
+    @property
+    def _state_root(self) -> str:
+        return f"{self.run.checkpoint}/carried"
+
+    def _remove_folders(self, up_to: int) -> None:
+        for batch_id in [batch_id for batch_id in self._own_folders if batch_id <= up_to]:
+            for folder in self._own_folders.pop(batch_id):
+                folder.remove()
+
+    def _open(self, rows: DataFrame, batch_id: int, cleanup: ExitStack) -> MicroBatch:
+        def cached(frame: DataFrame) -> DataFrame:
+            cleanup.callback(frame.persist().unpersist)
+            return frame
+
+        before = self._progress_before(batch_id)
+        rows, found = self.store.split(cached(rows)) if self.store.declared else (rows, {})
+        rows, ended = self.run.split_end_marker(rows) if self.clock else (rows, False)
+        is_empty = is_known_empty(rows)
+        rows = self.prepare(rows, before) if self.prepare else rows
+        if is_empty:
+            rows = rows.limit(0)
+        elif self.prepare or not self.store.declared:
+            rows = cached(rows)
+
+        stock, behind = self._take_stock(rows), None
+        if stock.row_count:
+            rows, behind = self.guard.split(
+                rows, batch_id, stock.first, before.position, before.ended
+            )
+        if behind is not None:
+            stock, behind = self._take_stock(rows), cached(behind)
+        times = [time for time in (before.clock, stock.newest) if time is not None]
+        position, clock = stock.last or before.position, max(times, default=None)
+        after = Progress(position, clock, ended or before.ended, carried_by=batch_id)
+        # Spark starts no jobs for a frame that it knows to be empty.
+        rows = rows if stock.row_count else rows.limit(0)
+        facts = stock.row_count, stock.oldest, behind, before, after
+        return MicroBatch(batch_id, rows, *facts, self._state_root, cleanup, found)
+
+    def _progress_before(self, batch_id: int) -> Progress:
+        if batch_id == 0:
+            return Progress()
+        stored = read_text(self.run.spark, f"{self._state_root}/batch={batch_id - 1}/progress.json")
+        return Progress(**json.loads(stored))
+
+    def _take_stock(self, rows: DataFrame) -> _Stock:
+        if is_known_empty(rows):
+            return _Stock()
+        position = F.array(*self.guard.order) if self.guard.order else F.lit(None)
+        time = self.clock or F.lit(None)
+        extremes = F.min(position), F.max(position), F.min(time), F.max(time)
+        return _Stock(*rows.agg(F.count("*"), *extremes).first())
 
 
 def _reached(progress: Progress, instant: ColumnLike) -> Column:
     if progress.ended or progress.clock is None:
         return F.lit(progress.ended)
     return as_column(instant) <= progress.clock
-
-
-def _progress_before(spark: SparkSession, state_root: str, batch_id: int) -> Progress:
-    if batch_id == 0:
-        return Progress()
-    stored = read_text(spark, f"{state_root}/batch={batch_id - 1}/progress.json")
-    return Progress(**json.loads(stored))
-
-
-def _take_stock(
-    rows: DataFrame, before: Progress, order: Sequence[str], clock: str | None, ended: bool
-) -> tuple[int, Progress]:
-    """Count a batch's rows, check their order and work out the progress after them."""
-    position = F.array(*order) if order else F.lit(None)
-    row_count, first, last, newest = rows.agg(
-        F.count("*"), F.min(position), F.max(position), F.max(clock or F.lit(None))
-    ).first()
-    if row_count and before.ended:
-        raise InputOrderError("rows arrived after the end of the input")
-    if first and before.position and first < before.position:
-        raise InputOrderError(f"{list(order)} went back from {before.position} to {first}")
-    times = [time for time in (before.clock, newest) if time is not None]
-    after = Progress(last or before.position, max(times, default=None), ended or before.ended)
-    return row_count, after

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamtally.functions.columns import as_condition
 from streamtally.operators.deadlines import ANSWERED, flag_answered
 from streamtally.streaming.batches import MicroBatch
 
@@ -18,14 +19,14 @@ class Expectation:
 
     Attributes:
         keys: The columns in which a response must equal its request.
-        request: The condition of the rows that set a timer.
+        request: The condition, as a column or as SQL, of the rows that set a timer.
         response: The condition of the rows that cancel all of their key's running timers.
         limit: How long a timer runs. A response at either end of that time counts.
     """
 
     keys: Sequence[str]
-    request: Column
-    response: Column
+    request: Column | str
+    response: Column | str
     limit: int
 
 
@@ -35,13 +36,15 @@ def missed_deadlines(
     """The unanswered requests whose `deadline` passed in this batch of a time-ordered stream.
 
     A row is held only for as long as the limit. `identifier` tells the requests of a key apart.
+    Rows with a null key only move the time.
     """
     deadline = F.col(time) + expectation.limit
-    relevant = batch.rows.where(expectation.request | expectation.response)
+    request, response = map(as_condition, (expectation.request, expectation.response))
+    relevant = batch.rows.dropna(subset=list(expectation.keys)).where(request | response)
     recent = batch.hold("recent_rows", relevant, until=deadline + 1)
     decided = flag_answered(
-        recent.where(expectation.request & batch.passed(deadline + 1)),
-        recent.where(expectation.response),
+        recent.where(request & batch.passed(deadline + 1)),
+        recent.where(response),
         expectation.keys,
         time,
         expectation.limit,

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.numbers import floor_to
 from streamtally.operators import firing
-from streamtally.operators.firing import CHUNK_NO, CLOSING, FIRE_AT, FIRED_BY
+from streamtally.operators.firing import CHUNK_NO, CLOSING, FIRE_AT, FIRED_BY, FIRES
 from streamtally.operators.measures import Measures, accumulate, count, of_partials
 from streamtally.operators.running import running
+from streamtally.operators.skew import Slices
 from streamtally.operators.windows import WINDOW_END, sliding
 from streamtally.streaming.batches import MicroBatch
 
@@ -59,8 +60,9 @@ def closed_sliding_windows(
     steps = batch.accumulate(
         "open_steps", stepped, [*keys, "_step"], measures, until=F.col("_step") + size
     )
-    windows = sliding(steps, keys, "_step", size, slide, of_partials(measures))
-    return windows.where(batch.just_passed(WINDOW_END))
+    due = {"after": batch.before.clock, "until": _horizon(batch)}
+    windows = sliding(steps, keys, "_step", size, slide, of_partials(measures), **due)
+    return windows if batch.crossed(slide, origin=size) else windows.limit(0)
 
 
 def interval_firings(
@@ -68,14 +70,24 @@ def interval_firings(
     rows: DataFrame,
     pane: Sequence[str],
     time: str,
+    size: int,
     interval: int,
     measures: Measures,
 ) -> DataFrame:
-    """The results of `firing.every_interval` that are due, for rows that arrive in time order."""
-    stepped = rows.withColumn("_step", floor_to(time, interval))
-    steps = batch.accumulate("open_steps", stepped, [*pane, "_step"], measures, until=WINDOW_END)
-    snapshots = firing.every_interval(steps, pane, "_step", interval, of_partials(measures))
-    return snapshots.where(batch.just_passed(FIRE_AT))
+    """The results of `firing.every_interval` that are due in windows of some size.
+
+    Steps whose results are out are merged, so a pane holds about one row. A row for such a step
+    counts from the next result on.
+    """
+    step = floor_to(F.greatest(time, F.lit(batch.before.clock)), interval)
+    held = batch.recall("open_steps")
+    held = None if held is None else held.withColumn(time, step)
+    steps = batch.cache(accumulate(held, rows.withColumn(time, step), [*pane, time], measures))
+    batch.carry("open_steps", steps.where(~batch.passed(WINDOW_END)))
+    snapshots = firing.every_interval(
+        steps, pane, time, interval, of_partials(measures), until=_horizon(batch)
+    )
+    return snapshots if batch.crossed(interval) or batch.crossed(size) else snapshots.limit(0)
 
 
 def delayed_firings(
@@ -89,13 +101,21 @@ def delayed_firings(
     n: int,
     delay: int,
 ) -> DataFrame:
-    """The results of `firing.after_every_nth` that are due, for rows that arrive in time order."""
-    instants = batch.accumulate("open_instants", rows, [*pane, time], measures, until=WINDOW_END)
+    """The results of `firing.after_every_nth` that are due, for rows that arrive in time order.
+
+    Instants whose results are out are merged, so a pane holds only those of the last `delay`.
+    """
+    held = batch.recall("open_instants")
+    if held is not None and batch.before.clock is not None:
+        held = held.withColumn(time, F.greatest(time, F.lit(batch.before.clock - delay - 1)))
+    instants = batch.cache(accumulate(held, rows, [*pane, time], measures))
+    batch.carry("open_instants", instants.where(~batch.passed(WINDOW_END)))
     results = firing.after_every_nth(
         instants, pane, time, of_partials(measures), counter=counter, n=n, delay=delay
     )
     # A result covers the rows at its fire time, so it waits for the instant after that.
-    return results.where(batch.just_passed(F.col(FIRE_AT) + 1))
+    results = results.where(batch.just_passed(F.col(FIRE_AT) + 1))
+    return results if batch.crossed(1) else results.limit(0)
 
 
 def rule_firings(
@@ -122,13 +142,10 @@ def shared_counter_firings(
     n: int,
     measures: Measures,
 ) -> DataFrame:
-    """The rows of `firing.every_nth_overall`, with one counter for the whole life of the stream."""
-    rows = batch.cache(rows)
-    start, row_count = _open_panes(batch, rows, pane, measures), batch.count(rows)
-    rows_before = batch.advance("rows", row_count)
-    return firing.every_nth_overall(
-        rows, pane, order, n, measures, start=start, rows_before=rows_before, row_count=row_count
-    )
+    """Every `n`th row in the whole life of the stream, with its own pane's measures so far."""
+    marked, slices = _marked_rows(batch, rows, pane, order, n)
+    start = _open_panes(batch, marked, pane, measures)
+    return running(marked, pane, order, measures, start=start, slices=slices).where(FIRES)
 
 
 def shared_counter_resets(
@@ -140,13 +157,10 @@ def shared_counter_resets(
     measures: Measures,
 ) -> DataFrame:
     """The firings of `firing.every_nth_overall_with_reset`, and the leftovers of closed windows."""
-    rows = batch.cache(rows)
-    start, row_count = batch.recall("leftovers"), batch.count(rows)
-    rows_before = batch.advance("rows", row_count)
-    stretches = firing.every_nth_overall_with_reset(
-        rows, pane, order, n, measures, start=start, rows_before=rows_before, row_count=row_count
+    marked, slices = _marked_rows(batch, rows, pane, order, n)
+    stretches = batch.cache(
+        firing.since_last_firing(marked, pane, order, measures, batch.recall("leftovers"), slices)
     )
-    stretches = batch.cache(stretches)
     is_finished = F.col(FIRED_BY).isNotNull() | batch.passed(WINDOW_END)
     batch.carry("leftovers", stretches.where(~is_finished))
     return stretches.where(is_finished)
@@ -177,6 +191,21 @@ def finished_chunks(
     return chunks.where(is_finished).drop("_rows")
 
 
+def _horizon(batch: MicroBatch) -> int | None:
+    """The time up to which results are due; None if all are."""
+    return None if batch.after.ended else batch.after.clock
+
+
+def _marked_rows(
+    batch: MicroBatch, rows: DataFrame, pane: Sequence[str], order: Sequence[str], n: int
+) -> tuple[DataFrame, Slices]:
+    """The rows with `fires`, numbered once, and the slices of their panes."""
+    row_count = batch.count(rows)
+    overall, by_pane = Slices.of_each(rows, [[], pane], order, row_count)
+    marked = firing.mark_every_nth(rows, order, n, batch.advance("rows", row_count), overall)
+    return (batch.cache(marked) if row_count else marked), by_pane
+
+
 def _open_panes(
     batch: MicroBatch, rows: DataFrame, pane: Sequence[str], measures: Measures
 ) -> DataFrame | None:

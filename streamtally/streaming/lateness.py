@@ -13,8 +13,10 @@ from streamtally.operators.measures import Measures, accumulate, count
 from streamtally.operators.running import running
 from streamtally.operators.windows import WINDOW_END, with_window
 from streamtally.streaming.batches import MicroBatch
+from streamtally.streaming.runs import StreamRun
 
 REVISION = "revision"
+WAITING_ROWS = "waiting_rows"
 
 
 def windowed_rows(batch: MicroBatch, order: str, time: str, size: int, delay: int = 0) -> DataFrame:
@@ -23,6 +25,22 @@ def windowed_rows(batch: MicroBatch, order: str, time: str, size: int, delay: in
     return with_window(flagged, time, size)
 
 
+def in_open_windows(
+    batch: MicroBatch, run: StreamRun, rows: DataFrame, time: str, size: int
+) -> DataFrame:
+    """The rows, with their `window_end`, whose window did not close in an earlier batch.
+
+    The run records the number of the others. This watermark moves per batch and needs no `order`.
+    """
+    rows = with_window(rows, time, size)
+    clock = batch.before.clock
+    if clock is None or batch.oldest is None or batch.oldest >= clock - clock % size:
+        return rows
+    if dropped := rows.where(F.col(WINDOW_END) <= clock).count():
+        run.record_dropped(batch.id, dropped)
+    return rows.where(F.col(WINDOW_END) > clock)
+
+
 def window_revisions(
     batch: MicroBatch,
     counted: Column,
@@ -78,5 +96,5 @@ def reordered_rows(
     stamped = batch.cache(stamped.where(wanted))
     due = F.col(time) + delay
     is_unplaced = F.coalesce(due < F.col(NEWEST), due.isNull())
-    waiting = batch.hold("waiting_rows", stamped.where(~is_unplaced).drop(NEWEST), until=due)
+    waiting = batch.hold(WAITING_ROWS, stamped.where(~is_unplaced).drop(NEWEST), until=due)
     return waiting.where(batch.passed(due)), stamped.where(is_unplaced).drop(NEWEST)

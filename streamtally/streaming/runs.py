@@ -1,8 +1,10 @@
 """Starting a streaming job, and deciding when it is done."""
 
+import json
 import logging
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import StrEnum
@@ -20,6 +22,7 @@ from streamtally.sinks.folders import OwnFolder, exists, list_names, make_folder
 from streamtally.sinks.versioned_table import VersionedTable
 
 END_OF_INPUT = "_end_of_input"
+DROPPED = "dropped_rows"
 
 _STREAM_DEFAULTS = {
     # Keep state off the heap.
@@ -45,6 +48,7 @@ _LOCAL_DEFAULTS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
+_WATCH_SECONDS = 1
 _STARTING_A_QUERY = threading.Lock()
 
 _log = logging.getLogger(__name__)
@@ -74,6 +78,7 @@ class StreamRun:
         checkpoint: The folder for the job's progress and state.
         until: When the run ends.
         interval: The least wall-clock time between micro-batches.
+        diverts: Whether rows that break the job's order go to a side table instead of failing it.
     """
 
     spark: SparkSession
@@ -81,6 +86,7 @@ class StreamRun:
     checkpoint: str
     until: Until = Until.CAUGHT_UP
     interval: int = 0
+    diverts: bool = False
 
     def table(
         self, name: str, schema: StructType | str, file_format: str = "parquet"
@@ -120,28 +126,41 @@ class StreamRun:
 
     def split_end_marker(self, frame: DataFrame) -> tuple[DataFrame, bool]:
         """The ordinary rows of a marked micro-batch, and whether it is the last one."""
-        is_marked = exists(self.spark, f"{self._marker_folder}/marker")
-        ended = is_marked and not frame.where(END_OF_INPUT).isEmpty()
-        return frame.where(~F.col(END_OF_INPUT)).drop(END_OF_INPUT), ended
-
-    def execute(self, writer: DataStreamWriter) -> None:
-        """Start a query and wait for the end of the run."""
-        if self.until == Until.CAUGHT_UP:
+        rows = frame.where(~F.col(END_OF_INPUT)).drop(END_OF_INPUT)
+        if not exists(self.spark, f"{self._marker_folder}/marker"):
+            return rows, False
+        if frame.select(END_OF_INPUT).take(2) == [(True,)]:
+            return rows.limit(0), True
+        return rows, not frame.where(END_OF_INPUT).isEmpty()
+
+    def record_dropped(self, batch_id: int, row_count: int) -> None:
+        """Warn that a batch's rows came too late, and note it in the JSON table `dropped_rows`."""
+        with OwnFolder(self.spark, f"{self.output}/{DROPPED}") as staged:
+            staged.write_text("count.json", json.dumps({"row_count": row_count}))
+            if staged.publish(f"{self.output}/{DROPPED}/batch={batch_id}"):
+                _log.warning("batch %d dropped rows of closed windows: %d", batch_id, row_count)
+
+    def execute(self, writer: DataStreamWriter, keeps_looking: bool = False) -> None:
+        """Start a query and wait for the end of the run.
+
+        To catch up, a query normally takes the files that are there at its start, without pauses.
+        One that `keeps_looking` for new ones, at the run's interval, ends when it finds none.
+        """
+        is_one_sweep = self.until == Until.CAUGHT_UP and not keeps_looking
+        if is_one_sweep:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval_text(self.interval))
         with _STARTING_A_QUERY, _stream_defaults(self.spark):
             query = writer.option("checkpointLocation", self._query_folder).start()
-        try:
-            if self.until == Until.END:
+        with _watched(query, self.record_dropped):
+            if is_one_sweep or self.until == Until.STOPPED:
+                query.awaitTermination()
+            else:
                 query.processAllAvailable()
+            if self.until == Until.END:
                 self._mark_end()
                 query.processAllAvailable()
-            else:
-                query.awaitTermination()
-        finally:
-            query.stop()
-        _warn_of_late_rows(query)
 
     @property
     def _marker_folder(self) -> str:
@@ -164,10 +183,39 @@ class StreamRun:
             staged.publish_child("marker", f"{self._marker_folder}/marker")
 
 
-def _warn_of_late_rows(query: StreamingQuery) -> None:
-    for progress in query.recentProgress:
-        if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
-            _log.warning("batch %d dropped rows whose window had closed", progress.batchId)
+@contextmanager
+def _watched(query: StreamingQuery, report: Callable[[int, int], None]) -> Iterator[None]:
+    """Report each batch's rows behind Spark's watermark while a query runs, and then stop it.
+
+    Spark drops them after aggregating, so those of one key and window count as one.
+    """
+    stopped = threading.Event()
+
+    def watch() -> None:
+        next_id, is_last_look = 0, False
+        while not is_last_look:
+            is_last_look, unseen_from = stopped.wait(_WATCH_SECONDS), next_id
+            # As JSON, an entry takes one call to the JVM instead of a hundred.
+            for entry in reversed(query._jsq.recentProgress()):
+                progress = json.loads(entry.json())
+                if progress["batchId"] < unseen_from:
+                    break
+                counts = (each["numRowsDroppedByWatermark"] for each in progress["stateOperators"])
+                if dropped := sum(counts):
+                    report(progress["batchId"], dropped)
+                # An idle query reports under the id of the batch that is yet to come.
+                next_id = max(next_id, progress["batchId"] + bool(dropped))
+
+    with ThreadPoolExecutor(1) as pool:
+        watching = pool.submit(watch)
+        try:
+            yield
+        finally:
+            try:
+                query.stop()
+            finally:
+                stopped.set()
+    watching.result()
 
 
 @contextmanager

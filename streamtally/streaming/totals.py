@@ -1,71 +1,27 @@
-"""Per-key results that span the whole life of a stream, and running aggregates built on them."""
+"""Running aggregates per key that go on from batch to batch."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.operators.folds import Reducer, running_fold
-from streamtally.operators.measures import Measures, accumulate, greatest, merge
+from streamtally.operators.measures import Measures, accumulate, greatest
 from streamtally.operators.running import running
 from streamtally.operators.sessions import SESSION_END, SESSION_START, as_sessions, label_sessions
-from streamtally.streaming.batches import BATCHES_KEPT, MicroBatch
-
-# Keys are broadcast as 8-byte hashes, and only for a batch with at most this many rows.
-MAX_BROADCAST_KEYS = 1_000_000
-
-
-@dataclass(frozen=True, eq=False)
-class Totals:
-    """The measures of every key that a stream has ever seen, as of one batch.
-
-    A batch writes only the partial results of its own rows, so its writes do not grow with the
-    number of keys. Every `BATCHES_KEPT` batches, those are merged into one row per key.
-    """
-
-    batch: MicroBatch
-    name: str
-    keys: Sequence[str]
-    measures: Measures
-
-    def before(self, rows: DataFrame) -> DataFrame | None:
-        """The totals before this batch of the keys in `rows`; None in the first batch."""
-        partials = self._partials()
-        if partials is None:
-            return None
-        # Hashes let null keys match. A collision only brings along a key that is not needed.
-        key_hash = F.xxhash64(*self.keys)
-        wanted = rows.select(key_hash.alias("_key_hash")).distinct()
-        if self.batch.count(rows) <= MAX_BROADCAST_KEYS:
-            wanted = F.broadcast(wanted)
-        matching = partials.join(wanted, key_hash == F.col("_key_hash"), "semi")
-        return merge(matching, self.keys, self.measures)
-
-    def add(self, rows: DataFrame) -> None:
-        """Count this batch's rows in. Every batch must call this once."""
-        earlier = None if self.batch.id % BATCHES_KEPT else self._partials()
-        self.batch.carry(self.name, accumulate(earlier, rows, self.keys, self.measures))
-
-    def _partials(self) -> DataFrame | None:
-        return self.batch.recall(self.name, batches=(self.batch.id - 1) % BATCHES_KEPT + 1)
+from streamtally.streaming.batches import MicroBatch
+from streamtally.streaming.state import Totals
 
 
 def running_totals(
-    batch: MicroBatch,
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    measures: Measures,
-    *,
-    inclusive: bool = True,
-    name: str = "totals",
+    batch: MicroBatch, rows: DataFrame, totals: Totals, order: Sequence[str], inclusive: bool = True
 ) -> DataFrame:
     """Add each measure's value over all rows of the same key so far, earlier batches included."""
-    totals = Totals(batch, name, keys, measures)
-    totals.add(rows)
-    start, slices = totals.before(rows), batch.slices(rows, keys, order)
-    return running(rows, keys, order, measures, inclusive=inclusive, start=start, slices=slices)
+    batch.add_to(totals, rows)
+    start, slices = batch.totals_before(totals), batch.slices(rows, totals.keys, order)
+    return running(
+        rows, totals.keys, order, totals.measures, inclusive=inclusive, start=start, slices=slices
+    )
 
 
 def running_totals_until_idle(
@@ -96,19 +52,21 @@ def running_totals_until_idle(
     )
 
 
+def latest_states(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> Totals:
+    """Declare what `running_states` keeps: each key's last state."""
+    return Totals("states", rows, keys, {"latest": greatest(F.struct(*order, value))})
+
+
 def running_states(
     batch: MicroBatch,
     rows: DataFrame,
-    keys: Sequence[str],
+    latest: Totals,
     order: Sequence[str],
     value: str,
     reducer: Reducer,
 ) -> DataFrame:
     """Fold each key's values as `running_fold` does, continuing from earlier batches."""
-    latest = Totals(batch, "states", keys, {"latest": greatest(F.struct(*order, value))})
-    start = latest.before(rows)
-    if start is not None:
-        start = start.select(*keys, f"latest.{value}")
-    states = batch.cache(running_fold(rows, keys, order, value, reducer, start))
-    latest.add(states)
+    start = batch.totals_before(latest).select(*latest.keys, f"latest.{value}")
+    states = batch.cache(running_fold(rows, latest.keys, order, value, reducer, start))
+    batch.add_to(latest, states)
     return states

@@ -1,13 +1,12 @@
 """Keeping a stored table current by merging each micro-batch into it.
 
-Batch `n` becomes version `n` of the table, so a batch that is delivered again is skipped.
-Only the partitions that a batch touches are read and rewritten.
+Batch `n` becomes version `n` of the table, so a batch that is delivered again changes nothing. A
+batch reads and writes only its own keys, or the partitions that it touches.
 """
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from streamtally.functions.times import day_number
 from streamtally.operators.measures import Measures, aggregate, merge, of_partials
@@ -15,6 +14,28 @@ from streamtally.operators.sessions import SESSION_END, SESSION_START, as_sessio
 from streamtally.sinks.versioned_table import VersionedTable
 from streamtally.streaming.runs import StreamRun
 
+# A session's partition is its last day times this, plus the number of midnights in it.
+_MAX_SESSION_DAYS = 1_000_000
+
+
+def upsert_by_key(
+    totals: DataFrame, run: StreamRun, name: str, keys: Sequence[str]
+) -> VersionedTable:
+    """Keep the output table `name` equal to a streaming aggregate by `keys`.
+
+    The totals live in Spark's state store, and each batch stores only those that it changed.
+    """
+    table = run.versioned_table(name, totals.schema)
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        if batch_id < table.next_version():
+            # The state store has to see a repeated batch even so.
+            changed.write.format("noop").mode("append").save()
+        table.upsert(changed, keys, batch_id)
+
+    run.execute(totals.writeStream.outputMode("update").foreachBatch(store))
+    return table
+
 
 def upsert_totals(
     stream: DataFrame,
@@ -24,7 +45,7 @@ def upsert_totals(
     measures: Measures,
 ) -> VersionedTable:
     """Keep one row of measures per key. The table's partition must follow from the keys."""
-    return upsert(
+    return upsert_partitions(
         stream,
         run,
         table,
@@ -55,22 +76,21 @@ def upsert_sessions(
     def combine(sessions: DataFrame) -> DataFrame:
         return finish(merge_sessions(sessions, keys, gap, of_partials(measures)))
 
-    # Sessions are filed under their last day, so even an endless one stays among the recent ones.
+    # Sessions are filed by the days that they span, so folder names tell which a batch can touch.
+    last_day = day_number(SESSION_END)
+    partition = last_day * _MAX_SESSION_DAYS + last_day - day_number(SESSION_START)
     schema = summarize(run.spark.createDataFrame([], stream.schema)).schema
-    table = run.versioned_table(name, schema, day_number(SESSION_END))
+    table = run.versioned_table(name, schema, partition)
 
     def affected(new: DataFrame) -> set[int]:
-        new_spans = _day_spans(new)
-        return new_spans.keys() | {
-            last
-            for last, first in _day_spans(table.read()).items()
-            if any(first <= until and since <= last for until, since in new_spans.items())
-        }
+        own = table.partitions_of(new)
+        days = {day for partition in own for day in _days_of(partition)}
+        return own | {it for it in table.stored_partitions() if not days.isdisjoint(_days_of(it))}
 
-    return upsert(stream, run, table, summarize, combine, affected)
+    return upsert_partitions(stream, run, table, summarize, combine, affected)
 
 
-def upsert(
+def upsert_partitions(
     stream: DataFrame,
     run: StreamRun,
     table: VersionedTable,
@@ -78,7 +98,7 @@ def upsert(
     combine: Callable[[DataFrame], DataFrame],
     affected: Callable[[DataFrame], set[int]] | None = None,
 ) -> VersionedTable:
-    """Merge each batch of a stream into a table.
+    """Merge each batch of a stream into the partitions of a table that it affects.
 
     Args:
         stream: The input, in any order.
@@ -92,10 +112,8 @@ def upsert(
     def merge_batch(rows: DataFrame, batch_id: int) -> None:
         if batch_id < table.next_version():
             return
-        changes = summarize(rows)
-        if table.partition is not None:
-            # They are read twice: to find the partitions, and to merge them in.
-            changes.persist()
+        # They are read twice: to find the partitions, and to merge them in.
+        changes = summarize(rows).persist()
         try:
             partitions = (affected or table.partitions_of)(changes)
             merged = combine(changes.unionByName(table.read(partitions)))
@@ -107,7 +125,6 @@ def upsert(
     return table
 
 
-def _day_spans(sessions: DataFrame) -> dict[int, int]:
-    """For each day on which sessions end, the first day on which one of them starts."""
-    spans = sessions.groupBy(day_number(SESSION_END)).agg(F.min(day_number(SESSION_START)))
-    return dict(spans.collect())
+def _days_of(partition: int) -> range:
+    last_day, midnights = divmod(partition, _MAX_SESSION_DAYS)
+    return range(last_day - midnights, last_day + 1)

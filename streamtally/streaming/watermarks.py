@@ -11,16 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.functions.times import interval_text, next_boundary
-from streamtally.operators.firing import FIRE_AT
-from streamtally.operators.measures import Measures, aggregate, merge
+from streamtally.functions.times import interval_text
 from streamtally.operators.sessions import SESSION_END, SESSION_START
 from streamtally.operators.windows import WINDOW_END
 from streamtally.streaming.runs import END_OF_INPUT, StreamRun
 
 EVENT_TIME = "_event_time"
 
-_IS_HEARTBEAT = "_is_heartbeat"
+_ONLY_MOVES_TIME = "_only_moves_time"
 _LEAST_SHIFT = 10**14
 _END_OF_TIME = 10**15
 
@@ -45,23 +43,25 @@ def stamp_arrival(rows: DataFrame, name: str = "arrived_at") -> DataFrame:
 def with_heartbeat(stream: DataFrame, time: str) -> DataFrame:
     """Let the wall clock advance event time, so that windows close while the input is silent.
 
-    This is for rows that are stamped with the clock, in a job that runs until it is stopped.
+    This adds a row of nothing but the time each second. It is for rows that are stamped with the
+    clock, in a job that runs until it is stopped.
     """
     beats = stream.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
-    return stream.withColumn(_IS_HEARTBEAT, F.lit(False)).unionByName(
-        beats.select(
-            F.unix_millis("timestamp").alias(time), (F.col("value") >= 0).alias(_IS_HEARTBEAT)
-        ),
-        allowMissingColumns=True,
-    )
+    times = beats.select(F.unix_millis("timestamp").alias(time))
+    return stream.unionByName(times, allowMissingColumns=True)
+
+
+def counting_only(stream: DataFrame, wanted: Column) -> DataFrame:
+    """Have the operators here measure only some rows, while the others still move the watermark."""
+    return stream.withColumn(_ONLY_MOVES_TIME, ~F.coalesce(wanted, F.lit(False)))
 
 
 def watermarked(stream: DataFrame, run: StreamRun, time: str, grid: int, delay: int) -> DataFrame:
     """The timed rows of a stream, with a watermark on their shifted time, `EVENT_TIME`."""
     shifted = F.when(F.col(END_OF_INPUT), _END_OF_TIME).otherwise(F.col(time) + time_shift(grid))
     only_moves_time = F.col(END_OF_INPUT)
-    if _IS_HEARTBEAT in stream.columns:
-        only_moves_time |= F.col(_IS_HEARTBEAT)
+    if _ONLY_MOVES_TIME in stream.columns:
+        only_moves_time |= F.col(_ONLY_MOVES_TIME)
     # Spark moves no filter past a non-deterministic one. Otherwise this filter, or a later one on
     # the results, would remove the rows that only move time before the watermark has seen them.
     never = F.spark_partition_id() < 0
@@ -98,36 +98,6 @@ def window_results(
     )
 
 
-def window_snapshots(
-    stream: DataFrame,
-    run: StreamRun,
-    keys: Sequence[str],
-    time: str,
-    size: int,
-    interval: int,
-    measures: Measures,
-    *,
-    delay: int = 0,
-) -> DataFrame:
-    """Measure a key's tumbling window so far at each multiple of `interval` after its first row.
-
-    Rows are first aggregated per interval. The snapshot at `fire_at` then merges the intervals of
-    the sliding window that ends there, less those of the previous tumbling window. So it is
-    appended once the watermark passes, whether or not anything changed.
-    """
-    if size % interval:
-        raise ValueError("the window size must be a multiple of the interval")
-    step = F.window(EVENT_TIME, interval_text(interval)).alias("step")
-    steps = aggregate(watermarked(stream, run, time, interval, delay), [step, *keys], measures)
-
-    window = F.window(F.window_time("step"), interval_text(size), interval_text(interval))
-    fire_at = _unshifted("window.end", interval)
-    is_same_window = fire_at <= next_boundary(_unshifted("step.start", interval), size)
-    snapshots = merge(steps.select("*", window).where(is_same_window), ["window", *keys], measures)
-    window_end = next_boundary(fire_at - 1, size)
-    return snapshots.select(*keys, window_end.alias(WINDOW_END), fire_at.alias(FIRE_AT), *measures)
-
-
 def session_results(
     stream: DataFrame,
     run: StreamRun,

@@ -4,8 +4,10 @@ import pytest
 
 from streamtally.functions.numbers import INT64_MAX
 from streamtally.operators import user_functions
+from streamtally.operators.measures import count
 from streamtally.operators.user_functions import (
     Accumulator,
+    WindowFunction,
     aggregate_with,
     apply_to_windows,
     count_through,
@@ -39,16 +41,21 @@ def test_accumulator_result_does_not_depend_on_the_splits(table, readings, monke
         schema="distinct_times int",
     )
     expected = Counter(key for key, _ in {(row.key, row.time) for row in readings})
-    assert bag(aggregate_with(table, ["key"], "time", distinct)) == bag(expected.items())
+    assert bag(aggregate_with(table, ["key"], ["time"], distinct)) == bag(expected.items())
 
 
-def test_a_window_function_sees_each_time_once_with_its_rows(table, readings):
+def test_a_window_function_sees_its_aggregate_and_each_distinct_row_in_order(table, readings):
     timelines = defaultdict(Counter)
     for row in readings:
-        timelines[row.key, (row.time // 50 + 1) * 50][row.time] += 1
+        timelines[row.key, (row.time // 50 + 1) * 50][row.time, row.value or 0] += 1
     expected = (
-        (key, end, repr(((key,), end, sorted(times.items()))))
+        (key, end, repr(((key,), end, {"n": times.total()}, sorted(times.items()))))
         for (key, end), times in timelines.items()
     )
-    found = apply_to_windows(table, ["key"], "time", 50, lambda *seen: [(repr(seen),)], "s string")
+
+    def describe(key, end, totals, rows):
+        yield (repr((key, end, totals, [(row[:-1], row[-1]) for row in rows])),)
+
+    function = WindowFunction(describe, "s string", fields=["value"], measures={"n": count()})
+    found = apply_to_windows(table.fillna(0, "value"), ["key"], "time", 50, function)
     assert bag(found) == bag(expected)

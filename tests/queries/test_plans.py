@@ -5,7 +5,8 @@ import re
 import pytest
 
 from streamtally.plans.catalog import all_queries
-from tests.support import physical_plan
+from streamtally.sources.shop import EVENT_SCHEMA
+from tests.support import physical_plan, work_done, write_table
 
 # The queries that are one plan of built-in operators, with the shuffles that each may take.
 SHUFFLES = {
@@ -26,11 +27,15 @@ SHUFFLES = {
     "unicode_word_count": 2,
     "hot_item_streaks": 3,
     "trending_words": 3,
+    "user_retention_cohorts": 3,
     # Of these shuffles, two carry only one row per slice.
     "item_views_every_6_rows": 3,
     "pair_running_stats": 3,
     "ascending_time_violations": 3,
+    "item_views_every_32_shared_reset": 4,
+    "early_count_shortfall": 4,
     "items_viewed_next": 5,
+    "user_sessions": 5,
 }
 
 
@@ -46,6 +51,20 @@ def test_built_in_queries_stay_in_the_jvm_and_shuffle_little(plan_of, query):
     assert plan.count("Exchange hashpartitioning") <= SHUFFLES[query]
 
 
+@pytest.mark.parametrize("query", ["item_views_every_32_shared_reset", "early_count_shortfall"])
+def test_the_shared_counter_is_computed_once_even_with_a_hot_key(spark, tmp_path, query):
+    views = [(seq, 1, seq % 3 and seq, 1, "pv", 0) for seq in range(30_000)]
+    write_table(tmp_path, "user_behaviors", views, EVENT_SCHEMA)
+    with work_done(spark) as rows:
+        result = all_queries()[query](spark, str(tmp_path))
+    # Before the plan, the rows are shuffled once, to be numbered; the rest is a sample.
+    assert rows["shuffled"] < 1.2 * len(views)
+    plan = physical_plan(result)
+    assert "_offset" in plan
+    assert plan.count("FileScan") == plan.count("Window [") == 2
+    assert plan.count("Exchange hashpartitioning") <= SHUFFLES[query]
+
+
 def test_the_view_filter_and_the_needed_columns_reach_the_scan(plan_of):
     scan = plan_of("hot_items_top3").partition("FileScan")[2]
     assert "EqualTo(behavior,pv)" in scan

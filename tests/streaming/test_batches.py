@@ -12,31 +12,45 @@ from streamtally.jobs import hot_items, pairs
 from streamtally.sinks.folders import OwnFolder
 from streamtally.sources.pairs import PAIR_SCHEMA
 from streamtally.sources.shop import EVENT_SCHEMA
-from streamtally.streaming import totals
 from streamtally.streaming.batches import BATCHES_KEPT
 from streamtally.streaming.replay import BATCHES_SETTING, replay, write_in_order
-from tests.support import Deployment, bag, frame, setting
+from streamtally.streaming.runs import Until
+from tests.support import Deployment, bag, frame, setting, work_done
 
 
-def test_totals_outlive_compaction_while_old_state_is_removed(spark, tmp_path):
+def test_totals_outlive_the_folders_that_carried_them(spark, tmp_path):
     job = Deployment(spark, tmp_path, pairs.running_pair_sums, PAIR_SCHEMA)
-    fillers = [[(seq, 9, 1)] for seq in range(2, BATCHES_KEPT + 3)]
+    fillers = [[(seq, 9, 1)] for seq in range(2, BATCHES_KEPT + 5)]
     published = job.deliver([(1, 4, 10)], *fillers, [(99, 4, -3)]).run()
     assert published == bag(
         [(1, 4, 4, 10), (99, 4, 8, 7), *((n + 1, 9, 9 * n, n) for n in range(1, len(fillers) + 1))]
     )
     assert len(list((job.checkpoint / "carried").iterdir())) == BATCHES_KEPT + 1
+    assert len(list((job.checkpoint / "additions" / "totals").iterdir())) == BATCHES_KEPT
 
 
-def test_totals_are_found_without_a_broadcast_too(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(totals, "MAX_BROADCAST_KEYS", 0)
+@pytest.mark.parametrize(
+    ("running_job", "expected"),
+    [(pairs.running_best_pairs, (7, 7)), (pairs.reduce_pairs, (8,))],
+    ids=["measures", "reducer"],
+)
+def test_a_small_batch_does_not_read_all_stored_keys(spark, tmp_path, running_job, expected):
+    job = Deployment(spark, tmp_path, running_job, PAIR_SCHEMA)
+    job.deliver((key, key, key) for key in range(200_000)).start()
+    with work_done(spark) as rows:
+        output = job.deliver([(200_000, 7, 9)]).start()
+    assert 0 < rows.total() < 50
+    assert bag(output.read().where("seq = 200000")) == bag([(200_000, 7, *expected)])
+
+
+def test_totals_are_found_after_an_empty_batch_and_without_a_broadcast(spark, tmp_path):
     job = Deployment(spark, tmp_path, pairs.running_key_sums, PAIR_SCHEMA)
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         published = job.deliver([(1, 4, 10)], [], [(2, 4, -3)]).run()
     assert published == bag([(1, 4, 4, 10), (2, 4, 8, 10)])
 
 
-@pytest.mark.parametrize("failing_write", ["running/batch=1", "carried/batch=1"])
+@pytest.mark.parametrize("failing_write", ["running/batch=1", "totals/batch=1", "carried/batch=1"])
 def test_a_failure_between_output_and_state_repeats_nothing(spark, tmp_path, failing_write):
     publish = OwnFolder.publish
 
@@ -59,6 +73,22 @@ def test_input_that_goes_back_fails_the_job(spark, tmp_path):
         job.deliver([(5, 1, 1)], [(4, 1, 1)]).run()
 
 
+def test_a_job_that_failed_on_order_resumes_with_those_rows_set_aside(spark, tmp_path):
+    job = Deployment(spark, tmp_path, hot_items.sliding_hot_items, EVENT_SCHEMA, slide=3_600_000)
+    job.deliver([(1, 1, 10, 1, "pv", 5)], [(2, 1, 20, 1, "pv", 4), (3, 1, 10, 1, "pv", 5)])
+    with pytest.raises(StreamingQueryException, match="--divert"):
+        job.run()
+    assert job.run(Until.END, diverts=True) == bag([(3_600_000, 1, 10, 2)])
+    job.deliver([(4, 1, 30, 1, "pv", 9000)]).run(diverts=True)
+    assert bag(job.table("out_of_order")) == bag([(2, 20, "pv", 4000), (4, 30, "pv", 9_000_000)])
+
+
+def test_rows_that_are_set_aside_never_reach_the_totals(spark, tmp_path):
+    job = Deployment(spark, tmp_path, pairs.running_pair_sums, PAIR_SCHEMA)
+    job.deliver([(5, 1, 1)], [(4, 1, 100)], [(6, 1, 2)])
+    assert job.run(diverts=True) == bag([(5, 1, 1, 1), (6, 1, 2, 3)])
+
+
 def test_input_after_its_end_fails_the_job(spark, tmp_path):
     job = Deployment(spark, tmp_path, hot_items.sliding_hot_items, EVENT_SCHEMA)
     published = job.deliver([(1, 1, 10, 1, "pv", 0)]).finish()

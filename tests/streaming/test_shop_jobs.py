@@ -1,11 +1,15 @@
 """When the shop's jobs publish their results, what they set aside and when they let go of state."""
 
+import pytest
+
 from streamtally.functions.times import HOUR, MINUTE, SECOND
-from streamtally.jobs import early_counts, hot_items, late_events, shop_events
+from streamtally.jobs import csv_ingest, early_counts, hot_items, late_events, ledger, shop_events
 from streamtally.sinks.versioned_table import VersionedTable
 from streamtally.sources.shop import EVENT_SCHEMA
 from streamtally.sources.shop_csv import RECORDED_SCHEMA
-from tests.support import Deployment, bag
+from streamtally.streaming.deadlines import Expectation
+from streamtally.streaming.firing import FiringRule
+from tests.support import Deployment, bag, forget_last_commit, work_done
 
 
 def event(seq, second, behavior="pv", *, user=1, item=10):
@@ -24,6 +28,73 @@ def test_an_hour_is_published_when_any_valid_event_closes_it(spark, tmp_path):
     assert bag(job.table("quarantine")) == bag([(*first_file[2], "bad_user")])
 
 
+def test_no_file_is_too_old_to_be_counted(spark, tmp_path):
+    job = Deployment(spark, tmp_path, hot_items.item_view_totals, EVENT_SCHEMA)
+    job.deliver([event(1, 0)]).run()
+    assert job.deliver([event(2, 1)], days_old=30).run() == bag([(10, HOUR, 2, 2)])
+
+
+def test_only_lines_that_were_seen_before_are_skipped(spark, tmp_path):
+    def lines(*seqs):
+        return [(seq, "a", f"1,10,100,pv,{seq}") for seq in seqs]
+
+    job = Deployment(spark, tmp_path, csv_ingest.ingest_events, RECORDED_SCHEMA)
+    job.deliver(lines(1, 9), lines(1, 9), lines(5, 6, 9, 10)).run()
+    forget_last_commit(job.checkpoint)
+    assert job.deliver(lines(5, 6)).run() == bag(event(seq, seq) for seq in (1, 9, 10))
+    assert bag(job.table("out_of_order").select("seq", "file_name", "line")) == bag(lines(5, 6))
+
+
+def test_the_ledger_accounts_for_every_delivered_line(spark, tmp_path):
+    job = Deployment(spark, tmp_path, ledger.ingest_with_ledger, RECORDED_SCHEMA)
+    # The damaged line is made up for the test.
+    first = [(1, "a", "1,10,100,pv,5"), (3, "a", "?"), (4, "a", "1,10,100,buy,3600")]
+    assert job.deliver(first).run() == bag([("a", 3, 0, 1, 0, 0, 2, 0)])
+
+    second = [(2, "b", "2,10,100,pv,9"), (5, "b", "01,10,100,pv,5"), (6, "b", "1,10,100,pv,6")]
+    counts = job.deliver(second + second[-1:], first).run()
+    assert counts == bag([("a", 6, 3, 1, 0, 0, 2, 0), ("b", 4, 1, 0, 1, 1, 0, 1)])
+    assert bag(job.table("events").select("seq")) == bag([(1,), (4,)])
+    fates = bag(job.table("quarantine").select("seq", "fate"))
+    assert fates == bag([(3, "invalid"), (5, "resent"), (6, "late")])
+    assert bag(job.table("out_of_order").select("seq")) == bag([(2,)])
+
+
+@pytest.mark.parametrize(
+    ("view_job", "options"),
+    [
+        (hot_items.sliding_hot_items, {}),
+        (hot_items.early_leaderboard, {}),
+        (hot_items.heavy_items, {}),
+        (early_counts.category_chunks, {}),
+        (early_counts.item_views_by_rule, {"rule": FiringRule("false", "true")}),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_an_event_that_is_no_view_closes_windows_too(spark, tmp_path, view_job, options):
+    job = Deployment(spark, tmp_path, view_job, EVENT_SCHEMA, **options)
+    published = job.deliver([event(1, 0)], [event(2, 25 * 3600, "buy")]).run()
+    assert published
+    assert job.finish() == published
+
+
+def test_an_event_that_is_no_view_lets_idle_items_go(spark, tmp_path):
+    job = Deployment(spark, tmp_path, hot_items.running_item_views, EVENT_SCHEMA)
+    job.deliver([event(1, 0)], [event(2, 3601, "buy")]).run()
+    assert job.carried("active_keys").isEmpty()
+
+
+@pytest.mark.parametrize("ranking_job", [hot_items.sliding_hot_items, hot_items.early_leaderboard])
+def test_a_batch_that_crosses_no_boundary_derives_no_windows(spark, tmp_path, ranking_job):
+    job = Deployment(spark, tmp_path, ranking_job, EVENT_SCHEMA)
+    job.deliver(event(item, 1, item=item) for item in range(1000)).start()
+    with work_done(spark) as rows:
+        job.deliver([event(1000, 299)]).start()
+    assert rows["shuffled"] < 1010
+    assert not (job.output / "rankings").exists()
+    assert job.deliver([event(1001, 300)]).run().total() == 3
+
+
 def test_the_shared_counter_survives_a_restart_and_closing_publishes_nothing(spark, tmp_path):
     job = Deployment(spark, tmp_path, early_counts.early_item_views, RECORDED_SCHEMA)
     lines = [(seq, "a", f"1,{item},100,pv,0") for seq, item in enumerate([1, 2, 1, 3, 3, 1, 2])]
@@ -93,6 +164,13 @@ def test_counts_are_refreshed_although_event_time_stands_still(spark, tmp_path):
     assert sorted(row[:3] for row in published) == [(10, HOUR, 1), (10, HOUR, 2)]
 
 
+def test_refreshes_keep_to_their_timer_while_catching_up(spark, tmp_path):
+    every = 3 * SECOND
+    job = Deployment(spark, tmp_path, early_counts.refreshed_item_views, EVENT_SCHEMA, every=every)
+    published = job.deliver(*([event(seq, 5)] for seq in range(4))).run()
+    assert len({int(row[-1].timestamp() * SECOND) // every for row in published}) == 4
+
+
 def test_an_item_is_forgotten_only_after_more_than_the_timeout(spark, tmp_path):
     job = Deployment(spark, tmp_path, hot_items.running_item_views, EVENT_SCHEMA)
     job.deliver([event(1, 0), event(2, 3600, item=20)], [event(3, 3600), event(4, 7201, item=20)])
@@ -108,6 +186,14 @@ def test_a_cart_alert_waits_until_its_deadline_has_passed(spark, tmp_path):
     assert bag(job.carried("recent_rows").select("seq")) == bag([(4,)])
 
 
+def test_the_cart_job_takes_another_expectation(spark, tmp_path):
+    any_cart_follows = Expectation(["user_id"], "behavior = 'fav'", "behavior = 'cart'", MINUTE)
+    options = {"expectation": any_cart_follows}
+    job = Deployment(spark, tmp_path, shop_events.abandoned_carts, EVENT_SCHEMA, **options)
+    job.deliver([event(1, 0, "fav"), event(2, 0, "fav", user=2), event(3, 60, "cart", item=20)])
+    assert job.deliver([event(4, 61, user=None)]).run() == bag([(2, 2, 10, MINUTE)])
+
+
 def test_a_late_event_joins_visits_of_two_days_and_leaves_other_days_alone(spark, tmp_path):
     job = Deployment(spark, tmp_path, shop_events.user_visits, EVENT_SCHEMA)
     assert job.deliver([event(1, 84_000), event(2, 87_600), event(3, 900_000)]).run().total() == 3
@@ -116,7 +202,7 @@ def test_a_late_event_joins_visits_of_two_days_and_leaves_other_days_alone(spark
         (84_000 * SECOND, 89_400 * SECOND, 3, '{"count":{"buy":1,"pv":2}}'),
         (900_000 * SECOND, 901_800 * SECOND, 1, '{"count":{"pv":1}}'),
     ]
-    assert not (job.output / "visits" / "version=1" / "part=10").exists()
+    assert spark.read.parquet(str(job.output / "visits" / "version=1")).count() == 1
 
 
 def test_an_upsert_rewrites_only_the_days_that_it_touches(spark, tmp_path):

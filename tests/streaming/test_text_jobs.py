@@ -4,17 +4,30 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
+import pytest
+
 from streamtally.functions.times import MINUTE, SECOND
 from streamtally.jobs import corpus, feed
 from streamtally.sources.lines import CORPUS_SCHEMA, FEED_SCHEMA
 from streamtally.streaming.runs import Until
-from tests.support import Deployment, bag, forget_last_commit
+from tests.support import Deployment, bag, forget_last_commit, write_table
 
 
 def line(second, text, connection=1):
     return 0, datetime.fromtimestamp(second, UTC), connection, text
 
 
+def holds_while_running(job, condition):
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job.run, Until.STOPPED)
+        deadline = time.monotonic() + 120
+        while not ((holds := condition()) or running.done()) and time.monotonic() < deadline:
+            time.sleep(0.2)
+        for query in job.spark.streams.active:
+            query.stop()
+    return holds
+
+
 def test_word_counts_are_published_while_their_minute_is_open(spark, tmp_path):
     def counts(published):
         return sorted((word, at // SECOND, n) for word, _, at, n, _ in published.elements())
@@ -35,17 +48,10 @@ def test_wall_clock_counts_appear_while_the_source_is_silent(spark, tmp_path):
     job.deliver([("to be to",)])
 
     def has_published():
-        files = (job.output / "word_counts").glob("*.json")
+        files = (job.output / "word_counts").glob("batch=*/*.json")
         return any('"word_count":2' in file.read_text() for file in files)
 
-    with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(job.run, Until.STOPPED)
-        deadline = time.monotonic() + 120
-        while not (has_published() or running.done()) and time.monotonic() < deadline:
-            time.sleep(0.2)
-        for query in spark.streams.active:
-            query.stop()
-    assert has_published()
+    assert holds_while_running(job, has_published)
 
 
 def test_a_word_at_the_very_end_of_a_pause_extends_its_burst_across_batches(spark, tmp_path):
@@ -74,6 +80,28 @@ def test_a_line_for_a_closed_minute_is_dropped_with_a_warning(spark, tmp_path, c
     assert "dropped rows" in caplog.text
 
 
+@pytest.mark.parametrize("word_job", [feed.top_long_words, feed.live_word_count])
+def test_stragglers_are_awaited_and_later_lines_counted_during_the_run(spark, tmp_path, word_job):
+    job = Deployment(spark, tmp_path, word_job, FEED_SCHEMA, delay=10 * SECOND)
+    job.deliver([line(69, "a")], [line(1, "perchance"), line(70, "a")], [line(71, "a")])
+    job.deliver([line(2, "perchance slumber")])
+    assert holds_while_running(job, lambda: any(job.output.glob("dropped_rows/batch=*")))
+    assert bag(spark.read.json(str(job.output / "dropped_rows")).select("row_count")) == {(2,): 1}
+    published = {value for row in job.run() for value in row}
+    assert "perchance" in published
+    assert "slumber" not in published
+
+
+def test_the_history_is_counted_once(spark, tmp_path):
+    write_table(tmp_path, "history", [(1, "To be or not to be")], CORPUS_SCHEMA)
+    options = {"history": str(tmp_path / "history.parquet")}
+    job = Deployment(spark, tmp_path, feed.handed_over_word_counts, FEED_SCHEMA, **options)
+    assert not job.deliver([line(1, "to sleep")]).run()
+    first_minute = [("to", MINUTE, 1, 3), ("sleep", MINUTE, 1, 1)]
+    assert job.deliver([line(60, None)]).run() == bag(first_minute)
+    assert job.deliver([line(61, "to")]).finish() == bag([*first_minute, ("to", 2 * MINUTE, 1, 4)])
+
+
 def test_long_words_go_to_their_side_outputs_exactly_once(spark, tmp_path):
     job = Deployment(spark, tmp_path, corpus.short_word_counts, CORPUS_SCHEMA)
     job.deliver([(1, "To sleep, perchance")]).run()

@@ -67,6 +67,22 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, previous)
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """Count the rows that all tasks `read` from storage, `shuffled` and `wrote` within a block."""
+    context, done = spark.sparkContext._jsc.sc(), Counter()
+    tracker = spark.sparkContext.statusTracker()
+    first_job = context.dagScheduler().numTotalJobs()
+    yield done
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
+        stage = context.statusStore().lastStageAttempt(stage_id)
+        done["read"] += stage.inputRecords()
+        done["shuffled"] += stage.shuffleWriteRecords()
+        done["wrote"] += stage.outputRecords()
+
+
 def serial_page_rank(edges: list[tuple[int, int, int]], iterations: int) -> dict[int, float]:
     nodes = {node for source, target, _ in edges for node in (source, target)}
     out_weights = Counter()
@@ -100,18 +116,22 @@ class Deployment:
         self.input.mkdir(parents=True)
         self._clock = int(time.time()) - 3600
 
-    def deliver(self, *batches: Iterable[tuple]) -> "Deployment":
+    def deliver(self, *batches: Iterable[tuple], days_old: int = 0) -> "Deployment":
         for rows in batches:
             self._clock += 1
             write_table(self.input, str(self._clock), rows, self.schema)
-            os.utime(self.input / f"{self._clock}.parquet", (self._clock, self._clock))
+            os.utime(self.input / f"{self._clock}.parquet", (self._clock - 86_400 * days_old,) * 2)
         return self
 
-    def run(self, until: Until = Until.CAUGHT_UP) -> Counter:
+    def run(self, until: Until = Until.CAUGHT_UP, **settings: Any) -> Counter:
         """Start the job afresh from its checkpoint, and give all that it has published."""
+        return bag(self.start(until, **settings).read())
+
+    def start(self, until: Until = Until.CAUGHT_UP, **settings: Any) -> Any:
+        """The same, but give the job's output without reading it."""
         stream = stream_folder(self.spark, str(self.input), self.schema, files_per_batch=1)
-        run = StreamRun(self.spark, str(self.output), str(self.checkpoint), until)
-        return bag(self.job(stream, run, **self.options).read())
+        run = StreamRun(self.spark, str(self.output), str(self.checkpoint), until, **settings)
+        return self.job(stream, run, **self.options)
 
     def finish(self) -> Counter:
         return self.run(Until.END)
@@ -121,7 +141,7 @@ class Deployment:
         return self.spark.read.parquet(str(self.output / name)).drop("batch")
 
     def carried(self, name: str) -> DataFrame:
-        """The rows that the latest batch left for the next one."""
-        folders = (self.checkpoint / "carried").glob("batch=*")
-        latest = max(folders, key=lambda folder: int(folder.name.partition("=")[2]))
-        return self.spark.read.parquet(str(latest / name))
+        """The rows that the latest step left for the next one."""
+        folders = (self.checkpoint / "carried").glob(f"batch=*/{name}")
+        latest = max(folders, key=lambda folder: int(folder.parent.name.partition("=")[2]))
+        return self.spark.read.parquet(str(latest))
