@@ -2,7 +2,7 @@
 
 A word's vector is the sum of the embeddings of its own hash and of its prefixes' hashes, so that
 the inflections of a stem share what is learnt. Filters of several widths slide over the vectors,
-each keeps its greatest response, and a logistic layer turns those into a score.
+max pooling keeps each one's greatest few responses, and a logistic layer turns those into a score.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.random import Generator
 
-from streamtally.llm.kernels.arrays import runs, scramble
+from streamtally.llm.kernels.arrays import scramble
 from streamtally.llm.kernels.texts import LOWER_ALPHANUMERIC, Words, concatenated, split_words
 
 _PREFIX_BYTES = range(3, 9)
@@ -23,6 +23,8 @@ _SLAB_WORDS = 1 << 14
 _EVIDENCE_STEPS = 25
 _EVIDENCE_GAIN = 3.0
 _LEAST_EVIDENCE = 1e-4
+# About one hash in so many is expected to say something about the label.
+_HASHES_PER_CAUSE = 1000
 
 
 @dataclass(frozen=True)
@@ -34,6 +36,8 @@ class Architecture:
         dimensions: The length of an embedding.
         widths: The numbers of consecutive words that filters see.
         filters: The number of filters of each width.
+        maxima: How many responses of each filter are pooled. With more than one, several weak signs
+            can add up (Kalchbrenner, Grefenstette and Blunsom, 2014).
         steps, batch_texts, learning_rate: The schedule of the Adam optimizer.
     """
 
@@ -41,6 +45,7 @@ class Architecture:
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters: int = 8
+    maxima: int = 4
     steps: int = 300
     batch_texts: int = 16
     learning_rate: float = 0.01
@@ -55,7 +60,7 @@ class TextCnn:
         hashes: The sorted hashes that have an embedding.
         embeddings: A row for each of those, and a last row of zeros.
         kernels: By place in a window, dimension and filter; zero beyond a filter's width.
-        output: The weight of each filter's pooled response, and a last one as the bias.
+        output: The weights of each filter's pooled responses, and a last one as the bias.
     """
 
     hashes: np.ndarray
@@ -92,23 +97,29 @@ class TextCnn:
         vectors = self._vectors(self._rows(_feature_hashes(words)))
         pooled = np.zeros((len(texts), len(self.output) - 1))
         for row, (first, end) in zip(pooled, pairwise(words.bounds), strict=True):
-            windows = self._windows(vectors.take(words.codes[first:end], axis=0))
-            for responses in self._responses(windows):
-                np.maximum(row, responses.max(axis=1), out=row)
+            slabs = self._responses(self._windows(vectors.take(words.codes[first:end], axis=0)))
+            row[:] = self._greatest(np.hstack([self._greatest(slab) for slab in slabs])).ravel()
         return self._probability(pooled)
 
+    @property
+    def _maxima(self) -> int:
+        return (len(self.output) - 1) // self.kernels.shape[-1]
+
+    def _greatest(self, responses: np.ndarray) -> np.ndarray:
+        return np.sort(np.partition(responses, -self._maxima)[:, -self._maxima :])
+
     @classmethod
     def _initial(
         cls, hashes: np.ndarray, evidence: np.ndarray, shape: Architecture, random: Generator
     ) -> Self:
-        """Small random weights, around one path that already reports a text's strongest word."""
+        """Small random weights, around one path that already adds up a text's evidence."""
         embeddings = random.normal(0, 0.02, (len(hashes) + 1, shape.dimensions))
-        embeddings[:-1, 0], embeddings[-1] = _EVIDENCE_GAIN * evidence, 0
+        embeddings[:-1, 0], embeddings[-1] = -np.log1p(-evidence), 0
         widths = np.repeat(shape.widths, shape.filters)
         kernels = random.normal(0, 0.2, (max(widths), shape.dimensions, len(widths)))
         kernels *= np.arange(max(widths))[:, None, None] < widths
-        output = random.normal(0, 0.2, len(widths) + 1)
-        kernels[0, 0, 0], output[0], output[-1] = 2, _EVIDENCE_GAIN, -_EVIDENCE_GAIN
+        output = random.normal(0, 0.1, len(widths) * shape.maxima + 1)
+        kernels[0, 0, 0], output[: shape.maxima], output[-1] = 2, _EVIDENCE_GAIN, -_EVIDENCE_GAIN
         return cls(hashes, *(part.astype(np.float32) for part in (embeddings, kernels, output)))
 
     def _rows(self, features: np.ndarray) -> np.ndarray:
@@ -119,11 +130,11 @@ class TextCnn:
         return sum(self.embeddings.take(kind, axis=0) for kind in rows)
 
     def _windows(self, vectors: np.ndarray) -> np.ndarray:
-        """Each word's vector followed by those of the next words, and one window of zeros."""
+        """Each word's vector followed by those of the next words, and some windows of zeros."""
         width, dimensions, _ = self.kernels.shape
-        padded = np.zeros((len(vectors) + width, dimensions), np.float32)
+        padded = np.zeros((len(vectors) + self._maxima + width, dimensions), np.float32)
         padded[: len(vectors)] = vectors
-        shape = (len(vectors) + 1, width * dimensions)
+        shape = (len(vectors) + self._maxima, width * dimensions)
         return np.ndarray(shape, np.float32, padded, strides=padded.strides)
 
     def _responses(self, windows: np.ndarray) -> Iterator[np.ndarray]:
@@ -143,18 +154,19 @@ class TextCnn:
         of_kernels: np.ndarray,
         of_output: np.ndarray,
     ) -> None:
-        """Back-propagate one text's logistic loss through the window that each filter chose."""
+        """Back-propagate one text's logistic loss through the windows that the filters chose."""
         windows = self._windows(self._vectors(rows))
         responses = np.hstack(list(self._responses(windows)))
-        chosen, pooled = responses.argmax(axis=1), responses.max(axis=1)
+        chosen = responses.argsort()[:, -self._maxima :]
+        pooled = np.take_along_axis(responses, chosen, axis=1).ravel()
         error = self._probability(pooled) - label
         of_output += error * np.append(pooled, 1)
-        of_pooled = error * self.output[:-1]
-        of_kernels += (windows[chosen].T * of_pooled).reshape(self.kernels.shape)
+        of_pooled = error * self.output[:-1].reshape(*chosen.shape, 1)
+        of_kernels += (windows[chosen] * of_pooled).sum(axis=1).T.reshape(self.kernels.shape)
         for place, kernel in enumerate(self.kernels):
             inside = chosen + place < rows.shape[1]
             touched = rows[:, chosen[inside] + place]
-            np.add.at(of_embeddings, touched, (kernel * of_pooled).T[inside])
+            np.add.at(of_embeddings, touched, (kernel.T[:, None] * of_pooled)[inside])
 
 
 class _Adam:
@@ -207,26 +219,37 @@ def _starting_evidence(
     """
     hashes, codes = np.unique(features, return_inverse=True)
     codes = codes.reshape(features.shape).astype(np.int32)
-    texts_with, explaining = np.zeros(len(hashes)), [np.empty(0, np.int32)]
-    for label, (first, end) in zip(labels, pairwise(words.bounds), strict=True):
-        held = np.sort(codes[:, words.codes[first:end]], axis=None)
-        held = held[runs(held)[0]]
-        texts_with[held] += 1
-        if label:
-            explaining.append(held)
-    owners = np.arange(len(explaining)).repeat([len(held) for held in explaining])
-    causes = np.concatenate(explaining)
-
+    # Each distinct word of a text counts once, so a stem counts as often as it is inflected.
+    held = [np.unique(words.codes[first:end]) for first, end in pairwise(words.bounds)]
+    owners = np.arange(len(held)).repeat([len(text) for text in held])
+    held = np.concatenate([np.empty(0, np.int32), *held])
+    word_uses = np.bincount(held, minlength=codes.shape[1])
+    uses = np.bincount(codes.ravel(), np.tile(word_uses, len(codes)))
+    causes = codes[:, held[labels[owners]]].ravel()
+    owners = np.tile(owners[labels[owners]], len(codes))
     positives = np.bincount(causes, minlength=len(hashes))
-    evidence = 0.5 * (positives / (texts_with + 2)) ** 8
+
+    belief = _belief(positives, uses)
+    for prefixes, longer in pairwise([*codes[1:], codes[0]]):
+        # A prefix that covers no more than a longer form would only add false alarms.
+        longer = np.where(hashes[longer] > 0, longer, codes[0])
+        belief[prefixes[positives[prefixes] == positives[longer]]] = 0
+    evidence = belief * positives / (2 * uses + 1)
     is_candidate = evidence[causes] >= _LEAST_EVIDENCE
     owners, causes = owners[is_candidate], causes[is_candidate]
     for _ in range(_EVIDENCE_STEPS):
-        explained = -np.expm1(np.bincount(owners, np.log1p(-evidence[causes])))
+        explained = -np.expm1(np.bincount(owners, np.log1p(-evidence[causes])) - _LEAST_EVIDENCE)
         credit = np.bincount(causes, evidence[causes] / explained[owners], len(hashes))
-        evidence = credit / (texts_with + 1)
+        evidence = credit * belief / (uses * belief + 1)
 
-    worth = np.where(evidence >= _LEAST_EVIDENCE, len(labels) + evidence, texts_with) * (hashes > 0)
+    worth = np.where(evidence >= _LEAST_EVIDENCE, len(held) + 1 + evidence, uses) * (hashes > 0)
     chosen = np.sort(np.argsort(-worth, kind="stable")[: shape.embeddings])
     chosen = chosen[worth[chosen] > 1]
     return hashes[chosen], evidence[chosen]
+
+
+def _belief(positives: np.ndarray, uses: np.ndarray) -> np.ndarray:
+    """The chance that a hash has thirty times the usual odds of a true label, and not the same."""
+    usual = (positives.sum() + 1) / (uses.sum() + 2)
+    log_ratio = positives * np.log(30) - uses * np.log1p(29 * usual)
+    return np.exp(-np.logaddexp(0, np.log(_HASHES_PER_CAUSE) - log_ratio))

@@ -61,7 +61,7 @@ def fit_toxicity(
     """
     docs = docs.select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string"))
     labels = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
-    is_set_aside = F.pmod(F.xxhash64("doc_id"), F.lit(training.calibration_folds)) == 0
+    is_set_aside = F.xxhash64(F.col("doc_id").cast("string")) % training.calibration_folds == 0
     with Workspace(docs.sparkSession, "toxicity") as work:
         verdicts = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
         verdicts = work.table(verdicts.join(docs, "doc_id", "semi"))
