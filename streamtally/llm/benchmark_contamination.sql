@@ -13,7 +13,7 @@ WITH texts AS (
 ), windows AS (
     SELECT doc_id, item_id, is_document, width, unnest(list_transform(
         range(1, len(words) - width + 2),
-        i -> {'start': i, 'phrase': array_to_string(words[i:i + width - 1], ' ')}
+        lambda i: {'start': i, 'phrase': array_to_string(words[i:i + width - 1], ' ')}
     ), recursive := true)
     FROM split JOIN widths ON is_document OR width = least(len(words), 10)
 ), hits AS (
