@@ -14,6 +14,7 @@ from streamtally.llm.queries import STANDARD_MIX, write_and_list_tokens
 from streamtally.llm.tables import read
 from streamtally.llm.toxicity import drop_toxic, fit_toxicity
 from streamtally.sinks.scratch import materialize, scratch_folder
+from streamtally.sources.files import use_all_cores
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`, storing each result as Parquet for the next."""
-    docs, stored_in = read(spark, sf_dir, "documents"), None
+    docs, stored_in = use_all_cores(read(spark, sf_dir, "documents"), "doc_id"), None
     for name, stage in STAGES:
         outdated, stored_in = stored_in, scratch_folder(spark, name)
         docs = materialize(stage(spark, docs, sf_dir), stored_in)
