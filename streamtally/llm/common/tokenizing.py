@@ -7,7 +7,8 @@ faster and gives the same ids. Any other tokenizer is handed whole texts.
 
 import json
 import os
-from functools import lru_cache
+from collections.abc import Callable
+from functools import cached_property, lru_cache
 from pathlib import Path
 from typing import NamedTuple
 
@@ -16,7 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Encoding, Tokenizer
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from streamtally.llm.kernels.arrays import offsets_of, ranges
 from streamtally.llm.kernels.texts import AS_WRITTEN, chunks, split_words
@@ -27,6 +29,7 @@ _WORD_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
+_WORD_END = "</w>"
 _WORD_SPLITTERS = [
     {
         "type": "Split",
@@ -36,9 +39,11 @@ _WORD_SPLITTERS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
+# The UTF-8 of words whose length these steps keep: printable Latin-1 and basic Cyrillic.
+_PLAIN_WORD = r"^([!-~]|\xC2[\xA1-\xBF]|[\xC3\xD0][\x80-\xBF]|\xD1[\x80-\x9F])+$"
 
 _MEMORY_BYTES = 1 << 26
-_LIBRARY_BYTES = 1 << 16
+_LIBRARY_BYTES = 1 << 12
 
 
 class Encoded(NamedTuple):
@@ -61,6 +66,8 @@ def ship_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 @lru_cache(maxsize=1)
 def text_encoder(definition: str) -> "TextEncoder":
     """The encoder for the content of a tokenizer file, kept from one task to the next."""
+    # Spark already runs a worker on each core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TextEncoder(definition)
 
 
@@ -80,9 +87,7 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> Encoded:
         """Encode a column. Null is empty, and bytes that are not UTF-8 are read as U+FFFD."""
         if not self._is_by_word:
-            each = [self._ask(text).ids for text in _strings(texts)]
-            ids = [np.array(ids, self._id_type) for ids in ([], *each)]
-            return Encoded(np.concatenate(ids), offsets_of([len(ids) for ids in each]))
+            return self._ask_each(_as_bytes(texts))
         words = split_words(texts, AS_WRITTEN)
         entries = self._entries(words.vocabulary)
         sizes = self._bounds[entries + 1] - self._bounds[entries]
@@ -92,6 +97,14 @@ class TextEncoder:
         bounds = spelled.offsets.to_numpy()[words.bounds].astype(np.int64)
         return Encoded(spelled.flatten().to_numpy(), bounds)
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """How many bytes of a word each id stands for; tokens spell a byte as one character."""
+        lengths = np.zeros(self.id_limit, np.int32)
+        for token, token_id in self._tokenizer.get_vocab().items():
+            lengths[token_id] = len(token.removesuffix(_WORD_END))
+        return lengths
+
     def _forget(self) -> None:
         self._words = pa.chunked_array([], pa.binary())
         self._ids, self._bounds = np.empty(0, self._id_type), np.zeros(1, np.int32)
@@ -106,37 +119,50 @@ class TextEncoder:
         entries = np.full(len(vocabulary), -1)
         entries[wanted[known]] = known
         new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._words) + np.arange(len(new))
-        if len(new):
-            self._learn(vocabulary.take(new))
+        is_plain = np.asarray(pc.match_substring_regex(vocabulary.take(new), _PLAIN_WORD))
+        for rows, ask in ((new[is_plain], self._ask_together), (new[~is_plain], self._ask_each)):
+            if len(rows):
+                entries[rows] = len(self._words) + np.arange(len(rows))
+                self._learn(vocabulary.take(rows), ask)
         return entries
 
-    def _learn(self, words: pa.Array) -> None:
-        ids, sizes = [self._ids], []
-        for chunk in chunks(words, _LIBRARY_BYTES):
-            answer = self._ask(_strings(words[chunk]))
-            ids.append(np.array(answer.ids, self._id_type))
-            owners = np.array(answer.word_ids, np.intp)
-            sizes.append(np.bincount(owners, minlength=chunk.stop - chunk.start))
-        ends = len(self._ids) + np.concatenate(sizes).cumsum(dtype=np.int32)
+    def _learn(self, words: pa.Array, ask: Callable[[np.ndarray], Encoded]) -> None:
+        spellings = _as_bytes(words)
+        answers = [ask(spellings[chunk]) for chunk in chunks(words, _LIBRARY_BYTES)]
+        sizes = np.concatenate([np.diff(answer.bounds) for answer in answers])
         self._words = pa.chunked_array([*self._words.chunks, words])
-        self._ids, self._bounds = np.concatenate(ids), np.concatenate([self._bounds, ends])
+        self._bounds = np.concatenate([self._bounds, len(self._ids) + sizes.cumsum(dtype=np.int32)])
+        self._ids = np.concatenate([self._ids, *(answer.ids for answer in answers)])
+
+    def _ask_together(self, words: np.ndarray) -> Encoded:
+        """Encode plain words as one text. A word ends where its tokens have spelled its bytes."""
+        ids = self._ask(b" ".join(words))
+        spelled = offsets_of(self._token_bytes[ids])
+        return Encoded(ids, spelled.searchsorted(offsets_of(np.fromiter(map(len, words), int))))
+
+    def _ask_each(self, texts: np.ndarray) -> Encoded:
+        each = [self._ask(text) for text in texts]
+        ids = np.concatenate([np.empty(0, self._id_type), *each])
+        return Encoded(ids, offsets_of([len(part) for part in each]))
 
-    def _ask(self, text: str | list[str]) -> Encoding:
-        is_words = isinstance(text, list)
-        return self._tokenizer.encode(text, is_pretokenized=is_words, add_special_tokens=False)
+    def _ask(self, text: bytes) -> np.ndarray:
+        texts = [text.decode(errors="replace")]
+        [encoding] = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return np.array(encoding.ids, self._id_type)
 
 
-def _strings(texts: pa.Array) -> list[str]:
-    encoded = texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
-    return [text.decode(errors="replace") for text in encoded]
+def _as_bytes(texts: pa.Array) -> np.ndarray:
+    return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
 
 
 def _works_by_word(definition: dict) -> bool:
+    model = definition["model"]
     added = [token["content"] for token in definition["added_tokens"]]
     return (
         (definition.get("normalizer") or {}).get("normalizers") == _WORD_NORMALIZERS
         and (definition.get("pre_tokenizer") or {}).get("pretokenizers") == _WORD_SPLITTERS
-        and not definition["model"].get("dropout")
-        and all(token.split() == [token] for token in added)
+        and model.get("end_of_word_suffix") == _WORD_END
+        and not (model.get("dropout") or model.get("continuing_subword_prefix"))
+        and all({byte, byte + _WORD_END} <= model["vocab"].keys() for byte in ByteLevel.alphabet())
+        and all(token.isascii() and token.split() == [token] for token in added)
     )

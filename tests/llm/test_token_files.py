@@ -14,7 +14,7 @@ from tests.llm.support import documents, prose
 from tests.support import frame, setting
 
 WORD_LEVEL, BYTE_LEVEL = "word_bpe_49k.json", "byte_bpe_50k.json"
-AWKWARD = [*"aJİΣ1.,' \n\x0b\x1c\x00\x85\xa0\u0301\u030c\u2003😀", "'s", "<|endoftext|>", "the"]
+AWKWARD = [*"aJİΣ1.,' \n\x0b\x1c\x00\x85\xa0\u0301\u030c\u2003😀", "'s", "<|endoftext|>", "</w>"]
 
 
 @pytest.fixture(scope="module", params=[WORD_LEVEL, BYTE_LEVEL])
@@ -36,6 +36,14 @@ def test_remembered_words_give_the_ids_of_whole_texts(encoders, texts):
     assert found == [library.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
+def test_no_character_shifts_the_bounds_between_words(encoders):
+    library, encoder = encoders
+    texts = [f"{chr(point)} a{chr(point)}Z" for point in range(0x600)]
+    ids, bounds = encoder.encode(pa.array(texts))
+    expected = [each.ids for each in library.encode_batch(texts, add_special_tokens=False)]
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+
+
 def test_ids_come_back_in_order_whole_and_by_range(spark, tmp_path):
     rows = [(doc_id, prose(doc_id % 90, doc_id)) for doc_id in range(-20, 400)]
     rows += [(400, None), (401, prose(30_000, 1)), (402, "Twice!"), (402, "Twice!"), (None, "last")]
