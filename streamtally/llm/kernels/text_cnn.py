@@ -139,8 +139,10 @@ class TextCnn:
 
     def _responses(self, windows: np.ndarray) -> Iterator[np.ndarray]:
         filters = self.kernels.reshape(windows.shape[1], -1).T
-        for first in range(0, len(windows), _SLAB_WORDS):
-            yield filters @ windows[first : first + _SLAB_WORDS].copy().T
+        slab_count = len(windows) // _SLAB_WORDS + 1
+        for slab in range(slab_count):
+            first, end = (edge * len(windows) // slab_count for edge in (slab, slab + 1))
+            yield filters @ windows[first:end].copy().T
 
     def _probability(self, pooled: np.ndarray) -> np.ndarray:
         logits = (pooled * self.output[:-1]).sum(axis=-1) + self.output[-1]

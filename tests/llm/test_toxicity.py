@@ -62,6 +62,12 @@ def test_wider_filters_learn_what_only_word_order_tells():
     assert ((network.score(texts[1000:]) >= 0.5) == labels[1000:]).mean() > 0.95
 
 
+def test_a_word_counts_the_same_at_any_distance_from_the_start(model):
+    lengths = [10, *range(2**14 - 8, 2**14 + 8)]
+    scores = model.network.value.score(pa.array("0 " * length + "grozzle" for length in lengths))
+    assert scores == pytest.approx(scores[0])
+
+
 def test_each_language_gets_the_threshold_that_separates_it(spark):
     scores = {"low": (0.1, 0.305), "high": (0.855, 0.95), "clear": (0.0, 1.0), None: (0.1, 0.2)}
     rows = [(lang, pair[toxic], bool(toxic)) for lang, pair in scores.items() for toxic in (0, 1)]
