@@ -154,8 +154,8 @@ def _list_segments(
         data, offsets = concatenated(pieces["text"])
         firsts, ends = _covered((*_flat_ranges(pieces["ranges"], offsets), 1))
         # Only the bytes of the ranges are hashed.
-        sizes = ends - firsts + length - 1
-        data, packed = data[ranges(firsts, sizes)], offsets_of(sizes)
+        data = np.concatenate([data[a : b + length - 1] for a, b in zip(firsts, ends, strict=True)])
+        packed = offsets_of(ends - firsts + length - 1)
         found = cut_segments(data, packed[:-1], packed[1:] - length + 1, length, anchor_length)
         starts = found.first + (firsts - packed[:-1])[found.source]
         owners = offsets.searchsorted(starts, "right") - 1
