@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 from streamtally.llm.common.components import LINK_SCHEMA, connected_components, spanning_links
 from streamtally.llm.common.frames import all_blocks, block_count, one_per_id, own_block
 from streamtally.llm.common.workspace import Workspace
-from streamtally.llm.kernels.arrays import portions, ranges, runs
+from streamtally.llm.kernels.arrays import offsets_of, portions, ranges, runs
 from streamtally.llm.kernels.set_sketch import REGISTER, SetSketch
 from streamtally.llm.kernels.shingles import overlaps, shingle_sets
 from streamtally.llm.kernels.texts import concatenated, in_chunks
 
 _SKETCH_SCHEMA = "doc_id bigint, n_shingles bigint, digest binary, registers binary"
+_POSTING_SCHEMA = "shingle bigint, doc_ids array<bigint>"
 _ESTIMATE_DEVIATIONS = 5
 _ESTIMATES_AT_ONCE = 1 << 13
 
@@ -98,7 +99,9 @@ def near_duplicate_groups(docs: DataFrame, settings: NearDedup = NearDedup()) ->
         members = work.table(_bucket_members(originals, settings, work))
         hints = _likely_links(members, originals, settings).union(_crowd_links(members, settings))
         families = connected_components(hints, work).toDF("doc_id", "family")
-        relatives = work.table(_lay_out(families, members, settings, work).join(texts, "doc_id"))
+        collisions = members.groupBy("doc_id", "n_shingles").agg(F.sum("size").alias("collisions"))
+        relatives = _lay_out(work.table(families.join(collisions, "doc_id")), settings, work)
+        relatives = work.table(relatives.join(texts, "doc_id"))
         groups = connected_components(copies.union(_true_links(relatives, settings, work)), work)
 
         component = F.coalesce("component_id", "doc_id")
@@ -212,24 +215,21 @@ def _blocks_needed(settings: NearDedup) -> Column:
     )
 
 
-def _lay_out(
-    families: DataFrame, members: DataFrame, settings: NearDedup, work: Workspace
-) -> DataFrame:
+def _lay_out(relatives: DataFrame, settings: NearDedup, work: Workspace) -> DataFrame:
     """Add each family's number of `blocks`, and its `centre`: the member with most collisions."""
-    collisions = members.groupBy("doc_id", "n_shingles").agg(F.sum("size").alias("collisions"))
-    relatives = work.table(families.join(collisions, "doc_id"))
     plans = relatives.groupBy("family").agg(
         _blocks_needed(settings).alias("blocks"),
         F.max_by("doc_id", F.struct("collisions", "doc_id")).alias("centre"),
     )
-    return relatives.join(work.table(plans), "family").drop("collisions")
+    return relatives.join(work.table(plans), "family")
 
 
 def _true_links(relatives: DataFrame, settings: NearDedup, work: Workspace) -> DataFrame:
     """Links on full sets that connect whatever any such links connect.
 
-    Each block is first compared with itself and the family's centre, which settles a crowd of near
-    copies in linear time. Only the members that this leaves apart meet the other blocks.
+    Each block is compared with itself and the family's centre, which settles a crowd of near copies
+    in linear time. A family of several blocks is then split by rare shingles, which takes apart a
+    crowd that only shares a passage. Within the parts, members still apart meet the other blocks.
     """
     blocks = F.when(F.col("doc_id") == F.col("centre"), all_blocks("blocks")).otherwise(
         F.array(own_block("doc_id", "blocks"))
@@ -240,19 +240,31 @@ def _true_links(relatives: DataFrame, settings: NearDedup, work: Workspace) -> D
     if not divided.count():
         return links
 
-    strays = work.table(_strays(divided, connected_components(links, work), settings))
-    counts = work.table(strays.groupBy("family").agg(_blocks_needed(settings).alias("turns")))
-    divided = divided.join(counts, "family")
-    hosts = divided.withColumn("block", own_block("doc_id", "blocks")).withColumn(
+    parts = connected_components(_prefix_links(divided, settings, work), work)
+    divided, groups = divided.drop("family", "blocks", "centre"), connected_components(links, work)
+    is_apart = F.coalesce("group", "doc_id") != F.coalesce("centre_group", "centre")
+    divided = (
+        _lay_out(divided.join(parts.toDF("doc_id", "family"), "doc_id"), settings, work)
+        .join(groups.toDF("centre", "centre_group"), "centre", "left")
+        .join(groups.toDF("doc_id", "group"), "doc_id", "left")
+        .withColumn("is_apart", is_apart)
+    )
+    return links.union(_links_across_blocks(work.table(divided), settings, work))
+
+
+def _links_across_blocks(relatives: DataFrame, settings: NearDedup, work: Workspace) -> DataFrame:
+    """Let the members that are apart from their centre visit every block, some at each `turn`."""
+    turns = relatives.where("is_apart").groupBy("family").agg(_blocks_needed(settings))
+    relatives = relatives.join(work.table(turns.toDF("family", "turns")), "family")
+    hosts = relatives.withColumn("block", own_block("doc_id", "blocks")).withColumn(
         "turn", F.explode(all_blocks("turns"))
     )
     guests = (
-        divided.join(strays, "doc_id", "semi")
+        relatives.where("is_apart")
         .withColumn("block", F.explode(all_blocks("blocks")))
         .withColumn("turn", own_block("doc_id", "turns"))
     )
-    tiles = hosts.unionByName(guests)
-    return links.union(_links_within(tiles, ["family", "block", "turn"], settings))
+    return _links_within(hosts.unionByName(guests), ["family", "block", "turn"], settings)
 
 
 def _links_within(tiles: DataFrame, keys: list[str], settings: NearDedup) -> DataFrame:
@@ -260,41 +272,42 @@ def _links_within(tiles: DataFrame, keys: list[str], settings: NearDedup) -> Dat
     return grouped.applyInArrow(lambda docs: _compare(docs, settings), LINK_SCHEMA)
 
 
-def _strays(relatives: DataFrame, groups: DataFrame, settings: NearDedup) -> DataFrame:
-    """The members outside their centre's group that share enough shingles to have any link."""
-    holders = relatives.select("doc_id", "text").mapInArrow(
-        partial(_shingle_holders, settings), "shingle bigint, doc_id bigint, docs bigint"
-    )
-    private = (
-        holders.groupBy("shingle")
-        .agg(F.sum("docs").alias("docs"), F.min("doc_id").alias("doc_id"))
-        .where(F.col("docs") == 1)
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("private"))
+def _prefix_links(relatives: DataFrame, settings: NearDedup, work: Workspace) -> DataFrame:
+    """Links that keep all similar documents connected, by an exact prefix filter.
+
+    Two similar sets share one of the rarest few shingles of each. Documents that have too few rare
+    ones, because nearly all of their text is in more than a block of others, stay together.
+    """
+    postings = work.table(
+        relatives.select("doc_id", "text").mapInArrow(partial(_postings, settings), _POSTING_SCHEMA)
     )
-    shared = F.col("n_shingles") - F.coalesce("private", F.lit(0))
-    return (
-        relatives.join(groups.toDF("centre", "centre_group"), "centre", "left")
-        .join(groups.toDF("doc_id", "group"), "doc_id", "left")
-        .where(F.coalesce("group", "doc_id") != F.coalesce("centre_group", "centre"))
-        .join(private, "doc_id", "left")
-        .where(100 * shared >= settings.percent * F.col("n_shingles"))
-        .select("family", "doc_id", "n_shingles")
+    counts = postings.groupBy("shingle").agg(F.sum(F.size("doc_ids")).alias("docs"))
+    rare = work.table(counts.where(F.col("docs") <= settings.block_docs))
+    prefix = F.floor(F.col("n_shingles") * (100 - settings.percent) / 100) + 1
+    rarest_first = Window.partitionBy("doc_id").orderBy("docs", "shingle")
+    prefixes = work.table(
+        postings.join(rare, "shingle")
+        .select("shingle", "docs", F.explode("doc_ids").alias("doc_id"))
+        .withColumn("place", F.row_number().over(rarest_first))
+        .join(relatives.select("doc_id", prefix.alias("prefix")), "doc_id")
+        .where("place <= prefix")
     )
+    first_holder = F.min("doc_id").over(Window.partitionBy("shingle"))
+    by_shingle = prefixes.where("docs > 1").select(first_holder, "doc_id")
+    by_crowd = relatives.join(prefixes.where("place = prefix"), "doc_id", "anti")
+    return by_shingle.union(by_crowd.select("centre", "doc_id")).toDF("left", "right")
 
 
-def _shingle_holders(
-    settings: NearDedup, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Each distinct shingle of a chunk, with how many documents hold it and one of them."""
+def _postings(settings: NearDedup, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct shingle of a chunk, with the documents of the chunk that hold it."""
     for docs in in_chunks(batches):
         sets = shingle_sets(docs["text"], settings.shingle_words)
-        shingles = np.concatenate(sets)
+        shingles = np.concatenate(sets).view(np.int64)
         owners = docs["doc_id"].to_numpy().repeat([len(members) for members in sets])
         by_shingle = shingles.argsort()
         firsts, counts = runs(shingles[by_shingle])
-        shingles, owners = shingles[by_shingle[firsts]].view(np.int64), owners[by_shingle[firsts]]
-        yield pa.record_batch({"shingle": shingles, "doc_id": owners, "docs": counts})
+        holders = pa.ListArray.from_arrays(offsets_of(counts), owners[by_shingle])
+        yield pa.record_batch({"shingle": shingles[by_shingle[firsts]], "doc_ids": holders})
 
 
 def _compare(docs: pa.Table, settings: NearDedup) -> pa.Table:

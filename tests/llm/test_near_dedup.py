@@ -7,7 +7,7 @@ from streamtally.llm.common.components import connected_components
 from streamtally.llm.common.workspace import Workspace
 from streamtally.llm.near_dedup import NearDedup, drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import documents, prose, random_words, serial_components
-from tests.support import bag, frame
+from tests.support import bag, frame, work_done
 
 
 def serial_groups(texts: list[str | None]) -> list[tuple]:
@@ -52,6 +52,16 @@ def test_crowds_in_many_blocks_lose_no_link(spark):
     assert bag(found) == bag(serial_groups(texts))
 
 
+def test_pairs_under_one_long_passage_are_not_all_compared_with_each_other(spark):
+    passage = prose(60, 1)
+    texts = [f"{passage} {prose(22, 10 + seed // 2)} {seed}" for seed in range(2000)]
+    with work_done(spark) as rows:
+        found = near_duplicate_groups(documents(spark, texts), NearDedup(block_docs=4))
+    assert bag(found.select("doc_id", "component_id")) == bag((n, n - n % 2) for n in range(2000))
+    # Sending each document to each of the 500 blocks alone would take a million rows.
+    assert rows["shuffled"] < 600_000
+
+
 def test_one_row_of_each_group_stays_with_its_own_columns(spark):
     text, other = prose(50, 1), prose(50, 2)
     rows = [(5, text), (3, f"{text} more"), (7, other), (7, other)]
