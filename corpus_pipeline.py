@@ -5,6 +5,9 @@ documents. Null, empty, very long and repeated rows, ties, extra columns and emp
 treated as the operator behind a stage documents it.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from streamtally.llm.decontamination import decontaminate
@@ -13,9 +16,13 @@ from streamtally.llm.near_dedup import drop_near_duplicates
 from streamtally.llm.queries import STANDARD_MIX, write_and_list_tokens
 from streamtally.llm.tables import read
 from streamtally.llm.toxicity import drop_toxic, fit_toxicity
+from streamtally.session import open_session
+from streamtally.sinks.folders import exists
 from streamtally.sinks.scratch import materialize, scratch_folder
 from streamtally.sources.files import use_all_cores
 
+TOKENS_SETTING = "spark.streamtally.tokens.path"
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier fitted on the table `labels` rejects."""
@@ -40,9 +47,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the token files, and list each row's place and checksum as read back from them.
 
-    They go to the new folder that `spark.streamtally.tokens.path` names, or else to scratch space.
+    They go to the new folder that `TOKENS_SETTING` names, or else to scratch space.
     """
-    return write_and_list_tokens(docs, spark.conf.get("spark.streamtally.tokens.path", None))
+    return write_and_list_tokens(docs, spark.conf.get(TOKENS_SETTING, None))
 
 
 STAGES = [
@@ -63,3 +70,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if outdated:
             outdated.remove()
     return docs
+
+
+def main(command_line: Sequence[str] | None = None) -> None:
+    """Run the pipeline, writing the token files to `tokens` and their listing to `index`."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder that holds the Parquet tables")
+    parser.add_argument("--output", required=True, help="a new folder for the results")
+    arguments = parser.parse_args(command_line)
+    spark = open_session("corpus pipeline")
+    if exists(spark, arguments.output):
+        parser.error(f"{arguments.output} exists already")
+    spark.conf.set(TOKENS_SETTING, f"{arguments.output}/tokens")
+    run(spark, arguments.data).write.parquet(f"{arguments.output}/index")
+
+
+if __name__ == "__main__":
+    main()
