@@ -11,9 +11,10 @@ import corpus_pipeline
 from streamtally.llm import queries
 from streamtally.llm.common.tokenizing import tokenizer_file
 from streamtally.llm.tables import read
+from streamtally.llm.token_files import read_documents
 from streamtally.sinks.scratch import materialize
 from tests.llm.support import prose
-from tests.support import bag, frame, open_database, write_table
+from tests.support import bag, frame, open_database, setting, write_table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -76,8 +77,14 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert bag(results[-1].select("doc_id")) == bag(results[-2].select("doc_id"))
 
 
-def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
+def test_the_pipeline_command_runs_on_empty_tables_and_only_into_a_new_folder(spark, tmp_path):
     write_table(tmp_path, "documents", [], DOCUMENTS)
     write_table(tmp_path, "labels", [], "doc_id bigint, toxic int")
     write_table(tmp_path, "benchmark", [], "item_id bigint, text string")
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    command = ["--data", str(tmp_path), "--output", str(tmp_path / "out")]
+    with setting(spark, corpus_pipeline.TOKENS_SETTING, "replaced by the command"):
+        corpus_pipeline.main(command)
+    assert spark.read.parquet(str(tmp_path / "out" / "index")).collect() == []
+    assert read_documents(spark, str(tmp_path / "out" / "tokens")).collect() == []
+    with pytest.raises(SystemExit, match="2"):
+        corpus_pipeline.main(command)
