@@ -107,32 +107,32 @@ def process_lines(
     Lines from CSV files are numbered as they arrive. Recorded lines bring their own `seq`: one that
     was seen before is skipped, and a new one that an earlier batch has passed goes to the table
     `out_of_order`. The event fields of an invalid line are null. Unless the step `keeps_text`, the
-    cached batch is spared the text of valid lines.
+    shuffle and the cache are spared the text of valid lines.
     """
+    is_recorded = "seq" in lines.columns
+    # Parsing the stream, and not each batch, spares every batch building the expressions.
+    stream = with_event_time(parse_lines(lines)) if is_recorded else lines
 
-    def parse(batch_lines: DataFrame, before: Progress) -> DataFrame:
+    def prepare(rows: DataFrame, before: Progress) -> DataFrame:
         (last_seq,) = before.position or (None,)
-        if "seq" in batch_lines.columns:
-            batch_lines = batch_lines.groupBy(*batch_lines.columns).agg(F.count("*").alias(COPIES))
-        else:
-            batch_lines = number_batch_lines(batch_lines, last_seq or 0)
-            batch_lines = batch_lines.withColumn(COPIES, F.lit(1).cast("bigint"))
-        parsed = with_event_time(parse_lines(batch_lines))
-        if keeps_text or before.ended:
-            return parsed
-        is_set_aside = F.col(REASON).isNotNull() | (F.col("seq") <= last_seq)
-        texts = {name: F.when(is_set_aside, F.col(name)) for name in ("file_name", "line")}
-        return parsed.withColumns(texts)
+        if not is_recorded:
+            rows = with_event_time(parse_lines(number_batch_lines(rows, last_seq or 0)))
+        if not (keeps_text or before.ended):
+            is_set_aside = F.col(REASON).isNotNull() | (F.col("seq") <= last_seq)
+            texts = {name: F.when(is_set_aside, F.col(name)) for name in ("file_name", "line")}
+            rows = rows.withColumns(texts)
+        if is_recorded:
+            return rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
+        return rows.withColumn(COPIES, F.lit(1).cast("bigint"))
 
-    is_recorded = "seq" in lines.columns
     process_batches(
-        lines,
+        stream,
         replace(run, diverts=run.diverts or is_recorded),
         step,
         order=ARRIVAL_ORDER,
         is_identity=is_recorded,
         clock=EVENT_MS,
-        prepare=parse,
+        prepare=prepare,
         totals=totals,
     )
 

@@ -53,7 +53,7 @@ def custom_reducer_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of each key's count, sum and latest value after every batch was merged into it."""
-    return replay(read_pairs(spark, data_dir), ["seq"], pairs.pair_totals)
+    return replay(read_pairs(spark, data_dir), [], pairs.pair_totals)
 
 
 def pair_running_stats(spark: SparkSession, data_dir: str) -> DataFrame:

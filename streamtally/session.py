@@ -8,6 +8,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # With room for all of a micro-batch's generated classes, the next batch can reuse them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # So can the next stream, unless each gets a class loader of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -5,15 +5,24 @@ it. Like Spark's own stream checkpoints, this needs a file system with atomic re
 """
 
 import uuid
+from functools import lru_cache
 from typing import Any, Self
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system and path objects of a location."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, configuration = _hadoop(spark.sparkContext)
+    location = path_class(path)
+    return location.getFileSystem(configuration), location
+
+
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple[Any, Any]:
+    """Looking these up takes a call to the JVM for each part of a name."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
 
 
 def exists(spark: SparkSession, path: str) -> bool:

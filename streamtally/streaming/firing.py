@@ -18,6 +18,7 @@ from streamtally.operators.measures import Measures, accumulate, count, of_parti
 from streamtally.operators.running import running
 from streamtally.operators.skew import Slices
 from streamtally.operators.windows import WINDOW_END, sliding
+from streamtally.session import shuffle_partitions
 from streamtally.streaming.batches import MicroBatch
 
 
@@ -84,6 +85,8 @@ def interval_firings(
     held = None if held is None else held.withColumn(time, step)
     steps = batch.cache(accumulate(held, rows.withColumn(time, step), [*pane, time], measures))
     batch.carry("open_steps", steps.where(~batch.passed(WINDOW_END)))
+    # A fixed number keeps Spark from merging partitions whose rows are about to multiply.
+    steps = steps.repartition(shuffle_partitions(rows.sparkSession), *pane)
     snapshots = firing.every_interval(
         steps, pane, time, interval, of_partials(measures), until=_horizon(batch)
     )

@@ -35,7 +35,7 @@ def replay(
     """Feed a whole table to `job(stream, run, **options)` in order, and return the job's output.
 
     The setting `spark.streamtally.replay.batches` is the least number of micro-batches. A large
-    table takes more of them.
+    table takes more of them. Without an `order`, the rows are dealt out in turn.
     """
     spark = table.sparkSession
     file_count, files_per_batch = _file_layout(spark, table.count())
@@ -59,6 +59,7 @@ def write_in_order(table: DataFrame, order: Sequence[str], file_count: int) -> O
     # Copies of a row are told apart by the split that they come from, so they cannot pile up.
     by_split = table.withColumn("_split", F.spark_partition_id())
     ranges = by_split.repartitionByRange(file_count, *order, "_split").drop("_split")
+    ranges = ranges if order else table.repartition(file_count)
     ranges.write.mode("append").option("maxRecordsPerFile", 0).parquet(folder.path)
     # Files are named `part-<range number>-...`, and streamed by their modification times.
     names = sorted(list_names(spark, folder.path), key=lambda name: int(name.split("-")[1]))

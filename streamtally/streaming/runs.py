@@ -34,6 +34,12 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # Let a small cached result be written as few files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A batch is cached only briefly, so compressing it costs more than it saves.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # No job reads bucketed tables. With this on, Spark clones the session for each cached frame.
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+    # A batch's folders are published by renaming, so they need no marker files.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     # A batch of a few such slices takes less time to scan than to cut.
     MIN_ROWS_SETTING: "10000",
 }

@@ -17,7 +17,7 @@ from streamtally.operators.measures import Measures, aggregate, merge
 from streamtally.sinks.folders import OwnFolder, exists, make_folder
 from streamtally.streaming.runs import StreamRun
 
-_FOUND, _KEY, _NAME = "_found_totals", "_key", "_name"
+_FOUND, _IS_FOUND, _KEY, _NAME = "_found", "_is_found", "_key", "_name"
 _SEED_ID = -1
 
 
@@ -61,13 +61,13 @@ class TotalsStore:
         key_type = entries.drop(*measures).schema.toNullable()
         keyed = entries.withColumn(_KEY, F.struct(*key_type.names).cast(key_type))
         found = merge(keyed, [_KEY], measures).dropna("all", subset=list(measures))
-        packed = found.select(F.struct("*").alias(_FOUND))
+        packed = found.select(F.struct("*").alias(_FOUND), F.lit(True).alias(_IS_FOUND))
         return stream.unionByName(packed, allowMissingColumns=True)
 
     def split(self, frame: DataFrame) -> tuple[DataFrame, dict[Totals, DataFrame]]:
         """The rows of a batch of such a stream, and the totals that came with them."""
-        found = frame.where(F.col(_FOUND).isNotNull()).select(f"{_FOUND}.*", f"{_FOUND}.{_KEY}.*")
-        return frame.where(F.col(_FOUND).isNull()).drop(_FOUND), {
+        found = frame.where(_IS_FOUND).select(f"{_FOUND}.*", f"{_FOUND}.{_KEY}.*")
+        return frame.where(F.col(_IS_FOUND).isNull()).drop(_FOUND, _IS_FOUND), {
             totals: found.where(F.col(_NAME) == totals.name).select(*totals.keys, *totals.measures)
             for totals in self.declared
         }

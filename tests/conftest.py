@@ -17,10 +17,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "8g")
-        # On so few rows, the optimizing compiler, a class loader per stream and large memory pages
-        # all cost more time than they save.
+        # On so few rows, the optimizing compiler and large memory pages cost more than they save.
         .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)
-        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.buffer.pageSize", "1m")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("scratch")))
