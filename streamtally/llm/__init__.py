@@ -4,3 +4,10 @@ Each module at this level is one operator from DataFrames to a DataFrame. `kerne
 routines that their tasks call, and `common` the Spark steps that several of them share. Nothing
 else in the library imports this package.
 """
+
+from pyspark import cloudpickle
+
+import streamtally
+
+# Tasks then carry the functions that they need, and executors need no copy of the package.
+cloudpickle.register_pickle_by_value(streamtally)

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from streamtally.llm.chat_parts import typed_part
 from streamtally.llm.chat_template import Flattener, Template, parse_turns, unescape
-from streamtally.llm.common.tokenizing import ship_tokenizer, text_encoder
+from streamtally.llm.common.tokenizing import ship_tokenizer
 from streamtally.llm.kernels.arrays import offsets_of
 from streamtally.llm.kernels.texts import AS_WRITTEN, split_words
 
@@ -127,7 +127,7 @@ def _counted(pieces: list[Piece], tokenizer: Broadcast | None) -> Iterator[tuple
     """The output rows of some pieces, whose texts are tokenized in one go."""
     texts = pa.array([text for _, piece in pieces for text in piece.texts], pa.large_string())
     if tokenizer:
-        bounds = text_encoder(tokenizer.value).encode(texts).bounds
+        bounds = tokenizer.value.encode(texts).bounds
     else:
         bounds = split_words(texts, AS_WRITTEN).bounds
     counts = np.diff(bounds[offsets_of([len(piece.texts) for _, piece in pieces])])

@@ -8,18 +8,19 @@ faster and gives the same ids. Any other tokenizer is handed whole texts.
 import json
 import os
 from collections.abc import Callable
-from functools import cached_property, lru_cache
+from functools import cached_property
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from streamtally.llm.common.sharing import share
 from streamtally.llm.kernels.arrays import offsets_of, ranges
 from streamtally.llm.kernels.texts import AS_WRITTEN, chunks, split_words
 
@@ -59,23 +60,18 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def ship_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send a local tokenizer file to the executors, which need no copy of their own."""
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
-
-
-@lru_cache(maxsize=1)
-def text_encoder(definition: str) -> "TextEncoder":
-    """The encoder for the content of a tokenizer file, kept from one task to the next."""
-    # Spark already runs a worker on each core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return TextEncoder(definition)
+    """Give each worker a `TextEncoder` for a local tokenizer file, of which it needs no copy."""
+    return share(spark, TextEncoder(Path(path).read_text(encoding="utf-8")))
 
 
 class TextEncoder:
     """Turns whole texts into ids, without special tokens, truncation or padding."""
 
     def __init__(self, definition: str, memory_bytes: int = _MEMORY_BYTES):
-        self._tokenizer = Tokenizer.from_str(definition)
+        if TaskContext.get():
+            # Spark already runs a worker on each core.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._definition, self._tokenizer = definition, Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._is_by_word = _works_by_word(json.loads(definition))
@@ -84,6 +80,9 @@ class TextEncoder:
         self._memory_bytes = memory_bytes
         self._forget()
 
+    def __reduce__(self) -> tuple:
+        return type(self), (self._definition, self._memory_bytes)
+
     def encode(self, texts: pa.Array) -> Encoded:
         """Encode a column. Null is empty, and bytes that are not UTF-8 are read as U+FFFD."""
         if not self._is_by_word:

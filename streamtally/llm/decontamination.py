@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from streamtally.functions.columns import computed_once
 from streamtally.llm.common.frames import unused_name, with_fields
+from streamtally.llm.common.sharing import share
 from streamtally.llm.common.workspace import Workspace
 from streamtally.llm.kernels.suffix_automaton import Matches, SuffixAutomaton
 from streamtally.llm.kernels.texts import LOWER_ALPHANUMERIC, chunks, split_words
@@ -116,7 +117,7 @@ def _automata(benchmark: DataFrame, matching: Matching, work: Workspace) -> Iter
     for shard in shards or [0]:
         rows = placed.where(F.col("shard") == shard).select("item_id", "words").collect()
         items = ((item, [word.encode().lower() for word in words]) for item, words in rows)
-        yield benchmark.sparkSession.sparkContext.broadcast(SuffixAutomaton(items, matching.window))
+        yield share(benchmark.sparkSession, SuffixAutomaton(items, matching.window))
 
 
 def _hits_by_digest(docs: DataFrame, text: Column, automaton: Broadcast) -> DataFrame:

@@ -24,6 +24,7 @@ from streamtally.llm.common.frames import (
     one_per_id,
     own_block,
 )
+from streamtally.llm.common.sharing import share
 from streamtally.llm.common.workspace import Workspace
 from streamtally.llm.kernels.arrays import least_connected
 from streamtally.llm.kernels.multi_index import MultiIndex, resized, unit_rows
@@ -74,7 +75,7 @@ def near_duplicate_vectors(vectors: DataFrame, settings: VectorDedup = VectorDed
             .agg(F.min("vec_id").alias("point"), F.count("*").alias("copies"))
             .withColumn("length", F.size("embedding"))
         )
-        index = vectors.sparkSession.sparkContext.broadcast(_fit_index(points, settings))
+        index = share(vectors.sparkSession, _fit_index(points, settings))
         placed = work.table(points.withColumn("cells", _cells_to_visit(index)))
         found = work.table(
             _tiles(placed, settings, work)

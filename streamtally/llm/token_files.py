@@ -22,7 +22,8 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.llm.common.tokenizing import ship_tokenizer, text_encoder
+from streamtally.llm.common.sharing import share
+from streamtally.llm.common.tokenizing import ship_tokenizer
 from streamtally.llm.common.workspace import Workspace
 from streamtally.llm.kernels.arrays import offsets_of
 from streamtally.llm.kernels.rans import Block, FrequencyTable
@@ -85,7 +86,7 @@ def write_tokens(
         # One row per shuffle partition.
         sizes = dict(sorted(plain.groupBy("shard").agg(F.sum("n_symbols")).collect()))
         starts = dict(zip(sizes, accumulate(sizes.values(), initial=0), strict=False))
-        encode = partial(_encode, spark.sparkContext.broadcast((table, starts)))
+        encode = partial(_encode, share(spark, (table, starts)))
         blocks = plain.drop("counts").mapInArrow(encode, f"shard string, {_BLOCK_SCHEMA}")
         blocks.write.options(**_LARGE_ROWS).partitionBy("shard").parquet(f"{folder.path}/blocks")
         header = {
@@ -123,11 +124,11 @@ def read_range(spark: SparkSession, path: str, start: int, end: int) -> DataFram
 
 
 def _tokenize(
-    definition: Broadcast, end_id: int, block_bytes: int, batches: Iterator[pa.RecordBatch]
+    tokenizer: Broadcast, end_id: int, block_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     offset = 0
     for docs in in_chunks(batches, limit=block_bytes):
-        encoder = text_encoder(definition.value)
+        encoder = tokenizer.value
         ids, bounds = encoder.encode(docs["text"])
         id_type = np.min_scalar_type(max(encoder.id_limit, end_id)).newbyteorder("<")
         ids = np.insert(ids.astype(id_type), bounds[1:], end_id)
@@ -179,7 +180,7 @@ def _open(spark: SparkSession, path: str) -> tuple[Broadcast, DataFrame]:
     header = json.loads(read_text(spark, f"{path}/{_HEADER}"))
     if header["version"] != FORMAT_VERSION:
         raise ValueError(f"{path} has the unknown format version {header['version']}")
-    table = spark.sparkContext.broadcast(FrequencyTable(header["frequencies"]))
+    table = share(spark, FrequencyTable(header["frequencies"]))
     reader = spark.read.schema(_BLOCK_SCHEMA).option("recursiveFileLookup", True)
     return table, reader.parquet(f"{path}/blocks")
 

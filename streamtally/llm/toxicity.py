@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.llm.common.frames import bounded_sample, unused_name, with_fields
+from streamtally.llm.common.sharing import share
 from streamtally.llm.common.workspace import Workspace
 from streamtally.llm.kernels.text_cnn import Architecture, TextCnn
 from streamtally.llm.kernels.texts import chunks
@@ -66,9 +67,8 @@ def fit_toxicity(
         verdicts = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
         verdicts = work.table(verdicts.join(docs, "doc_id", "semi"))
         sample = _training_sample(docs, verdicts.where(~is_set_aside), training, work)
-        network = docs.sparkSession.sparkContext.broadcast(
-            TextCnn.train(sample["text"], sample["toxic"].to_numpy(), training.architecture)
-        )
+        trained = TextCnn.train(sample["text"], sample["toxic"].to_numpy(), training.architecture)
+        network = share(docs.sparkSession, trained)
         scored = docs.where(is_set_aside).select("doc_id", "lang", _score(network).alias("score"))
         thresholds = work.result(calibrate(scored.join(verdicts, "doc_id"), training))
     return ToxicityModel(network, thresholds, training.default_threshold)
