@@ -7,6 +7,7 @@ faster and gives the same ids. Any other tokenizer is handed whole texts.
 
 import json
 import os
+import re
 from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
@@ -22,7 +23,13 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from streamtally.llm.common.sharing import share
 from streamtally.llm.kernels.arrays import offsets_of, ranges
-from streamtally.llm.kernels.texts import AS_WRITTEN, chunks, split_words
+from streamtally.llm.kernels.texts import (
+    AS_WRITTEN,
+    binary_column,
+    chunks,
+    concatenated,
+    split_words,
+)
 
 # The steps of a tokenizer file under which no token depends on anything beyond its own word.
 _WORD_NORMALIZERS = [
@@ -88,10 +95,11 @@ class TextEncoder:
         if not self._is_by_word:
             return self._ask_each(_as_bytes(texts))
         words = split_words(texts, AS_WRITTEN)
-        entries = self._entries(words.vocabulary)
+        pieces, firsts = _common_pieces(words.vocabulary)
+        entries = self._entries(pieces.dictionary)[pieces.indices.to_numpy()]
         sizes = self._bounds[entries + 1] - self._bounds[entries]
         spelled = pa.ListArray.from_arrays(
-            offsets_of(sizes), self._ids[ranges(self._bounds[entries], sizes)]
+            offsets_of(sizes)[firsts], self._ids[ranges(self._bounds[entries], sizes)]
         ).take(words.codes)
         bounds = spelled.offsets.to_numpy()[words.bounds].astype(np.int64)
         return Encoded(spelled.flatten().to_numpy(), bounds)
@@ -112,7 +120,6 @@ class TextEncoder:
         """The place of each word in the memory, after learning those that are new."""
         if self._words.nbytes + self._ids.nbytes > self._memory_bytes:
             self._forget()
-        vocabulary = vocabulary.cast(pa.binary())
         wanted = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
         known = np.flatnonzero(wanted >= 0)
         entries = np.full(len(vocabulary), -1)
@@ -150,6 +157,23 @@ class TextEncoder:
         return np.array(encoding.ids, self._id_type)
 
 
+def _common_pieces(words: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Respell words as fewer distinct pieces with the same ids, and tell where each word starts.
+
+    A comma or full stop after a last letter becomes a piece. A first letter is put in lower case,
+    unless a combining mark may follow, since the two cases do not combine alike.
+    """
+    data, offsets = concatenated(words)
+    is_long = np.diff(offsets) > 1
+    data, first, last = data.copy(), offsets[:-1][is_long], offsets[1:][is_long] - 1
+    characters = data.view("S1")
+    data[first[np.strings.isupper(characters[first]) & (data[first + 1] < 0xCC)]] |= 0x20
+    marks = last[np.isin(data[last], list(b".,")) & np.strings.isalpha(characters[last - 1])]
+    cuts = np.sort(np.concatenate([offsets, marks]))
+    firsts = np.arange(len(offsets)) + marks.searchsorted(offsets)
+    return binary_column(data, np.diff(cuts)).dictionary_encode(), firsts
+
+
 def _as_bytes(texts: pa.Array) -> np.ndarray:
     return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
 
@@ -163,5 +187,5 @@ def _works_by_word(definition: dict) -> bool:
         and model.get("end_of_word_suffix") == _WORD_END
         and not (model.get("dropout") or model.get("continuing_subword_prefix"))
         and all({byte, byte + _WORD_END} <= model["vocab"].keys() for byte in ByteLevel.alphabet())
-        and all(token.isascii() and token.split() == [token] for token in added)
+        and all(re.fullmatch("<[!-~]*>", token) for token in added)
     )

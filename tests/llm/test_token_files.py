@@ -38,7 +38,7 @@ def test_remembered_words_give_the_ids_of_whole_texts(encoders, texts):
 
 def test_no_character_shifts_the_bounds_between_words(encoders):
     library, encoder = encoders
-    texts = [f"{chr(point)} a{chr(point)}Z" for point in range(0x600)]
+    texts = [f"{it} a{it}Z J{it}. {it}s," for it in map(chr, range(0x600))]
     ids, bounds = encoder.encode(pa.array(texts))
     expected = [each.ids for each in library.encode_batch(texts, add_special_tokens=False)]
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
