@@ -47,3 +47,19 @@ class BlockedBloomFilter:
 
     def _hashes(self, value: ColumnLike) -> tuple[Column, Column]:
         return F.pmod(F.xxhash64(value), F.lit(self._block_count)), F.xxhash64(F.lit(1), value)
+
+
+def filtered_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """An inner join with a stored table that shuffles only the rows that may have a partner."""
+    return rows.where(_may_match(lookup, key)).join(lookup, key)
+
+
+def filtered_anti_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """The rows without a partner in a stored table. Those that cannot have one stay in place."""
+    may_match = _may_match(lookup, key)
+    return rows.where(~may_match).unionByName(rows.where(may_match).join(lookup, key, "anti"))
+
+
+def _may_match(lookup: DataFrame, key: str) -> Column:
+    same_type = F.col(key).cast(lookup.schema[key].dataType)
+    return BlockedBloomFilter(lookup, key).might_contain(same_type)
