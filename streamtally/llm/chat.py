@@ -13,6 +13,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +25,10 @@ from streamtally.llm.chat_template import Flattener, Template, parse_turns, unes
 from streamtally.llm.common.tokenizing import ship_tokenizer
 from streamtally.llm.kernels.arrays import offsets_of
 from streamtally.llm.kernels.texts import AS_WRITTEN, split_words
+from streamtally.sinks.scratch import materialize
 
 _FORMATTED_SCHEMA = (
-    "conv_id bigint, section bigint, piece bigint, n_turns bigint, text string, "
+    "conv_id bigint, section bigint, piece bigint, is_whole boolean, n_turns bigint, text string, "
     "loss_spans array<struct<start: bigint, end: bigint>>, "
     "attachments array<struct<position: bigint, kind: string, uri: string, n_tokens: bigint>>, "
     "n_tokens bigint"
@@ -38,7 +40,7 @@ _DIGEST_SCHEMA = (
 _LAST_SECTION = (1 << 63) - 1
 _BATCH_CHARS, _BATCH_ROWS = 1 << 22, 1 << 10
 
-Piece = tuple[tuple[int | None, int, int], Flattener]
+Piece = tuple[tuple[int | None, int, int, bool], Flattener]
 
 
 def format_conversations(
@@ -65,14 +67,19 @@ def format_conversations(
     Returns:
         Rows that are in order by `conv_id`, `section` and `piece`, with `n_turns`, the formatted
         `text`, its `loss_spans` and `attachments` by code points, and `n_tokens` once expanded.
+        A row marked `is_whole` is certain to hold all of its conversation.
     """
     schema = StructType.fromDDL(_FORMATTED_SCHEMA)
     tokenizer = ship_tokenizer(turns.sparkSession, tokenizer_path) if tokenizer_path else None
     section = F.coalesce(F.floor(F.col("turn") / section_turns), F.lit(_LAST_SECTION))
     write = partial(_format, template, tokenizer, piece_chars, to_arrow_schema(schema))
+    turns = turns.select(F.col("conv_id").cast("bigint"), "turn", "role", "parts")
+    # One notice tells the task of a conversation's section 0 that there are other sections.
+    notices = turns.where(section != 0).select("conv_id").distinct()
+    notices = notices.withColumns({"section": F.lit(0), "is_notice": F.lit(True)})
     return (
-        turns.select(F.col("conv_id").cast("bigint"), "turn", "role", "parts")
-        .withColumn("section", section)
+        turns.withColumn("section", section)
+        .unionByName(notices, allowMissingColumns=True)
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", "turn", F.asc_nulls_last("role"), "parts")
         .mapInArrow(write, schema)
@@ -82,7 +89,8 @@ def format_conversations(
 def digest_conversations(formatted: DataFrame) -> DataFrame:
     """Read formatted conversations back, to be compared with their source.
 
-    A hash has to see a conversation in order, so each one streams through a task row by row.
+    Whole conversations are read where they lie. A hash has to see its input in order, so the rows
+    of each other one are shuffled together, and stream through a task one by one.
 
     Returns:
         Per `conv_id`: `n_turns`; `turns_sha256`, over each role and content with a line end after
@@ -90,8 +98,12 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
         totals `formatted_chars`, `n_attachments` and `n_tokens`.
     """
     schema = StructType.fromDDL(_DIGEST_SCHEMA)
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "section", "piece")
-    return ordered.mapInArrow(partial(_digest_all, to_arrow_schema(schema)), schema)
+    either = StructType().add("digest", schema).add("part", formatted.schema.toNullable())
+    arrow_schema = to_arrow_schema(schema)
+    read = materialize(formatted.mapInArrow(partial(_digest_whole, arrow_schema), either))
+    digests, parts = (read.dropna(subset=name).select(f"{name}.*") for name in either.names)
+    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "section", "piece")
+    return digests.union(ordered.mapInArrow(partial(_digest_all, arrow_schema), schema))
 
 
 def _format(
@@ -113,14 +125,18 @@ def _format(
 
 
 def _pieces(rows: Iterator[dict], template: Template, piece_chars: int) -> Iterator[Piece]:
-    for key, section in groupby(rows, itemgetter("conv_id", "section")):
-        number, flattener = 0, Flattener(template)
-        for row in section:
+    for (conv_id, section), turns in groupby(rows, itemgetter("conv_id", "section")):
+        number, flattener, is_only_section = 0, Flattener(template), section == 0
+        for row in turns:
+            if row["is_notice"]:
+                is_only_section = False
+                continue
             if flattener.length >= piece_chars:
-                yield (*key, number), flattener
+                yield (conv_id, section, number, False), flattener
                 number, flattener = number + 1, Flattener(template)
             flattener.add_turn(row["role"] or "", map(typed_part, row["parts"] or ()))
-        yield (*key, number), flattener
+        if flattener.turn_count:
+            yield (conv_id, section, number, is_only_section and number == 0), flattener
 
 
 def _counted(pieces: list[Piece], tokenizer: Broadcast | None) -> Iterator[tuple]:
@@ -136,6 +152,16 @@ def _counted(pieces: list[Piece], tokenizer: Broadcast | None) -> Iterator[tuple
         yield *key, piece.turn_count, piece.formatted, *marks, count + piece.control_tokens
 
 
+def _digest_whole(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The `digest` of each whole conversation, and each other row as a `part`."""
+    for batch in batches:
+        parts = batch.filter(pc.invert(batch["is_whole"])).to_struct_array()
+        yield pa.record_batch({"digest": pa.nulls(len(parts), pa.struct(schema)), "part": parts})
+        for digests in _digest_all(schema, iter([batch.filter(batch["is_whole"])])):
+            no_parts = pa.nulls(len(digests), parts.type)
+            yield pa.record_batch({"digest": digests.to_struct_array(), "part": no_parts})
+
+
 def _digest_all(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     conversations = groupby(_records(batches), itemgetter("conv_id"))
     digests = ((conv_id, *_digest(pieces)) for conv_id, pieces in conversations)

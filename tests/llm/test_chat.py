@@ -10,7 +10,7 @@ from streamtally.llm.chat_parts import Text, text_parts
 from streamtally.llm.chat_template import Flattener, Template, parse_turns, unescape
 from streamtally.llm.common.tokenizing import tokenizer_file
 from tests.llm.support import by_id, prose
-from tests.support import frame
+from tests.support import bag, frame, work_done
 
 # All chat turns here are made up for the tests.
 PLAIN = "conv_id bigint, turn bigint, role string, text string"
@@ -95,6 +95,25 @@ def test_long_and_odd_conversations_read_back_in_order(spark):
         assert found[conv_id][1:5] == (len(turns), sha256(whole), len(trained), sha256(trained))
 
 
+def test_only_a_row_with_all_of_its_conversation_is_whole(spark):
+    numbers = {1: [0, 3], 2: [0, 4], 3: [-1, 0], 4: [0, None], 5: [0, 1, 2], 6: [4, 8]}
+    rows = [(conv_id, turn, "user", "hi") for conv_id, turns in numbers.items() for turn in turns]
+    formatted = format_conversations(plain_turns(spark, rows), section_turns=4, piece_chars=40)
+    assert bag(formatted.select("conv_id", "is_whole")) == bag(
+        [(1, True), *[(conv_id, False) for conv_id in range(2, 7)] * 2]
+    )
+
+
+def test_whole_conversations_are_read_back_without_a_shuffle(spark, tmp_path):
+    rows = [(conv_id, turn, "user", "hi") for conv_id in range(200) for turn in (0, 1)]
+    turns = plain_turns(spark, [*rows, (0, 5000, "assistant", "late")])
+    format_conversations(turns).write.parquet(f"{tmp_path}/formatted")
+    with work_done(spark) as counts:
+        found = by_id(digest_conversations(spark.read.parquet(f"{tmp_path}/formatted")), "conv_id")
+    assert [found[conv_id].n_turns for conv_id in range(200)] == [3, *[2] * 199]
+    assert counts["shuffled"] == 2
+
+
 def test_a_tokenizer_counts_the_texts(spark):
     turns = plain_turns(spark, [(1, 0, "user", "Hello, world!")])
     formatted = format_conversations(turns, tokenizer_path=tokenizer_file("word_bpe_49k.json"))
