@@ -68,30 +68,32 @@ def near_duplicate_vectors(vectors: DataFrame, settings: VectorDedup = VectorDed
     """
     rows = vectors.select(F.col("vec_id").cast("bigint"), "embedding", "label")
     rows = one_per_id(rows, "vec_id", "embedding", "label")
-    usable = rows.where(F.col("label").isNotNull() & _has_direction("embedding"))
+    is_usable = F.col("label").isNotNull() & _has_direction("embedding")
+    usable = rows.where(is_usable).withColumn("length", F.size("embedding"))
     with Workspace(vectors.sparkSession, "vector-dedup") as work:
+        index = share(vectors.sparkSession, _fit_index(usable, settings))
         points = work.table(
-            usable.groupBy("label", "embedding")
+            usable.groupBy("label", "length", "embedding")
             .agg(F.min("vec_id").alias("point"), F.count("*").alias("copies"))
-            .withColumn("length", F.size("embedding"))
+            .withColumn("cells", _cells_to_visit(index))
         )
-        index = share(vectors.sparkSession, _fit_index(points, settings))
-        placed = work.table(points.withColumn("cells", _cells_to_visit(index)))
         found = work.table(
-            _tiles(placed, settings, work)
+            _tiles(points, settings, work)
             .groupBy(*_CELL, "block", "turn")
             .applyInArrow(lambda tile: _compare(tile, settings), _FOUND_SCHEMA)
         )
         groups = connected_components(found.select("point", "root").toDF("left", "right"), work)
         results = work.table(
-            points.join(found.groupBy("point").agg(F.sum("links").alias("links")), "point", "left")
+            points.select("point", "copies", _fingerprint().alias("fingerprint"))
+            .join(found.groupBy("point").agg(F.sum("links").alias("links")), "point", "left")
             .join(groups.toDF("point", "component"), "point", "left")
             .withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
             .where(F.col("n_links") > 0)
         )
         component = F.coalesce("component", "point", "vec_id")
+        named = rows.select("vec_id", F.when(is_usable, _fingerprint()).alias("fingerprint"))
         return work.result(
-            rows.join(results, ["label", "embedding"], "left").select(
+            named.join(results, "fingerprint", "left").select(
                 "vec_id",
                 F.coalesce("n_links", F.lit(0)).alias("n_links"),
                 component.alias("component_id"),
@@ -106,6 +108,12 @@ def _has_direction(embedding: str) -> Column:
     return is_finite & F.exists(embedding, lambda value: value != 0)
 
 
+def _fingerprint() -> Column:
+    """128 bits that stand for a usable vector and its label, where only equality matters."""
+    halves = (F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in ("high", "low"))
+    return F.struct(*halves)
+
+
 def _by_length(embeddings: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The rows of each length, and their vectors scaled to length 1."""
     lengths = embeddings.value_lengths().to_numpy()
@@ -114,20 +122,21 @@ def _by_length(embeddings: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarra
         yield rows, unit_rows(embeddings.take(rows).flatten().to_numpy().reshape(-1, length))
 
 
-def _fit_index(points: DataFrame, settings: VectorDedup) -> MultiIndex:
+def _fit_index(vectors: DataFrame, settings: VectorDedup) -> MultiIndex:
     """The grid grows with the largest label, as far as the sample can support its codebooks."""
     count, largest, length = (
-        points.groupBy("label", "length")
-        .count()
-        .agg(F.sum("count"), F.max("count"), F.max_by("length", F.struct("count", "length")))
+        vectors.groupBy("label", "length")
+        .agg(F.count("*").alias("rows"), F.count_distinct(F.xxhash64("embedding")).alias("points"))
+        .agg(F.sum("rows"), F.max("points"), F.max_by("length", F.struct("points", "length")))
         .first()
     )
     if not count:
         return MultiIndex.fit(np.eye(2), 1, settings.cosine, recall=1)
     limit = max(settings.sample_values // length, 1)
-    sample = bounded_sample(points.where(F.col("length") <= length), "point", limit, count)
+    sample = bounded_sample(vectors.where(F.col("length") <= length), "vec_id", limit, count)
     parts = _by_length(sample.select("embedding").toArrow()["embedding"].combine_chunks())
-    sample = np.vstack([resized(vectors, length) for _, vectors in parts])
+    sample = np.vstack([resized(units, length) for _, units in parts])
+    sample = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
     codewords = min(math.sqrt(largest / settings.cell_vectors), len(sample) / _SAMPLES_PER_CODEWORD)
     return MultiIndex.fit(sample, math.ceil(codewords), settings.cosine, settings.recall)
 
