@@ -7,6 +7,7 @@
 4. Each family's texts are fetched once and compared exactly.
 
 Pairs never leave a task: each returns only as many links as it takes to connect its documents.
+Bloom filters keep the texts that belong to no family out of the shuffles.
 """
 
 import math
@@ -20,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamtally.llm.common.bloom import filtered_anti_join, filtered_join
 from streamtally.llm.common.components import LINK_SCHEMA, connected_components, spanning_links
 from streamtally.llm.common.frames import all_blocks, block_count, one_per_id, own_block
 from streamtally.llm.common.workspace import Workspace
@@ -100,8 +102,9 @@ def near_duplicate_groups(docs: DataFrame, settings: NearDedup = NearDedup()) ->
         hints = _likely_links(members, originals, settings).union(_crowd_links(members, settings))
         families = connected_components(hints, work).toDF("doc_id", "family")
         collisions = members.groupBy("doc_id", "n_shingles").agg(F.sum("size").alias("collisions"))
-        relatives = _lay_out(work.table(families.join(collisions, "doc_id")), settings, work)
-        relatives = work.table(relatives.join(texts, "doc_id"))
+        relatives = work.table(families.join(collisions, "doc_id"))
+        relatives = work.table(_lay_out(relatives, settings, work))
+        relatives = work.table(filtered_join(texts, relatives, "doc_id"))
         groups = connected_components(copies.union(_true_links(relatives, settings, work)), work)
 
         component = F.coalesce("component_id", "doc_id")
@@ -118,7 +121,7 @@ def near_duplicate_groups(docs: DataFrame, settings: NearDedup = NearDedup()) ->
 def drop_near_duplicates(docs: DataFrame, settings: NearDedup = NearDedup()) -> DataFrame:
     """Keep one row, with all its columns, of each group's first document, and rows without id."""
     surplus = near_duplicate_groups(docs, settings).where(~F.col("kept")).select("doc_id")
-    kept = one_per_id(docs, "doc_id", "text").join(surplus, "doc_id", "anti")
+    kept = filtered_anti_join(one_per_id(docs, "doc_id", "text"), surplus, "doc_id")
     return docs.where(F.col("doc_id").isNull()).unionByName(kept)
 
 
@@ -155,7 +158,7 @@ def _bucket_members(sketches: DataFrame, settings: NearDedup, work: Workspace) -
     sizes = entries.groupBy("bucket").agg(
         F.count("*").alias("size"), F.min("doc_id").alias("first")
     )
-    return entries.join(work.table(sizes.where(F.col("size") > 1)), "bucket")
+    return filtered_join(entries, work.table(sizes.where(F.col("size") > 1)), "bucket")
 
 
 def _likely_links(members: DataFrame, sketches: DataFrame, settings: NearDedup) -> DataFrame:
