@@ -6,12 +6,12 @@ sessions follow from the cells alone, and a key has at most one cell per step of
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.numbers import floor_to
 from streamtally.operators.measures import Measures, aggregate, greatest, least, of_partials
-from streamtally.operators.skew import spread_join
+from streamtally.operators.skew import Slices, spread_join
 
 SESSION_START = "session_start"
 SESSION_END = "session_end"
@@ -35,15 +35,10 @@ def session_cells(
     bounds = {"_from": least(SESSION_START), "_until": greatest(SESSION_END)}
     cell = floor_to(SESSION_START, width).alias(CELL_START)
     cells = aggregate(sessions, [*keys, cell], {**bounds, **measures})
-
-    in_time_order = Window.partitionBy(*keys).orderBy(CELL_START)
-    reach = F.max("_until").over(in_time_order.rowsBetween(Window.unboundedPreceding, -1))
-    opening = F.when(F.col("_from") <= reach, None).otherwise(F.col("_from"))
     return (
-        cells.withColumn("_opening", opening)
-        .withColumn(SESSION_START, F.max("_opening").over(in_time_order))
+        _with_merged_start(cells, keys, "_from", "_until")
         .withColumn(SESSION_END, F.max("_until").over(Window.partitionBy(*keys, SESSION_START)))
-        .drop("_from", "_until", "_opening")
+        .drop("_from", "_until")
     )
 
 
@@ -83,3 +78,41 @@ def label_sessions(
         [*keys, CELL_START],
         spread_by,
     ).drop(CELL_START)
+
+
+def summarize_sessions(
+    sessions: DataFrame,
+    keys: Sequence[str],
+    gap: int,
+    spread_by: Sequence[str],
+    aggregates: Sequence[Column],
+) -> DataFrame:
+    """One row per merged session, with aggregates that need its rows, such as distinct counts.
+
+    An ordinary key's rows are shuffled once. Only those of hot keys go through `label_sessions`,
+    whose arguments these are.
+    """
+
+    def summarize(labelled: DataFrame) -> DataFrame:
+        end = F.max(SESSION_END).alias(SESSION_END)
+        return labelled.groupBy(*keys, SESSION_START).agg(end, *aggregates)
+
+    sessions = sessions.dropna(subset=list(keys))
+    slices = Slices(sessions, keys, spread_by)
+    hot, ordinary = sessions.where(slices.is_hot()), sessions.where(~slices.is_hot())
+    summaries = summarize(_with_merged_start(ordinary, keys, SESSION_START, SESSION_END))
+    if not slices.has_hot_keys:
+        return summaries
+    return summaries.union(summarize(label_sessions(hot, keys, gap, spread_by)))
+
+
+def _with_merged_start(spans: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """Set `SESSION_START` to where each row's run of overlapping or touching spans begins."""
+    in_time_order = Window.partitionBy(*keys).orderBy(start)
+    reach = F.max(end).over(in_time_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(F.col(start) <= reach, None).otherwise(F.col(start))
+    return (
+        spans.withColumn("_opening", opening)
+        .withColumn(SESSION_START, F.max("_opening").over(in_time_order))
+        .drop("_opening")
+    )

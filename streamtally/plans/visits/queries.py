@@ -16,8 +16,8 @@ from streamtally.operators.sessions import (
     SESSION_END,
     SESSION_START,
     as_sessions,
-    label_sessions,
     session_cells,
+    summarize_sessions,
 )
 from streamtally.operators.skew import spread_join
 from streamtally.sinks.scratch import materialize
@@ -45,15 +45,12 @@ _LEAST_LINK_SHARE = 20
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visits, with their numbers of events, page views and distinct items."""
     events = as_sessions(user_events(read_events(spark, data_dir)), EVENT_MS, VISIT_GAP)
-    return (
-        label_sessions(events, ["user_id"], VISIT_GAP, spread_by=["seq"])
-        .groupBy("user_id", SESSION_START, SESSION_END)
-        .agg(
-            F.count("*").alias("event_count"),
-            F.count_if(F.col("behavior") == VIEW).alias("view_count"),
-            F.count_distinct("item_id").alias("item_count"),
-        )
-    )
+    counts = [
+        F.count("*").alias("event_count"),
+        F.count_if(F.col("behavior") == VIEW).alias("view_count"),
+        F.count_distinct("item_id").alias("item_count"),
+    ]
+    return summarize_sessions(events, ["user_id"], VISIT_GAP, ["seq"], counts)
 
 
 def user_sessions_merge_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,14 @@
 import pytest
+from pyspark.sql import functions as F
 
 from streamtally.operators.measures import count, of_partials
-from streamtally.operators.sessions import as_sessions, label_sessions, merge_sessions
-from tests.support import bag, frame
+from streamtally.operators.sessions import (
+    as_sessions,
+    label_sessions,
+    merge_sessions,
+    summarize_sessions,
+)
+from tests.support import bag, frame, physical_plan
 
 
 def runs_of(readings, gap):
@@ -27,6 +33,18 @@ def test_sessions_equal_a_serial_pass(table, readings, gap):
     assert bag(sessions_of(table, gap)) == bag(expected)
 
 
+@pytest.mark.parametrize("gap", [4, 1000])
+def test_hot_and_ordinary_keys_get_distinct_counts(table, readings, gap):
+    rows = as_sessions(table, "time", gap)
+    summaries = summarize_sessions(rows, ["key"], gap, ["seq"], [F.count_distinct("value")])
+    assert "Union" in physical_plan(summaries)
+    assert bag(summaries) == bag(
+        (run[0].key, run[0].time, run[-1].time + gap, len({row.value for row in run} - {None}))
+        for run in runs_of(readings, gap)
+        if run[0].key is not None
+    )
+
+
 def test_a_pause_of_exactly_the_gap_continues_a_session(spark):
     rows = frame(spark, [(1, -10), (1, 0), (1, 11), (1, None)], "key int, time bigint")
     assert bag(sessions_of(rows, 10)) == bag([(1, -10, 10, 2), (1, 11, 21, 1)])

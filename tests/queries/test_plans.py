@@ -13,6 +13,7 @@ SHUFFLES = {
     "item_views_hourly": 1,
     "category_behavior_histogram": 1,
     "document_word_histograms": 1,
+    "user_sessions": 1,
     "hot_items_top3": 2,
     "events_hot_items_report": 2,
     "item_views_sliding": 2,
@@ -35,7 +36,6 @@ SHUFFLES = {
     "item_views_every_32_shared_reset": 4,
     "early_count_shortfall": 4,
     "items_viewed_next": 5,
-    "user_sessions": 5,
 }
 
 
