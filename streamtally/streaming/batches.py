@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streamtally.functions.columns import ColumnLike, as_column
-from streamtally.operators.measures import Measures, accumulate
+from streamtally.operators.measures import Measures, accumulate, aggregate
 from streamtally.operators.skew import Slices
 from streamtally.sinks.append_table import AppendTable, RoutedTables, is_known_empty
 from streamtally.sinks.folders import OwnFolder, read_text
@@ -31,6 +31,8 @@ from streamtally.streaming.state import Totals, TotalsStore
 
 # For how many earlier batches a run keeps its state folders, should Spark have to repeat one.
 BATCHES_KEPT = 2
+# After so many batches that only added to a carried frame, the next one merges its layers.
+MOST_LAYERS = 30
 
 _log = logging.getLogger(__name__)
 
@@ -46,6 +48,7 @@ class Progress:
         counters: The job's own running numbers.
         schemas: The schemas of the frames that were carried, by name.
         carried_by: The batch in whose folder those frames lie.
+        layers: The earlier batches whose folders hold further rows of those frames, by name.
     """
 
     position: list[int] | None = None
@@ -54,6 +57,11 @@ class Progress:
     counters: dict[str, int] = field(default_factory=dict)
     schemas: dict[str, dict] = field(default_factory=dict)
     carried_by: int = -1
+    layers: dict[str, list[int]] = field(default_factory=dict)
+
+    def holders(self, name: str) -> list[int]:
+        """The batches in whose folders a carried frame lies, oldest first."""
+        return [*self.layers.get(name, ()), self.carried_by]
 
 
 @dataclass
@@ -139,9 +147,9 @@ class MicroBatch:
         """The rows that the previous step carried; None in the first."""
         if name not in self.before.schemas or self.before.ended:
             return None
-        folder = f"{self._state_root}/batch={self.before.carried_by}/{name}"
+        folders = (f"{self._state_root}/batch={each}/{name}" for each in self.before.holders(name))
         schema = StructType.fromJson(self.before.schemas[name])
-        return self.rows.sparkSession.read.schema(schema).parquet(folder)
+        return self.rows.sparkSession.read.schema(schema).parquet(*folders)
 
     def hold(self, name: str, rows: DataFrame, until: ColumnLike) -> DataFrame:
         """Give the held rows and the new ones, and hold each until event time reaches `until`."""
@@ -158,6 +166,23 @@ class MicroBatch:
         self.carry(name, totals.where(~self.passed(until)))
         return totals
 
+    def can_defer(self, name: str) -> bool:
+        """Whether totals are held under a name, in few enough layers for `defer` to add one."""
+        is_held = name in self.before.schemas and not self.after.ended
+        return is_held and len(self.before.holders(name)) <= MOST_LAYERS
+
+    def defer(
+        self, name: str, rows: DataFrame, keys: Sequence[str], measures: Measures
+    ) -> DataFrame:
+        """Give the new rows' totals, and lay them on the held ones without reading those.
+
+        `recall` then gives several partial results per key, which the reader has to merge.
+        """
+        layer = aggregate(rows, keys, measures)
+        self.carry(name, layer.to(StructType.fromJson(self.before.schemas[name]).toNullable()))
+        self.after.layers[name] = self.before.holders(name)
+        return layer
+
     def advance(self, counter: str, amount: int) -> int:
         """Add to a counter, and give its value before this batch."""
         value = self.before.counters.get(counter, 0)
@@ -246,7 +271,8 @@ class _Runner:
             if state.publish(f"{self._state_root}/batch={batch_id}"):
                 folders.append(state)
         self._own_folders[batch_id] = folders
-        self._remove_folders(up_to=batch.before.carried_by - BATCHES_KEPT)
+        oldest = min([batch.before.carried_by, *map(min, batch.before.layers.values())])
+        self._remove_folders(up_to=oldest - BATCHES_KEPT)
 
     @property
     def _state_root(self) -> str:

@@ -55,15 +55,18 @@ def closed_sliding_windows(
 ) -> DataFrame:
     """The final measures per key of the sliding windows that closed in this batch.
 
-    Overlapping windows share their state, which is one row per key and step of time.
+    Overlapping windows share their state, which is one row per key and step of time. A batch that
+    closes no window only adds a layer to it.
     """
     stepped = rows.withColumn("_step", floor_to(time, gcd(size, slide)))
-    steps = batch.accumulate(
-        "open_steps", stepped, [*keys, "_step"], measures, until=F.col("_step") + size
-    )
+    is_due, step_keys = batch.crossed(slide, origin=size), [*keys, "_step"]
+    if not is_due and batch.can_defer("open_steps"):
+        steps = batch.defer("open_steps", stepped, step_keys, measures)
+    else:
+        steps = batch.accumulate("open_steps", stepped, step_keys, measures, F.col("_step") + size)
     due = {"after": batch.before.clock, "until": _horizon(batch)}
     windows = sliding(steps, keys, "_step", size, slide, of_partials(measures), **due)
-    return windows if batch.crossed(slide, origin=size) else windows.limit(0)
+    return windows if is_due else windows.limit(0)
 
 
 def interval_firings(
@@ -78,19 +81,23 @@ def interval_firings(
     """The results of `firing.every_interval` that are due in windows of some size.
 
     Steps whose results are out are merged, so a pane holds about one row. A row for such a step
-    counts from the next result on.
+    counts from the next result on. A batch without results only adds a layer to the state.
     """
     step = floor_to(F.greatest(time, F.lit(batch.before.clock)), interval)
-    held = batch.recall("open_steps")
-    held = None if held is None else held.withColumn(time, step)
-    steps = batch.cache(accumulate(held, rows.withColumn(time, step), [*pane, time], measures))
-    batch.carry("open_steps", steps.where(~batch.passed(WINDOW_END)))
+    stepped, is_due = rows.withColumn(time, step), batch.crossed(interval) or batch.crossed(size)
+    if not is_due and batch.can_defer("open_steps"):
+        steps = batch.defer("open_steps", stepped, [*pane, time], measures)
+    else:
+        held = batch.recall("open_steps")
+        held = None if held is None else held.withColumn(time, step)
+        steps = batch.cache(accumulate(held, stepped, [*pane, time], measures))
+        batch.carry("open_steps", steps.where(~batch.passed(WINDOW_END)))
     # A fixed number keeps Spark from merging partitions whose rows are about to multiply.
     steps = steps.repartition(shuffle_partitions(rows.sparkSession), *pane)
     snapshots = firing.every_interval(
         steps, pane, time, interval, of_partials(measures), until=_horizon(batch)
     )
-    return snapshots if batch.crossed(interval) or batch.crossed(size) else snapshots.limit(0)
+    return snapshots if is_due else snapshots.limit(0)
 
 
 def delayed_firings(

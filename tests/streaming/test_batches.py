@@ -43,6 +43,23 @@ def test_a_small_batch_does_not_read_all_stored_keys(spark, tmp_path, running_jo
     assert bag(output.read().where("seq = 200000")) == bag([(200_000, 7, *expected)])
 
 
+def test_a_batch_that_closes_no_window_leaves_the_open_ones_in_place(spark, tmp_path):
+    job = Deployment(spark, tmp_path, hot_items.sliding_hot_items, EVENT_SCHEMA, slide=3_600_000)
+    job.deliver((item, 1, item, 1, "pv", 1) for item in range(5000)).start()
+    with work_done(spark) as rows:
+        job.deliver([(5000, 1, 77, 1, "pv", 2)]).start()
+    assert 0 < rows.total() < 50
+    assert job.finish() == bag([(3_600_000, 1, 77, 2), (3_600_000, 2, 0, 1), (3_600_000, 3, 1, 1)])
+
+
+def test_layers_of_open_windows_outlive_the_cleanup_and_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("streamtally.streaming.batches.MOST_LAYERS", BATCHES_KEPT + 2)
+    job = Deployment(spark, tmp_path, hot_items.sliding_hot_items, EVENT_SCHEMA, slide=3_600_000)
+    views = [[(seq, 1, 10, 1, "pv", seq)] for seq in range(BATCHES_KEPT + 5)]
+    assert job.deliver(*views).finish() == bag([(3_600_000, 1, 10, len(views))])
+    assert not (job.checkpoint / "carried" / "batch=0").exists()
+
+
 def test_totals_are_found_after_an_empty_batch_and_without_a_broadcast(spark, tmp_path):
     job = Deployment(spark, tmp_path, pairs.running_key_sums, PAIR_SCHEMA)
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
