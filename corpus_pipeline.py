@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streamtally.llm.common.batches import use_small_batches
 from streamtally.llm.decontamination import decontaminate
 from streamtally.llm.mixing import mix
 from streamtally.llm.near_dedup import drop_near_duplicates
@@ -26,16 +27,19 @@ TOKENS_SETTING = "spark.streamtally.tokens.path"
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier fitted on the table `labels` rejects."""
+    use_small_batches(spark)
     return drop_toxic(docs, fit_toxicity(docs, read(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of exact and near copies."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every document that quotes the table `benchmark`, as the rest may give answers away."""
+    use_small_batches(spark)
     return decontaminate(docs, read(spark, sf_dir, "benchmark"), max_coverage=0)
 
 
@@ -49,6 +53,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     They go to the new folder that `TOKENS_SETTING` names, or else to scratch space.
     """
+    use_small_batches(spark)
     return write_and_list_tokens(docs, spark.conf.get(TOKENS_SETTING, None))
 
 
