@@ -107,7 +107,7 @@ def lead_changes(events: DataFrame, run: StreamRun, *, size: int = HOUR) -> Appe
         "seq bigint, window_end bigint, item_id bigint, view_count bigint, previous_item_id bigint",
     )
     views = with_window(page_views(events), EVENT_MS, size).select("seq", *ITEM_PANE)
-    counts = Totals("counts", views, ITEM_PANE, {"view_count": count()})
+    counts = Totals("counts", views, ITEM_PANE, {"view_count": count()}, period=F.col(WINDOW_END))
     leader = {"leader": least(F.struct(-F.col("view_count"), "seq", "view_count", "item_id"))}
     contenders = views.withColumn("view_count", F.lit(None).cast("bigint"))
     leaders = Totals("leaders", contenders, [WINDOW_END], leader)

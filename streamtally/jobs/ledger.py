@@ -9,7 +9,7 @@ from streamtally.jobs.shop_events import first_sightings
 from streamtally.operators.lateness import IS_LATE
 from streamtally.operators.measures import accumulate, count, total
 from streamtally.sinks.versioned_table import VersionedTable
-from streamtally.sources.shop import EVENT_FIELDS, EVENT_MS, EVENT_SCHEMA
+from streamtally.sources.shop import EVENT_FIELDS, EVENT_MS, EVENT_SCHEMA, event_hour
 from streamtally.sources.shop_csv import REASON, RECORDED_SCHEMA, parse_lines, valid_events
 from streamtally.streaming.batches import MicroBatch
 from streamtally.streaming.lateness import windowed_rows
@@ -39,7 +39,8 @@ def ingest_with_ledger(lines: DataFrame, run: StreamRun, *, size: int = HOUR) ->
     }
     columns = ", ".join(f"{name} bigint" for name in counts)
     ledger = run.versioned_table("ledger", f"file_name string, {columns}")
-    seen = Totals("events", valid_events(parse_lines(lines)), EVENT_FIELDS, {"lines": count()})
+    valid = valid_events(parse_lines(lines))
+    seen = Totals("events", valid, EVENT_FIELDS, {"lines": count()}, period=event_hour())
     unjudged = lines.withColumns({COPIES: F.lit(1).cast("bigint"), FATE: F.lit(ACCEPTED)})
     files = Totals("files", unjudged, ["file_name"], counts)
 

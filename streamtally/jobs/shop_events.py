@@ -16,6 +16,7 @@ from streamtally.sources.shop import (
     EVENT_MS,
     EVENT_SCHEMA,
     VIEW,
+    event_hour,
     timed_events,
     user_events,
     with_event_time,
@@ -56,7 +57,7 @@ def drop_resent_events(events: DataFrame, run: StreamRun) -> AppendTable:
     Of copies in one batch, the smallest `seq` is first. Spark's state store remembers every event.
     """
     output = run.table("events", EVENT_SCHEMA)
-    seen = Totals("events", events, EVENT_FIELDS, {"copies": count()})
+    seen = Totals("events", events, EVENT_FIELDS, {"copies": count()}, period=event_hour())
 
     def step(batch: MicroBatch) -> None:
         batch.add_to(seen, batch.rows)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions.columns import computed_once
-from streamtally.functions.times import SECOND, utc_millis
+from streamtally.functions.times import HOUR, SECOND, utc_millis
 from streamtally.sources.files import read_table, stream_table
 
 # `seq` is the arrival position, and `event_sec` the sender's clock in epoch seconds.
@@ -54,6 +54,11 @@ def with_event_time(events: DataFrame) -> DataFrame:
     return events.withColumn(EVENT_MS, F.col("event_sec") * SECOND)
 
 
+def event_hour() -> Column:
+    """An event's whole hours from the epoch. Unlike `event_ms`, this cannot overflow."""
+    return F.expr(f"event_sec div {HOUR // SECOND}")
+
+
 def timed_events(events: DataFrame) -> DataFrame:
     """The events that have a time, with `event_ms`."""
     return with_event_time(events.where(F.col("event_sec").isNotNull()))

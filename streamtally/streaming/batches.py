@@ -127,7 +127,7 @@ class MicroBatch:
         self._writes.append(partial(table.upsert, rows, keys, self.id))
 
     def totals_before(self, totals: Totals) -> DataFrame:
-        """The totals of earlier batches for the keys that this one looked up, and a few others."""
+        """The totals of earlier batches for the keys that this one looked up, and some others."""
         return self._found[totals]
 
     def add_to(self, totals: Totals, rows: DataFrame) -> None:
@@ -196,7 +196,8 @@ class MicroBatch:
             for name, rows in self._carried.items():
                 writes.append(partial(rows.write.parquet, f"{state.path}/{name}"))
         if self.row_count or self.behind is not None:
-            writes.extend(partial(store.add, *added, self.id) for added in self._added.items())
+            for totals, rows in self._added.items():
+                writes.append(partial(store.add, totals, rows, self.id, self._found[totals]))
         in_this_query = inheritable_thread_target(self.rows.sparkSession)
         with ThreadPoolExecutor() as pool:
             futures = [pool.submit(in_this_query(write)) for write in writes]

@@ -4,21 +4,33 @@ A step needs its keys' totals as they were before the batch, which an aggregate
 give. So the input only looks keys up, by adding nothing to them in an update-mode aggregate. What a
 step adds goes to a folder that the same query reads, and reaches the aggregate with the next batch.
 A batch thus costs what its own keys and those of the batch before cost, however many are stored.
+
+The store's cost is mostly per entry. Totals with nearly as many keys as rows are therefore kept in
+pages: one entry holds many keys of the same period, and a batch replaces the pages it looked up.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import batched
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.operators.measures import Measures, aggregate, merge
+from streamtally.operators.measures import Measures, accumulate, aggregate, greatest, merge
 from streamtally.sinks.folders import OwnFolder, exists, make_folder
 from streamtally.streaming.runs import StreamRun
 
+# A checkpoint can only be resumed with the number of pages that it was written with.
+PAGES_PER_PERIOD = 1024
+
 _FOUND, _IS_FOUND, _KEY, _NAME = "_found", "_is_found", "_key", "_name"
+_PERIOD, _PAGE, _ASKED_AT = "_period", "_page", "_asked_at"
 _SEED_ID = -1
+_ARROW_BATCHES_AT_ONCE = 100
+# A scan decodes thousands of rows at once, however large, but never more than one row group.
+_ROW_GROUP_BYTES = 8 << 20
 
 
 @dataclass(frozen=True, eq=False)
@@ -31,6 +43,8 @@ class Totals:
             batch is given the totals of the keys in its part of this stream.
         keys, measures: What is kept.
         seed: Stored rows that count as having come before the stream. They are read only once.
+        period: The span of time, as a number computed from the keys, in which a key is mostly used.
+            If given, the totals are kept in pages, and a batch may add only to keys it looked up.
     """
 
     name: str
@@ -38,6 +52,7 @@ class Totals:
     keys: Sequence[str]
     measures: Measures
     seed: DataFrame | None = None
+    period: Column | None = None
 
 
 class TotalsStore:
@@ -45,6 +60,7 @@ class TotalsStore:
 
     def __init__(self, run: StreamRun, declared: Sequence[Totals]):
         self._run, self.declared = run, declared
+        self._has_pages = any(totals.period is not None for totals in declared)
 
     def attach(self, stream: DataFrame) -> DataFrame:
         """Let each batch of a stream bring along the totals that it looks up."""
@@ -53,14 +69,18 @@ class TotalsStore:
             (
                 part.withColumn(_NAME, F.lit(totals.name))
                 for totals in self.declared
-                for part in (self._additions(totals), totals.rows.select(*totals.keys))
+                for part in (self._additions(totals), self._lookups(totals))
             ),
         )
-        measures = {name: it for totals in self.declared for name, it in totals.measures.items()}
+        measures = {name: it for totals in self.declared for name, it in _stored(totals).items()}
         # One key of a fixed type keeps the state's schema the same when a source has no new rows.
         key_type = entries.drop(*measures).schema.toNullable()
         keyed = entries.withColumn(_KEY, F.struct(*key_type.names).cast(key_type))
         found = merge(keyed, [_KEY], measures).dropna("all", subset=list(measures))
+        if self._has_pages:
+            # Leave out the pages that were merely replaced. A clock set back only lets more pass.
+            is_asked_for = F.col(_ASKED_AT) >= F.current_timestamp()
+            found = found.where(F.col(_KEY)[_PAGE].isNull() | is_asked_for)
         packed = found.select(F.struct("*").alias(_FOUND), F.lit(True).alias(_IS_FOUND))
         return stream.unionByName(packed, allowMissingColumns=True)
 
@@ -68,23 +88,90 @@ class TotalsStore:
         """The rows of a batch of such a stream, and the totals that came with them."""
         found = frame.where(_IS_FOUND).select(f"{_FOUND}.*", f"{_FOUND}.{_KEY}.*")
         return frame.where(F.col(_IS_FOUND).isNull()).drop(_FOUND, _IS_FOUND), {
-            totals: found.where(F.col(_NAME) == totals.name).select(*totals.keys, *totals.measures)
+            totals: _from_entries(totals, found.where(F.col(_NAME) == totals.name))
             for totals in self.declared
         }
 
-    def add(self, totals: Totals, rows: DataFrame, batch_id: int) -> OwnFolder | None:
+    def add(
+        self, totals: Totals, rows: DataFrame, batch_id: int, found: DataFrame | None = None
+    ) -> OwnFolder | None:
         """Hand a batch's rows to the next batch, in a new folder unless an earlier attempt did."""
+        writer = _as_entries(totals, rows, batch_id, found).write.mode("append")
         with OwnFolder(self._run.spark, self._folder(totals)) as staged:
-            aggregate(rows, totals.keys, totals.measures).write.mode("append").parquet(staged.path)
+            writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(staged.path)
             return staged if staged.publish(f"{self._folder(totals)}/batch={batch_id}") else None
 
+    def _lookups(self, totals: Totals) -> DataFrame:
+        if totals.period is None:
+            keys = totals.rows.select(*totals.keys)
+            return _thinned(keys) if self._has_pages else keys
+        pages = _thinned(totals.rows.select(*_page_key(totals)))
+        return pages.withColumn(_ASKED_AT, F.current_timestamp())
+
     def _additions(self, totals: Totals) -> DataFrame:
         spark, folder = self._run.spark, self._folder(totals)
         make_folder(spark, folder)
         if totals.seed is not None and not exists(spark, f"{folder}/batch={_SEED_ID}"):
             self.add(totals, totals.seed, _SEED_ID)
-        schema = aggregate(totals.rows, totals.keys, totals.measures).schema
+        schema = _as_entries(totals, totals.rows, _SEED_ID).schema
         return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
     def _folder(self, totals: Totals) -> str:
         return f"{self._run.checkpoint}/additions/{totals.name}"
+
+
+def _page_key(totals: Totals) -> list[Column]:
+    page = F.pmod(F.xxhash64(*totals.keys), PAGES_PER_PERIOD)
+    return [totals.period.alias(_PERIOD), page.alias(_PAGE)]
+
+
+def _content(totals: Totals) -> str:
+    return f"_{totals.name}_content"
+
+
+def _stored(totals: Totals) -> Measures:
+    """What the state store merges: the measures themselves, or the versions of a page."""
+    if totals.period is None:
+        return totals.measures
+    return {name: greatest(name) for name in (_content(totals), _ASKED_AT)}
+
+
+def _as_entries(
+    totals: Totals, rows: DataFrame, batch_id: int, found: DataFrame | None = None
+) -> DataFrame:
+    """The rows' own totals, or new versions of their pages that take in what was `found` there."""
+    if totals.period is None:
+        return aggregate(rows, totals.keys, totals.measures)
+    content = F.struct(
+        F.lit(batch_id).cast("bigint").alias("version"), F.collect_list("_total").alias("totals")
+    )
+    return (
+        accumulate(found, rows, totals.keys, totals.measures)
+        .select(*_page_key(totals), F.struct(*totals.keys, *totals.measures).alias("_total"))
+        # Collecting before the shuffle would sort the rows without making them any smaller.
+        .repartition(_PERIOD, _PAGE)
+        .groupBy(_PERIOD, _PAGE)
+        .agg(content.alias(_content(totals)))
+    )
+
+
+def _from_entries(totals: Totals, entries: DataFrame) -> DataFrame:
+    if totals.period is None:
+        return entries.select(*totals.keys, *totals.measures)
+    return entries.select(F.inline(F.col(_content(totals))["totals"]))
+
+
+def _thinned(keys: DataFrame) -> DataFrame:
+    """Drop most repeated rows within each task, keeping at least one of each.
+
+    Spark sorts all input of an aggregate that holds pages, and a stream's `distinct` would also
+    drop the keys that earlier batches had.
+    """
+
+    def drop_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batched(batches, _ARROW_BATCHES_AT_ONCE):
+            rows = pa.Table.from_batches(chunk)
+            distinct = rows.group_by(rows.column_names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    return keys.mapInArrow(drop_repeats, keys.schema.toNullable())
