@@ -21,6 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)
         .config("spark.buffer.pageSize", "1m")
         .config("spark.ui.showConsoleProgress", "false")
+        # `work_done` needs every stage of its jobs, and Spark forgets even new skipped ones first.
+        .config("spark.ui.retainedStages", "100000")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("scratch")))
         # Small inputs are to be cut into slices, as large ones would be.
         .config(MIN_ROWS_SETTING, "1")
